@@ -24,6 +24,20 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def total_if(condition: Column | str, value: Column | str) -> Column:
+    """The sum of ``value`` over the rows of a group that meet ``condition``."""
+    return total(F.when(_column(condition), _column(value)))
+
+
 def row_count(rows: DataFrame) -> Column:
     """The number of ``rows``, as a scalar subquery for use in another table's expressions."""
     return rows.agg(F.count("*")).scalar()
+
+
+def billionths(value: Column) -> Column:
+    """``value`` to nine decimals, as a whole number, so that float noise cannot break a tie."""
+    return F.rint(value * 1e9).cast("long")
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -1,5 +1,6 @@
 """What the site means by weeks, late rows, usable durations, length classes and genders."""
 
+import datetime
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,17 @@ def as_views(history: DataFrame, *required: str) -> DataFrame:
     return views
 
 
+def viewed_pairs(history: DataFrame) -> DataFrame:
+    """The distinct pairs of ``user_id`` and ``video_id``, each with its ``view_count``."""
+    views = as_views(history, "user_id", "video_id")
+    return views.groupBy("user_id", "video_id").agg(F.count("*").alias("view_count"))
+
+
+def instant(moment: datetime.datetime) -> Column:
+    """A constant to compare stored times with, whatever the session's or the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def view_month() -> Column:
     """The first day of the month of ``view_date``."""
     return F.trunc("view_date", "month")

@@ -1,60 +1,49 @@
-"""Joins of many facts to a table with few rows per key, safe against hot keys."""
+"""Joins that broadcast only behind a size check and spread hot keys when they must shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from viewtrail.session import shuffle_partitions
+from viewtrail.session import fits_broadcast, shuffle_partitions
+from viewtrail.sources.scratch import materialize
 
-SALT = "_salt"
+_SALT = "_salt"
 _PROBE_FRACTION = 0.02
 _PROBE_MIN_ROWS = 10
-_MAX_HOT_KEYS = 200
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: from file sizes for stored tables, high for derived ones."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+_TILE_ROWS = 2_048
 
 
 class HotKeys:
-    """The keys that would overfill a shuffle partition, and the salting that spreads them.
+    """The keys that would overfill a shuffle partition, and the salted join that spreads them.
 
-    They are found from a sample of ``rows``. The sample affects only the balance of a join,
-    never its result.
+    A key is hot if it holds over half a partition's share of a sample of ``rows``, so there are
+    fewer than twice as many as partitions. The sample affects a join's balance, not its result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._salts = shuffle_partitions(rows.sparkSession)
-        self._fingerprint = F.xxhash64(*keys)
-        sample = rows.select(self._fingerprint.alias("key")).sample(_PROBE_FRACTION, seed=0)
-        largest = sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
-        sizes = {row["key"]: row["count"] for row in largest}
-        half_partition = sizes.pop(None, 0) / (2 * self._salts)
-        limit = max(half_partition, _PROBE_MIN_ROWS)
+        self._keys = list(keys)
+        self._salts = 2 * shuffle_partitions(rows.sparkSession)
+        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
+        largest = sample.rollup("key").count().orderBy(F.desc("count")).take(self._salts + 1)
+        sizes = dict(largest)
+        limit = max(sizes.pop(None, 0) / self._salts, _PROBE_MIN_ROWS)
         self.fingerprints = [key for key, size in sizes.items() if size > limit]
 
-    def scatter(self, facts: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of many salts.
+    def join(self, facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Scatter the facts of hot keys over many salts and repeat their table rows for each.
 
         The salt follows from the row and its input partition, so identical rows spread too and
         a retried task sends every row where it went before.
         """
-        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(self._salts))
-        is_hot = self._fingerprint.isin(self.fingerprints)
-        return facts.withColumn(SALT, F.when(is_hot, salt).otherwise(0))
-
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat the rows of hot keys once for every salt."""
-        last = F.when(self._fingerprint.isin(self.fingerprints), self._salts - 1).otherwise(0)
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        if not self.fingerprints:
+            return facts.join(table, self._keys, how)
+        is_hot = F.xxhash64(*self._keys).isin(self.fingerprints)
+        salts = F.when(is_hot, self._salts).otherwise(1)
+        salt = F.pmod(_row_hash(facts, F.spark_partition_id()), salts)
+        repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return facts.withColumn(_SALT, salt).join(repeated, [*self._keys, _SALT], how).drop(_SALT)
 
 
 def lookup(
@@ -64,7 +53,7 @@ def lookup(
     how: str = "left",
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to ``table`` as a left, inner, semi or anti join.
+    """Join ``facts`` to a ``table`` with few rows per key, as a left, inner, semi or anti join.
 
     A table within the broadcast limit is broadcast. Beyond it both sides are shuffled, with hot
     keys (null included) salted. ``probe`` is a cheaper frame to find them in than ``facts``,
@@ -72,13 +61,10 @@ def lookup(
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    hot = HotKeys(facts if probe is None else probe, keys)
-    if not hot.fingerprints:
-        return facts.join(table, keys, how)
-    return hot.scatter(facts).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
+    return HotKeys(facts if probe is None else probe, keys).join(facts, table, how)
 
 
 def with_user_and_video(
@@ -88,6 +74,47 @@ def with_user_and_video(
     how: str = "left",
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """``views`` with all columns of their user and of their video."""
+    """``views`` with all columns of their video and of their user."""
     probe = views if probe is None else probe
-    return lookup(lookup(views, users, "user_id", how, probe), videos, "video_id", how, probe)
+    return lookup(lookup(views, videos, "video_id", how, probe), users, "user_id", how, probe)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides.
+
+    Unless ``right`` can be broadcast, each key's result is cut into tiles of a few million rows,
+    and every tile is a join key of its own.
+    """
+    keys = _as_list(on)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), keys)
+
+    def strips(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / _TILE_ROWS).alias(name))
+
+    grid = materialize(strips(left, "_left").join(strips(right, "_right"), keys), "tiles")
+    tile = [*keys, "_left", "_right"]
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(rows, grid, keys, "inner").withColumn(own, F.pmod(_row_hash(rows), own))
+        copies = sized.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return spread(copies, *tile)
+
+    tiled = placed(left, "_left", "_right").join(placed(right, "_right", "_left"), tile)
+    return tiled.drop("_left", "_right")
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Share ``rows`` among all tasks ahead of work that is large for their size.
+
+    Adaptive execution sizes tasks by their input and would give such work to only a few.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _row_hash(rows: DataFrame, *more: Column) -> Column:
+    return F.hash(*more, *(f.name for f in rows.schema if isinstance(f.dataType, AtomicType)))

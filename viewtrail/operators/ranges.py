@@ -1,13 +1,11 @@
-"""Working with ranges of whole numbers through plain equi-joins and bounded expansions."""
+"""Working with ranges and sorted arrays of whole numbers in generated code."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.session import shuffle_partitions
+from viewtrail.operators.joins import spread
 
 _CHUNK = 16_384
-# Ages outside these bounds share the outermost bands and are still matched exactly.
-_YOUNGEST_BAND, _OLDEST_BAND = 0, 120
 
 
 def explode_range(rows: DataFrame, start: Column, stop: Column, name: str) -> DataFrame:
@@ -16,36 +14,24 @@ def explode_range(rows: DataFrame, start: Column, stop: Column, name: str) -> Da
     Ranges are cut into chunks and shuffled first, so one huge range is shared by many tasks.
     """
     bounded = rows.withColumns({"_start": start.cast("long"), "_last": stop.cast("long") - 1})
-    chunks = (
-        bounded.where(F.col("_start") <= F.col("_last"))
-        .withColumn("_chunk", F.explode(F.sequence("_start", "_last", F.lit(_CHUNK))))
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_chunk")
+    chunks = bounded.where(F.col("_start") <= F.col("_last")).withColumn(
+        "_chunk", F.explode(F.sequence("_start", "_last", F.lit(_CHUNK)))
     )
     numbers = F.sequence("_chunk", F.least(F.col("_chunk") + (_CHUNK - 1), "_last"))
-    return chunks.select(*rows.columns, F.explode(numbers).alias(name))
+    shared = spread(chunks, *rows.columns, "_chunk")
+    return shared.select(*rows.columns, F.explode(numbers).alias(name))
 
 
-def age_fits(spreads: float = 1) -> Column:
-    """Whether ``age`` lies strictly within ``spreads`` times ``sd`` of ``target_age``."""
-    youngest, oldest = _age_bounds(spreads)
-    return (F.col("age") > youngest) & (F.col("age") < oldest)
+def count_below(rows: DataFrame, array: str, value: str, longest: int, name: str) -> DataFrame:
+    """Add how many elements of the sorted ``array`` are below ``value``.
 
-
-def join_fitting_categories(people: DataFrame, categories: DataFrame, spreads: float) -> DataFrame:
-    """Pair rows that have an ``age`` with every category whose age range holds it.
-
-    Each category is listed under the years it covers, which makes the range join an equi-join.
+    The binary search is unrolled for arrays of up to ``longest`` elements, because Spark's array
+    functions would scan the whole array, and without generated code.
     """
-    years = F.sequence(*(_age_band(bound) for bound in _age_bounds(spreads)))
-    by_year = categories.withColumn("_band", F.explode(years))
-    banded = people.withColumn("_band", _age_band(F.col("age")))
-    return banded.join(by_year, "_band").where(age_fits(spreads)).drop("_band")
-
-
-def _age_bounds(spreads: float) -> tuple[Column, Column]:
-    reach = spreads * F.col("sd")
-    return F.col("target_age") - reach, F.col("target_age") + reach
-
-
-def _age_band(age: Column) -> Column:
-    return F.floor(F.least(F.greatest(age, F.lit(_YOUNGEST_BAND)), F.lit(_OLDEST_BAND)))
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(longest.bit_length())):
+        ahead = f"{name} + {2**power}"
+        rows = rows.withColumn(
+            name, F.expr(f"if(get({array}, {ahead} - 1) < {value}, {ahead}, {name})")
+        )
+    return rows

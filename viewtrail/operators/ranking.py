@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtrail.operators.joins import lookup
 from viewtrail.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -34,9 +35,9 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The row with the highest ``version`` for each key; a null version is the oldest."""
-    return top_per_group(rows, key, [F.desc(name) for name in version], 1).drop("position")
+def best_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each group."""
+    return top_per_group(rows, group, order, 1).drop("position")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -52,3 +53,18 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
     place = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     return stored.withColumn(name, F.lit(list(starts))[partition] + place)
+
+
+def with_ranks(rows: DataFrame, **counts: str) -> DataFrame:
+    """Add under each keyword the rank by that falling count, null for a count of 0.
+
+    Ties share the best rank. Only the distinct counts are sorted, never the rows, and counts
+    that add up to ``n`` take fewer than ``sqrt(2n)`` distinct values.
+    """
+    ranked = rows
+    for name, count in counts.items():
+        levels = rows.where(F.col(count) > 0).groupBy(count).agg(F.count("*").alias("_tied"))
+        ahead = F.sum("_tied").over(Window.orderBy(F.desc(count))) - F.col("_tied")
+        ranks = levels.select(count, (ahead + 1).cast("int").alias(name))
+        ranked = lookup(ranked, ranks, count, probe=rows)
+    return ranked

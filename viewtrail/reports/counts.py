@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.viewing import as_views, view_month
 from viewtrail.operators.joins import lookup
-from viewtrail.session import run_together
-from viewtrail.sources.scratch import materialize
+from viewtrail.sources.scratch import materialize_all
 
 
 @dataclass
@@ -80,9 +79,6 @@ class ViewCounts:
 
     def store(self) -> None:
         """Compute once the counts that several reports share."""
-        self.per_user, self.per_video, self.per_audience = run_together(
-            self.history.sparkSession,
-            lambda: materialize(self.per_user, "user-views"),
-            lambda: materialize(self.per_video, "video-views"),
-            lambda: materialize(self.per_audience, "audience-views"),
+        self.per_user, self.per_video, self.per_audience = materialize_all(
+            user_views=self.per_user, video_views=self.per_video, audience_views=self.per_audience
         )

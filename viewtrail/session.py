@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +29,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size is the one ``explain("cost")`` shows: from the files for a stored table, and no
+    smaller for one that is filtered or grouped.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(size) <= limit
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

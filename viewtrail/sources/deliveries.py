@@ -4,45 +4,58 @@ Either way every record gets an id that rises within its file and the time its f
 which together decide what the latest version of a user or video is.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from viewtrail import schemas
 from viewtrail.sources.formats import CSV_DIALECT, is_parquet, read_parquet
 
+Reader = DataFrameReader | DataStreamReader
+
+
+def load_lines(reader: Reader, path: str) -> DataFrame:
+    """Each ``line`` of delivered text files, with ``loaded_at``."""
+    return reader.text(str(path)).select(_arrival_time(), F.col("value").alias("line"))
+
+
+def load_video_rows(reader: Reader, path: str) -> DataFrame:
+    """Rows of delivered video CSV files (header, running index, eleven fields), all as text."""
+    layout = schemas.record(**dict.fromkeys(["index", *schemas.VIDEO.names], schemas.TEXT))
+    rows = reader.options(**CSV_DIALECT, multiLine=True).schema(layout).csv(str(path))
+    return rows.select(_arrival_time(), *schemas.VIDEO.names)
 
-def _arrival_time() -> Column:
-    """The modification time of the record's file in UTC, whatever the session's zone."""
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", since_epoch, epoch).alias("loaded_at")
+
+def with_record_id(records: DataFrame, name: str) -> DataFrame:
+    """Number the records in the order they are read, unless they have ids already."""
+    if name in records.columns:
+        return records
+    return records.select(F.monotonically_increasing_id().alias(name), "*")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of delivered text files: ``line_id``, ``loaded_at`` and ``line``."""
+    """Delivered lines: ``line_id``, ``loaded_at`` and ``line``."""
     if is_parquet(spark, path):
         return read_parquet(spark, path, schemas.DELIVERED_LINE)
-    return spark.read.text(str(path)).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        _arrival_time(),
-        F.col("value").alias("line"),
-    )
+    return with_record_id(load_lines(spark.read, path), "line_id")
 
 
 def read_video_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of delivered video CSV files (header, running index, eleven fields), all as text."""
+    """Delivered videos: ``row_id``, ``loaded_at`` and the eleven fields as text."""
     if is_parquet(spark, path):
         return read_parquet(spark, path, schemas.DELIVERED_VIDEO)
-    layout = schemas.record(**dict.fromkeys(["index", *schemas.VIDEO.names], schemas.TEXT))
-    rows = spark.read.options(**CSV_DIALECT, multiLine=True).schema(layout).csv(str(path))
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    return rows.select(row_id, _arrival_time(), *schemas.VIDEO.names)
+    return with_record_id(load_video_rows(spark.read, path), "row_id")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Multi-line documents, one per file: ``document_id`` and ``body``."""
     if is_parquet(spark, path):
         return read_parquet(spark, path, schemas.DOCUMENT)
-    return spark.read.text(str(path), wholetext=True).select(
-        F.monotonically_increasing_id().alias("document_id"), F.col("value").alias("body")
-    )
+    return with_record_id(spark.read.text(str(path), wholetext=True).toDF("body"), "document_id")
+
+
+def _arrival_time() -> Column:
+    """The modification time of the record's file in UTC, whatever the session's zone."""
+    since_epoch = F.unix_micros("_metadata.file_modification_time")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", since_epoch, epoch).alias("loaded_at")

@@ -1,5 +1,7 @@
 """Small files and listings on any file system that Spark can reach (HDFS, S3, local)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def check_name(name: str) -> None:
+    """Refuse a name that would hide a folder or lead out of its parent."""
+    if not re.fullmatch(r"[^\W_][\w.-]*", name):
+        raise ValueError(f"{name!r} must be a letter or digit followed by such, '_', '.' or '-'")
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtrail.session import run_together
 from viewtrail.sources.files import child, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,19 +24,26 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return child(shared_root(spark), "viewtrail", f"{label}-{uuid.uuid4().hex}")
+    """Make a new, empty folder in the shared one. It is removed when the application ends."""
+    folder = child(shared_root(spark), f"viewtrail-{label}-{uuid.uuid4().hex}")
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and continue from that table.
 
     Unlike a cache, the table outlives lost executors, and it gives the optimizer a true size.
-    The folder made here is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(folder)
-    system, location = locate(spark, folder)
-    system.deleteOnExit(location)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_all(**tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables at the same time, each labelled by its keyword."""
+    spark = next(iter(tables.values())).sparkSession
+    return run_together(spark, *(partial(materialize, rows, name) for name, rows in tables.items()))

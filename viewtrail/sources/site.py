@@ -39,3 +39,7 @@ class Site:
         self.user_lines = table("raw_user_lines", schemas.DELIVERED_LINE)
         self.video_rows = table("raw_videos", schemas.DELIVERED_VIDEO)
         self.history_lines = table("raw_history_lines", schemas.DELIVERED_LINE)
+
+    def viewing(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The history, the users and the videos, in the order that analyses take them."""
+        return self.history.read(), self.users.read(), self.videos.read()

@@ -19,6 +19,8 @@ from viewtrail.sources.files import child, list_names, write_text
 SNAPSHOT = "snapshot"
 INCREMENT = "increment"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class Commit(NamedTuple):
     """The parts of a commit's folder name. ``tag`` names the input that it applied."""
@@ -30,6 +32,7 @@ class Commit(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The name of the commit's folder and of its marker."""
         return "-".join(self)
 
 
@@ -38,14 +41,15 @@ class VersionedTable:
     """The table at ``path``.
 
     ``fold`` reduces the rows of several commits to the table's content, such as the latest row
-    or the sum per key. Without it, increments are plain appends. A folded table is rewritten as
-    one snapshot after ``compact_after`` increments, which keeps reading cheap.
+    or the sum per key; the rows of one commit must need no folding among themselves. Without it,
+    increments are plain appends. A folded table is rewritten as one snapshot after
+    ``compact_after`` increments, which keeps reading cheap.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    fold: Callable[[DataFrame], DataFrame] | None = None
+    fold: Transform | None = None
     compact_after: int = 32
 
     def commits(self) -> list[Commit]:
@@ -53,56 +57,59 @@ class VersionedTable:
         names = list_names(self.spark, child(self.path, "_commits"))
         return [Commit(*name.split("-", 3)) for name in names]
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table as it is now; later commits do not alter the returned DataFrame.
 
         ``narrow`` picks the keys of interest before commits are folded.
         """
         live = self._live()
-        if live:
-            rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, live))
-        else:
-            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            rows = self.spark.range(1).select(*blanks).where(F.lit(False))
-        rows = narrow(rows) if narrow else rows
-        return self.fold(rows) if self.fold and live and live[-1].kind == INCREMENT else rows
+        rows = narrow(self._rows(live)) if narrow else self._rows(live)
+        return self.fold(rows) if self.fold and len(live) > 1 else rows
 
     def initialize(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, unless it exists already."""
         if not self.commits():
             self.replace(rows)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Make ``rows`` the whole table, unless a commit with this ``tag`` exists."""
-        self._commit(rows, SNAPSHOT, tag)
+    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Make ``rows`` the whole table, once per ``tag``, and return them as stored."""
+        return self._commit(rows, SNAPSHOT, tag)
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add ``rows`` as an increment, unless a commit with this ``tag`` exists."""
-        self._commit(rows, INCREMENT, tag)
+    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Add ``rows`` as an increment, once per ``tag``, and return them as stored."""
+        stored = self._commit(rows, INCREMENT, tag)
         if self.fold and len(self._live()) > self.compact_after:
             self.replace(self.read())
+        return stored
 
     def superseded(self) -> list[str]:
-        """Folders that the current table no longer uses, for a retention policy to expire."""
-        commits = self.commits()
-        return [self._folder(commit) for commit in commits[: _last_snapshot(commits)]]
+        """Folders that the current table does not use, for a retention policy to expire.
+
+        A write in progress is among them, so expire folders only between runs.
+        """
+        in_use = {"_commits", *(commit.name for commit in self._live())}
+        names = list_names(self.spark, self.path)
+        return [child(self.path, name) for name in names if name not in in_use]
 
     def _live(self) -> list[Commit]:
         commits = self.commits()
-        return commits[_last_snapshot(commits) :]
+        snapshots = [at for at, commit in enumerate(commits) if commit.kind == SNAPSHOT]
+        return commits[max(snapshots, default=0) :]
 
-    def _folder(self, commit: Commit) -> str:
-        return child(self.path, commit.name)
+    def _rows(self, commits: list[Commit]) -> DataFrame:
+        if not commits:
+            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(1).select(*blanks).where(F.lit(False))
+        folders = (child(self.path, commit.name) for commit in commits)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
+    def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         earlier = self.commits()
-        if tag and any(commit.tag == tag for commit in earlier):
-            return
         number = int(earlier[-1].number) + 1 if earlier else 0
         commit = Commit(f"{number:010d}", kind, uuid.uuid4().hex[:8], tag)
-        rows.select(*self.schema.names).write.parquet(self._folder(commit))
-        write_text(self.spark, child(self.path, "_commits", commit.name), "")
-
-
-def _last_snapshot(commits: list[Commit]) -> int:
-    return max((at for at, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
+        # A replay is written too: a stateful stream saves its state only if all rows are read.
+        rows.select(*self.schema.names).write.parquet(child(self.path, commit.name))
+        applied = [old for old in earlier if tag and old.tag == tag]
+        if not applied:
+            write_text(self.spark, child(self.path, "_commits", commit.name), "")
+        return self._rows(applied or [commit])
