@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail.dimensions.quotas import LOW_PERCENT_RANGE, MID_PERCENT_RANGE
 from viewtrail.functions.measures import holds, or_zero
 from viewtrail.functions.viewing import (
     DURATION_BUCKETS,
@@ -16,10 +17,6 @@ from viewtrail.operators.joins import with_user_and_video
 from viewtrail.operators.rules import first_broken
 from viewtrail.schemas import QUOTA
 
-# The share of a quota, in percent, that the low bucket may take and that the mid bucket takes.
-MAX_LOW_PERCENT = 10
-MID_PERCENT_RANGE = (30, 40)
-
 _VIEW = ("user_id", "video_id", "view_date", "view_duration")
 
 
@@ -53,7 +50,7 @@ def quota_problems(users: DataFrame, quotas: DataFrame) -> DataFrame:
     found = {
         "incomplete": ~complete,
         "wrong_sum": complete & (low + mid + high != wanted),
-        "low_share": complete & (low > share(MAX_LOW_PERCENT)),
+        "low_share": complete & ~low.between(*map(share, LOW_PERCENT_RANGE)),
         "mid_share": complete & ~mid.between(*map(share, MID_PERCENT_RANGE)),
     }
     problems = F.array(*(F.when(applies, name) for name, applies in found.items()))

@@ -40,7 +40,7 @@ def user_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered history line as a typed view, or marked as malformed."""
     lines = Site(spark, data_dir).history_lines
-    return views.run_history_load(spark, lines.path, fresh_folder(spark, "history-load"))
+    return views.run_history_load(spark, lines.path, fresh_folder(spark, "history_load"))
 
 
 def duration_bucket_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def run_history_load(spark: SparkSession, lines_path: str, output_dir: str) -> D
 
     Returns what was written: one row per line with its ``status``, ``ok`` or ``malformed``.
     """
-    judged = materialize(judge_view_lines(read_lines(spark, lines_path)), "view-lines")
+    judged = materialize(judge_view_lines(read_lines(spark, lines_path)), "view_lines")
     views, malformed = run_together(
         spark,
         lambda: write_by_month(accepted_views(judged), child(output_dir, "views")),
