@@ -63,7 +63,7 @@ def generate_history(
         lambda: liked_categories(tastes, categories),
     )
     stretches = materialize(_stretches(tastes, liked, shelves.extents), "stretches")
-    supply = stretches.groupBy(*_BUCKET).agg(F.sum("length").alias("supply"))
+    supply = stretches.where(F.col("before") == 0).select(*_BUCKET, "supply")
 
     people = users.select("user_id", "toleration_level", taste)
     wanted = F.col("quota").cast("long") - (0 if fill_quota else 1)
@@ -71,8 +71,9 @@ def generate_history(
     orders = lookup(orders, supply, _BUCKET, "inner").withColumn("picks", F.least(wanted, "supply"))
     slots = explode_range(orders.drop("quota"), F.lit(1), F.col("picks") + 1, "slot")
     into_stretch = F.col("place") - F.col("before")
+    placed = slots.withColumn("place", _place(seed)).drop("supply")
     picks = shelves.fetch(
-        lookup(slots.withColumn("place", _place(seed)), stretches, _BUCKET, "inner", probe=orders)
+        lookup(placed, stretches, _BUCKET, "inner", probe=orders)
         .where((into_stretch >= 0) & (into_stretch < F.col("length")))
         .select(*_VIEW, "toleration_level", (F.col("start") + into_stretch).alias("number"))
     )
@@ -118,7 +119,7 @@ def _stretches(tastes: DataFrame, liked: DataFrame, extents: DataFrame) -> DataF
     """Cut all video numbers, per taste, into stretches that lie in one bucket each.
 
     Liked shelves that score high are cut out; the rest is mid within the home country and low
-    elsewhere. ``before`` counts the videos in the earlier stretches of the same bucket.
+    elsewhere. ``supply`` counts the bucket's videos, ``before`` those in its earlier stretches.
     """
     stop = (F.col("list_start") + F.col("list_size")).alias("stop")
     shelves = extents.select("shelf.*", F.col("list_start").alias("start"), stop)
@@ -144,8 +145,9 @@ def _stretches(tastes: DataFrame, liked: DataFrame, extents: DataFrame) -> DataF
         "start",
         (F.lead("start").over(along) - F.col("start")).alias("length"),
     ).where(F.col("length") > 0)
-    so_far = F.sum("length").over(Window.partitionBy(*_BUCKET).orderBy("start"))
-    return stretches.withColumn("before", so_far - F.col("length"))
+    bucket = Window.partitionBy(*_BUCKET)
+    before = F.sum("length").over(bucket.orderBy("start")) - F.col("length")
+    return stretches.withColumns({"before": before, "supply": F.sum("length").over(bucket)})
 
 
 def _cuts(spans: DataFrame, name: str) -> DataFrame:

@@ -44,9 +44,9 @@ def recommend_from_peers(
     lists = RankedLists(scores, "peers", [F.desc("score"), "video_id"])
 
     depth = limit + F.col("watched")
-    own = lists.locate(members)
-    short = own.where(F.col("list_size") < depth).select(*members.columns)
-    requests = stack(own, lists.locate(short.withColumn("peers", F.lit(_EVERYONE))))
+    filler = F.when(F.col("list_size") < depth, _EVERYONE)
+    sources = F.explode(F.array("peers", filler)).alias("peers")
+    requests = lists.locate(lists.locate(members).select("user_id", "watched", sources))
     candidates = (
         lists.heads(requests, depth, "user_id")
         .groupBy("user_id", "video_id")

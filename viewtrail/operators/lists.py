@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewtrail.operators.joins import lookup
 from viewtrail.operators.ranges import explode_range
 from viewtrail.operators.ranking import Order, number_rows
+from viewtrail.sources.scratch import materialize
 
 
 class RankedLists:
@@ -19,9 +20,8 @@ class RankedLists:
         numbered = number_rows(entries, [key, *order], "number")
         self.key = key
         self.entries = numbered.drop(key)
-        self.extents = numbered.groupBy(key).agg(
-            F.min("number").alias("list_start"), F.count("*").alias("list_size")
-        )
+        extent = F.min("number").alias("list_start"), F.count("*").alias("list_size")
+        self.extents = materialize(numbered.groupBy(key).agg(*extent), "extents")
 
     def locate(self, requests: DataFrame) -> DataFrame:
         """The requests that name an existing list, with its extent."""

@@ -4,106 +4,30 @@ A view is scored by the model of all earlier batches and of the earlier load day
 batch. Catching up on months of files therefore gives the same figures as a batch every day.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrail.functions.measures import or_zero, total_if, totals
 from viewtrail.functions.viewing import as_views, load_day
-from viewtrail.operators.joins import lookup
+from viewtrail.operators.joins import lookup, spread
 from viewtrail.operators.stacking import stack, sum_by
-from viewtrail.schemas import DATE, LONG, TEXT, USER, VIDEO, record
-from viewtrail.session import run_together
+from viewtrail.schemas import DATE, LONG, USER, VIDEO, record
 from viewtrail.sources.arrivals import Arrivals
 from viewtrail.sources.files import child
 from viewtrail.sources.formats import read_table
-from viewtrail.sources.scratch import materialize
+from viewtrail.sources.scratch import materialize, materialize_all
 from viewtrail.sources.versioned import VersionedTable
 from viewtrail.streaming.running import Pace, run_stream
-from viewtrail.watchmodel.examples import FEATURES, VALUE, Vocabulary, by_value, split_catalogue
-from viewtrail.watchmodel.scoring import DECISION_MARGIN, Kinds, evidence, with_prior
-from viewtrail.watchmodel.training import COUNTS, Settings, gather_counts, weigh
+from viewtrail.watchmodel.examples import FEATURES, build_vocabulary, priors, split_catalogue
+from viewtrail.watchmodel.scoring import DECISION_MARGIN, Kinds
+from viewtrail.watchmodel.training import log_chance
 
-PAIR = record(user_id=LONG, video_id=LONG)
-MODEL_COUNT = record(user_id=LONG, **dict.fromkeys(VALUE, TEXT), **dict.fromkeys(COUNTS, LONG))
+LEARNED_PAIR = record(user_id=LONG, video_id=LONG, view_count=LONG)
 DAILY_RECALL = record(load_date=DATE, view_count=LONG, scored_views=LONG, predicted_views=LONG)
 
-_USER_DAY = ("user_id", "load_date")
-
-
-class OnlineModel:
-    """The tables below ``output_dir``: the model's counts, its known pairs and its recall."""
-
-    def __init__(self, spark: SparkSession, output_dir: str):
-        def table(name: str, *definition) -> VersionedTable:
-            return VersionedTable(spark, child(output_dir, name), *definition)
-
-        self._recall = table("recall", DAILY_RECALL, sum_by("load_date"))
-        self._counts = table("counts", MODEL_COUNT, sum_by("user_id", *VALUE))
-        self._pairs = table("pairs", PAIR)
-
-    def score_then_learn(
-        self, history: DataFrame, users: DataFrame, videos: DataFrame, tag: str
-    ) -> None:
-        """Apply one batch.
-
-        Each table is committed before those it was computed from, so a replay after a stop at
-        any point finds the inputs of the missing commits unchanged.
-        """
-        catalogue = split_catalogue(videos)
-        vocabulary, arrivals = run_together(
-            videos.sparkSession,
-            lambda: Vocabulary.of(catalogue),
-            lambda: materialize(self._arrivals(history, users, catalogue), "arrivals"),
-        )
-        kinds, lessons = run_together(
-            videos.sparkSession,
-            lambda: Kinds(catalogue, vocabulary.values),
-            lambda: materialize(_lessons(arrivals), "lessons"),
-        )
-        views = arrivals.where(F.isnotnull("is_train")).select(*_USER_DAY, *FEATURES, "view_count")
-        models = self._models_so_far(lessons, vocabulary)
-        self._recall.append(_daily_recall(kinds.identify(views), models), tag)
-        self._counts.append(lessons.drop("load_date").transform(self._counts.fold), tag)
-        self._pairs.append(arrivals.where(F.col("watched") > 0), tag)
-
-    def recall(self) -> DataFrame:
-        """Per load day: the views, those that had a model, those it foresaw, and their ratio."""
-        ratio = F.try_divide("predicted_views", "scored_views")
-        return self._recall.read().withColumn("recall", ratio)
-
-    def _arrivals(self, history: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
-        """The batch per profiled user, video and load day, with what each row adds to the counts."""
-        views = as_views(history, "user_id")
-        days = views.groupBy(*PAIR.names, load_day().alias("load_date"))
-        known = self._pairs.read().withColumn("known", F.lit(True))
-        first_day = F.min("load_date").over(Window.partitionBy(*PAIR.names))
-        marked = (
-            days.agg(F.count("*").alias("view_count"))
-            .join(known, PAIR.names, "left")
-            .withColumn("is_new", F.isnull("known") & (F.col("load_date") == first_day))
-        )
-        profiled = lookup(marked, users.select("user_id"), "user_id", "semi", probe=views)
-        return lookup(profiled, catalogue, "video_id", probe=views).withColumns(
-            {
-                "watched": (F.col("is_new") & F.isnotnull("is_train")).cast("int"),
-                "train_watched": (F.col("is_new") & F.col("is_train")).cast("int"),
-            }
-        )
-
-    def _models_so_far(self, lessons: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-        """Per user and load day, the weights that the days before give that day's values."""
-        learners = lessons.select("user_id").distinct()
-        stored = self._counts.read(lambda counts: counts.join(learners, "user_id", "semi"))
-        days = Window.partitionBy("user_id", *VALUE).orderBy(F.asc_nulls_first("load_date"))
-        before = days.rowsBetween(Window.unboundedPreceding, -1)
-        so_far = (
-            stack(lessons, stored)
-            .withColumns({name: or_zero(F.sum(name).over(before)) for name in COUNTS})
-            .where(F.isnotnull("load_date"))
-        )
-        gathered = gather_counts(so_far, _USER_DAY, vocabulary, is_total=F.isnull("feature"))
-        weights = weigh(gathered.withColumn("keep_fraction", F.lit(1.0)), vocabulary, [Settings()])
-        return with_prior(weights).drop("view_count")
+_PAIR = ("user_id", "video_id")
+# Earlier batches count as one day before any real one.
+_EARLIER_BATCHES = -(2**30)
 
 
 def run_recall_stream(
@@ -113,35 +37,80 @@ def run_recall_stream(
     history_path: str,
     output_dir: str,
     *,
+    smoothing: float = 1.0,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep in ``recall`` how many of each day's views the model, as trained so far, foresaw."""
-    model = OnlineModel(spark, output_dir)
-
-    def commit(history: DataFrame, tag: str) -> None:
-        users, videos = read_table(spark, users_path, USER), read_table(spark, videos_path, VIDEO)
-        model.score_then_learn(history, users, videos, tag)
+    """Keep in ``recall`` how many of each day's views the model, as trained so far, foresaw.
 
-    run_stream(Arrivals(spark, history_path, pace.files_per_batch).views(), commit, output_dir, pace)
-    return model.recall()
+    Per load day, ``view_count`` covers the views of known users and videos, ``scored_views``
+    those whose user had a model by then, and ``predicted_views`` those that it expected.
+    """
+    recall = VersionedTable(spark, child(output_dir, "recall"), DAILY_RECALL, sum_by("load_date"))
+    learned = VersionedTable(spark, child(output_dir, "pairs"), LEARNED_PAIR, sum_by(*_PAIR))
 
+    def commit(history: DataFrame, tag: str) -> None:
+        catalogue = split_catalogue(read_table(spark, videos_path, VIDEO))
+        users, views = read_table(spark, users_path, USER).select("user_id"), as_views(history)
+        daily = views.groupBy(*_PAIR, F.unix_date(load_day()).alias("day"))
+        counts = daily.agg(F.count("*").alias("view_count"))
+        vocabulary, arrivals = materialize_all(
+            vocabulary=build_vocabulary(catalogue),
+            arrivals=lookup(counts, users, "user_id", "semi", probe=views),
+        )
+        active = arrivals.select("user_id").distinct()
+        earlier = learned.read(lambda pairs: lookup(pairs, active, "user_id", "semi"))
+        timeline = stack(arrivals, earlier.withColumn("day", F.lit(_EARLIER_BATCHES)))
+        # The scores go first: were the batch learned first, a replay would score it on itself.
+        recall.append(_daily_recall(timeline, catalogue, vocabulary, smoothing), tag)
+        learned.append(arrivals.drop("day").transform(learned.fold), tag)
 
-def _lessons(arrivals: DataFrame) -> DataFrame:
-    """What each user's load day adds per feature value and, under a null feature, in total."""
-    added = arrivals.select(*_USER_DAY, *FEATURES, *COUNTS)
-    return stack(by_value(added), added.drop(*FEATURES)).transform(sum_by(*_USER_DAY, *VALUE))
+    history = Arrivals(spark, history_path, pace.files_per_batch).views()
+    run_stream(history, commit, output_dir, pace)
+    return recall.read().withColumn("recall", F.try_divide("predicted_views", "scored_views"))
 
 
-def _daily_recall(views: DataFrame, models: DataFrame) -> DataFrame:
-    """Views are first merged per kind, which bounds the rows of any one user and day."""
-    per_kind = views.transform(sum_by(*views.drop("view_count").columns))
-    margin = F.col("prior") + evidence("margin")
+def _daily_recall(
+    timeline: DataFrame, catalogue: DataFrame, vocabulary: DataFrame, smoothing: float
+) -> DataFrame:
+    """Score each day's views by the counts of the days before it."""
+    kinds = Kinds(catalogue, vocabulary, "train_videos")
+    videos, train_videos = catalogue.agg(F.count("*"), F.count_if("is_train")).first()
+    classified = materialize(kinds.identify(catalogue).select("video_id", "kind_id", "is_train"), "videos")
+    lessons = lookup(_lessons(timeline, classified), kinds.table, "kind_id", probe=classified)
+
+    prior, added = priors(F.lit(videos), _so_far("view_count")), F.lit(smoothing)
+    watched, unwatched = _so_far("watched"), train_videos - _so_far("train_watched")
+    margin = prior["frac_watched"] - prior["frac_not"]
+    for feature in FEATURES:
+        passed_over = F.col(f"{feature}_train_videos") - _so_far("train_watched", feature)
+        p_watch = or_zero(log_chance(_so_far("watched", feature), watched, added))
+        p_not = or_zero(log_chance(passed_over, unwatched, added))
+        margin += F.when(F.isnotnull(feature), p_watch - p_not).otherwise(0)
     return (
-        per_kind.join(models.hint("merge"), list(_USER_DAY), "left")
-        .groupBy("load_date")
+        spread(lessons, "user_id")
+        .withColumn("margin", margin)
+        .where((F.col("day") > _EARLIER_BATCHES) & F.isnotnull("kind_id"))
+        .groupBy(F.date_from_unix_date("day").alias("load_date"))
         .agg(
             *totals("view_count"),
-            total_if(F.isnotnull("prior"), "view_count").alias("scored_views"),
-            total_if(margin > DECISION_MARGIN, "view_count").alias("predicted_views"),
+            total_if(F.isnotnull("margin"), "view_count").alias("scored_views"),
+            total_if(F.col("margin") > DECISION_MARGIN, "view_count").alias("predicted_views"),
         )
     )
+
+
+def _lessons(timeline: DataFrame, classified: DataFrame) -> DataFrame:
+    """The views and first views per user, day and kind, which bounds the rows of any one user."""
+    is_first = F.col("day") == F.min("day").over(Window.partitionBy(*_PAIR))
+    marked = lookup(timeline.withColumn("is_first", is_first), classified, "video_id", probe=timeline)
+    return marked.groupBy("user_id", "day", "kind_id").agg(
+        *totals("view_count"),
+        F.count_if(F.col("is_first") & F.isnotnull("kind_id")).alias("watched"),
+        F.count_if(F.col("is_first") & F.col("is_train")).alias("train_watched"),
+    )
+
+
+def _so_far(count: str, *alike_in: str) -> Column:
+    """The user's sum over earlier days, among the videos that share the row's ``alike_in``."""
+    days = Window.partitionBy("user_id", *alike_in).orderBy("day")
+    return or_zero(F.sum(count).over(days.rangeBetween(Window.unboundedPreceding, -1)))

@@ -35,17 +35,17 @@ def enrich_history(
 ) -> DataFrame:
     """Every history row with its user's, video's and category's attributes, null if unknown."""
     people = users.select("user_id", *USER_DETAILS, *_prefixed("user"))
-    catalogue = lookup(videos, categories, "category").select(
-        "video_id", *VIDEO_DETAILS, *_prefixed("video"), "target_age", "sd"
-    )
-    views = as_views(history.select(*schemas.VIEW.names))
-    return with_user_and_video(views, people, catalogue).select(
+    catalogue = videos.select("video_id", *VIDEO_DETAILS, *_prefixed("video"))
+    joined = with_user_and_video(as_views(history.select(*schemas.VIEW.names)), people, catalogue)
+    return lookup(joined, categories, "category").select(
         F.col("user_id").alias("wh_user_id"),
         F.col("video_id").alias("wh_video_id"),
         "view_date",
         "view_duration",
         *people.columns[1:],
         *catalogue.columns[1:],
+        "target_age",
+        "sd",
     )
 
 

@@ -4,16 +4,14 @@ Unwatched examples are never listed: they are the training videos minus the watc
 """
 
 import datetime
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.functions.measures import holds, or_zero, row_count
 from viewtrail.functions.viewing import as_views, instant
 from viewtrail.operators.joins import lookup
-from viewtrail.session import run_together
-from viewtrail.sources.scratch import materialize
+from viewtrail.sources.scratch import materialize_all
 
 # The video attributes that the model uses, and the last posting time of a training video.
 FEATURES = ("country", "duration_bucket", "category", "max_available_resolution")
@@ -34,10 +32,22 @@ def by_value(rows: DataFrame) -> DataFrame:
     return rows.unpivot(rows.drop(*FEATURES).columns, list(FEATURES), *VALUE)
 
 
-def feature_values(catalogue: DataFrame) -> DataFrame:
-    """The ``videos`` and the ``train_videos`` with each feature value, null included."""
+def build_vocabulary(catalogue: DataFrame) -> DataFrame:
+    """Each feature value with its ``code``, its ``train_videos`` and its feature's totals.
+
+    Codes count a feature's values from 1; null has the code 0.
+    """
+    feature = Window.partitionBy("feature")
     counts = F.count("*").alias("videos"), F.count_if("is_train").alias("train_videos")
-    return by_value(catalogue).groupBy(*VALUE).agg(*counts)
+    values = by_value(catalogue).groupBy(*VALUE).agg(*counts)
+    return values.select(
+        *VALUE,
+        F.count("feature_value").over(feature.orderBy("feature_value")).cast("int").alias("code"),
+        "train_videos",
+        F.count("feature_value").over(feature).alias("distinct_values"),
+        F.sum("videos").over(feature).alias("all_videos"),
+        F.sum("train_videos").over(feature).alias("all_train_videos"),
+    )
 
 
 def profiled_pairs(history: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -51,9 +61,9 @@ def profiled_pairs(history: DataFrame, users: DataFrame, catalogue: DataFrame) -
     return lookup(described, users.select("user_id"), "user_id", "semi", probe=views)
 
 
-def priors(catalogue_size: Column) -> dict[str, Column]:
-    """A user's ``view_count`` as a share of the catalogue, and the log priors of both classes."""
-    frac = F.try_divide("view_count", catalogue_size)
+def priors(catalogue_size: Column, views: Column | str = "view_count") -> dict[str, Column]:
+    """A user's views as a share of the catalogue, and the log priors of both classes."""
+    frac = F.try_divide(views, catalogue_size)
     return {"frac": frac, "frac_watched": F.log(frac), "frac_not": F.log(1 - frac)}
 
 
@@ -78,28 +88,6 @@ def split_sizes(history: DataFrame, users: DataFrame, videos: DataFrame) -> Data
     return users.join(watched, "user_id", "left").select("user_id", *sizes)
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The catalogue's stored ``feature_values`` and the few totals that follow from them."""
-
-    values: DataFrame
-    videos: int
-    train_videos: int
-    distinct_values: dict[str, int]
-
-    @classmethod
-    def of(cls, catalogue: DataFrame) -> "Vocabulary":
-        """Count the feature values of a split catalogue."""
-        values = materialize(feature_values(catalogue), "feature_values")
-        totals = values.agg(
-            *(or_zero(F.sum(name)) for name in ("videos", "train_videos")),
-            *(F.count(F.when(F.col("feature") == f, F.col("feature_value"))) for f in FEATURES),
-        )
-        videos, train_videos, *distinct = totals.first()
-        copies = len(FEATURES)
-        return cls(values, videos // copies, train_videos // copies, dict(zip(FEATURES, distinct)))
-
-
 class Examples:
     """The split ``catalogue``, its ``vocabulary`` and the stored ``pairs`` of a history."""
 
@@ -111,8 +99,7 @@ class Examples:
         split_time: datetime.datetime = SPLIT_TIME,
     ):
         self.catalogue = split_catalogue(videos, split_time)
-        self.vocabulary, self.pairs = run_together(
-            history.sparkSession,
-            lambda: Vocabulary.of(self.catalogue),
-            lambda: materialize(profiled_pairs(history, users, self.catalogue), "pairs"),
+        self.vocabulary, self.pairs = materialize_all(
+            vocabulary=build_vocabulary(self.catalogue),
+            pairs=profiled_pairs(history, users, self.catalogue),
         )

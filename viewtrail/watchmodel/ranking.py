@@ -26,14 +26,14 @@ def top_unwatched(trial: Trial, limit: int = 10) -> DataFrame:
     A coarse histogram of each user's margins gives a floor with enough videos above it. Only
     the first videos of the kinds above that floor are fetched and sorted.
     """
-    members = trial.test_videos().select("kind_id", "video_id")
+    members = trial.kinds.identify(trial.videos).select("kind_id", "video_id")
     lists, best_kinds = run_together(
         trial.spark,
         lambda: RankedLists(members, "kind_id", ["video_id"]),
         lambda: materialize(_best_kinds(trial, limit), "best_kinds"),
     )
     candidates = lists.heads(lists.locate(best_kinds), F.col("depth"), "user_id", "mark")
-    unwatched = candidates.join(trial.watched(), ["user_id", "video_id"], "anti")
+    unwatched = candidates.join(trial.watched, ["user_id", "video_id"], "anti")
     best = top_per_group(unwatched, ["user_id"], [F.desc("mark"), "video_id"], limit)
     return best.select("user_id", "position", "video_id", (F.col("mark") / 1e9).alias("margin"))
 
@@ -45,21 +45,14 @@ def user_auc(trial: Trial) -> DataFrame:
     at most as many as kinds, so neither pairs of videos nor a sort of all margins is needed.
     """
     mark = billionths(F.col("margin")).alias("mark")
-    rungs = trial.watched_margins(trial.users).groupBy("user_id", mark).agg(F.count("*").alias("tied"))
-    from_top = Window.partitionBy("user_id").orderBy(F.desc("mark"))
-    ladder = F.sort_array(F.collect_list(F.struct("mark", "tied", "reached")))
-    ladders = (
-        rungs.withColumn("reached", F.sum("tied").over(from_top))
-        .groupBy("user_id")
-        .agg(F.sum("tied").alias("watched"), ladder.alias("ladder"))
-    )
-    ladders = materialize(ladders, "ladders")
+    ladders = materialize(_ladders(trial.watched_margins(trial.users).select("user_id", mark)), "ladders")
+    longest = ladders.agg(or_zero(F.max(F.size("ladder")))).first()[0]
     climbers = trial.users.join(ladders, "user_id").withColumn("marks", F.col("ladder.mark"))
     scored = trial.kinds.margins(climbers).select("user_id", "videos", "marks", "ladder", mark)
     rung = F.get("ladder", "passed")
     ahead = rung["reached"] - F.when(rung["mark"] == F.col("mark"), rung["tied"] / 2).otherwise(0)
     wins = (
-        count_below(scored, "marks", "mark", trial.kinds.count, "passed")
+        count_below(scored, "marks", "mark", longest, "passed")
         .groupBy("user_id")
         .agg(total(ahead * F.col("videos")).alias("wins"))
     )
@@ -73,9 +66,22 @@ def user_auc(trial: Trial) -> DataFrame:
     )
 
 
+def _ladders(watched: DataFrame) -> DataFrame:
+    """Per user, the rising marks with the watched videos ``tied`` on and having ``reached`` each."""
+    from_top = Window.partitionBy("user_id").orderBy(F.desc("mark"))
+    ladder = F.sort_array(F.collect_list(F.struct("mark", "tied", "reached")))
+    return (
+        watched.groupBy("user_id", "mark")
+        .agg(F.count("*").alias("tied"))
+        .withColumn("reached", F.sum("tied").over(from_top))
+        .groupBy("user_id")
+        .agg(F.sum("tied").alias("watched"), ladder.alias("ladder"))
+    )
+
+
 def _best_kinds(trial: Trial, limit: int) -> DataFrame:
     """The kinds that hold each user's best ``depth`` videos, ``limit`` more than they watched."""
-    watched = trial.watched().groupBy("user_id").agg(F.count("*").alias("watched"))
+    watched = trial.watched.groupBy("user_id").agg(F.count("*").alias("watched"))
     users = trial.users.join(watched, "user_id", "left").withColumn(
         "depth", limit + or_zero("watched")
     )

@@ -5,22 +5,17 @@ once per kind, however large the catalogue. When only margins above a floor are
 bound rules out whole categories per user before any of their kinds is looked at.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.functions.measures import totals
+from viewtrail.functions.measures import total_if
 from viewtrail.operators.joins import lookup, spread
 from viewtrail.sources.scratch import materialize
 from viewtrail.watchmodel.examples import FEATURES, VALUE, by_value
-from viewtrail.watchmodel.training import log_chances
 
 # A margin must exceed this to predict a view, so that float noise cannot decide an exact tie.
 DECISION_MARGIN = 1e-9
 
-_OTHER_FEATURES = tuple(feature for feature in FEATURES if feature != "category")
-_UNKNOWN = -1
 _BOUND_SLACK = 1e-6
 
 
@@ -30,37 +25,38 @@ def with_prior(weights: DataFrame) -> DataFrame:
     return usable.withColumn("prior", F.col("frac_watched") - F.col("frac_not"))
 
 
-def evidence(measure: str, features: Sequence[str] = FEATURES) -> Column:
-    """The sum of ``p_watch``, ``p_not`` or ``margin`` for a row of weights beside a kind."""
-    return sum(
-        F.coalesce(
-            F.col(f"{feature}_seen")[F.col(feature)][measure],
-            _unseen(feature, F.col(f"{feature}_train"), measure),
-        )
-        for feature in features
-    )
+def evidence(measure: str) -> Column:
+    """A measure summed over the features, for a row that has a user's weights and a kind."""
+    return F.expr(" + ".join(f"{feature}_{measure}[{feature}_code]" for feature in FEATURES))
+
+
+def margin() -> Column:
+    """The log odds of watching, for a row that has a user's weights and prior and a kind."""
+    return F.col("prior") + evidence("margin")
+
+
+def per_category(users: DataFrame, measure: str = "margin") -> DataFrame:
+    """Each user once per ``category_code``, with that category's ``weight``."""
+    return users.select("*", F.posexplode(f"category_{measure}").alias("category_code", "weight"))
 
 
 class Kinds:
-    """The kinds among ``videos``, scored by a model with these feature ``values``.
+    """The kinds among ``videos``.
 
     ``table`` has a row per kind: ``kind_id``, the features, the number of ``videos``, and for
-    each feature the number of training videos that share its value.
+    each feature the ``detail`` that ``vocabulary`` has on its value, or 0 if it lacks the value.
     """
 
-    def __init__(self, videos: DataFrame, values: DataFrame):
+    def __init__(self, videos: DataFrame, vocabulary: DataFrame, detail: str = "code"):
         kinds = videos.groupBy(*FEATURES).agg(F.count("*").alias("videos"))
-        shared = F.coalesce("train_videos", F.lit(_UNKNOWN))
+        details = (total_if(F.col("feature") == f, detail).alias(f"{f}_{detail}") for f in FEATURES)
         described = (
-            lookup(by_value(kinds.withColumn("kind", F.struct(*FEATURES))), values.drop("videos"), VALUE)
+            lookup(by_value(kinds.withColumn("kind", F.struct(*FEATURES))), vocabulary, VALUE)
             .groupBy("kind", "videos")
-            .agg(*(F.max(F.when(F.col("feature") == f, shared)).alias(f"{f}_train") for f in FEATURES))
+            .agg(*details)
             .select(F.monotonically_increasing_id().alias("kind_id"), "kind.*", "*")
         )
         self.table = materialize(described.drop("kind"), "kinds")
-        bands = (F.collect_set(_band(F.col(f"{feature}_train"))) for feature in FEATURES)
-        self.count, *found = self.table.agg(F.count("*"), *bands).first()
-        self._bands = {f: F.lit(sorted(b)).cast("array<long>") for f, b in zip(FEATURES, found)}
 
     def identify(self, rows: DataFrame) -> DataFrame:
         """Add the columns of their kind to rows that have the four features."""
@@ -68,56 +64,15 @@ class Kinds:
         kinds = self.table.withColumn("kind", kind).drop(*FEATURES)
         return lookup(rows.withColumn("kind", kind), kinds, "kind", "inner").drop("kind")
 
-    def per_category(self, rows: DataFrame, bands: Column | None = None) -> DataFrame:
-        """Each row beside every category in ``bands`` (or in any), with its ``videos``."""
-        categories = self.table.groupBy("category", "category_train").agg(*totals("videos"))
-        banded = categories.withColumn("band", _band(F.col("category_train")))
-        wanted = F.explode(self._bands["category"] if bands is None else bands)
-        return lookup(rows.withColumn("band", wanted), banded, "band", "inner").drop("band")
-
-    def per_kind(self, per_category: DataFrame, **measures: Column) -> DataFrame:
-        """Go on from categories to their kinds, adding the other features to each measure."""
-        key = F.struct("category")
-        kinds = self.table.withColumn("within", key).drop("category", "category_train")
-        begun = per_category.withColumns({**measures, "within": key}).drop("videos", "category_seen")
-        finished = {name: F.col(name) + evidence(name, _OTHER_FEATURES) for name in measures}
-        return lookup(begun, kinds, "within", "inner").withColumns(finished)
+    def within(self, categories: DataFrame) -> DataFrame:
+        """Each row once for every kind of its ``category_code``."""
+        return lookup(categories, self.table, "category_code", "inner")
 
     def margins(self, users: DataFrame, floor: Column | None = None) -> DataFrame:
         """The ``margin`` of each user for each kind; kinds below ``floor`` may be left out."""
-        begun = F.col("prior") + evidence("margin", ["category"])
-        users = spread(users, "user_id")
-        if floor is None:
-            return self.per_kind(self.per_category(users), margin=begun)
-        at_best = F.col("prior") + sum(map(self._best_evidence, _OTHER_FEATURES))
-        needy = users.withColumn("needed", floor - at_best - _BOUND_SLACK)
-        promising = self.per_category(needy, self._promising_bands()).where(
-            evidence("margin", ["category"]) >= F.col("needed")
-        )
-        return self.per_kind(promising, margin=begun)
-
-    def _best_evidence(self, feature: str) -> Column:
-        """No value of ``feature`` adds more to the user's margin."""
-        unseen = F.transform(self._bands[feature], lambda band: _unseen(feature, band, "margin"))
-        return F.array_max(F.concat(F.map_values(f"{feature}_seen")["margin"], unseen))
-
-    def _promising_bands(self) -> Column:
-        """The bands in which some category may add what the user's margin has ``needed``."""
-        needed = F.col("needed")
-        liked = F.filter(F.map_values("category_seen"), lambda seen: seen["margin"] >= needed)
-        rare = F.filter(
-            self._bands["category"], lambda band: _unseen("category", band, "margin") >= needed
-        )
-        return F.array_union(F.transform(liked["train_videos"], _band), rare)
-
-
-def _unseen(feature: str, train_videos: Column, measure: str) -> Column:
-    """What a value adds that the user never watched. The rarer it is, the higher its margin."""
-    added = log_chances(feature, F.lit(0), train_videos)[measure]
-    return F.when(train_videos != _UNKNOWN, added).otherwise(0.0)
-
-
-def _band(train_videos: Column) -> Column:
-    """The count taken down to a power of two, which leaves at most 65 different values."""
-    power = F.pow(F.lit(2), F.floor(F.log2(train_videos))).cast("long")
-    return F.coalesce(power, train_videos)
+        others = (F.array_max(f"{feature}_margin") for feature in FEATURES if feature != "category")
+        hopeful = users.withColumn("at_best", F.col("prior") + sum(others) + _BOUND_SLACK)
+        categories = per_category(spread(hopeful, "user_id"))
+        if floor is not None:
+            categories = categories.where(F.col("at_best") + F.col("weight") >= floor)
+        return self.within(categories).withColumn("margin", margin())

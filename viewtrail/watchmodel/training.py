@@ -7,16 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.functions.draws import uniform
-from viewtrail.functions.measures import or_zero, total_if, totals
-from viewtrail.operators.joins import join_in_tiles, lookup, spread
+from viewtrail.functions.measures import or_zero, totals
+from viewtrail.operators.joins import lookup, spread
 from viewtrail.operators.sampling import check_fraction
+from viewtrail.operators.stacking import stack
 from viewtrail.session import run_together
 from viewtrail.sources.files import child
 from viewtrail.sources.formats import write_parquet
-from viewtrail.watchmodel.examples import FEATURES, VALUE, Examples, Vocabulary, by_value, priors
+from viewtrail.watchmodel.examples import FEATURES, VALUE, Examples, by_value, priors
 
 KEEP_SEED = 42
-COUNTS = ("view_count", "watched", "train_watched")
+CLASS_SCORES = ("p_watch", "p_not")
 
 
 @dataclass(frozen=True)
@@ -44,134 +45,83 @@ class Settings:
             raise ValueError(f"there is no feature {self.left_out}")
 
 
-def settings_array(settings: Sequence[Settings]) -> Column:
-    """The settings as an array of structs, which a model's ``setting`` column indexes."""
-    layout = (
-        "ARRAY<STRUCT<keep_fraction: DOUBLE, smoothing: DOUBLE, normalized: BOOLEAN, "
-        "watched_scope: STRING, left_out: STRING>>"
-    )
-    return F.array(*(F.struct(*map(F.lit, asdict(one).values())) for one in settings)).cast(layout)
-
-
-def log_chances(feature: str, watched: Column, unwatched: Column) -> dict[str, Column]:
-    """What a value with these counts adds to a user's ``p_watch``, ``p_not`` and ``margin``.
-
-    A null divisor (an empty set or a skipped feature) and a zero numerator add nothing.
-    """
-    p_watch, p_not = (
-        or_zero(F.log((count + F.col("smoothing")) / F.col(f"{feature}_{side}_divisor")))
-        for side, count in (("watched", watched), ("unwatched", unwatched))
-    )
-    return {"p_watch": p_watch, "p_not": p_not, "margin": p_watch - p_not}
-
-
-def train(examples: Examples, settings: Sequence[Settings] = (Settings(),)) -> DataFrame:
-    """One row of weights per user with history and ``setting``, from one pass over the pairs."""
-    counts = _value_counts(examples.pairs, sorted({one.keep_fraction for one in settings}))
-    gathered = gather_counts(counts, ["user_id", "keep_fraction"], examples.vocabulary)
-    return weigh(gathered, examples.vocabulary, settings)
-
+@dataclass(frozen=True)
+class WatchModel:
+    """All that scoring needs: the users' ``weights`` and the ``vocabulary`` that indexes them."""
 
-def gather_counts(
-    counts: DataFrame, owner: Sequence[str], vocabulary: Vocabulary, is_total: Column | None = None
-) -> DataFrame:
-    """Turn counts per feature value into one row per ``owner``, with a map for each feature.
+    weights: DataFrame
+    vocabulary: DataFrame
 
-    A map holds only values that its user has seen, so it is no larger than the vocabulary,
-    however much they watch. Every pair has a value, possibly null, for each feature, so the
-    sums over any one feature are the user's totals, unless ``is_total`` picks other rows.
-    """
-    known = lookup(counts, vocabulary.values, VALUE)
-    entry = F.struct("feature_value", F.struct("watched", "train_watched", "train_videos"))
+    def save(self, model_dir: str) -> None:
+        """Write the model in place of an earlier one."""
+        run_together(
+            self.weights.sparkSession,
+            lambda: write_parquet(self.weights, child(model_dir, "weights")),
+            lambda: write_parquet(self.vocabulary, child(model_dir, "vocabulary")),
+        )
 
-    def seen(feature: str) -> Column:
-        is_entry = (F.col("feature") == feature) & F.isnotnull("feature_value")
-        return F.map_from_entries(F.collect_list(F.when(is_entry, entry))).alias(f"{feature}_seen")
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> "WatchModel":
+        """The model saved in ``model_dir``."""
+        folders = (child(model_dir, name) for name in ("weights", "vocabulary"))
+        return cls(*map(spark.read.parquet, folders))
 
-    once = F.col("feature") == FEATURES[0] if is_total is None else is_total
-    sums = (total_if(once, name).alias(name) for name in COUNTS)
-    return spread(known, *owner).groupBy(*owner).agg(*sums, *map(seen, FEATURES))
 
+def settings_array(settings: Sequence[Settings]) -> Column:
+    """The settings as an array of structs, which a model's ``setting`` column indexes."""
+    return F.array(*(_struct(**asdict(one)) for one in settings))
 
-def weigh(gathered: DataFrame, vocabulary: Vocabulary, settings: Sequence[Settings]) -> DataFrame:
-    """Turn gathered counts into priors and log chances under each setting of their fraction."""
-    varied = gathered.select("*", F.posexplode(settings_array(settings)).alias("setting", "use"))
 
-    def in_scope(watched: Column, train_watched: Column) -> Column:
-        return F.when(F.col("use.watched_scope") == "all", watched).otherwise(train_watched)
+def log_chance(count: Column, size: Column, smoothing: Column, padding: Column | int = 0) -> Column:
+    """The smoothed log share of ``count`` in a set; null for an empty set or a zero share."""
+    return F.when(size > 0, F.log((count + smoothing) / (size + padding)))
 
-    sizes = {
-        "watched": in_scope(F.col("watched"), F.col("train_watched")),
-        "unwatched": vocabulary.train_videos - F.col("train_watched"),
-    }
-    padding = F.col("use.smoothing") * F.col("use.normalized").cast("int")
-    divisors = {
-        f"{feature}_{side}_divisor": F.when(
-            (size > 0) & (F.col("use.left_out") != feature), size + padding * distinct
-        )
-        for feature, distinct in vocabulary.distinct_values.items()
-        for side, size in sizes.items()
-    }
 
-    def weights(feature: str) -> Column:
-        def weight(_: Column, n: Column) -> Column:
-            watched = in_scope(n["watched"], n["train_watched"])
-            chances = log_chances(feature, watched, n["train_videos"] - n["train_watched"])
-            return F.struct(*(v.alias(k) for k, v in chances.items()), n["train_videos"].alias("train_videos"))
+def train(
+    examples: Examples,
+    settings: Sequence[Settings] = (Settings(),),
+    measures: Sequence[str] = ("margin",),
+) -> DataFrame:
+    """One row per user with history and ``setting``, from a single pass over the pairs.
 
-        return F.transform_values(f"{feature}_seen", weight)
+    It holds the priors and, for each feature and each of ``measures`` (``margin`` or a class
+    score), an array such as ``country_margin`` that is indexed by code. Null values, a feature
+    that is left out and undefined log chances all weigh 0.
+    """
 
-    return (
-        varied.where(F.col("use.keep_fraction") == F.col("keep_fraction"))
-        .withColumns({"smoothing": F.col("use.smoothing"), **divisors})
-        .withColumns(priors(F.lit(vocabulary.videos)) | {f"{f}_seen": weights(f) for f in FEATURES})
-        .drop("use", "keep_fraction", "watched", "train_watched")
-    )
+    def weights(measure: str) -> Column:
+        def weight(value: Column) -> Column:
+            conditional = _conditional(value)
+            p_watch, p_not = (or_zero(conditional[name]) for name in CLASS_SCORES)
+            terms = {"p_watch": p_watch, "p_not": p_not, "margin": p_watch - p_not}
+            return F.when(F.col("feature") == F.col("use.left_out"), 0.0).otherwise(terms[measure])
 
+        return F.array_prepend(F.transform("values", weight), 0.0)
 
-def conditionals(examples: Examples, users: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """The model spelled out: counts and log chances for every user and every feature value."""
-    counts = _value_counts(examples.pairs, [1.0])
-    gathered = gather_counts(counts, ["user_id"], examples.vocabulary)
-    per_feature = users.select("user_id").join(gathered, "user_id", "left").select(
-        "user_id",
-        or_zero("watched").alias("watched"),
-        (examples.vocabulary.train_videos - or_zero("train_watched")).alias("unwatched"),
-        *(F.col(f"{feature}_seen").alias(feature) for feature in FEATURES),
+    side_by_side = (
+        F.first(F.when(F.col("feature") == feature, F.col(name)), True).alias(f"{feature}_{name}")
+        for feature in FEATURES
+        for name in measures
     )
-    maps = by_value(spread(per_feature, "user_id")).withColumnRenamed("feature_value", "seen")
-    seen = F.col("seen")[F.col("feature_value")]
-    watched = or_zero(seen["watched"])
-    unwatched = F.col("train_videos") - or_zero(seen["train_watched"])
-    return join_in_tiles(maps, examples.vocabulary.values.dropna(), "feature").select(
-        "user_id",
-        *VALUE,
-        watched.alias("watched_count"),
-        unwatched.alias("unwatched_count"),
-        F.log(F.try_divide(watched + smoothing, "watched")).alias("p_watch"),
-        F.log(F.try_divide(unwatched + smoothing, "unwatched")).alias("p_not"),
+    return (
+        _feature_rows(examples.pairs, examples.vocabulary, settings)
+        .withColumns({measure: weights(measure) for measure in measures})
+        .groupBy("user_id", "setting", "view_count", "all_videos")
+        .agg(*side_by_side)
+        .withColumns(priors(F.col("all_videos")))
+        .drop("all_videos")
     )
 
 
-@dataclass(frozen=True)
-class WatchModel:
-    """All that scoring needs: the users' ``weights`` and the catalogue's feature ``values``."""
+def conditionals(examples: Examples, users: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """The model spelled out: counts and log chances for every user and non-null feature value."""
+    pairs = stack(examples.pairs, users.select("user_id"))
 
-    weights: DataFrame
-    values: DataFrame
+    def described(value: Column) -> Column:
+        return _struct(feature_value=value["feature_value"], **_conditional(value))
 
-    def save(self, model_dir: str) -> None:
-        """Write the model in place of an earlier one."""
-        run_together(
-            self.weights.sparkSession,
-            lambda: write_parquet(self.weights, child(model_dir, "weights")),
-            lambda: write_parquet(self.values, child(model_dir, "values")),
-        )
-
-    @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> "WatchModel":
-        """The model saved in ``model_dir``."""
-        return cls(*(spark.read.parquet(child(model_dir, name)) for name in ("weights", "values")))
+    rows = _feature_rows(pairs, examples.vocabulary, [settings])
+    return rows.select("user_id", "feature", F.inline(F.transform("values", described)))
 
 
 def kept_pairs(pairs: DataFrame, keep_fractions: Sequence[float]) -> DataFrame:
@@ -189,10 +139,10 @@ def _keep_draw() -> Column:
 def _value_counts(pairs: DataFrame, keep_fractions: Sequence[float]) -> DataFrame:
     """Per user, feature value and ``keep_fraction``: the kept videos, and those in training."""
     variants = (
-        F.struct(
-            F.lit(float(fraction)).alias("keep_fraction"),
-            F.count_if(F.col("draw") < fraction).alias("watched"),
-            F.count_if((F.col("draw") < fraction) & F.col("is_train")).alias("train_watched"),
+        _struct(
+            keep_fraction=fraction,
+            watched=F.count_if(F.col("draw") < fraction),
+            train_watched=F.count_if((F.col("draw") < fraction) & F.col("is_train")),
         )
         for fraction in keep_fractions
     )
@@ -202,3 +152,53 @@ def _value_counts(pairs: DataFrame, keep_fractions: Sequence[float]) -> DataFram
         .agg(*totals("view_count"), F.array(*variants).alias("variants"))
         .select("user_id", *VALUE, "view_count", F.inline("variants"))
     )
+
+
+def _feature_rows(
+    pairs: DataFrame, vocabulary: DataFrame, settings: Sequence[Settings]
+) -> DataFrame:
+    """Per user, feature and setting: the user's totals, the values ``seen`` and all ``values``.
+
+    Every pair has a value, possibly null, for each feature, so the sums over one feature are
+    the user's totals. However much a user watches, a row is no larger than the vocabulary.
+    """
+    counts = _value_counts(pairs, sorted({one.keep_fraction for one in settings}))
+    is_value = F.isnotnull("feature_value")
+    own = F.when(is_value, F.struct("feature_value", F.struct("watched", "train_watched")))
+    known = F.when(is_value, F.struct("code", "feature_value", "train_videos"))
+    features = vocabulary.groupBy("feature", "distinct_values", "all_videos", "all_train_videos")
+    features = features.agg(F.sort_array(F.collect_list(known)).alias("values"))
+    per_feature = (
+        spread(counts, "user_id")
+        .groupBy("user_id", "keep_fraction", "feature")
+        .agg(
+            *totals("view_count", "watched", "train_watched"),
+            F.map_from_entries(F.collect_list(own)).alias("seen"),
+        )
+    )
+    return (
+        lookup(per_feature, features, "feature", "inner")
+        .select("*", F.posexplode(settings_array(settings)).alias("setting", "use"))
+        .where(F.col("use.keep_fraction") == F.col("keep_fraction"))
+    )
+
+
+def _conditional(value: Column) -> dict[str, Column]:
+    """The counts and log chances of one of the ``values`` in a row of ``_feature_rows``."""
+    own, smoothing = F.col("seen")[value["feature_value"]], F.col("use.smoothing")
+    whole_scope = F.col("use.watched_scope") == "all"
+    watched = or_zero(F.when(whole_scope, own["watched"]).otherwise(own["train_watched"]))
+    all_watched = F.when(whole_scope, F.col("watched")).otherwise(F.col("train_watched"))
+    unwatched = value["train_videos"] - or_zero(own["train_watched"])
+    all_unwatched = F.col("all_train_videos") - F.col("train_watched")
+    padding = F.when(F.col("use.normalized"), smoothing * F.col("distinct_values")).otherwise(0)
+    return {
+        "watched_count": watched,
+        "unwatched_count": unwatched,
+        "p_watch": log_chance(watched, all_watched, smoothing, padding),
+        "p_not": log_chance(unwatched, all_unwatched, smoothing, padding),
+    }
+
+
+def _struct(**fields: object) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

@@ -3,80 +3,40 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from viewtrail.functions.measures import holds
-from viewtrail.operators.joins import join_in_tiles, lookup, spread
+from viewtrail.operators.joins import lookup
 from viewtrail.session import run_together
-from viewtrail.sources.scratch import materialize, materialize_all
+from viewtrail.sources.scratch import materialize
 from viewtrail.watchmodel.examples import FEATURES, Examples
-from viewtrail.watchmodel.scoring import Kinds, evidence, with_prior
+from viewtrail.watchmodel.scoring import Kinds, margin, with_prior
 from viewtrail.watchmodel.training import Settings, train
 
-BLOCK_VIDEOS = 1_024
-
 
 class Trial:
     """The model trained on ``examples`` under each of ``settings``.
 
     ``weights`` covers all users with history, ``users`` those of them who can be given a margin.
+    ``watched`` holds the pairs of user and test video that are in the history.
     """
 
-    def __init__(self, examples: Examples, settings: Sequence[Settings] = (Settings(),)):
+    def __init__(
+        self,
+        examples: Examples,
+        settings: Sequence[Settings] = (Settings(),),
+        measures: Sequence[str] = ("margin",),
+    ):
         self.spark = examples.pairs.sparkSession
         self.settings = settings
-        self._videos = examples.catalogue.where("is_test").select("video_id", *FEATURES)
-        self._watched = examples.pairs.where("is_test").select("user_id", "video_id", *FEATURES)
+        self.videos = examples.catalogue.where("is_test").select("video_id", *FEATURES)
+        self.watched = examples.pairs.where("is_test").select("user_id", "video_id", *FEATURES)
         self.weights, self.kinds = run_together(
             self.spark,
-            lambda: materialize(train(examples, settings), "weights"),
-            lambda: Kinds(self._videos, examples.vocabulary.values),
+            lambda: materialize(train(examples, settings, measures), "weights"),
+            lambda: Kinds(self.videos, examples.vocabulary),
         )
         self.users = with_prior(self.weights)
 
-    def test_videos(self) -> DataFrame:
-        """The test videos with the columns of their kind."""
-        return self.kinds.identify(self._videos)
-
-    def watched(self) -> DataFrame:
-        """The pairs of ``user_id`` and test ``video_id`` that are in the history."""
-        return self._watched.drop(*FEATURES)
-
     def watched_margins(self, users: DataFrame) -> DataFrame:
         """The ``margin`` that each row of ``users`` gives the test videos its user watched."""
-        pairs = lookup(self.kinds.identify(self._watched), users, "user_id", "inner", self._watched)
-        return pairs.withColumn("margin", F.col("prior") + evidence("margin"))
-
-    def predictions(self, block_videos: int = BLOCK_VIDEOS) -> DataFrame:
-        """Label, scores and priors for every user with history and every test video.
-
-        This result is as large as users times videos by definition; no measure needs it. Scores
-        and labels are settled per user and block of same-kind videos, and fanned out to the
-        videos last, so the result itself is never shuffled.
-        """
-        blocks, block = F.ceil(F.col("videos") / block_videos), ["kind_id", "block"]
-        own_block = F.pmod(F.xxhash64("video_id"), blocks).alias("block")
-        labels = (
-            self.kinds.identify(self._watched)
-            .groupBy("user_id", "kind_id", own_block)
-            .agg(F.collect_list("video_id").alias("watched_ids"))
-        )
-        members = self.test_videos().select("kind_id", own_block, "video_id")
-        labels, members = materialize_all(labels=labels, blocks=members)
-
-        prior = ["view_count", "frac", "frac_watched", "frac_not"]
-        scores = {name: evidence(name, ["category"]) for name in ("p_watch", "p_not")}
-        per_category = self.kinds.per_category(spread(self.weights, "user_id"))
-        every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-        scored = self.kinds.per_kind(per_category, **scores).select(
-            "user_id", "kind_id", every_block, *scores, *prior
-        )
-        labelled = scored.join(labels, ["user_id", *block], "left")
-        label = holds(F.array_contains("watched_ids", F.col("video_id"))).cast("int")
-        return join_in_tiles(labelled, members, block).select(
-            F.col("user_id").alias("wh_user_id"),
-            F.col("video_id").alias("wh_video_id"),
-            label.alias("label"),
-            *scores,
-            *prior,
-        )
+        pairs = lookup(self.kinds.identify(self.watched), users, "user_id", "inner", self.watched)
+        return pairs.withColumn("margin", margin())
