@@ -18,9 +18,11 @@ SQL_TYPES = {
 }
 
 
-def run_sql(data_dir: str, statement: str) -> list[tuple]:
-    """The rows of ``statement``, with every table in ``data_dir`` available as a view."""
+def run_sql(data_dir: str, statement: str, **results: DataFrame) -> list[tuple]:
+    """The rows of ``statement`` over the tables in ``data_dir`` and the named Spark results."""
     with duckdb.connect() as connection:
+        for name, rows in results.items():
+            connection.register(name, rows.toArrow())
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem in statement:
                 connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")

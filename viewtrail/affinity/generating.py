@@ -63,20 +63,9 @@ def generate_history(
         lambda: liked_categories(tastes, categories),
     )
     stretches = materialize(_stretches(tastes, liked, shelves.extents), "stretches")
-    supply = stretches.where(F.col("before") == 0).select(*_BUCKET, "supply")
-
-    people = users.select("user_id", "toleration_level", taste)
+    orders = rule.with_bucket_quotas(users.select("user_id", "toleration_level", taste), quotas)
     wanted = F.col("quota").cast("long") - (0 if fill_quota else 1)
-    orders = rule.with_bucket_quotas(people, quotas).where(wanted > 0)
-    orders = lookup(orders, supply, _BUCKET, "inner").withColumn("picks", F.least(wanted, "supply"))
-    slots = explode_range(orders.drop("quota"), F.lit(1), F.col("picks") + 1, "slot")
-    into_stretch = F.col("place") - F.col("before")
-    placed = slots.withColumn("place", _place(seed)).drop("supply")
-    picks = shelves.fetch(
-        lookup(placed, stretches, _BUCKET, "inner", probe=orders)
-        .where((into_stretch >= 0) & (into_stretch < F.col("length")))
-        .select(*_VIEW, "toleration_level", (F.col("start") + into_stretch).alias("number"))
-    )
+    picks = shelves.fetch(_draw_numbers(orders, wanted, stretches, seed))
     days = F.floor(MEAN_DAYS + SPREAD_DAYS * standard_normal(seed, "view_date", *_VIEW))
     return picks.select(
         F.col("user_id").alias("wh_user_id"),
@@ -156,6 +145,21 @@ def _cuts(spans: DataFrame, name: str) -> DataFrame:
     return spans.withColumn("start", F.col("start").cast("long")).select("taste", edges)
 
 
+def _draw_numbers(orders: DataFrame, wanted: Column, stretches: DataFrame, seed: int) -> DataFrame:
+    """One row per view to make, with the ``number`` of its video."""
+    supply = stretches.where(F.col("before") == 0).select(*_BUCKET, "supply")
+    filled = lookup(orders.where(wanted > 0), supply, _BUCKET, "inner")
+    filled = filled.withColumn("picks", F.least(wanted, "supply")).drop("quota")
+    slots = explode_range(filled, F.lit(1), F.col("picks") + 1, "slot")
+    placed = slots.withColumn("place", _place(seed)).drop("supply", "picks")
+    into_stretch = F.col("place") - F.col("before")
+    return (
+        lookup(placed, stretches, _BUCKET, "inner")
+        .where((into_stretch >= 0) & (into_stretch < F.col("length")))
+        .select(*_VIEW, "toleration_level", (F.col("start") + into_stretch).alias("number"))
+    )
+
+
 def _place(seed: int) -> Column:
     """A place in the bucket that no other slot of the user gets.
 

@@ -24,11 +24,16 @@ def freeze_samples(
     seed: int,
 ) -> list[DataFrame]:
     """Write a sample of whole user rows and one of video rows, and return both as written."""
-    users, videos = read_table(spark, users_path, schemas.USER), read_table(spark, videos_path, schemas.VIDEO)
+    users = read_table(spark, users_path, schemas.USER)
+    videos = read_table(spark, videos_path, schemas.VIDEO)
+    users, videos = (
+        sample_by_key(rows, rows.columns[0], fraction, seed)
+        for rows, fraction in zip((users, videos), fractions)
+    )
     return run_together(
         spark,
-        partial(write_csv, sample_by_key(users, "user_id", fractions[0], seed), experiment.users),
-        partial(write_csv, sample_by_key(videos, "video_id", fractions[1], seed), experiment.videos),
+        partial(write_csv, users, experiment.users),
+        partial(write_csv, videos, experiment.videos),
     )
 
 

@@ -15,7 +15,8 @@ def user_profiles(history: DataFrame, users: DataFrame, videos: DataFrame) -> Da
     pairs = views.groupBy("user_id", "video_id").agg(
         F.count("*").alias("view_count"), minutes_watched().alias("minutes")
     )
-    described = lookup(pairs, videos.select("video_id", "category", "country"), "video_id", probe=views)
+    shelves = videos.select("video_id", "category", "country")
+    described = lookup(pairs, shelves, "video_id", probe=views)
     per_shelf = described.groupBy("user_id", "category", "country").agg(
         *totals("view_count", "minutes"), F.count("video_id").alias("distinct_videos")
     )
@@ -36,7 +37,7 @@ def user_profiles(history: DataFrame, users: DataFrame, videos: DataFrame) -> Da
     days = views.groupBy("user_id").agg(
         F.count_distinct("view_date").alias("active_days"), F.max("view_date").alias("last_view")
     )
-    summaries = users.select("user_id").join(tastes, "user_id", "left").join(days, "user_id", "left")
+    summaries = people.join(tastes, "user_id", "left").join(days, "user_id", "left")
     counts = ("view_count", "distinct_videos", "active_days", "minutes")
     return summaries.select(
         "user_id",
@@ -51,7 +52,7 @@ def user_profiles(history: DataFrame, users: DataFrame, videos: DataFrame) -> Da
 def video_engagement(history: DataFrame, videos: DataFrame) -> DataFrame:
     """Each video's reach, its returning viewers and how much of it gets watched."""
     catalogue = videos.select("video_id", "duration")
-    views = as_views(history, "video_id").select("user_id", "video_id", "view_date", "view_duration")
+    views = as_views(history, "video_id").drop("loaded_at")
     completion = F.when(
         is_timed() & (F.col("duration") > 0),
         F.least(F.try_divide("view_duration", "duration"), F.lit(1.0)),

@@ -24,8 +24,9 @@ def weekly_charts(history: DataFrame, users: DataFrame, size: int = 10) -> DataF
         "inner",
         probe=as_views(history),
     )
-    counts = located.groupBy("location", "week_start", "video_id").agg(F.count("*").alias("viewers"))
-    charts = top_per_group(counts, ["location", "week_start"], [F.desc("viewers"), "video_id"], size)
+    chart = ["location", "week_start"]
+    counts = located.groupBy(*chart, "video_id").agg(F.count("*").alias("viewers"))
+    charts = top_per_group(counts, chart, [F.desc("viewers"), "video_id"], size)
     run = Window.partitionBy("location", "video_id").orderBy("week_start")
     charted_before = F.datediff("week_start", F.lag("week_start").over(run)) == 7
     previous = F.when(charted_before, F.lag("position").over(run)).alias("previous_position")

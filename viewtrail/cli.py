@@ -69,9 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="viewtrail", description="Run a watch history job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        _add_arguments(command, job)
+        text = inspect.getdoc(job).replace("``", "")
+        _add_arguments(commands.add_parser(name, help=text.split("\n")[0], description=text), job)
     return parser
 
 
@@ -106,7 +105,8 @@ def _add_arguments(command: argparse.ArgumentParser, target: Callable) -> None:
 
 def _bind(target: Callable, given: dict) -> dict:
     def value(parameter: inspect.Parameter):
-        kind = parameter.annotation
-        return kind(**_bind(kind, given)) if dataclasses.is_dataclass(kind) else given[parameter.name]
+        if dataclasses.is_dataclass(parameter.annotation):
+            return parameter.annotation(**_bind(parameter.annotation, given))
+        return given[parameter.name]
 
     return {parameter.name: value(parameter) for parameter in _parameters(target)}

@@ -55,7 +55,8 @@ def recommend_from_peers(
         .where(~holds(F.col("early")))
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "video_id"], limit)
-    return best.select("user_id", "position", "video_id", "score", holds(F.col("late")).alias("hit"))
+    hit = holds(F.col("late")).alias("hit")
+    return best.select("user_id", "position", "video_id", "score", hit)
 
 
 def _dated_pairs(

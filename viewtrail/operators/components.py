@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two id columns, in either direction.
     """
-    oriented = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("node", "root")
+    ends = edges.columns
+    oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(oriented.where(F.col("node") != F.col("root")), "links")
     while not _is_star_forest(links):
         links = materialize(_small_star(materialize(_large_star(links), "links")), "links")

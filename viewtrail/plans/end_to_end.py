@@ -74,6 +74,7 @@ class _Layout:
         )
         population = categories, latest.users, latest.videos, quotas, sample.folder
         viewing = categories, sample.users, sample.videos, sample.history, base
+        learning, judging = (sample.folder, base), (self.predictions, base)
         cleaned = "clean_users", "clean_videos"
         return [
             [
@@ -82,10 +83,10 @@ class _Layout:
             ],
             [Stage("history", run_history_generation, population, sampling, cleaned)],
             [
-                Stage("reports", run_reports, viewing, {}, ("history",)),
-                Stage("predictions", jobs.run_prediction, (sample.folder, base), model, ("history",)),
+                Stage("reports", run_reports, viewing, after=("history",)),
+                Stage("predictions", jobs.run_prediction, learning, model, ("history",)),
             ],
-            [Stage("result", jobs.run_saved_evaluation, (self.predictions, base), {}, ("predictions",))],
+            [Stage("result", jobs.run_saved_evaluation, judging, after=("predictions",))],
         ]
 
     def row_counts(self) -> DataFrame:
@@ -109,8 +110,9 @@ class _Layout:
 
     def _input(self, name: str) -> str:
         """The input's Parquet or CSV file if there is one, else its folder."""
-        files = (child(self.input_dir, f"{name}.{kind}") for kind in ("parquet", "csv"))
-        return next((path for path in files if exists(self.spark, path)), child(self.input_dir, name))
+        folder = child(self.input_dir, name)
+        files = (f"{folder}.{kind}" for kind in ("parquet", "csv"))
+        return next((path for path in files if exists(self.spark, path)), folder)
 
 
 def _clean_users(spark: SparkSession, lines_path: str, clean_dir: str, latest_dir: str) -> None:

@@ -16,7 +16,9 @@ from viewtrail.sources.scratch import materialize
 from viewtrail.sources.versioned import VersionedTable
 from viewtrail.streaming.running import Pace, run_stream
 
-DAILY_TOTAL = record(view_date=DATE, category=TEXT, view_count=LONG, late_views=LONG, minutes=DOUBLE)
+DAILY_TOTAL = record(
+    view_date=DATE, category=TEXT, view_count=LONG, late_views=LONG, minutes=DOUBLE
+)
 CHART_ENTRY = record(window_start=DATE, position=INT, video_id=LONG, view_count=LONG)
 STREAK = record(user_id=LONG, start_date=DATE, end_date=DATE, day_count=INT, view_count=LONG)
 
@@ -25,7 +27,12 @@ _TO_MONDAY = "4 days"
 
 
 def run_daily_stream(
-    spark: SparkSession, videos_path: str, history_path: str, output_dir: str, *, pace: Pace = Pace()
+    spark: SparkSession,
+    videos_path: str,
+    history_path: str,
+    output_dir: str,
+    *,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep views and minutes per day and category in ``daily``; late rows correct past days."""
     add_up = sum_by("view_date", "category")
@@ -41,7 +48,8 @@ def run_daily_stream(
         )
         table.append(added, tag)
 
-    run_stream(Arrivals(spark, history_path, pace.files_per_batch).views(), commit, output_dir, pace)
+    arriving = Arrivals(spark, history_path, pace.files_per_batch).views()
+    run_stream(arriving, commit, output_dir, pace)
     return table.read()
 
 
@@ -92,7 +100,8 @@ def run_streak_stream(
         cancelled = old.withColumn("view_count", -F.col("view_count"))
         table.append(_net_streaks(stack(join_streaks(stack(old, spans)), cancelled)), tag)
 
-    run_stream(Arrivals(spark, history_path, pace.files_per_batch).views(), commit, output_dir, pace)
+    arriving = Arrivals(spark, history_path, pace.files_per_batch).views()
+    run_stream(arriving, commit, output_dir, pace)
     return table.read()
 
 

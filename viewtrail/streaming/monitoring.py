@@ -75,16 +75,17 @@ def _daily_recall(
     """Score each day's views by the counts of the days before it."""
     kinds = Kinds(catalogue, vocabulary, "train_videos")
     videos, train_videos = catalogue.agg(F.count("*"), F.count_if("is_train")).first()
-    classified = materialize(kinds.identify(catalogue).select("video_id", "kind_id", "is_train"), "videos")
+    classified = kinds.identify(catalogue).select("video_id", "kind_id", "is_train")
+    classified = materialize(classified, "video_kinds")
     lessons = lookup(_lessons(timeline, classified), kinds.table, "kind_id", probe=classified)
 
-    prior, added = priors(F.lit(videos), _so_far("view_count")), F.lit(smoothing)
+    prior = priors(F.lit(videos), _so_far("view_count"))
     watched, unwatched = _so_far("watched"), train_videos - _so_far("train_watched")
     margin = prior["frac_watched"] - prior["frac_not"]
     for feature in FEATURES:
         passed_over = F.col(f"{feature}_train_videos") - _so_far("train_watched", feature)
-        p_watch = or_zero(log_chance(_so_far("watched", feature), watched, added))
-        p_not = or_zero(log_chance(passed_over, unwatched, added))
+        p_watch = or_zero(log_chance(_so_far("watched", feature), watched, smoothing))
+        p_not = or_zero(log_chance(passed_over, unwatched, smoothing))
         margin += F.when(F.isnotnull(feature), p_watch - p_not).otherwise(0)
     return (
         spread(lessons, "user_id")
@@ -102,8 +103,9 @@ def _daily_recall(
 def _lessons(timeline: DataFrame, classified: DataFrame) -> DataFrame:
     """The views and first views per user, day and kind, which bounds the rows of any one user."""
     is_first = F.col("day") == F.min("day").over(Window.partitionBy(*_PAIR))
-    marked = lookup(timeline.withColumn("is_first", is_first), classified, "video_id", probe=timeline)
-    return marked.groupBy("user_id", "day", "kind_id").agg(
+    marked = timeline.withColumn("is_first", is_first)
+    described = lookup(marked, classified, "video_id", probe=timeline)
+    return described.groupBy("user_id", "day", "kind_id").agg(
         *totals("view_count"),
         F.count_if(F.col("is_first") & F.isnotnull("kind_id")).alias("watched"),
         F.count_if(F.col("is_first") & F.col("is_train")).alias("train_watched"),

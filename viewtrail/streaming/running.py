@@ -34,7 +34,7 @@ class Pace:
 def run_stream(
     rows: DataFrame, commit: Callable[[DataFrame, str], object], output_dir: str, pace: Pace
 ) -> None:
-    """Call ``commit`` with the new or changed rows of each batch and a tag that a replay repeats."""
+    """Call ``commit`` with each batch's new or changed rows and a tag that a replay repeats."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")

@@ -5,7 +5,7 @@ Margins are compared at nine decimals.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.functions.measures import billionths, or_zero, total, totals
@@ -45,7 +45,7 @@ def user_auc(trial: Trial) -> DataFrame:
     at most as many as kinds, so neither pairs of videos nor a sort of all margins is needed.
     """
     mark = billionths(F.col("margin")).alias("mark")
-    ladders = materialize(_ladders(trial.watched_margins(trial.users).select("user_id", mark)), "ladders")
+    ladders = materialize(_ladders(trial.watched_margins(trial.users), mark), "ladders")
     longest = ladders.agg(or_zero(F.max(F.size("ladder")))).first()[0]
     climbers = trial.users.join(ladders, "user_id").withColumn("marks", F.col("ladder.mark"))
     scored = trial.kinds.margins(climbers).select("user_id", "videos", "marks", "ladder", mark)
@@ -66,12 +66,12 @@ def user_auc(trial: Trial) -> DataFrame:
     )
 
 
-def _ladders(watched: DataFrame) -> DataFrame:
-    """Per user, the rising marks with the watched videos ``tied`` on and having ``reached`` each."""
+def _ladders(watched: DataFrame, mark: Column) -> DataFrame:
+    """Per user, the rising marks and how many watched videos ``tied`` or ``reached`` each."""
     from_top = Window.partitionBy("user_id").orderBy(F.desc("mark"))
     ladder = F.sort_array(F.collect_list(F.struct("mark", "tied", "reached")))
     return (
-        watched.groupBy("user_id", "mark")
+        watched.groupBy("user_id", mark)
         .agg(F.count("*").alias("tied"))
         .withColumn("reached", F.sum("tied").over(from_top))
         .groupBy("user_id")

@@ -19,6 +19,8 @@ from viewtrail.watchmodel.examples import FEATURES, VALUE, Examples, by_value, p
 KEEP_SEED = 42
 CLASS_SCORES = ("p_watch", "p_not")
 
+_COUNTS = ("watched_count", "unwatched_count")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -72,9 +74,9 @@ def settings_array(settings: Sequence[Settings]) -> Column:
     return F.array(*(_struct(**asdict(one)) for one in settings))
 
 
-def log_chance(count: Column, size: Column, smoothing: Column, padding: Column | int = 0) -> Column:
-    """The smoothed log share of ``count`` in a set; null for an empty set or a zero share."""
-    return F.when(size > 0, F.log((count + smoothing) / (size + padding)))
+def log_chance(count: Column, divisor: Column, smoothing: Column | float) -> Column:
+    """The smoothed log share of ``count``; null if the share or the divisor is 0."""
+    return F.log(F.try_divide(count + smoothing, divisor))
 
 
 def train(
@@ -90,13 +92,11 @@ def train(
     """
 
     def weights(measure: str) -> Column:
-        def weight(value: Column) -> Column:
-            conditional = _conditional(value)
-            p_watch, p_not = (or_zero(conditional[name]) for name in CLASS_SCORES)
-            terms = {"p_watch": p_watch, "p_not": p_not, "margin": p_watch - p_not}
-            return F.when(F.col("feature") == F.col("use.left_out"), 0.0).otherwise(terms[measure])
+        def weight(watched: Column, unwatched: Column) -> Column:
+            p_watch, p_not = map(or_zero, _class_scores(watched, unwatched).values())
+            return {"p_watch": p_watch, "p_not": p_not, "margin": p_watch - p_not}[measure]
 
-        return F.array_prepend(F.transform("values", weight), 0.0)
+        return F.array_prepend(F.zip_with(*_COUNTS, weight), 0.0)
 
     side_by_side = (
         F.first(F.when(F.col("feature") == feature, F.col(name)), True).alias(f"{feature}_{name}")
@@ -113,15 +113,16 @@ def train(
     )
 
 
-def conditionals(examples: Examples, users: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def conditionals(examples: Examples, users: DataFrame, settings: Settings) -> DataFrame:
     """The model spelled out: counts and log chances for every user and non-null feature value."""
     pairs = stack(examples.pairs, users.select("user_id"))
-
-    def described(value: Column) -> Column:
-        return _struct(feature_value=value["feature_value"], **_conditional(value))
-
-    rows = _feature_rows(pairs, examples.vocabulary, [settings])
-    return rows.select("user_id", "feature", F.inline(F.transform("values", described)))
+    terms = ("smoothing", "watched_divisor", "unwatched_divisor")
+    return (
+        _feature_rows(pairs, examples.vocabulary, [settings])
+        .select("user_id", "feature", *terms, F.inline(F.arrays_zip("feature_value", *_COUNTS)))
+        .withColumns(_class_scores(*map(F.col, _COUNTS)))
+        .drop(*terms)
+    )
 
 
 def kept_pairs(pairs: DataFrame, keep_fractions: Sequence[float]) -> DataFrame:
@@ -154,49 +155,66 @@ def _value_counts(pairs: DataFrame, keep_fractions: Sequence[float]) -> DataFram
     )
 
 
-def _feature_rows(
-    pairs: DataFrame, vocabulary: DataFrame, settings: Sequence[Settings]
-) -> DataFrame:
-    """Per user, feature and setting: the user's totals, the values ``seen`` and all ``values``.
+def _count_arrays(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per user, fraction and feature: their totals, and their ``own`` counts in code order.
 
     Every pair has a value, possibly null, for each feature, so the sums over one feature are
     the user's totals. However much a user watches, a row is no larger than the vocabulary.
     """
-    counts = _value_counts(pairs, sorted({one.keep_fraction for one in settings}))
     is_value = F.isnotnull("feature_value")
-    own = F.when(is_value, F.struct("feature_value", F.struct("watched", "train_watched")))
-    known = F.when(is_value, F.struct("code", "feature_value", "train_videos"))
-    features = vocabulary.groupBy("feature", "distinct_values", "all_videos", "all_train_videos")
-    features = features.agg(F.sort_array(F.collect_list(known)).alias("values"))
+    seen = F.when(is_value, F.struct("feature_value", F.struct("watched", "train_watched")))
     per_feature = (
         spread(counts, "user_id")
         .groupBy("user_id", "keep_fraction", "feature")
         .agg(
             *totals("view_count", "watched", "train_watched"),
-            F.map_from_entries(F.collect_list(own)).alias("seen"),
+            F.map_from_entries(F.collect_list(seen)).alias("seen"),
         )
     )
+    known = F.collect_list(F.when(is_value, F.struct("code", "feature_value", "train_videos")))
+    features = vocabulary.groupBy("feature", "distinct_values", "all_videos", "all_train_videos")
+    listed = lookup(per_feature, features.agg(F.sort_array(known).alias("values")), "feature")
+    never = _struct(watched=0, train_watched=0)
+    own = F.transform("values.feature_value", lambda value: F.coalesce(F.col("seen")[value], never))
+    return listed.withColumn("own", own)
+
+
+def _feature_rows(
+    pairs: DataFrame, vocabulary: DataFrame, settings: Sequence[Settings]
+) -> DataFrame:
+    """Per user, feature and setting: both classes' count arrays, and what they are divided by."""
+    counts = _value_counts(pairs, sorted({one.keep_fraction for one in settings}))
+    unwatched = F.zip_with("values.train_videos", "own.train_watched", lambda n, seen: n - seen)
+    whole_scope, smoothing = F.col("use.watched_scope") == "all", F.col("use.smoothing")
+    padding = F.col("use.normalized").cast("int") * smoothing * F.col("distinct_values")
+
+    def in_scope(all_videos: str, train_videos: str) -> Column:
+        return F.when(whole_scope, F.col(all_videos)).otherwise(F.col(train_videos))
+
+    def divisor(size: Column) -> Column:
+        return F.when((size > 0) & (F.col("feature") != F.col("use.left_out")), size + padding)
+
     return (
-        lookup(per_feature, features, "feature", "inner")
+        _count_arrays(counts, vocabulary)
+        .withColumns({"feature_value": F.col("values.feature_value"), "unwatched_count": unwatched})
         .select("*", F.posexplode(settings_array(settings)).alias("setting", "use"))
         .where(F.col("use.keep_fraction") == F.col("keep_fraction"))
+        .withColumns(
+            {
+                "smoothing": smoothing,
+                "watched_count": in_scope("own.watched", "own.train_watched"),
+                "watched_divisor": divisor(in_scope("watched", "train_watched")),
+                "unwatched_divisor": divisor(F.col("all_train_videos") - F.col("train_watched")),
+            }
+        )
     )
 
 
-def _conditional(value: Column) -> dict[str, Column]:
-    """The counts and log chances of one of the ``values`` in a row of ``_feature_rows``."""
-    own, smoothing = F.col("seen")[value["feature_value"]], F.col("use.smoothing")
-    whole_scope = F.col("use.watched_scope") == "all"
-    watched = or_zero(F.when(whole_scope, own["watched"]).otherwise(own["train_watched"]))
-    all_watched = F.when(whole_scope, F.col("watched")).otherwise(F.col("train_watched"))
-    unwatched = value["train_videos"] - or_zero(own["train_watched"])
-    all_unwatched = F.col("all_train_videos") - F.col("train_watched")
-    padding = F.when(F.col("use.normalized"), smoothing * F.col("distinct_values")).otherwise(0)
+def _class_scores(watched: Column, unwatched: Column) -> dict[str, Column]:
+    """The log chances of a value with these counts, in a row of ``_feature_rows``."""
     return {
-        "watched_count": watched,
-        "unwatched_count": unwatched,
-        "p_watch": log_chance(watched, all_watched, smoothing, padding),
-        "p_not": log_chance(unwatched, all_unwatched, smoothing, padding),
+        "p_watch": log_chance(watched, F.col("watched_divisor"), F.col("smoothing")),
+        "p_not": log_chance(unwatched, F.col("unwatched_divisor"), F.col("smoothing")),
     }
 
 
