@@ -18,40 +18,41 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def _cast_match(text: Column, pattern: str, kind: str) -> Column:
-    """Cast the first group of ``pattern``, matched at the start of ``text``."""
-    return F.regexp_extract(text, rf"\A{pattern}", 1).try_cast(kind)
+def _if_form(text: Column, pattern: str, value: Column) -> Column:
+    """``value`` where all of ``text`` matches ``pattern``."""
+    return F.when(text.rlike(rf"(?s)\A(?:{pattern})\z"), value)
 
 
 def whole_number(text: Column, kind: str = "bigint") -> Column:
     """An optional sign and ASCII digits that fit the type ``kind``."""
-    return _cast_match(text, rf"({_WHOLE})\z", kind)
+    return _if_form(text, _WHOLE, text.try_cast(kind))
 
 
 def exported_whole_number(text: Column, kind: str = "bigint") -> Column:
     """A whole number that may end in ``.0``, as exports of columns with gaps often do."""
-    return _cast_match(text, rf"({_WHOLE})(?:\.0)?\z", kind)
+    return _if_form(text, rf"{_WHOLE}(?:\.0)?", F.substring_index(text, ".", 1).try_cast(kind))
 
 
 def decimal_number(text: Column) -> Column:
     """A finite number with optional sign, fraction and exponent."""
-    number = _cast_match(text, rf"({_DECIMAL})\z", "double")
-    return F.when(F.abs(number) < math.inf, number)
+    number = text.try_cast("double")
+    return _if_form(text, _DECIMAL, F.when(F.abs(number) < math.inf, number))
 
 
 def calendar_date(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` date."""
-    return _cast_match(text, rf"({_DATE})\z", "date")
+    return _if_form(text, _DATE, text.try_cast("date"))
 
 
 def exact_time(text: Column) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss`` time."""
-    return _cast_match(text, rf"({_DATE} {_CLOCK})\z", "timestamp_ntz")
+    return _if_form(text, f"{_DATE} {_CLOCK}", text.try_cast("timestamp_ntz"))
 
 
 def date_or_time(text: Column) -> Column:
     """A date alone (midnight), or with a time after a space or ``T``; any rest is ignored."""
-    return _cast_match(text, rf"({_DATE}(?:\z|[ T]{_CLOCK}))", "timestamp_ntz")
+    to_the_second = F.substring(text, 1, len("yyyy-MM-dd HH:mm:ss"))
+    return _if_form(text, f"{_DATE}(?:[ T]{_CLOCK}.*)?", to_the_second.try_cast("timestamp_ntz"))
 
 
 def split_csv_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -1,12 +1,12 @@
 """Rank videos by a random walk from videos to their viewers and on to those viewers' videos."""
 
-from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.functions.viewing import viewed_pairs
-from viewtrail.operators.joins import HotKeys
+from viewtrail.operators.joins import HotKeys, spread
 from viewtrail.session import fits_broadcast
 from viewtrail.sources.scratch import materialize, materialize_all
 
@@ -21,29 +21,42 @@ def walk_rank(history: DataFrame, steps: int = STEPS, damping: float = DAMPING)
         videos=links.groupBy("video_id").agg(F.count("*").alias("degree")),
         users=links.groupBy("user_id").agg(F.count("*").alias("degree")),
     )
-    to_users = _hop(links, "video_id", "user_id", videos)
-    to_videos = _hop(links, "user_id", "video_id", users)
     even_share = 1 / max(videos.count(), 1)
+    damped = (1 - damping) * even_share + damping * F.col("score")
     scores = videos.withColumn("score", F.lit(even_share))
-    for _ in range(steps):
-        damped = (1 - damping) * even_share + damping * F.col("score")
-        scores = materialize(to_videos(to_users(scores)).withColumn("score", damped), "scores")
+    with (
+        closing(_Hop(links, "video_id", "user_id", videos)) as to_users,
+        closing(_Hop(links, "user_id", "video_id", users)) as to_videos,
+    ):
+        for _ in range(steps):
+            scores = materialize(to_videos(to_users(scores)).withColumn("score", damped), "scores")
     return scores.withColumnRenamed("degree", "viewers")
 
 
-def _hop(
-    links: DataFrame, source: str, target: str, nodes: DataFrame
-) -> Callable[[DataFrame], DataFrame]:
-    """A step that splits each source's score evenly among its targets.
+class _Hop:
+    """Splits each source's score evenly among its targets.
 
-    The scores have one row for each of ``nodes`` in every step, so the choice between a
-    broadcast and a salted join is made once.
+    The scores have one row for each of ``nodes`` in every step, so their size is checked once.
+    If they are too many to broadcast, the links are salted, partitioned and cached, and each
+    step shuffles only the scores to them. A lost partition is rebuilt from the stored links.
     """
-    hot = None if fits_broadcast(nodes) else HotKeys(links, [source])
 
-    def hop(scores: DataFrame) -> DataFrame:
-        shares = scores.select(source, (F.col("score") / F.col("degree")).alias("share"))
-        sent = hot.join(links, shares, "inner") if hot else links.join(F.broadcast(shares), source)
-        return sent.groupBy(target).agg(F.count("*").alias("degree"), F.sum("share").alias("score"))
-
-    return hop
+    def __init__(self, links: DataFrame, source: str, target: str, nodes: DataFrame):
+        self._links, self._source, self._target = links, source, target
+        self._hot = None if fits_broadcast(nodes) else HotKeys(links, [source])
+        if self._hot:
+            keys = self._hot.salted_keys
+            self._links = spread(self._hot.scatter(links), *keys).sortWithinPartitions(keys).cache()
+
+    def __call__(self, scores: DataFrame) -> DataFrame:
+        shares = scores.select(self._source, (F.col("score") / F.col("degree")).alias("share"))
+        if self._hot:
+            sent = self._hot.join(self._links, shares, "inner")
+        else:
+            sent = self._links.join(F.broadcast(shares), self._source)
+        received = F.count("*").alias("degree"), F.sum("share").alias("score")
+        return sent.groupBy(self._target).agg(*received)
+
+    def close(self) -> None:
+        """Release the cached links."""
+        self._links.unpersist()

@@ -1,6 +1,7 @@
 """Joins that broadcast only behind a size check and spread hot keys when they must shuffle."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,32 +19,39 @@ _TILE_ROWS = 2_048
 class HotKeys:
     """The keys that would overfill a shuffle partition, and the salted join that spreads them.
 
-    A key is hot if it holds over half a partition's share of a sample of ``rows``, so there are
-    fewer than twice as many as partitions. The sample affects a join's balance, not its result.
+    A key is hot if it holds over a quarter of a partition's share of a sample of ``rows``, so
+    there are fewer than four per partition. Each gets salts in proportion to its size, which
+    bounds the copies of the other side. The sample affects a join's balance, not its result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        self._salts = 2 * shuffle_partitions(rows.sparkSession)
-        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
-        largest = sample.rollup("key").count().orderBy(F.desc("count")).take(self._salts + 1)
-        sizes = dict(largest)
-        limit = max(sizes.pop(None, 0) / self._salts, _PROBE_MIN_ROWS)
+        quarters, fingerprint = 4 * shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
+        sample = rows.select(fingerprint.alias("key")).sample(_PROBE_FRACTION, seed=0)
+        sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(quarters + 1))
+        limit = max(sizes.pop(None, 0) / quarters, _PROBE_MIN_ROWS)
         self.fingerprints = [key for key, size in sizes.items() if size > limit]
+        self.salted_keys = [*keys, _SALT] if self.fingerprints else list(keys)
+        self._salts = F.lit(1)
+        tiers = groupby(self.fingerprints, lambda key: int(sizes[key] / limit).bit_length())
+        for doublings, alike in tiers:
+            self._salts = F.when(fingerprint.isin(*alike), 8 << doublings).otherwise(self._salts)
 
-    def join(self, facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        """Scatter the facts of hot keys over many salts and repeat their table rows for each.
+    def scatter(self, facts: DataFrame) -> DataFrame:
+        """Give each fact of a hot key one of many salts.
 
         The salt follows from the row and its input partition, so identical rows spread too and
         a retried task sends every row where it went before.
         """
         if not self.fingerprints:
-            return facts.join(table, self._keys, how)
-        is_hot = F.xxhash64(*self._keys).isin(self.fingerprints)
-        salts = F.when(is_hot, self._salts).otherwise(1)
-        salt = F.pmod(_row_hash(facts, F.spark_partition_id()), salts)
-        repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return facts.withColumn(_SALT, salt).join(repeated, [*self._keys, _SALT], how).drop(_SALT)
+            return facts
+        salt = F.pmod(_row_hash(facts, F.spark_partition_id()), self._salts)
+        return facts.withColumn(_SALT, salt)
+
+    def join(self, scattered: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join scattered facts to ``table``, whose rows for hot keys are repeated for each salt."""
+        if self.fingerprints:
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return scattered.join(table, self.salted_keys, how).drop(_SALT)
 
 
 def lookup(
@@ -64,7 +72,8 @@ def lookup(
     keys = _as_list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
-    return HotKeys(facts if probe is None else probe, keys).join(facts, table, how)
+    hot = HotKeys(facts if probe is None else probe, keys)
+    return hot.join(hot.scatter(facts), table, how)
 
 
 def with_user_and_video(

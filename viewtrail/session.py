@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,5 +44,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        pending = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in pending]

@@ -1,5 +1,6 @@
 """Typed CSV and Parquet tables. What is written here reads back value for value."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from viewtrail.functions.viewing import view_month
-from viewtrail.schemas import TEXT
+from viewtrail.schemas import TEXT, TIME
 from viewtrail.sources.files import any_match, child
 
 CSV_DIALECT = {
@@ -17,8 +18,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-# With a null marker other than empty text, a bare empty field is null and "" stays empty text.
-_CSV_NULL_MARKER = "\0"
+# With a null marker that no text equals, a bare empty field is null and "" stays empty text.
+_CSV_NULL_MARKER = uuid.uuid4().hex
 
 MONTH_COLUMN = "view_month"
 
@@ -32,10 +33,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV files with a header and exactly the columns of ``schema``.
 
     Only text can hold line breaks, so large files without text columns are split across tasks.
+    Times are cast from text, which unlike the CSV parser accepts an offset and drops it.
     """
     has_text = any(field.dataType == TEXT for field in schema)
+    times = {f.name: F.col(f.name).try_cast(TIME) for f in schema if f.dataType == TIME}
+    layout = StructType([StructField(f.name, TEXT) if f.name in times else f for f in schema])
     reader = spark.read.options(**CSV_DIALECT, multiLine=has_text, nullValue=_CSV_NULL_MARKER)
-    return reader.schema(schema).csv(str(path))
+    return reader.schema(layout).csv(str(path)).withColumns(times)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from viewtrail.sources.files import child, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without one."""
@@ -29,9 +34,25 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     system, location = locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the fresh folders made in this block when it ends, as an endless stream must."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            system, location = locate(spark, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and continue from that table.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.sources.files import child
+from viewtrail.sources.scratch import scratch_scope
 
 # Unless the session says otherwise, state is kept off the heap and saved as changes only.
 STATE_SETTINGS = {
@@ -35,12 +36,17 @@ def run_stream(
     rows: DataFrame, commit: Callable[[DataFrame, str], object], output_dir: str, pace: Pace
 ) -> None:
     """Call ``commit`` with each batch's new or changed rows and a tag that a replay repeats."""
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            commit(batch, f"batch_{number}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", child(output_dir, "_checkpoint"))
         .trigger(**trigger)
-        .foreachBatch(lambda batch, number: commit(batch, f"batch_{number}"))
+        .foreachBatch(process)
     )
     with _state_settings(rows.sparkSession):
         query = writer.start()

@@ -37,7 +37,7 @@ def enrich_history(
     people = users.select("user_id", *USER_DETAILS, *_prefixed("user"))
     catalogue = videos.select("video_id", *VIDEO_DETAILS, *_prefixed("video"))
     joined = with_user_and_video(as_views(history.select(*schemas.VIEW.names)), people, catalogue)
-    return lookup(joined, categories, "category").select(
+    return lookup(joined, categories, "category", probe=videos).select(
         F.col("user_id").alias("wh_user_id"),
         F.col("video_id").alias("wh_video_id"),
         "view_date",

@@ -1,7 +1,7 @@
 """Fit the watch model: log chances per user and feature value, under one or many settings."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +71,8 @@ class WatchModel:
 
 def settings_array(settings: Sequence[Settings]) -> Column:
     """The settings as an array of structs, which a model's ``setting`` column indexes."""
-    return F.array(*(_struct(**asdict(one)) for one in settings))
+    typed = ({f.name: f.type(getattr(one, f.name)) for f in fields(one)} for one in settings)
+    return F.array(*(_struct(**values) for values in typed))
 
 
 def log_chance(count: Column, divisor: Column, smoothing: Column | float) -> Column:
