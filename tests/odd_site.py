@@ -65,7 +65,8 @@ def _user(draw: random.Random, user_id: int) -> dict:
 
 
 def _video(draw: random.Random, video_id: int) -> dict:
-    offsets = [datetime.timedelta(days) for days in (-300, -30, 0, 200)] + [datetime.timedelta(0, 0, 1)]
+    offsets = [datetime.timedelta(days) for days in (-300, -30, 0, 200)]
+    offsets.append(datetime.timedelta(microseconds=1))
     return video(
         video_id,
         title=draw.choice(TEXTS),
@@ -105,7 +106,8 @@ def _documents() -> list[tuple]:
         items = [{"id": "1", "snippet": {"title": title, "extra": [1]}} for title in titles]
         return json.dumps({"kind": "list", "items": [*items, {"id": "2"}]}, indent=1)
 
-    whole = body("Music", "music", "Musicals", "Shorts", "shorts", "", None, "Café", "DIY", 'A "b", c')
+    clashing = ("Music", "music", "Musicals")
+    whole = body(*clashing, "Shorts", "shorts", "", None, "Café", "DIY", 'A "b", c')
     return list(enumerate([whole, whole, body("Cooking"), body("Cut")[:-3], "{}", "", None]))
 
 

@@ -57,7 +57,8 @@ def test_buckets_are_filled_on_odd_rows_with_shuffled_joins(spark, odd_site, no_
 
 
 def test_videos_have_equal_chances_and_dates_are_normal(spark):
-    history = alike_users(spark, 2_000, [video(n, country="US" if n < 2 else "UK") for n in range(10)])
+    videos = [video(n, country="US" if n < 2 else "UK") for n in range(10)]
+    history = alike_users(spark, 2_000, videos)
     assert all(520 < row["count"] < 680 for row in history.groupBy("wh_video_id").count().collect())
     days = F.datediff("view_date", F.lit(BASE_DATE))
     assert history.agg(F.avg(days), F.stddev(days)).first() == pytest.approx((99.5, 10), abs=0.4)
@@ -77,7 +78,8 @@ def test_the_whole_quota_can_be_filled_without_the_tolerance_rule(spark):
 def test_the_written_history_uses_exactly_the_written_samples(spark, small_site, tmp_path):
     site = Site(spark, small_site)
     inputs = site.categories.path, site.users.path, site.videos.path, site.quotas.path
-    views = run_history_generation(spark, *inputs, str(tmp_path), user_fraction=0.5, video_fraction=0.3)
+    fractions = {"user_fraction": 0.5, "video_fraction": 0.3}
+    views = run_history_generation(spark, *inputs, str(tmp_path), **fractions)
     history, users, videos = read_viewing(spark, str(tmp_path))
     assert_same_rows(history, views.select(*schemas.VIEW.names))
     assert users.exceptAll(site.users.read()).isEmpty() and 5 < users.count() < 35

@@ -49,7 +49,8 @@ def test_user_cleaning_reads_text_files_and_replaces_its_output(spark, tmp_path)
     source, output = tmp_path / "users.csv", tmp_path / "clean"
     source.write_text(user_line(9))
     users.run_user_cleaning(spark, str(source), str(output))
-    lines = [USER_HEADER, user_line(1, first=' Jo, "J"'), "", USER_HEADER, "cut,off", user_line("?")]
+    quoted = user_line(1, first=' Jo, "J"')
+    lines = [USER_HEADER, quoted, "", USER_HEADER, "cut,off", user_line("?")]
     source.write_text("\r\n".join(lines))
 
     users.run_user_cleaning(spark, str(source), str(output))
@@ -89,13 +90,15 @@ def test_video_cleaning_keeps_awkward_titles_from_csv_to_csv(spark, tmp_path):
 
     header, *written = csv_rows(output / "video")
     assert header == schemas.VIDEO.names and [record[1] for record in written] == titles
-    assert_same_rows(rejected.select("video_id", "rule", "missing_fields"), [("6", "missing", "title")])
+    reasons = rejected.select("video_id", "rule", "missing_fields")
+    assert_same_rows(reasons, [("6", "missing", "title")])
 
 
 def test_the_history_load_accounts_for_every_line(spark, tmp_path):
     source, output = tmp_path / "history.csv", tmp_path / "loaded"
     malformed = ["", "1,2", "1,2,2021-02-30,1", "1,2,2021-01-04,NaN", " 1,2,2021-01-04,1"]
-    source.write_text("\n".join([",".join(schemas.VIEW.names), '1,2,"2021-01-04",2.5E-1', ",,,", *malformed]))
+    lines = [",".join(schemas.VIEW.names), '1,2,"2021-01-04",2.5E-1', ",,,", *malformed]
+    source.write_text("\n".join(lines))
 
     views.run_history_load(spark, str(source), str(output))
 

@@ -47,9 +47,10 @@ def test_the_category_build_reads_files_and_reports_clashes(spark, tmp_path, cap
 
 
 def test_shares_are_exact(spark):
-    wanted = frame(spark, [(1, 180), (2, 0), (3, 2**31 - 1)], "user_id long, views_req_for_user int")
-    expected = [(n * 5 // 100, n * 35 // 100) for n in (180, 0, 2**31 - 1)]
-    assert_same_rows(quotas.split_by_shares(wanted).select("views_from_low", "views_from_mid"), expected)
+    totals = (180, 0, 2**31 - 1)
+    wanted = frame(spark, enumerate(totals), "user_id long, views_req_for_user int")
+    split = quotas.split_by_shares(wanted).select("views_from_low", "views_from_mid")
+    assert_same_rows(split, [(n * 5 // 100, n * 35 // 100) for n in totals])
     with pytest.raises(ValueError):
         quotas.split_by_shares(wanted, 0.7, 0.4)
 

@@ -23,7 +23,8 @@ def site(request) -> str:
 
 
 def test_a_linear_fit_survives_repeated_features(spark):
-    rows = frame(spark, [(x, x, x > 2, 3.0 * x + 1) for x in range(6)], "a int, b int, c boolean, y double")
+    points = [(x, x, x > 2, 3.0 * x + 1) for x in range(6)]
+    rows = frame(spark, points, "a int, b int, c boolean, y double")
     assert_same_rows(rows.select(fit_linear(rows, ["a", "b", "c"], "y")), rows.select("y"))
 
 
@@ -121,6 +122,7 @@ def test_the_forecast_beats_last_month(spark, site, large_site):
 def test_held_out_data_does_not_reach_the_models(spark, small_site):
     history, users, videos = Site(spark, small_site).viewing()
     cutoff, month = queries.VIEWS_HELD_OUT_FROM, queries.FORECAST_MONTH
+    newcomers = queries.USERS_HELD_OUT_FROM
     early = F.col("view_date") < cutoff
     usable = F.col("view_duration").between(0, 1)
     zeroed = F.when(~early & usable, 0.0).otherwise(F.col("view_duration"))
@@ -131,7 +133,7 @@ def test_held_out_data_does_not_reach_the_models(spark, small_site):
             peers.recommend_from_peers(for_peers, users, videos, cutoff).drop("hit"),
             duration.predict_durations(for_durations, users, videos, cutoff).drop("actual_minutes"),
             forecast.forecast_views(for_forecast, videos, month).drop("actual_views"),
-            interest.infer_interests(history, profiles, videos, queries.USERS_HELD_OUT_FROM).drop("interest"),
+            interest.infer_interests(history, profiles, videos, newcomers).drop("interest"),
         )
 
     blinded = outputs(

@@ -67,13 +67,15 @@ def test_tied_counts_share_the_best_rank(spark):
 def test_a_huge_range_is_shared_by_several_tasks(spark):
     ranges = frame(spark, [(0, 300_000), (5, 5), (9, 7), (None, 3)], "a int, b int")
     numbers = explode_range(ranges, F.col("a"), F.col("b"), "n")
-    assert numbers.agg(F.count("n"), F.count_distinct("n"), F.max("n")).first() == (300_000, 300_000, 299_999)
+    summary = numbers.agg(F.count("n"), F.count_distinct("n"), F.max("n")).first()
+    assert summary == (300_000, 300_000, 299_999)
     assert largest_partition(numbers) < 200_000
 
 
 def test_the_unrolled_search_equals_bisect(spark):
     cases = [(list(range(0, 2 * size, 2)), value) for size in range(10) for value in range(-1, 20)]
-    found = count_below(frame(spark, cases, "items array<long>, value long"), "items", "value", 9, "n")
+    rows = frame(spark, cases, "items array<long>, value long")
+    found = count_below(rows, "items", "value", 9, "n")
     assert all(row.n == bisect.bisect_left(row["items"], row.value) for row in found.collect())
 
 

@@ -45,8 +45,8 @@ def test_the_whole_run_matches_sql_on_its_samples_and_resumes(spark, medium_site
     counts = dict(run_end_to_end(spark, str(base), input_dir=medium_site).collect())
 
     sampled.mkdir()
-    site = Site(spark, medium_site)
-    tables = (*read_viewing(spark, str(base / "experiment")), site.quotas.read(), site.categories.read())
+    site, viewing = Site(spark, medium_site), read_viewing(spark, str(base / "experiment"))
+    tables = (*viewing, site.quotas.read(), site.categories.read())
     names = ("watch_history", "user_profiles", "videos", "user_quotas", "categories")
     for name, rows in zip(names, tables):
         duckdb.from_arrow(rows.toArrow()).write_parquet(str(sampled / f"{name}.parquet"))

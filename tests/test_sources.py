@@ -6,7 +6,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.building import csv_rows, day, frame, video
 from tests.comparing import assert_same_rows
@@ -20,7 +19,8 @@ COUNTS = schemas.record(key=schemas.TEXT, n=schemas.LONG)
 
 
 def test_csv_reads_back_value_for_value(spark, tmp_path):
-    titles = ["", " ", None, "a,b", '"', 'a""b', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#", "🎥", "\0"]
+    breaks, quotes = ["a\nb", "a\r\nb", "a\rb"], ['"', 'a""b', '\\"']
+    titles = ["", " ", None, "a,b", "\\", "#", "🎥", "\0", *breaks, *quotes]
     moment = datetime.datetime(2021, 3, 14, 2, 30, 0, 123456)
     rows = [video(at, title=title, posted_on=moment) for at, title in enumerate(titles)]
     rows += [video(99, lat=math.nan, long=-math.inf), dict.fromkeys(schemas.VIDEO.names)]
@@ -32,7 +32,7 @@ def test_csv_reads_back_value_for_value(spark, tmp_path):
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_csv_columns_are_found_by_name(spark, tmp_path, ending):
     path = tmp_path / "categories.csv"
-    path.write_bytes(f",sd,cat_code,target_age,category{ending}0,5.5,MUSI,25,Music{ending}".encode())
+    path.write_text(",sd,cat_code,target_age,category\n0,5.5,MUSI,25,Music\n", newline=ending)
     assert_same_rows(formats.read_table(spark, str(path), schemas.CATEGORY), [("Music", 25, 5.5)])
     with pytest.raises(ValueError, match="lacks the columns user_id"):
         formats.read_table(spark, str(path), schemas.QUOTA)
@@ -63,6 +63,16 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_only_the_tables_made_in_it(spark):
+    kept = scratch.materialize(spark.range(3), "kept")
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    with scratch.scratch_scope(spark):
+        scratch.materialize_all(first=kept, second=kept)
+        assert len(set(root.iterdir()) - before) == 2
+    assert set(root.iterdir()) == before and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -83,7 +93,7 @@ def test_an_empty_folder_is_not_taken_for_the_root():
 def test_a_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), COUNTS)
     table.initialize(frame(spark, [("a", 1)], COUNTS))
-    failing = spark.range(4).select(F.lit("b").alias("key"), F.raise_error("stop").cast("long").alias("n"))
+    failing = spark.range(4).selectExpr("'b' AS key", "bigint(raise_error('stop')) AS n")
     with pytest.raises(Exception, match="stop"):
         table.replace(failing)
     assert_same_rows(table.read(), [("a", 1)])

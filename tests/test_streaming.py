@@ -1,6 +1,7 @@
 """Streams give the same result for any batching, and across stops and replays."""
 
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -54,7 +55,9 @@ def run_with_a_stop(spark, odd_site, tmp_path, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("job, standing, source, statement", JOBS, ids=[j[0].__name__ for j in JOBS])
+@pytest.mark.parametrize(
+    "job, standing, source, statement", JOBS, ids=[job.__name__ for job, *_ in JOBS]
+)
 def test_shuffled_files_and_a_stop_change_nothing(
     run_with_a_stop, odd_site, job, standing, source, statement
 ):
@@ -64,10 +67,14 @@ def test_shuffled_files_and_a_stop_change_nothing(
     assert_matches_sql(result, odd_site, statement)
 
 
-def test_live_recall_is_the_same_in_batches_of_whole_load_days(run_with_a_stop, odd_site):
+@pytest.mark.parametrize("busy_lessons", [10, monitoring.BUSY_LESSONS])
+def test_live_recall_is_the_same_in_batches_of_whole_load_days(
+    run_with_a_stop, odd_site, monkeypatch, busy_lessons
+):
+    monkeypatch.setattr(monitoring, "BUSY_LESSONS", busy_lessons)
     rows = pq.read_table(Path(odd_site, "watch_history.parquet"))
     loaded, edges = pc.field("loaded_at").cast("date32"), [day(-99), day(1), day(40), day(999)]
-    parts = [rows.filter((loaded >= start) & (loaded < end)) for start, end in zip(edges, edges[1:])]
+    parts = [rows.filter((loaded >= start) & (loaded < end)) for start, end in pairwise(edges)]
     result = run_with_a_stop(monitoring.run_recall_stream, BOTH, parts)
     assert_matches_sql(result, odd_site, sql.STREAM_NB_ONLINE_SCORING)
 
@@ -95,7 +102,8 @@ def test_deliveries_can_be_streamed_as_sent(spark, tmp_path):
     users = intake.run_user_stream(spark, str(tmp_path / "users.csv"), str(tmp_path / "users"))
     assert_same_rows(users.drop("line_id"), [("header", None), ("clean", 7), ("shape", None)])
 
-    lines = [["", *schemas.VIDEO.names], *([0, *video(1, title=t).values()] for t in ("old", "new"))]
+    versions = ([0, *video(1, title=title).values()] for title in ("old", "new"))
+    lines = [["", *schemas.VIDEO.names], *versions]
     (tmp_path / "videos.csv").write_text("\n".join(map(csv_line, lines)))
     stored = write_table(tmp_path / "stored.parquet", [video(1), video(2)], schemas.VIDEO)
     paths = stored, str(tmp_path / "videos.csv"), str(tmp_path / "videos")

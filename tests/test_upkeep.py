@@ -23,11 +23,13 @@ def test_a_repeated_or_belated_delivery_changes_nothing(spark, tmp_path):
     merged = [(1, 41, "updated"), (2, 30, "unchanged"), (3, 30, "inserted")]
     assert_same_rows(upsert("first", *delivery), merged)
     belated = (9, hours_later(0), user_line(1, age=43))
-    assert_same_rows(upsert("again", delivery[3], belated), [(*row[:2], "unchanged") for row in merged])
+    unchanged = [(*row[:2], "unchanged") for row in merged]
+    assert_same_rows(upsert("again", delivery[3], belated), unchanged)
 
 
 def test_a_backfill_adds_each_new_view_once_with_its_first_load(spark, tmp_path):
-    history = write_table(tmp_path / "stored.parquet", [view(1, 1, minutes=0.0)] * 2, schemas.LOGGED_VIEW)
+    stored = [view(1, 1, minutes=0.0)] * 2
+    history = write_table(tmp_path / "stored.parquet", stored, schemas.LOGGED_VIEW)
     lines = [*delivered(["1,1,2021-01-04,-0.0", "2,,,", "cut off"]), (9, hours_later(-5), "2,,,")]
     paths = history, write_table(tmp_path / "lines.parquet", lines, schemas.DELIVERED_LINE)
 
@@ -47,7 +49,20 @@ def test_daily_views_take_each_load_once(spark, tmp_path):
         return daily.run_daily_update(spark, str(tmp_path / "history"), str(tmp_path / "daily"))
 
     update("base", view(1, 1), view(None, 1), view(1, 2))
-    later = hours_later(1)
-    merged = [(day(0), 1, 3, 1, "updated"), (day(0), 2, 1, 0, "unchanged"), (day(-90), 1, 1, 1, "inserted")]
-    assert_same_rows(update("more", view(2, 1, loaded_at=later), view(2, 1, day(-90), 1, later)), merged)
+    more = [view(2, 1, day(number), loaded_at=hours_later(1)) for number in (0, -90)]
+    merged = [
+        (day(0), 1, 3, 1, "updated"),
+        (day(0), 2, 1, 0, "unchanged"),
+        (day(-90), 1, 1, 1, "inserted"),
+    ]
+    assert_same_rows(update("more", *more), merged)
     assert_same_rows(update("nothing"), [(*row[:3], 0, "unchanged") for row in merged])
+
+
+def test_applied_partitions_are_not_opened_again(spark, tmp_path):
+    for number, loaded in enumerate(["2022-03-01 02%3A00%3A00", "2022-03-02 02%3A00%3A00"], 1):
+        path = tmp_path / "history" / f"loaded_at={loaded}" / "views.parquet"
+        write_table(path, [view(1, 1)], schemas.VIEW)
+        counts = daily.run_daily_update(spark, str(tmp_path / "history"), str(tmp_path / "daily"))
+        assert counts.first().view_count == number
+        path.write_text("deliberately corrupted, so that reading it would fail")

@@ -59,7 +59,7 @@ def test_saved_predictions_are_judged_alike_and_kept_per_setting(spark, odd_site
 
 def test_rerunning_one_setting_leaves_the_others(spark, odd_site, tmp_path):
     def files(smoothing: float) -> set:
-        return set(tmp_path.glob(f"experiments/experiment=demo/*/smoothing={smoothing}/**/*.parquet"))
+        return set(tmp_path.glob(f"*/experiment=demo/*/smoothing={smoothing}/**/*.parquet"))
 
     examples = Examples(*Site(spark, odd_site).viewing())
     jobs.run_experiment(examples, [Settings(), Settings(smoothing=2.0)], "demo", str(tmp_path))

@@ -40,7 +40,7 @@ def generate_history(
     videos: DataFrame,
     categories: DataFrame,
     quotas: DataFrame,
-    seed: int = 60,
+    seed: int = SAMPLE_SEED,
     fill_quota: bool = False,
     long_buckets: Sequence[str] = rule.LONG_BUCKETS,
 ) -> DataFrame:
@@ -88,6 +88,7 @@ def run_history_generation(
     user_fraction: float = 1.0,
     video_fraction: float = 1.0,
     seed: int = SAMPLE_SEED,
+    fill_quota: bool = False,
 ) -> DataFrame:
     """Sample users and videos into an experiment folder and write a history for them to ``wh``.
 
@@ -99,7 +100,7 @@ def run_history_generation(
     )
     categories = read_table(spark, categories_path, schemas.CATEGORY)
     quotas = read_table(spark, quotas_path, schemas.QUOTA)
-    views = generate_history(users, videos, categories, quotas, seed)
+    views = generate_history(users, videos, categories, quotas, seed, fill_quota)
     write_csv(views.select(*schemas.VIEW.names), experiment.history)
     return views
 

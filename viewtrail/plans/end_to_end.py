@@ -1,5 +1,6 @@
 """The whole run below one base folder: clean, sample, build a history, report, train, evaluate."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from viewtrail.affinity.generating import run_history_generation
 from viewtrail.affinity.sampling import SAMPLE_FRACTION
+from viewtrail.cleaning.users import USER_URL
+from viewtrail.cleaning.videos import VIDEO_URL
 from viewtrail.operators.stacking import stack, sum_by
 from viewtrail.plans.stages import Progress, Stage
 from viewtrail.reports.publishing import REPORTS, run_reports
@@ -17,7 +20,7 @@ from viewtrail.sources.experiment import Experiment
 from viewtrail.sources.files import child, exists
 from viewtrail.sources.formats import read_csv, read_parquet, write_csv
 from viewtrail.sources.scratch import materialize
-from viewtrail.upkeep.upserts import USERS, VIDEOS, Entity
+from viewtrail.upkeep.upserts import Entity, user_entity, video_entity
 from viewtrail.watchmodel import jobs
 from viewtrail.watchmodel.training import Settings
 
@@ -32,6 +35,8 @@ def run_end_to_end(
     keep_fraction: float = 1.0,
     smoothing: float = 1.0,
     experiment: str = jobs.DEFAULT_EXPERIMENT,
+    user_url_mark: str = USER_URL,
+    video_url_mark: str = VIDEO_URL,
     only: str | None = None,
 ) -> DataFrame | None:
     """Run the stages that are not finished yet, and leave ``result.txt`` in the base folder.
@@ -40,11 +45,19 @@ def run_end_to_end(
     ``raw_videos``, ``user_quotas`` and ``categories``. Returns the ``row_count`` read back from
     each ``output``. With ``only``, that one stage is run again and nothing is returned.
     """
-    sampling = {"user_fraction": user_fraction, "video_fraction": video_fraction}
-    model = {"keep_fraction": keep_fraction, "smoothing": smoothing, "experiment": experiment}
+    options = {
+        "clean_users": {"url_mark": user_url_mark},
+        "clean_videos": {"url_mark": video_url_mark},
+        "history": {"user_fraction": user_fraction, "video_fraction": video_fraction},
+        "predictions": {
+            "keep_fraction": keep_fraction,
+            "smoothing": smoothing,
+            "experiment": experiment,
+        },
+    }
     predictions = jobs.prediction_folder(base_dir, experiment, Settings(keep_fraction, smoothing))
     layout = _Layout(spark, base_dir, input_dir or child(base_dir, "raw"), predictions)
-    steps, progress = layout.steps(sampling, model), Progress(spark, base_dir)
+    steps, progress = layout.steps(options), Progress(spark, base_dir)
     if only:
         stages = {stage.name: stage for step in steps for stage in step}
         if only not in stages:
@@ -66,7 +79,7 @@ class _Layout:
         self.latest = Experiment(child(base_dir, "latest"))
         self.sample = Experiment(child(base_dir, "experiment"))
 
-    def steps(self, sampling: dict, model: dict) -> list[list[Stage]]:
+    def steps(self, options: dict[str, dict]) -> list[list[Stage]]:
         """The stages in order; those of one step are independent of each other."""
         clean, latest, sample, base = self.clean, self.latest, self.sample, self.base_dir
         lines, rows, quotas, categories = map(
@@ -75,18 +88,21 @@ class _Layout:
         population = categories, latest.users, latest.videos, quotas, sample.folder
         viewing = categories, sample.users, sample.videos, sample.history, base
         learning, judging = (sample.folder, base), (self.predictions, base)
-        cleaned = "clean_users", "clean_videos"
+
+        def stage(name: str, job: Callable, paths: tuple[str, ...], *after: str) -> Stage:
+            return Stage(name, job, paths, options.get(name, {}), after)
+
         return [
             [
-                Stage("clean_users", _clean_users, (lines, clean.users, latest.users)),
-                Stage("clean_videos", _clean_videos, (rows, clean.videos, latest.videos)),
+                stage("clean_users", _clean_users, (lines, clean.users, latest.users)),
+                stage("clean_videos", _clean_videos, (rows, clean.videos, latest.videos)),
             ],
-            [Stage("history", run_history_generation, population, sampling, cleaned)],
+            [stage("history", run_history_generation, population, "clean_users", "clean_videos")],
             [
-                Stage("reports", run_reports, viewing, after=("history",)),
-                Stage("predictions", jobs.run_prediction, learning, model, ("history",)),
+                stage("reports", run_reports, viewing, "history"),
+                stage("predictions", jobs.run_prediction, learning, "history"),
             ],
-            [Stage("result", jobs.run_saved_evaluation, judging, after=("predictions",))],
+            [stage("result", jobs.run_saved_evaluation, judging, "predictions")],
         ]
 
     def row_counts(self) -> DataFrame:
@@ -115,12 +131,12 @@ class _Layout:
         return next((path for path in files if exists(self.spark, path)), folder)
 
 
-def _clean_users(spark: SparkSession, lines_path: str, clean_dir: str, latest_dir: str) -> None:
-    _write_versions(USERS, read_lines(spark, lines_path), clean_dir, latest_dir)
+def _clean_users(spark: SparkSession, lines_path: str, *outputs: str, url_mark: str) -> None:
+    _write_versions(user_entity(url_mark), read_lines(spark, lines_path), *outputs)
 
 
-def _clean_videos(spark: SparkSession, rows_path: str, clean_dir: str, latest_dir: str) -> None:
-    _write_versions(VIDEOS, read_video_rows(spark, rows_path), clean_dir, latest_dir)
+def _clean_videos(spark: SparkSession, rows_path: str, *outputs: str, url_mark: str) -> None:
+    _write_versions(video_entity(url_mark), read_video_rows(spark, rows_path), *outputs)
 
 
 def _write_versions(entity: Entity, delivered: DataFrame, clean_dir: str, latest_dir: str) -> None:

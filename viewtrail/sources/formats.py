@@ -21,6 +21,9 @@ _CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # With a null marker that no text equals, a bare empty field is null and "" stays empty text.
 _CSV_NULL_MARKER = uuid.uuid4().hex
 
+# For folders whose completeness is recorded elsewhere.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 MONTH_COLUMN = "view_month"
 
 

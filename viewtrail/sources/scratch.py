@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.session import run_together
 from viewtrail.sources.files import child, locate
+from viewtrail.sources.formats import NO_SUCCESS_MARKER
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,7 +61,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
+    rows.write.options(**NO_SUCCESS_MARKER).mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

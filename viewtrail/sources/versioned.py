@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtrail.sources.files import child, list_names, write_text
+from viewtrail.sources.formats import NO_SUCCESS_MARKER
 
 SNAPSHOT = "snapshot"
 INCREMENT = "increment"
@@ -108,7 +109,8 @@ class VersionedTable:
         number = int(earlier[-1].number) + 1 if earlier else 0
         commit = Commit(f"{number:010d}", kind, uuid.uuid4().hex[:8], tag)
         # A replay is written too: a stateful stream saves its state only if all rows are read.
-        rows.select(*self.schema.names).write.parquet(child(self.path, commit.name))
+        writer = rows.select(*self.schema.names).write.options(**NO_SUCCESS_MARKER)
+        writer.parquet(child(self.path, commit.name))
         applied = [old for old in earlier if tag and old.tag == tag]
         if not applied:
             write_text(self.spark, child(self.path, "_commits", commit.name), "")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrail.cleaning.users import CLEAN, HEADER, accepted_users, judge_user_lines, rejected_lines
+from viewtrail.cleaning import users as cleaning
+from viewtrail.cleaning.users import CLEAN, HEADER
+from viewtrail.cleaning.videos import VIDEO_URL
 from viewtrail.operators.stacking import stack
 from viewtrail.schemas import DELIVERED_LINE, LONG, TEXT, TIME, USER, VIDEO, VIEW, record
 from viewtrail.session import run_together
@@ -13,11 +15,16 @@ from viewtrail.sources.files import child
 from viewtrail.sources.scratch import materialize
 from viewtrail.sources.versioned import VersionedTable
 from viewtrail.streaming.running import Pace, first_arrivals, run_stream
-from viewtrail.upkeep.upserts import VIDEOS
+from viewtrail.upkeep.upserts import video_entity
 
 
 def run_user_stream(
-    spark: SparkSession, lines_path: str, output_dir: str, *, pace: Pace = Pace()
+    spark: SparkSession,
+    lines_path: str,
+    output_dir: str,
+    *,
+    url_mark: str = cleaning.USER_URL,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Send each arriving user line to ``users``, ``user_quarantine`` or ``headers``.
 
@@ -32,11 +39,12 @@ def run_user_stream(
     headers = table("headers", DELIVERED_LINE)
 
     def commit(lines: DataFrame, tag: str) -> None:
-        judged = materialize(judge_user_lines(with_record_id(lines, "line_id")), "user_lines")
+        judged = cleaning.judge_user_lines(with_record_id(lines, "line_id"), url_mark)
+        judged = materialize(judged, "user_lines")
         run_together(
             spark,
-            lambda: users.append(accepted_users(judged), tag),
-            lambda: quarantine.append(rejected_lines(judged), tag),
+            lambda: users.append(cleaning.accepted_users(judged), tag),
+            lambda: quarantine.append(cleaning.rejected_lines(judged), tag),
             lambda: headers.append(judged.where(F.col("status") == HEADER), tag),
         )
 
@@ -49,16 +57,23 @@ def run_user_stream(
 
 
 def run_video_stream(
-    spark: SparkSession, videos_path: str, rows_path: str, output_dir: str, *, pace: Pace = Pace()
+    spark: SparkSession,
+    videos_path: str,
+    rows_path: str,
+    output_dir: str,
+    *,
+    url_mark: str = VIDEO_URL,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Merge arriving video rows into ``videos``, which starts as a copy of the catalogue.
 
     Returns the catalogue with the ``source_row_id`` of each delivered version.
     """
-    table = VIDEOS.open(spark, child(output_dir, "videos"), videos_path)
+    videos = video_entity(url_mark)
+    table = videos.open(spark, child(output_dir, "videos"), videos_path)
 
     def commit(rows: DataFrame, tag: str) -> None:
-        table.append(VIDEOS.latest(VIDEOS.incoming(with_record_id(rows, "row_id"))), tag)
+        table.append(videos.latest(videos.incoming(with_record_id(rows, "row_id"))), tag)
 
     rows = Arrivals(spark, rows_path, pace.files_per_batch).video_rows()
     run_stream(rows, commit, output_dir, pace)

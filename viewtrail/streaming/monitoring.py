@@ -24,10 +24,12 @@ from viewtrail.watchmodel.training import log_chance
 
 LEARNED_PAIR = record(user_id=LONG, video_id=LONG, view_count=LONG)
 DAILY_RECALL = record(load_date=DATE, view_count=LONG, scored_views=LONG, predicted_views=LONG)
+BUSY_LESSONS = 20_000
 
 _PAIR = ("user_id", "video_id")
-# Earlier batches count as one day before any real one.
-_EARLIER_BATCHES = -(2**30)
+_PERIOD_DAYS = 16
+# Earlier batches and periods count as one day before any real one.
+_EARLIER = -(2**30)
 
 
 def run_recall_stream(
@@ -59,7 +61,7 @@ def run_recall_stream(
         )
         active = arrivals.select("user_id").distinct()
         earlier = learned.read(lambda pairs: lookup(pairs, active, "user_id", "semi"))
-        timeline = stack(arrivals, earlier.withColumn("day", F.lit(_EARLIER_BATCHES)))
+        timeline = stack(arrivals, earlier.withColumn("day", F.lit(_EARLIER)))
         # The scores go first: were the batch learned first, a replay would score it on itself.
         recall.append(_daily_recall(timeline, catalogue, vocabulary, smoothing), tag)
         learned.append(arrivals.drop("day").transform(learned.fold), tag)
@@ -77,7 +79,8 @@ def _daily_recall(
     videos, train_videos = catalogue.agg(F.count("*"), F.count_if("is_train")).first()
     classified = kinds.identify(catalogue).select("video_id", "kind_id", "is_train")
     classified = materialize(classified, "video_kinds")
-    lessons = lookup(_lessons(timeline, classified), kinds.table, "kind_id", probe=classified)
+    lessons = materialize(_lessons(timeline, classified), "lessons")
+    described = lookup(_in_periods(lessons), kinds.table, "kind_id", probe=lessons)
 
     prior = priors(F.lit(videos), _so_far("view_count"))
     watched, unwatched = _so_far("watched"), train_videos - _so_far("train_watched")
@@ -88,9 +91,9 @@ def _daily_recall(
         p_not = or_zero(log_chance(passed_over, unwatched, smoothing))
         margin += F.when(F.isnotnull(feature), p_watch - p_not).otherwise(0)
     return (
-        spread(lessons, "user_id")
+        spread(described, "user_id", "period")
         .withColumn("margin", margin)
-        .where((F.col("day") > _EARLIER_BATCHES) & F.isnotnull("kind_id"))
+        .where((F.col("day") > _EARLIER) & F.isnotnull("kind_id"))
         .groupBy(F.date_from_unix_date("day").alias("load_date"))
         .agg(
             *totals("view_count"),
@@ -101,7 +104,7 @@ def _daily_recall(
 
 
 def _lessons(timeline: DataFrame, classified: DataFrame) -> DataFrame:
-    """The views and first views per user, day and kind, which bounds the rows of any one user."""
+    """The views and first views per user, day and kind of video."""
     is_first = F.col("day") == F.min("day").over(Window.partitionBy(*_PAIR))
     marked = timeline.withColumn("is_first", is_first)
     described = lookup(marked, classified, "video_id", probe=timeline)
@@ -112,7 +115,29 @@ def _lessons(timeline: DataFrame, classified: DataFrame) -> DataFrame:
     )
 
 
+def _in_periods(lessons: DataFrame) -> DataFrame:
+    """Cut a busy user's lessons into periods that different tasks can score.
+
+    Each ``period`` opens with the sums of all before it. Other users have a null period.
+    """
+    period = F.floor(F.col("day") / _PERIOD_DAYS)
+    sizes = lessons.groupBy("user_id", period.alias("period")).count().groupBy("user_id")
+    sizes = sizes.agg(F.sum("count").alias("count"), F.collect_list("period").alias("periods"))
+    busy = materialize(sizes.where(F.col("count") > BUSY_LESSONS).drop("count"), "busy_users")
+    placed = lookup(lessons, busy, "user_id").withColumn(
+        "period", F.when(F.isnotnull("periods"), period)
+    )
+    later = F.filter("periods", lambda other: other > F.col("period"))
+    openings = (
+        placed.where(F.isnotnull("periods"))
+        .drop("day")
+        .transform(sum_by("user_id", "kind_id", "period", "periods"))
+        .withColumns({"period": F.explode(later), "day": F.lit(_EARLIER)})
+    )
+    return stack(placed, openings).drop("periods")
+
+
 def _so_far(count: str, *alike_in: str) -> Column:
     """The user's sum over earlier days, among the videos that share the row's ``alike_in``."""
-    days = Window.partitionBy("user_id", *alike_in).orderBy("day")
+    days = Window.partitionBy("user_id", "period", *alike_in).orderBy("day")
     return or_zero(F.sum(count).over(days.rangeBetween(Window.unboundedPreceding, -1)))

@@ -30,9 +30,9 @@ def last_applied_load(table: VersionedTable) -> datetime.datetime | None:
 def apply_loads(table: VersionedTable, history: DataFrame) -> DataFrame:
     """Count the loads after the last applied one into ``table``, however old their views are.
 
-    The filter on ``loaded_at`` reaches the scan, which skips the files of earlier loads. Counts
-    and tag are one commit, so no load is ever half applied or applied twice. Returns the table's
-    rows with their ``added_views`` and the ``action`` taken.
+    Earlier loads are dropped at the scan, and never opened if the history is partitioned by
+    ``loaded_at``. Counts and tag are one commit, so no load is half applied or applied twice.
+    Returns the table's rows with their ``added_views`` and the ``action`` taken.
     """
     before, applied = table.read(), last_applied_load(table)
     pending = history.where(F.col("loaded_at") > instant(applied)) if applied else history

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtrail import schemas
-from viewtrail.cleaning.users import accepted_users, judge_user_lines
-from viewtrail.cleaning.videos import accepted_videos
+from viewtrail.cleaning.users import USER_URL, accepted_users, judge_user_lines
+from viewtrail.cleaning.videos import VIDEO_URL, accepted_videos
 from viewtrail.operators.ranking import best_per_group
 from viewtrail.sources.deliveries import read_lines, read_video_rows
 from viewtrail.sources.formats import read_table
@@ -68,20 +68,42 @@ class Entity:
         return compared.select(*self.schema.names, action.alias("action"))
 
 
-USERS = Entity(schemas.USER, "line_id", lambda lines: accepted_users(judge_user_lines(lines)))
-VIDEOS = Entity(schemas.VIDEO, "row_id", accepted_videos)
+def user_entity(url_mark: str = USER_URL) -> Entity:
+    """Users, delivered as lines."""
+
+    def validate(lines: DataFrame) -> DataFrame:
+        return accepted_users(judge_user_lines(lines, url_mark))
+
+    return Entity(schemas.USER, "line_id", validate)
+
+
+def video_entity(url_mark: str = VIDEO_URL) -> Entity:
+    """Videos, delivered as rows of text."""
+    return Entity(schemas.VIDEO, "row_id", lambda rows: accepted_videos(rows, url_mark))
 
 
 def run_user_upsert(
-    spark: SparkSession, users_path: str, lines_path: str, table_dir: str
+    spark: SparkSession,
+    users_path: str,
+    lines_path: str,
+    table_dir: str,
+    *,
+    url_mark: str = USER_URL,
 ) -> DataFrame:
     """Merge delivered user lines into the user table, which starts as a copy of the users."""
-    return USERS.upsert(USERS.open(spark, table_dir, users_path), read_lines(spark, lines_path))
+    users = user_entity(url_mark)
+    return users.upsert(users.open(spark, table_dir, users_path), read_lines(spark, lines_path))
 
 
 def run_video_upsert(
-    spark: SparkSession, videos_path: str, rows_path: str, table_dir: str
+    spark: SparkSession,
+    videos_path: str,
+    rows_path: str,
+    table_dir: str,
+    *,
+    url_mark: str = VIDEO_URL,
 ) -> DataFrame:
     """Merge delivered video rows into the catalogue, which starts as a copy of the videos."""
-    table = VIDEOS.open(spark, table_dir, videos_path)
-    return VIDEOS.upsert(table, read_video_rows(spark, rows_path))
+    videos = video_entity(url_mark)
+    table = videos.open(spark, table_dir, videos_path)
+    return videos.upsert(table, read_video_rows(spark, rows_path))
