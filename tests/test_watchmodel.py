@@ -9,7 +9,8 @@ from tests.building import user, video, view, write_site
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from viewtrail.sources.site import Site
 from viewtrail.watchmodel import jobs, queries, sql
-from viewtrail.watchmodel.examples import SPLIT_TIME, Examples
+from viewtrail.watchmodel.catalogue import SPLIT_TIME
+from viewtrail.watchmodel.examples import Examples
 from viewtrail.watchmodel.predicting import predict
 from viewtrail.watchmodel.training import Settings
 

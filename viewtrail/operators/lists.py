@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewtrail.operators.joins import lookup
 from viewtrail.operators.ranges import explode_range
 from viewtrail.operators.ranking import Order, number_rows
+from viewtrail.session import fits_broadcast
 from viewtrail.sources.scratch import materialize
 
 
@@ -31,6 +32,9 @@ class RankedLists:
         """The first ``depth`` entries for each located request, beside its ``keep`` columns."""
         stop = F.col("list_start") + F.least("list_size", depth)
         ranges = located.select(*keep, "list_start", stop.alias("list_stop"))
+        if not fits_broadcast(self.entries):
+            # The search for hot numbers would otherwise compute the requests a second time.
+            ranges = materialize(ranges, "ranges")
         wanted = explode_range(ranges, F.col("list_start"), F.col("list_stop"), "number")
         return self.fetch(wanted.select(*keep, "number"))
 

@@ -13,7 +13,7 @@ from viewtrail.sources.formats import read_table
 from viewtrail.sources.scratch import materialize
 from viewtrail.sources.versioned import VersionedTable
 from viewtrail.streaming.running import Pace, first_arrivals, run_stream
-from viewtrail.watchmodel.examples import FEATURES, VALUE, by_value
+from viewtrail.watchmodel.catalogue import FEATURES, VALUE, by_value
 
 VALUE_COUNT = record(user_id=LONG, feature=TEXT, feature_value=TEXT, watched_count=LONG)
 

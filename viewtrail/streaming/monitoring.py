@@ -18,8 +18,9 @@ from viewtrail.sources.formats import read_table
 from viewtrail.sources.scratch import materialize, materialize_all
 from viewtrail.sources.versioned import VersionedTable
 from viewtrail.streaming.running import Pace, run_stream
-from viewtrail.watchmodel.examples import FEATURES, build_vocabulary, priors, split_catalogue
-from viewtrail.watchmodel.scoring import DECISION_MARGIN, Kinds
+from viewtrail.watchmodel.catalogue import FEATURES, build_kinds, build_vocabulary, split_catalogue
+from viewtrail.watchmodel.examples import priors
+from viewtrail.watchmodel.scoring import DECISION_MARGIN
 from viewtrail.watchmodel.training import log_chance
 
 LEARNED_PAIR = record(user_id=LONG, video_id=LONG, view_count=LONG)
@@ -75,12 +76,10 @@ def _daily_recall(
     timeline: DataFrame, catalogue: DataFrame, vocabulary: DataFrame, smoothing: float
 ) -> DataFrame:
     """Score each day's views by the counts of the days before it."""
-    kinds = Kinds(catalogue, vocabulary, "train_videos")
+    kinds = materialize(build_kinds(catalogue, vocabulary, "train_videos"), "kinds")
     videos, train_videos = catalogue.agg(F.count("*"), F.count_if("is_train")).first()
-    classified = kinds.identify(catalogue).select("video_id", "kind_id", "is_train")
-    classified = materialize(classified, "video_kinds")
-    lessons = materialize(_lessons(timeline, classified), "lessons")
-    described = lookup(_in_periods(lessons), kinds.table, "kind_id", probe=lessons)
+    lessons = materialize(_lessons(timeline, catalogue), "lessons")
+    described = lookup(_in_periods(lessons), kinds, "kind_id", probe=lessons)
 
     prior = priors(F.lit(videos), _so_far("view_count"))
     watched, unwatched = _so_far("watched"), train_videos - _so_far("train_watched")
@@ -103,11 +102,11 @@ def _daily_recall(
     )
 
 
-def _lessons(timeline: DataFrame, classified: DataFrame) -> DataFrame:
+def _lessons(timeline: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The views and first views per user, day and kind of video."""
     is_first = F.col("day") == F.min("day").over(Window.partitionBy(*_PAIR))
     marked = timeline.withColumn("is_first", is_first)
-    described = lookup(marked, classified, "video_id", probe=timeline)
+    described = lookup(marked, catalogue.drop(*FEATURES), "video_id", probe=timeline)
     return described.groupBy("user_id", "day", "kind_id").agg(
         *totals("view_count"),
         F.count_if(F.col("is_first") & F.isnotnull("kind_id")).alias("watched"),

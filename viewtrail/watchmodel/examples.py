@@ -1,63 +1,35 @@
-"""The time split of the catalogue and the counts that the watch model learns from.
+"""What users watched and did not watch, on both sides of the time split.
 
 Unwatched examples are never listed: they are the training videos minus the watched ones.
 """
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.functions.measures import holds, or_zero, row_count
-from viewtrail.functions.viewing import as_views, instant
+from viewtrail.functions.measures import or_zero, row_count
+from viewtrail.functions.viewing import as_views
 from viewtrail.operators.joins import lookup
-from viewtrail.sources.scratch import materialize_all
-
-# The video attributes that the model uses, and the last posting time of a training video.
-FEATURES = ("country", "duration_bucket", "category", "max_available_resolution")
-SPLIT_TIME = datetime.datetime(2020, 9, 13, 12, 26, 40)
-
-VALUE = ("feature", "feature_value")
-
-
-def split_catalogue(videos: DataFrame, split_time: datetime.datetime = SPLIT_TIME) -> DataFrame:
-    """The videos' features with ``is_train`` and ``is_test``; an undated video is neither."""
-    is_early = F.col("posted_on") <= instant(split_time)
-    sides = holds(is_early).alias("is_train"), holds(~is_early).alias("is_test")
-    return videos.select("video_id", *FEATURES, *sides)
-
-
-def by_value(rows: DataFrame) -> DataFrame:
-    """Each row once per ``feature`` with its ``feature_value``, null included."""
-    return rows.unpivot(rows.drop(*FEATURES).columns, list(FEATURES), *VALUE)
-
-
-def build_vocabulary(catalogue: DataFrame) -> DataFrame:
-    """Each feature value with its ``code``, its ``train_videos`` and its feature's totals.
-
-    Codes count a feature's values from 1; null has the code 0.
-    """
-    feature = Window.partitionBy("feature")
-    counts = F.count("*").alias("videos"), F.count_if("is_train").alias("train_videos")
-    values = by_value(catalogue).groupBy(*VALUE).agg(*counts)
-    return values.select(
-        *VALUE,
-        F.count("feature_value").over(feature.orderBy("feature_value")).cast("int").alias("code"),
-        "train_videos",
-        F.count("feature_value").over(feature).alias("distinct_values"),
-        F.sum("videos").over(feature).alias("all_videos"),
-        F.sum("train_videos").over(feature).alias("all_train_videos"),
-    )
+from viewtrail.session import run_together
+from viewtrail.sources.scratch import materialize
+from viewtrail.watchmodel.catalogue import (
+    FEATURES,
+    SPLIT_TIME,
+    build_kinds,
+    build_vocabulary,
+    split_catalogue,
+)
 
 
 def profiled_pairs(history: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The ``view_count`` per profiled user and video id, with the video's catalogue row.
+    """The ``view_count`` per profiled user and video id, with the video's kind and side.
 
-    Null and unknown videos stay, with a null ``is_train``, because the prior counts them.
+    Null and unknown videos stay, with a null kind, because the prior counts them.
     """
     views = as_views(history, "user_id")
     pairs = views.groupBy("user_id", "video_id").agg(F.count("*").alias("view_count"))
-    described = lookup(pairs, catalogue, "video_id", probe=views)
+    described = lookup(pairs, catalogue.drop(*FEATURES), "video_id", probe=views)
     return lookup(described, users.select("user_id"), "user_id", "semi", probe=views)
 
 
@@ -75,7 +47,7 @@ def user_priors(history: DataFrame, videos: DataFrame) -> DataFrame:
 
 def split_sizes(history: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
     """Each user's watched and unwatched videos on both sides of the split."""
-    catalogue, sides = split_catalogue(videos).drop(*FEATURES), ("train", "test")
+    catalogue, sides = split_catalogue(videos), ("train", "test")
     watched = (
         profiled_pairs(history, users, catalogue)
         .groupBy("user_id")
@@ -89,7 +61,11 @@ def split_sizes(history: DataFrame, users: DataFrame, videos: DataFrame) -> Data
 
 
 class Examples:
-    """The split ``catalogue``, its ``vocabulary`` and the stored ``pairs`` of a history."""
+    """A history made ready for training: ``catalogue``, ``vocabulary``, ``kinds`` and ``pairs``.
+
+    The pairs are stored in runs by user, so that counting them per user finishes almost wholly
+    before the shuffle. Rebalancing divides the run of a very busy user among several files.
+    """
 
     def __init__(
         self,
@@ -99,7 +75,15 @@ class Examples:
         split_time: datetime.datetime = SPLIT_TIME,
     ):
         self.catalogue = split_catalogue(videos, split_time)
-        self.vocabulary, self.pairs = materialize_all(
-            vocabulary=build_vocabulary(self.catalogue),
-            pairs=profiled_pairs(history, users, self.catalogue),
+
+        def describe_catalogue() -> tuple[DataFrame, DataFrame]:
+            vocabulary = materialize(build_vocabulary(self.catalogue), "vocabulary")
+            return vocabulary, materialize(build_kinds(self.catalogue, vocabulary), "kinds")
+
+        def store_pairs() -> DataFrame:
+            pairs = profiled_pairs(history, users, self.catalogue).hint("rebalance", "user_id")
+            return materialize(pairs.sortWithinPartitions("user_id"), "pairs")
+
+        (self.vocabulary, self.kinds), self.pairs = run_together(
+            history.sparkSession, describe_catalogue, store_pairs
         )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from viewtrail.sources.scratch import fresh_folder
 from viewtrail.sources.site import Site
 from viewtrail.watchmodel import jobs, judging, ranking
-from viewtrail.watchmodel.examples import FEATURES, Examples, split_sizes
+from viewtrail.watchmodel.catalogue import FEATURES
+from viewtrail.watchmodel.examples import Examples, split_sizes
 from viewtrail.watchmodel.judging import CONFUSION
 from viewtrail.watchmodel.training import Settings, kept_pairs
 from viewtrail.watchmodel.trial import Trial

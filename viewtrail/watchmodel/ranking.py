@@ -14,6 +14,7 @@ from viewtrail.operators.ranges import count_below
 from viewtrail.operators.ranking import top_per_group
 from viewtrail.session import run_together
 from viewtrail.sources.scratch import materialize
+from viewtrail.watchmodel.scoring import kind_margins
 from viewtrail.watchmodel.trial import Trial
 
 _STEPS_PER_UNIT = 8
@@ -26,10 +27,9 @@ def top_unwatched(trial: Trial, limit: int = 10) -> DataFrame:
     A coarse histogram of each user's margins gives a floor with enough videos above it. Only
     the first videos of the kinds above that floor are fetched and sorted.
     """
-    members = trial.kinds.identify(trial.videos).select("kind_id", "video_id")
     lists, best_kinds = run_together(
         trial.spark,
-        lambda: RankedLists(members, "kind_id", ["video_id"]),
+        lambda: RankedLists(trial.videos, "kind_id", ["video_id"]),
         lambda: materialize(_best_kinds(trial, limit), "best_kinds"),
     )
     candidates = lists.heads(lists.locate(best_kinds), F.col("depth"), "user_id", "mark")
@@ -48,7 +48,7 @@ def user_auc(trial: Trial) -> DataFrame:
     ladders = materialize(_ladders(trial.watched_margins(trial.users), mark), "ladders")
     longest = ladders.agg(or_zero(F.max(F.size("ladder")))).first()[0]
     climbers = trial.users.join(ladders, "user_id").withColumn("marks", F.col("ladder.mark"))
-    scored = trial.kinds.margins(climbers).select("user_id", "videos", "marks", "ladder", mark)
+    scored = kind_margins(climbers, trial.kinds).select("*", mark)
     rung = F.get("ladder", "passed")
     ahead = rung["reached"] - F.when(rung["mark"] == F.col("mark"), rung["tied"] / 2).otherwise(0)
     wins = (
@@ -57,7 +57,7 @@ def user_auc(trial: Trial) -> DataFrame:
         .agg(total(ahead * F.col("videos")).alias("wins"))
     )
     watched = or_zero("watched")
-    unwatched = trial.kinds.table.agg(*totals("videos")).scalar() - watched
+    unwatched = trial.kinds.agg(*totals("videos")).scalar() - watched
     # Watched videos were also compared with each other, which adds half a win per comparison.
     auc = F.try_divide(F.col("wins") - watched / 2 * watched, watched.cast("double") * unwatched)
     judged = trial.users.join(ladders, "user_id", "left").join(wins, "user_id", "left")
@@ -88,7 +88,7 @@ def _best_kinds(trial: Trial, limit: int) -> DataFrame:
     step = (F.floor(F.col("margin") * _STEPS_PER_UNIT) / _STEPS_PER_UNIT).alias("step")
     from_top = Window.partitionBy("user_id").orderBy(F.desc("step"))
     floors = (
-        trial.kinds.margins(users)
+        kind_margins(users, trial.kinds)
         .groupBy("user_id", "depth", step)
         .agg(*totals("videos"))
         .withColumn("reached", F.sum("videos").over(from_top))
@@ -98,5 +98,5 @@ def _best_kinds(trial: Trial, limit: int) -> DataFrame:
     )
     floor = F.coalesce("floor", F.lit(-math.inf))
     floored = users.join(materialize(floors, "floors"), "user_id", "left")
-    above = trial.kinds.margins(floored, floor).where(F.col("margin") >= floor)
+    above = kind_margins(floored, trial.kinds, floor).where(F.col("margin") >= floor)
     return above.select("user_id", "depth", "kind_id", billionths(F.col("margin")).alias("mark"))

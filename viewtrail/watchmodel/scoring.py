@@ -1,17 +1,14 @@
 """Score users against videos by kind, skipping the kinds that cannot matter.
 
-Videos with the same four feature values are of one *kind* and score alike, so a user is scored
-once per kind, however large the catalogue. When only margins above a floor are wanted, an upper
-bound rules out whole categories per user before any of their kinds is looked at.
+A user is scored once per kind, however large the catalogue. When only margins above a floor are
+wanted, an upper bound rules out whole categories per user before any of their kinds is looked at.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.functions.measures import total_if
 from viewtrail.operators.joins import lookup, spread
-from viewtrail.sources.scratch import materialize
-from viewtrail.watchmodel.examples import FEATURES, VALUE, by_value
+from viewtrail.watchmodel.catalogue import FEATURES
 
 # A margin must exceed this to predict a view, so that float noise cannot decide an exact tie.
 DECISION_MARGIN = 1e-9
@@ -40,39 +37,16 @@ def per_category(users: DataFrame, measure: str = "margin") -> DataFrame:
     return users.select("*", F.posexplode(f"category_{measure}").alias("category_code", "weight"))
 
 
-class Kinds:
-    """The kinds among ``videos``.
-
-    ``table`` has a row per kind: ``kind_id``, the features, the number of ``videos``, and for
-    each feature the ``detail`` that ``vocabulary`` has on its value, or 0 if it lacks the value.
-    """
-
-    def __init__(self, videos: DataFrame, vocabulary: DataFrame, detail: str = "code"):
-        kinds = videos.groupBy(*FEATURES).agg(F.count("*").alias("videos"))
-        details = (total_if(F.col("feature") == f, detail).alias(f"{f}_{detail}") for f in FEATURES)
-        described = (
-            lookup(by_value(kinds.withColumn("kind", F.struct(*FEATURES))), vocabulary, VALUE)
-            .groupBy("kind", "videos")
-            .agg(*details)
-            .select(F.monotonically_increasing_id().alias("kind_id"), "kind.*", "*")
-        )
-        self.table = materialize(described.drop("kind"), "kinds")
-
-    def identify(self, rows: DataFrame) -> DataFrame:
-        """Add the columns of their kind to rows that have the four features."""
-        kind = F.struct(*FEATURES)
-        kinds = self.table.withColumn("kind", kind).drop(*FEATURES)
-        return lookup(rows.withColumn("kind", kind), kinds, "kind", "inner").drop("kind")
-
-    def within(self, categories: DataFrame) -> DataFrame:
-        """Each row once for every kind of its ``category_code``."""
-        return lookup(categories, self.table, "category_code", "inner")
-
-    def margins(self, users: DataFrame, floor: Column | None = None) -> DataFrame:
-        """The ``margin`` of each user for each kind; kinds below ``floor`` may be left out."""
-        others = (F.array_max(f"{feature}_margin") for feature in FEATURES if feature != "category")
-        hopeful = users.withColumn("at_best", F.col("prior") + sum(others) + _BOUND_SLACK)
-        categories = per_category(spread(hopeful, "user_id"))
-        if floor is not None:
-            categories = categories.where(F.col("at_best") + F.col("weight") >= floor)
-        return self.within(categories).withColumn("margin", margin())
+def per_kind(categories: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Each row once for every kind of its ``category_code`` that has test videos."""
+    return lookup(categories, kinds.where(F.col("videos") > 0), "category_code", "inner")
+
+
+def kind_margins(users: DataFrame, kinds: DataFrame, floor: Column | None = None) -> DataFrame:
+    """The ``margin`` of each user for each kind; kinds below ``floor`` may be left out."""
+    others = (F.array_max(f"{feature}_margin") for feature in FEATURES if feature != "category")
+    hopeful = users.withColumn("at_best", F.col("prior") + sum(others) + _BOUND_SLACK)
+    categories = per_category(spread(hopeful, "user_id"))
+    if floor is not None:
+        categories = categories.where(F.col("at_best") + F.col("weight") >= floor)
+    return per_kind(categories, kinds).withColumn("margin", margin())

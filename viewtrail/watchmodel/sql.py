@@ -15,7 +15,8 @@ _RATES = "tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recal
 
 _PAIRS = f"""
 pairs AS (
-    SELECT user_id, videos.*, posted_on <= {_SPLIT} AS is_train, wh_user_id IS NOT NULL AS watched
+    SELECT user_id, video_id, country, duration_bucket, category, max_available_resolution,
+           posted_on <= {_SPLIT} AS is_train, wh_user_id IS NOT NULL AS watched
     FROM user_profiles CROSS JOIN videos
     LEFT JOIN (SELECT DISTINCT wh_user_id, wh_video_id FROM watch_history)
       ON wh_user_id = user_id AND wh_video_id = video_id)

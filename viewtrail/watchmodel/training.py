@@ -14,7 +14,8 @@ from viewtrail.operators.stacking import stack
 from viewtrail.session import run_together
 from viewtrail.sources.files import child
 from viewtrail.sources.formats import write_parquet
-from viewtrail.watchmodel.examples import FEATURES, VALUE, Examples, by_value, priors
+from viewtrail.watchmodel.catalogue import FEATURES
+from viewtrail.watchmodel.examples import Examples, priors
 
 KEEP_SEED = 42
 CLASS_SCORES = ("p_watch", "p_not")
@@ -105,7 +106,7 @@ def train(
         for name in measures
     )
     return (
-        _feature_rows(examples.pairs, examples.vocabulary, settings)
+        _feature_rows(examples.pairs, examples, settings)
         .withColumns({measure: weights(measure) for measure in measures})
         .groupBy("user_id", "setting", "view_count", "all_videos")
         .agg(*side_by_side)
@@ -119,7 +120,7 @@ def conditionals(examples: Examples, users: DataFrame, settings: Settings) -> Da
     pairs = stack(examples.pairs, users.select("user_id"))
     terms = ("smoothing", "watched_divisor", "unwatched_divisor")
     return (
-        _feature_rows(pairs, examples.vocabulary, [settings])
+        _feature_rows(pairs, examples, [settings])
         .select("user_id", "feature", *terms, F.inline(F.arrays_zip("feature_value", *_COUNTS)))
         .withColumns(_class_scores(*map(F.col, _COUNTS)))
         .drop(*terms)
@@ -135,10 +136,10 @@ def kept_pairs(pairs: DataFrame, keep_fractions: Sequence[float]) -> DataFrame:
 
 def _keep_draw() -> Column:
     """One draw per catalogued pair, so a smaller fraction keeps a subset of a larger one."""
-    return F.when(F.isnotnull("is_train"), uniform(KEEP_SEED, "keep", "user_id", "video_id"))
+    return F.when(F.isnotnull("kind_id"), uniform(KEEP_SEED, "keep", "user_id", "video_id"))
 
 
-def _value_counts(pairs: DataFrame, keep_fractions: Sequence[float]) -> DataFrame:
+def _value_counts(pairs: DataFrame, kinds: DataFrame, keep_fractions: Sequence[float]) -> DataFrame:
     """Per user, feature value and ``keep_fraction``: the kept videos, and those in training."""
     variants = (
         _struct(
@@ -148,11 +149,14 @@ def _value_counts(pairs: DataFrame, keep_fractions: Sequence[float]) -> DataFram
         )
         for fraction in keep_fractions
     )
+    codes = F.array(*(f"{feature}_code" for feature in FEATURES))
+    feature = F.lit(list(FEATURES))[F.col("nth")].alias("feature")
     return (
-        by_value(pairs.withColumn("draw", _keep_draw()))
-        .groupBy("user_id", *VALUE)
+        lookup(pairs.withColumn("draw", _keep_draw()), kinds, "kind_id")
+        .select("*", F.posexplode(codes).alias("nth", "code"))
+        .groupBy("user_id", "nth", "code")
         .agg(*totals("view_count"), F.array(*variants).alias("variants"))
-        .select("user_id", *VALUE, "view_count", F.inline("variants"))
+        .select("user_id", feature, "code", "view_count", F.inline("variants"))
     )
 
 
@@ -162,8 +166,8 @@ def _count_arrays(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     Every pair has a value, possibly null, for each feature, so the sums over one feature are
     the user's totals. However much a user watches, a row is no larger than the vocabulary.
     """
-    is_value = F.isnotnull("feature_value")
-    seen = F.when(is_value, F.struct("feature_value", F.struct("watched", "train_watched")))
+    is_value = F.col("code") > 0
+    seen = F.when(is_value, F.struct("code", F.struct("watched", "train_watched")))
     per_feature = (
         spread(counts, "user_id")
         .groupBy("user_id", "keep_fraction", "feature")
@@ -176,15 +180,13 @@ def _count_arrays(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     features = vocabulary.groupBy("feature", "distinct_values", "all_videos", "all_train_videos")
     listed = lookup(per_feature, features.agg(F.sort_array(known).alias("values")), "feature")
     never = _struct(watched=0, train_watched=0)
-    own = F.transform("values.feature_value", lambda value: F.coalesce(F.col("seen")[value], never))
+    own = F.transform("values.code", lambda code: F.coalesce(F.col("seen")[code], never))
     return listed.withColumn("own", own)
 
 
-def _feature_rows(
-    pairs: DataFrame, vocabulary: DataFrame, settings: Sequence[Settings]
-) -> DataFrame:
+def _feature_rows(pairs: DataFrame, examples: Examples, settings: Sequence[Settings]) -> DataFrame:
     """Per user, feature and setting: both classes' count arrays, and what they are divided by."""
-    counts = _value_counts(pairs, sorted({one.keep_fraction for one in settings}))
+    counts = _value_counts(pairs, examples.kinds, sorted({one.keep_fraction for one in settings}))
     unwatched = F.zip_with("values.train_videos", "own.train_watched", lambda n, seen: n - seen)
     whole_scope, smoothing = F.col("use.watched_scope") == "all", F.col("use.smoothing")
     padding = F.col("use.normalized").cast("int") * smoothing * F.col("distinct_values")
@@ -196,7 +198,7 @@ def _feature_rows(
         return F.when((size > 0) & (F.col("feature") != F.col("use.left_out")), size + padding)
 
     return (
-        _count_arrays(counts, vocabulary)
+        _count_arrays(counts, examples.vocabulary)
         .withColumns({"feature_value": F.col("values.feature_value"), "unwatched_count": unwatched})
         .select("*", F.posexplode(settings_array(settings)).alias("setting", "use"))
         .where(F.col("use.keep_fraction") == F.col("keep_fraction"))

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from viewtrail.operators.joins import lookup
-from viewtrail.session import run_together
 from viewtrail.sources.scratch import materialize
-from viewtrail.watchmodel.examples import FEATURES, Examples
-from viewtrail.watchmodel.scoring import Kinds, margin, with_prior
+from viewtrail.watchmodel.examples import Examples
+from viewtrail.watchmodel.scoring import margin, with_prior
 from viewtrail.watchmodel.training import Settings, train
 
 
@@ -27,16 +26,17 @@ class Trial:
     ):
         self.spark = examples.pairs.sparkSession
         self.settings = settings
-        self.videos = examples.catalogue.where("is_test").select("video_id", *FEATURES)
-        self.watched = examples.pairs.where("is_test").select("user_id", "video_id", *FEATURES)
-        self.weights, self.kinds = run_together(
-            self.spark,
-            lambda: materialize(train(examples, settings, measures), "weights"),
-            lambda: Kinds(self.videos, examples.vocabulary),
-        )
+        self.kinds = examples.kinds
+        self.videos = examples.catalogue.where("is_test").select("kind_id", "video_id")
+        self.watched = examples.pairs.where("is_test").select("user_id", "kind_id", "video_id")
+        self.weights = materialize(train(examples, settings, measures), "weights")
         self.users = with_prior(self.weights)
 
+    def with_kind(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with all columns of their kind."""
+        return lookup(rows, self.kinds, "kind_id", "inner")
+
     def watched_margins(self, users: DataFrame) -> DataFrame:
         """The ``margin`` that each row of ``users`` gives the test videos its user watched."""
-        pairs = lookup(self.kinds.identify(self.watched), users, "user_id", "inner", self.watched)
+        pairs = lookup(self.with_kind(self.watched), users, "user_id", "inner", probe=self.watched)
         return pairs.withColumn("margin", margin())
