@@ -58,6 +58,7 @@ def _user(draw: random.Random, user_id: int) -> dict:
         gender=draw.choice(["F", "F", "f", "MALE", "O", "F ", None]),
         occupation=draw.choice(TEXTS),
         location=draw.choice(PLACES),
+        location_bias=draw.choice([0.0, 0.3, 0.95, 1.0, -0.5, math.nan, None]),
         toleration_level=draw.choice([0.0, 0.3, 0.5, 1.0, 1.5, math.nan, None]),
         resolution_preference=draw.choice(["HD", "ED", "SD", None]),
         interest=draw.choice([*TOPICS, "Unused"]),

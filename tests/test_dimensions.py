@@ -55,6 +55,13 @@ def test_shares_are_exact(spark):
         quotas.split_by_shares(wanted, 0.7, 0.4)
 
 
+def test_a_build_refuses_to_replace_its_own_input(spark, tmp_path):
+    stored = write_table(tmp_path / "quotas" / "old.parquet", [(1, 9, 0, 3, 6)], schemas.QUOTA)
+    with pytest.raises(ValueError, match="would replace the input"):
+        quotas.run_quota_build(spark, stored, stored, str(tmp_path))
+    assert (tmp_path / "quotas" / "old.parquet").exists()
+
+
 def test_drawn_quotas_vary_and_pass_the_quota_check(spark, medium_site):
     drawn = queries.draw_user_quotas(spark, medium_site)
     assert quota_problems(drawn.select("user_id"), drawn).isEmpty()

@@ -90,6 +90,14 @@ def test_a_late_view_joins_two_streaks(spark, tmp_path):
     assert_same_rows(deliver("late", 2, 0), [(1, day(0), day(3), 4, 5)])
 
 
+def test_a_history_partitioned_by_load_keeps_its_load_times(spark, tmp_path):
+    partition = tmp_path / "inbox" / "loaded_at=2021-01-09 00%3A00%3A00"
+    write_table(partition / "views.parquet", [view(1, 1)], schemas.VIEW)
+    videos = write_table(tmp_path / "videos.parquet", [video(1)], schemas.VIDEO)
+    totals = activity.run_daily_stream(spark, videos, str(partition.parent), str(tmp_path / "out"))
+    assert_same_rows(totals, [(day(0), "Music", 1, 1, 1.5)])
+
+
 def test_zeros_of_either_sign_are_one_view_and_settings_are_restored(spark, tmp_path):
     views = [view(1, 1, minutes=0.0), view(1, 1, minutes=-0.0)]
     path = write_table(tmp_path / "views.parquet", views, schemas.LOGGED_VIEW)

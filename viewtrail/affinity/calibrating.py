@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.affinity import rule
 from viewtrail.affinity.sizing import pair_counts
-from viewtrail.functions.measures import or_zero, totals
+from viewtrail.functions.measures import or_zero, total_if, totals
 from viewtrail.functions.viewing import as_views, is_timed
 from viewtrail.operators.ages import age_fits
 from viewtrail.operators.joins import lookup, with_user_and_video
@@ -69,6 +69,39 @@ def quota_fulfilment(
     )
 
 
+def observed_quotas(
+    history: DataFrame, users: DataFrame, videos: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """A quota table of the distinct videos that each viewer really watched per bucket."""
+    pairs = rule.matched_pairs(history, users, videos, categories)
+    bucket, names = rule.weight_bucket(), reversed(rule.BUCKET_FLOORS)
+    return pairs.groupBy("user_id").agg(
+        F.count("*").cast("int").alias("views_req_for_user"),
+        *(F.count_if(bucket == name).cast("int").alias(f"views_from_{name}") for name in names),
+    )
+
+
+def home_share_by_bias(history: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per tenth of the stated ``location_bias``: how much its viewers really watch from home.
+
+    Every viewer weighs the same, so one shared screen cannot decide a band.
+    """
+    views = as_views(history, "user_id").select("user_id", "video_id")
+    countries = lookup(views, videos.select("video_id", "country").dropna(), "video_id", "inner")
+    band = (F.least(F.floor(F.col("location_bias") * 10), F.lit(9)) / 10).alias("bias_band")
+    people = users.where(F.col("location_bias").between(0, 1) & F.isnotnull("location"))
+    home_share = total_if(F.col("country") == F.col("location"), "count") / F.sum("count")
+    return (
+        countries.groupBy("user_id", "country")
+        .count()
+        .join(people, "user_id")
+        .groupBy("user_id", band)
+        .agg(home_share.alias("home_share"))
+        .groupBy("bias_band")
+        .agg(F.count("*").alias("viewers"), F.avg("home_share").alias("mean_home_share"))
+    )
+
+
 def duration_rule_errors(history: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
     """Expected and real minutes per level of tolerance and length class."""
     tolerance = F.col("toleration_level")

@@ -96,7 +96,7 @@ def run_history_generation(
     """
     experiment = Experiment(experiment_dir)
     users, videos = freeze_samples(
-        spark, users_path, videos_path, experiment, (user_fraction, video_fraction), seed
+        spark, users_path, videos_path, experiment, user_fraction, video_fraction, seed
     )
     categories = read_table(spark, categories_path, schemas.CATEGORY)
     quotas = read_table(spark, quotas_path, schemas.QUOTA)

@@ -57,6 +57,17 @@ def quota_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrating.quota_fulfilment(*site.viewing(), site.categories.read(), site.quotas.read())
 
 
+def observed_user_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotas taken from real viewing, for building a history that resembles it."""
+    site = Site(spark, data_dir)
+    return calibrating.observed_quotas(*site.viewing(), site.categories.read())
+
+
+def location_bias_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a stated taste for home-country videos shows in what users watch."""
+    return calibrating.home_share_by_bias(*Site(spark, data_dir).viewing())
+
+
 def expected_view_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the tolerance rule foretells the minutes watched."""
     return calibrating.duration_rule_errors(*Site(spark, data_dir).viewing())

@@ -9,6 +9,7 @@ from viewtrail import schemas
 from viewtrail.operators.sampling import sample_by_key
 from viewtrail.session import run_together
 from viewtrail.sources.experiment import Experiment
+from viewtrail.sources.files import check_apart
 from viewtrail.sources.formats import read_table, write_csv
 
 SAMPLE_FRACTION = 0.05
@@ -20,20 +21,21 @@ def freeze_samples(
     users_path: str,
     videos_path: str,
     experiment: Experiment,
-    fractions: tuple[float, float],
+    user_fraction: float,
+    video_fraction: float,
     seed: int,
 ) -> list[DataFrame]:
     """Write a sample of whole user rows and one of video rows, and return both as written."""
+    check_apart(spark, users_path, experiment.users)
+    check_apart(spark, videos_path, experiment.videos)
     users = read_table(spark, users_path, schemas.USER)
     videos = read_table(spark, videos_path, schemas.VIDEO)
-    users, videos = (
-        sample_by_key(rows, rows.columns[0], fraction, seed)
-        for rows, fraction in zip((users, videos), fractions)
-    )
+    user_sample = sample_by_key(users, "user_id", user_fraction, seed)
+    video_sample = sample_by_key(videos, "video_id", video_fraction, seed)
     return run_together(
         spark,
-        partial(write_csv, users, experiment.users),
-        partial(write_csv, videos, experiment.videos),
+        partial(write_csv, user_sample, experiment.users),
+        partial(write_csv, video_sample, experiment.videos),
     )
 
 
@@ -48,9 +50,9 @@ def run_sampling(
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
     """Write repeatable samples as CSV to ``user`` and ``video``, and return the written ids."""
-    fractions = user_fraction, video_fraction
+    experiment = Experiment(experiment_dir)
     users, videos = freeze_samples(
-        spark, users_path, videos_path, Experiment(experiment_dir), fractions, seed
+        spark, users_path, videos_path, experiment, user_fraction, video_fraction, seed
     )
     return _ids(users, "user").unionByName(_ids(videos, "video"))
 

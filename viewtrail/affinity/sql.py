@@ -65,6 +65,27 @@ FROM wanted LEFT JOIN scored USING (user_id, weight_bucket)
 GROUP BY user_id, weight_bucket, quota
 """
 
+OBSERVED_USER_QUOTAS = f"""
+WITH {SCORED_PAIRS}
+SELECT user_id, count(*)::INT AS views_req_for_user,
+       count(*) FILTER (weight_bucket = 'low')::INT AS views_from_low,
+       count(*) FILTER (weight_bucket = 'mid')::INT AS views_from_mid,
+       count(*) FILTER (weight_bucket = 'high')::INT AS views_from_high
+FROM scored WHERE views > 0 GROUP BY user_id
+"""
+
+LOCATION_BIAS_CHECK = """
+WITH shares AS (
+    SELECT least(floor(location_bias * 10), 9) / 10 AS bias_band,
+           avg((country = location)::INT) AS home_share
+    FROM watch_history
+    JOIN user_profiles ON user_id = wh_user_id
+    JOIN videos ON video_id = wh_video_id
+    WHERE location_bias BETWEEN 0 AND 1 GROUP BY user_id, location_bias)
+SELECT bias_band, count(*) AS viewers, avg(home_share) AS mean_home_share
+FROM shares WHERE home_share IS NOT NULL GROUP BY bias_band
+"""
+
 EXPECTED_VIEW_DURATION = """
 WITH timed AS (
     SELECT if(toleration_level < 0.5, 'low', 'high') AS toleration_bucket, view_duration,

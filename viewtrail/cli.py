@@ -70,7 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         text = inspect.getdoc(job).replace("``", "")
-        _add_arguments(commands.add_parser(name, help=text.split("\n")[0], description=text), job)
+        command = commands.add_parser(name, help=text.split("\n")[0], description=text)
+        command.add_argument("--show", type=int, metavar="ROWS", help="print the result's start")
+        _add_arguments(command, job)
     return parser
 
 
@@ -79,9 +81,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(arguments))
     job = JOBS[given["job"]]
     try:
-        job(build_session(f"viewtrail {given['job']}"), **_bind(job, given))
+        result = job(build_session(f"viewtrail {given['job']}"), **_bind(job, given))
     except StageFailed as failure:
         sys.exit(str(failure))
+    if given["show"] and result is not None:
+        result.show(given["show"], truncate=False)
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:

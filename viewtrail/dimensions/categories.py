@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtrail import schemas
 from viewtrail.operators.joins import lookup
 from viewtrail.sources.deliveries import read_documents
-from viewtrail.sources.files import child
+from viewtrail.sources.files import check_apart, child
 from viewtrail.sources.formats import read_table, write_csv
 from viewtrail.sources.scratch import materialize
 
@@ -53,10 +53,12 @@ def run_category_build(
 
     Categories that share a code stay in it and are also listed in ``category_code_clashes``.
     """
+    folder = child(output_dir, "categories")
+    check_apart(spark, categories_path, folder)
     dimension = category_dimension(
         read_documents(spark, documents_path), read_table(spark, categories_path, schemas.CATEGORY)
     )
-    written = write_csv(dimension.orderBy("category"), child(output_dir, "categories"))
+    written = write_csv(dimension.orderBy("category"), folder)
     clash_folder = child(output_dir, "category_code_clashes")
     clashes = write_csv(written.where("code_clash").select("cat_code", "category"), clash_folder)
     if not clashes.isEmpty():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtrail import schemas
 from viewtrail.functions.draws import uniform
-from viewtrail.sources.files import child
+from viewtrail.sources.files import check_apart, child
 from viewtrail.sources.formats import read_table, write_csv
 
 LOW_SHARE = 0.05
@@ -58,9 +58,11 @@ def run_quota_build(
     default_total: int = DEFAULT_TOTAL,
 ) -> DataFrame:
     """Write a quota for every user as CSV to ``quotas``."""
+    folder = child(output_dir, "quotas")
+    check_apart(spark, quotas_path, folder)
     users = read_table(spark, users_path, schemas.USER)
     wanted = wanted_views(users, read_table(spark, quotas_path, schemas.QUOTA), default_total)
-    return write_csv(split_by_shares(wanted, low_share, mid_share), child(output_dir, "quotas"))
+    return write_csv(split_by_shares(wanted, low_share, mid_share), folder)
 
 
 def _split(wanted: DataFrame, low_share: Column, mid_share: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from viewtrail import schemas
 from viewtrail.sources.deliveries import load_lines, load_video_rows
+from viewtrail.sources.files import is_file
 from viewtrail.sources.formats import is_parquet
 
 
@@ -17,8 +18,7 @@ class Arrivals:
         if files_per_batch:
             self._reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream cannot read a single file by its path, but it can by a pattern that matches it.
-        plain = str(path).rstrip("/")
-        self._pattern = f"{plain[:-1]}[{plain[-1]}]" if plain[-1].isalnum() else plain
+        self._pattern = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
 
     def views(self) -> DataFrame:
         """Logged views, from Parquet files."""

@@ -30,6 +30,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
+def check_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output that holds its own input, which Spark would clear before reading it."""
+
+    def qualified(path: str) -> str:
+        system, location = locate(spark, path)
+        return f"{system.makeQualified(location)}/"
+
+    if qualified(input_path).startswith(qualified(output_path)):
+        raise ValueError(f"writing {output_path} would replace the input {input_path}")
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob ``pattern``."""
     system, location = locate(spark, pattern)

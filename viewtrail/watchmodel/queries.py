@@ -72,6 +72,11 @@ def nb_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return judging.with_rates(confusion.drop("setting"))
 
 
+def nb_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model's margins can be read as chances of watching."""
+    return judging.calibration(Trial(_examples(spark, data_dir)))
+
+
 def nb_metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall per user location and video category."""
     trial, users = Trial(_examples(spark, data_dir)), Site(spark, data_dir).users.read()

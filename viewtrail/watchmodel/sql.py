@@ -162,6 +162,14 @@ SELECT added::INT AS threshold, {_confusion("margin + added")}, {_RATES}
 FROM generate_series(-2, 10) thresholds(added) LEFT JOIN margins ON true GROUP BY added
 """
 
+NB_CALIBRATION = f"""
+WITH {_model()}
+SELECT ceil(margin - 1e-9)::INT AS margin_band, count(*) AS pair_count,
+       count(*) FILTER (watched) AS watched_pairs, avg(1 / (1 + exp(-margin))) AS claimed_rate,
+       avg(watched::INT) AS watch_rate
+FROM margins GROUP BY 1
+"""
+
 NB_METRICS_BY_SEGMENT = f"""
 WITH {_model()}
 SELECT location, category, {_confusion()}, {_RATES}
