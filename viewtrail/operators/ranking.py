@@ -22,7 +22,8 @@ def top_rows(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
     ``number_rows`` numbers large tables.
     """
     kept = rows if limit is None else rows.orderBy(*order).limit(limit)
-    return kept.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    position = (F.monotonically_increasing_id() + 1).cast("int").alias("position")
+    return kept.coalesce(1).sortWithinPartitions(*order).select(position, "*")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:

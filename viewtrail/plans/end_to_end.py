@@ -13,7 +13,7 @@ from viewtrail.cleaning.videos import VIDEO_URL
 from viewtrail.operators.stacking import stack, sum_by
 from viewtrail.plans.stages import Progress, Stage
 from viewtrail.reports.publishing import REPORTS, run_reports
-from viewtrail.schemas import TEXT, record
+from viewtrail.schemas import USER, VIDEO, VIEW
 from viewtrail.session import run_together
 from viewtrail.sources.deliveries import read_lines, read_video_rows
 from viewtrail.sources.experiment import Experiment
@@ -107,19 +107,18 @@ class _Layout:
 
     def row_counts(self) -> DataFrame:
         """The number of data rows in each written output."""
-        folders = {
-            "clean_users": self.clean.users,
-            "clean_videos": self.clean.videos,
-            "sampled_users": self.sample.users,
-            "sampled_videos": self.sample.videos,
-            "history": self.sample.history,
-            **{report.name: report.folder(self.base_dir) for report in REPORTS},
+        spark = self.spark
+        outputs = {
+            "clean_users": read_csv(spark, self.clean.users, USER),
+            "clean_videos": read_csv(spark, self.clean.videos, VIDEO),
+            "sampled_users": read_csv(spark, self.sample.users, USER),
+            "sampled_videos": read_csv(spark, self.sample.videos, VIDEO),
+            "history": read_csv(spark, self.sample.history, VIEW),
+            **{report.name: report.read(spark, self.base_dir) for report in REPORTS},
+            "predictions": read_parquet(spark, self.predictions, jobs.PREDICTION),
+            "result": spark.read.text(child(self.base_dir, jobs.RESULT_FILE)),
         }
-        first_field = record(first=TEXT)
-        outputs = {name: read_csv(self.spark, path, first_field) for name, path in folders.items()}
-        outputs["predictions"] = read_parquet(self.spark, self.predictions, jobs.PREDICTION)
-        outputs["result"] = self.spark.read.text(child(self.base_dir, jobs.RESULT_FILE))
-        names = self.spark.range(1).select(F.explode(F.lit(list(outputs))).alias("output"))
+        names = spark.range(1).select(F.explode(F.lit(list(outputs))).alias("output"))
         marks = (rows.select(F.lit(name), F.lit(1)) for name, rows in outputs.items())
         rows = stack(names, *(marked.toDF("output", "row_count") for marked in marks))
         return rows.transform(sum_by("output"))

@@ -2,47 +2,60 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewtrail import schemas
 from viewtrail.operators.joins import lookup
+from viewtrail.operators.stacking import stack
 from viewtrail.reports import rankings
 from viewtrail.reports.counts import ViewCounts
 from viewtrail.session import run_together
 from viewtrail.sources.files import child
-from viewtrail.sources.formats import read_table, write_report
+from viewtrail.sources.formats import read_csv, read_table, write_report
 
 
 @dataclass(frozen=True)
 class Report:
-    """A ranking and the name it is published under."""
+    """A ranking, the name it is published under, and the columns of its file."""
 
     name: str
     ranking: Callable[[ViewCounts], DataFrame]
-
-    def folder(self, output_dir: str) -> str:
-        """Where the report's file lies."""
-        return child(output_dir, "statistical", self.name)
+    labels: str
+    measure: str = "view_count"
 
     def publish(self, counts: ViewCounts, output_dir: str) -> DataFrame:
         """Write the report in place of its earlier version and return what was written."""
-        return write_report(self.ranking(counts), self.folder(output_dir))
+        write_report(self.ranking(counts), self._folder(output_dir))
+        return self.read(counts.history.sparkSession, output_dir)
+
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The published report."""
+        schema = StructType.fromDDL(f"position INT, {self.labels}, {self.measure} LONG")
+        return read_csv(spark, self._folder(output_dir), schema)
+
+    def _folder(self, output_dir: str) -> str:
+        return child(output_dir, "statistical", self.name)
+
 
+_PERSON = "user_id LONG, first STRING, last STRING, location STRING"
+_CATEGORY = "category STRING"
+_RESOLUTION = "resolution_preference STRING"
 
 REPORTS = (
-    BUSIEST_USERS := Report("query_1", rankings.busiest_users),
-    LOCATIONS := Report("query_2", rankings.locations),
-    LOCAL_CATEGORIES := Report("query_3", rankings.favourite_local_categories),
-    DURATION_BUCKETS := Report("query_4", rankings.duration_buckets),
-    RECENT_HITS := Report("query_5", rankings.recent_hits),
-    RESOLUTIONS := Report("query_6", rankings.resolutions),
-    NEGLECTED_CATEGORIES := Report("query_7", rankings.neglected_categories),
-    MONTHS := Report("query_8", rankings.months),
-    CATEGORIES := Report("query_9", rankings.categories),
-    OCCUPATIONS := Report("query_10", rankings.occupations),
+    BUSIEST_USERS := Report("query_1", rankings.busiest_users, _PERSON, "number_of_videos_watched"),
+    LOCATIONS := Report("query_2", rankings.locations, "location STRING", "number_of_users"),
+    LOCAL_CATEGORIES := Report("query_3", rankings.favourite_local_categories, _CATEGORY),
+    LENGTHS := Report("query_4", rankings.duration_buckets, "video_duration STRING", "user_count"),
+    RECENT_HITS := Report("query_5", rankings.recent_hits, "video_id LONG, title STRING"),
+    RESOLUTIONS := Report("query_6", rankings.resolutions, _RESOLUTION, "user_count"),
+    NEGLECTED_CATEGORIES := Report("query_7", rankings.neglected_categories, _CATEGORY),
+    MONTHS := Report("query_8", rankings.months, "month STRING"),
+    CATEGORIES := Report("query_9", rankings.categories, _CATEGORY, "number_of_users"),
+    OCCUPATIONS := Report("query_10", rankings.occupations, "occupation STRING"),
 )
 
 
@@ -69,15 +82,14 @@ def run_reports(
     )
     counts.store()
     written = run_together(spark, *(partial(r.publish, counts, output_dir) for r in REPORTS))
-    return reduce(DataFrame.unionByName, map(_overview, REPORTS, written))
+    return stack(*map(_overview, REPORTS, written))
 
 
 def _overview(report: Report, lines: DataFrame) -> DataFrame:
-    """Every report has its label after ``position`` and its count last."""
-    position, label, *_, measure = lines.columns
+    """A report's lines, each named by its first label."""
     return lines.select(
         F.lit(report.name).alias("report"),
-        position,
-        F.col(label).cast("string").alias("label"),
-        F.col(measure).alias("view_count"),
+        "position",
+        F.col(lines.columns[1]).cast("string").alias("label"),
+        F.col(report.measure).alias("view_count"),
     )

@@ -32,7 +32,7 @@ def top_us_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_duration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four most viewed length classes."""
-    return _publish(publishing.DURATION_BUCKETS, spark, data_dir)
+    return _publish(publishing.LENGTHS, spark, data_dir)
 
 
 def top_videos_since_2021(spark: SparkSession, data_dir: str) -> DataFrame:
