@@ -13,10 +13,11 @@ from viewtrail.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """The session's zone is not UTC, so that any dependence on it shows."""
+    """A cartesian product is an error, and the zone is not UTC so that relying on it shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

@@ -4,7 +4,6 @@ import json
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.building import csv_rows, frame, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -76,7 +75,7 @@ def test_interests_are_drawn_from_the_right_candidates(spark, odd_site):
 
 
 def test_candidates_have_equal_chances(spark):
-    users = spark.range(3_000).select(F.col("id").alias("user_id"), F.lit(30).alias("age"))
+    users = frame(spark, ((user_id, 30) for user_id in range(3_000)), "user_id long, age int")
     offered = [("A", 30, 5.0), ("B", 21, 5.0), ("C", 39, 5.0), ("On the edge", 40, 5.0)]
     assigned = interests.assign_interests(users, frame(spark, offered, schemas.CATEGORY))
     counts = Counter(row.assigned_interest for row in assigned.collect())

@@ -12,7 +12,7 @@ from viewtrail.watchmodel import jobs, queries, sql
 from viewtrail.watchmodel.catalogue import SPLIT_TIME
 from viewtrail.watchmodel.examples import Examples
 from viewtrail.watchmodel.predicting import predict
-from viewtrail.watchmodel.training import Settings
+from viewtrail.watchmodel.settings import Settings
 
 
 def test_a_prediction_worked_out_by_hand(spark, tmp_path):

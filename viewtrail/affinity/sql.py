@@ -81,7 +81,7 @@ WITH shares AS (
     FROM watch_history
     JOIN user_profiles ON user_id = wh_user_id
     JOIN videos ON video_id = wh_video_id
-    WHERE location_bias BETWEEN 0 AND 1 GROUP BY user_id, location_bias)
+    WHERE isfinite(location_bias) AND location_bias BETWEEN 0 AND 1 GROUP BY user_id, location_bias)
 SELECT bias_band, count(*) AS viewers, avg(home_share) AS mean_home_share
 FROM shares WHERE home_share IS NOT NULL GROUP BY bias_band
 """
@@ -95,7 +95,7 @@ WITH timed AS (
     JOIN user_profiles ON user_id = wh_user_id
     JOIN videos ON video_id = wh_video_id
     WHERE isfinite(view_duration) AND view_duration >= 0 AND toleration_level BETWEEN 0 AND 1
-      AND duration IS NOT NULL AND duration_bucket IS NOT NULL)
+      AND isfinite(toleration_level) AND duration IS NOT NULL AND duration_bucket IS NOT NULL)
 SELECT toleration_bucket, length_class AS duration_bucket, count(*) AS view_count,
        avg(expected) AS mean_expected, avg(view_duration) AS mean_actual,
        avg(abs(expected - view_duration)) AS mean_abs_error

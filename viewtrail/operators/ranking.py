@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.operators.joins import lookup
+from viewtrail.session import shuffle_partitions
 from viewtrail.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -47,7 +48,8 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     The rows are sorted into range partitions and stored, which fixes the sampled boundaries.
     Only the size of each partition is fetched, to turn local numbers into global ones.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    tasks = shuffle_partitions(rows.sparkSession)
+    in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     stored = materialize(in_order.withColumn(name, F.monotonically_increasing_id()), "numbered")
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())

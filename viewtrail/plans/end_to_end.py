@@ -22,7 +22,7 @@ from viewtrail.sources.formats import read_csv, read_parquet, write_csv
 from viewtrail.sources.scratch import materialize
 from viewtrail.upkeep.upserts import Entity, user_entity, video_entity
 from viewtrail.watchmodel import jobs
-from viewtrail.watchmodel.training import Settings
+from viewtrail.watchmodel.settings import Settings
 
 
 def run_end_to_end(

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from viewtrail.sources.files import child, exists, read_text, write_text
+from viewtrail.sources.scratch import scratch_scope
 
 
 class StageFailed(RuntimeError):
@@ -51,7 +52,8 @@ class Progress:
         marker, recipe = child(self._folder, stage.name), self._recipe(stage)
         write_text(self._spark, marker, "")
         try:
-            stage.job(self._spark, *stage.paths, **stage.options)
+            with scratch_scope(self._spark):
+                stage.job(self._spark, *stage.paths, **stage.options)
         except Exception as error:
             raise StageFailed(stage.name, error) from error
         write_text(self._spark, marker, f"{recipe}\n{uuid.uuid4().hex}\n")

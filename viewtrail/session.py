@@ -33,8 +33,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size is the one ``explain("cost")`` shows: from the files for a stored table, and no
-    smaller for one that is filtered or grouped.
+    The size is the one ``explain("cost")`` shows: the chosen columns' share of the stored files.
+    Filtering and grouping do not lower it, so store a small result first to have it broadcast.
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

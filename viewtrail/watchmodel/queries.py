@@ -11,7 +11,8 @@ from viewtrail.watchmodel import jobs, judging, ranking
 from viewtrail.watchmodel.catalogue import FEATURES
 from viewtrail.watchmodel.examples import Examples, split_sizes
 from viewtrail.watchmodel.judging import CONFUSION
-from viewtrail.watchmodel.training import Settings, kept_pairs
+from viewtrail.watchmodel.settings import Settings
+from viewtrail.watchmodel.training import kept_pairs
 from viewtrail.watchmodel.trial import Trial
 
 THRESHOLDS = range(-2, 11)

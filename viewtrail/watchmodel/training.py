@@ -1,21 +1,23 @@
 """Fit the watch model: log chances per user and feature value, under one or many settings."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.functions.draws import uniform
 from viewtrail.functions.measures import or_zero, totals
+from viewtrail.functions.structs import struct_of
 from viewtrail.operators.joins import lookup, spread
-from viewtrail.operators.sampling import check_fraction
 from viewtrail.operators.stacking import stack
 from viewtrail.session import run_together
 from viewtrail.sources.files import child
 from viewtrail.sources.formats import write_parquet
 from viewtrail.watchmodel.catalogue import FEATURES
 from viewtrail.watchmodel.examples import Examples, priors
+from viewtrail.watchmodel.settings import Settings
 
 KEEP_SEED = 42
 CLASS_SCORES = ("p_watch", "p_not")
@@ -23,31 +25,6 @@ CLASS_SCORES = ("p_watch", "p_not")
 _COUNTS = ("watched_count", "unwatched_count")
 
 
-@dataclass(frozen=True)
-class Settings:
-    """One way to train the model.
-
-    ``keep_fraction`` of the watched pairs are seen in training. ``smoothing`` is added to each
-    count, and only if ``normalized`` to the divisor as well. ``watched_scope`` is ``all``, or
-    ``train`` to keep watched test videos out of training. ``left_out`` names a feature to skip.
-    """
-
-    keep_fraction: float = 1.0
-    smoothing: float = 1.0
-    normalized: bool = False
-    watched_scope: str = "all"
-    left_out: str = "none"
-
-    def __post_init__(self):
-        check_fraction("keep_fraction", self.keep_fraction)
-        if self.smoothing < 0:
-            raise ValueError(f"smoothing must not be negative, got {self.smoothing}")
-        if self.watched_scope not in ("all", "train"):
-            raise ValueError(f"watched_scope must be all or train, not {self.watched_scope}")
-        if self.left_out not in ("none", *FEATURES):
-            raise ValueError(f"there is no feature {self.left_out}")
-
-
 @dataclass(frozen=True)
 class WatchModel:
     """All that scoring needs: the users' ``weights`` and the ``vocabulary`` that indexes them."""
@@ -70,12 +47,6 @@ class WatchModel:
         return cls(*map(spark.read.parquet, folders))
 
 
-def settings_array(settings: Sequence[Settings]) -> Column:
-    """The settings as an array of structs, which a model's ``setting`` column indexes."""
-    typed = ({f.name: f.type(getattr(one, f.name)) for f in fields(one)} for one in settings)
-    return F.array(*(_struct(**values) for values in typed))
-
-
 def log_chance(count: Column, divisor: Column, smoothing: Column | float) -> Column:
     """The smoothed log share of ``count``; null if the share or the divisor is 0."""
     return F.log(F.try_divide(count + smoothing, divisor))
@@ -86,7 +57,7 @@ def train(
     settings: Sequence[Settings] = (Settings(),),
     measures: Sequence[str] = ("margin",),
 ) -> DataFrame:
-    """One row per user with history and ``setting``, from a single pass over the pairs.
+    """One row per user with history and ``setting`` number, from a single pass over the pairs.
 
     It holds the priors and, for each feature and each of ``measures`` (``margin`` or a class
     score), an array such as ``country_margin`` that is indexed by code. Null values, a feature
@@ -142,7 +113,7 @@ def _keep_draw() -> Column:
 def _value_counts(pairs: DataFrame, kinds: DataFrame, keep_fractions: Sequence[float]) -> DataFrame:
     """Per user, feature value and ``keep_fraction``: the kept videos, and those in training."""
     variants = (
-        _struct(
+        struct_of(
             keep_fraction=fraction,
             watched=F.count_if(F.col("draw") < fraction),
             train_watched=F.count_if((F.col("draw") < fraction) & F.col("is_train")),
@@ -179,7 +150,7 @@ def _count_arrays(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     known = F.collect_list(F.when(is_value, F.struct("code", "feature_value", "train_videos")))
     features = vocabulary.groupBy("feature", "distinct_values", "all_videos", "all_train_videos")
     listed = lookup(per_feature, features.agg(F.sort_array(known).alias("values")), "feature")
-    never = _struct(watched=0, train_watched=0)
+    never = struct_of(watched=0, train_watched=0)
     own = F.transform("values.code", lambda code: F.coalesce(F.col("seen")[code], never))
     return listed.withColumn("own", own)
 
@@ -188,28 +159,29 @@ def _feature_rows(pairs: DataFrame, examples: Examples, settings: Sequence[Setti
     """Per user, feature and setting: both classes' count arrays, and what they are divided by."""
     counts = _value_counts(pairs, examples.kinds, sorted({one.keep_fraction for one in settings}))
     unwatched = F.zip_with("values.train_videos", "own.train_watched", lambda n, seen: n - seen)
-    whole_scope, smoothing = F.col("use.watched_scope") == "all", F.col("use.smoothing")
-    padding = F.col("use.normalized").cast("int") * smoothing * F.col("distinct_values")
-
-    def in_scope(all_videos: str, train_videos: str) -> Column:
-        return F.when(whole_scope, F.col(all_videos)).otherwise(F.col(train_videos))
-
-    def divisor(size: Column) -> Column:
-        return F.when((size > 0) & (F.col("feature") != F.col("use.left_out")), size + padding)
-
     return (
         _count_arrays(counts, examples.vocabulary)
         .withColumns({"feature_value": F.col("values.feature_value"), "unwatched_count": unwatched})
-        .select("*", F.posexplode(settings_array(settings)).alias("setting", "use"))
-        .where(F.col("use.keep_fraction") == F.col("keep_fraction"))
-        .withColumns(
-            {
-                "smoothing": smoothing,
-                "watched_count": in_scope("own.watched", "own.train_watched"),
-                "watched_divisor": divisor(in_scope("watched", "train_watched")),
-                "unwatched_divisor": divisor(F.col("all_train_videos") - F.col("train_watched")),
-            }
-        )
+        .select("*", F.inline(F.array(*starmap(_setting_terms, enumerate(settings)))))
+        .where("applies")
+    )
+
+
+def _setting_terms(number: int, settings: Settings) -> Column:
+    """What one setting makes of a row of ``_count_arrays``."""
+    watched = "watched" if settings.watched_scope == "all" else "train_watched"
+    padding = settings.smoothing * F.col("distinct_values") if settings.normalized else 0.0
+
+    def divisor(size: Column) -> Column:
+        return F.when((size > 0) & (F.col("feature") != settings.left_out), size + padding)
+
+    return struct_of(
+        setting=number,
+        applies=F.col("keep_fraction") == settings.keep_fraction,
+        smoothing=settings.smoothing,
+        watched_count=F.col(f"own.{watched}"),
+        watched_divisor=divisor(F.col(watched)),
+        unwatched_divisor=divisor(F.col("all_train_videos") - F.col("train_watched")),
     )
 
 
@@ -219,7 +191,3 @@ def _class_scores(watched: Column, unwatched: Column) -> dict[str, Column]:
         "p_watch": log_chance(watched, F.col("watched_divisor"), F.col("smoothing")),
         "p_not": log_chance(unwatched, F.col("unwatched_divisor"), F.col("smoothing")),
     }
-
-
-def _struct(**fields: object) -> Column:
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

@@ -8,7 +8,8 @@ from viewtrail.operators.joins import lookup
 from viewtrail.sources.scratch import materialize
 from viewtrail.watchmodel.examples import Examples
 from viewtrail.watchmodel.scoring import margin, with_prior
-from viewtrail.watchmodel.training import Settings, train
+from viewtrail.watchmodel.settings import Settings
+from viewtrail.watchmodel.training import train
 
 
 class Trial:
