@@ -18,10 +18,11 @@ from viewtrail.session import run_together
 from viewtrail.sources.deliveries import read_lines, read_video_rows
 from viewtrail.sources.experiment import Experiment
 from viewtrail.sources.files import child, exists
-from viewtrail.sources.formats import read_csv, read_parquet, write_csv
+from viewtrail.sources.formats import read_csv, write_csv
 from viewtrail.sources.scratch import materialize
 from viewtrail.upkeep.upserts import Entity, user_entity, video_entity
 from viewtrail.watchmodel import jobs
+from viewtrail.watchmodel.predicting import read_predictions
 from viewtrail.watchmodel.settings import Settings
 
 
@@ -115,7 +116,7 @@ class _Layout:
             "sampled_videos": read_csv(spark, self.sample.videos, VIDEO),
             "history": read_csv(spark, self.sample.history, VIEW),
             **{report.name: report.read(spark, self.base_dir) for report in REPORTS},
-            "predictions": read_parquet(spark, self.predictions, jobs.PREDICTION),
+            "predictions": read_predictions(spark, self.predictions),
             "result": spark.read.text(child(self.base_dir, jobs.RESULT_FILE)),
         }
         names = spark.range(1).select(F.explode(F.lit(list(outputs))).alias("output"))
