@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_site import write_odd_site
+from viewtrail.operators import joins
 from viewtrail.session import build_session
 
 
@@ -36,6 +37,16 @@ def no_broadcasts(spark) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def salted_joins(no_broadcasts, monkeypatch) -> None:
+    """Also make nearly every key count as hot, which tables this small would never bring about."""
+    monkeypatch.setattr(joins, "_PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "_PROBE_MIN_ROWS", 0.5)
+    monkeypatch.setattr(joins, "_SHARES_PER_PARTITION", 25)
+    monkeypatch.setattr(joins, "_SALTS_PER_SHARE", 1)
+    monkeypatch.setattr(joins, "_TILE_ROWS", 2)
+
+
 @pytest.fixture(scope="session")
 def small_site() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -52,7 +52,7 @@ def test_buckets_are_filled_with_distinct_videos_of_that_bucket(spark, medium_si
     assert_sound_history(spark, medium_site)
 
 
-def test_buckets_are_filled_on_odd_rows_with_shuffled_joins(spark, odd_site, no_broadcasts):
+def test_buckets_are_filled_on_odd_rows_with_salted_joins(spark, odd_site, salted_joins):
     assert_sound_history(spark, odd_site)
 
 

@@ -14,7 +14,7 @@ from viewtrail.schemas import LOGGED_VIEW
 
 
 @pytest.mark.parametrize("day_limit", [0, 6])
-def test_heavy_users_are_counted_exactly(spark, no_broadcasts, day_limit):
+def test_heavy_users_are_counted_exactly(spark, salted_joins, day_limit):
     draw = random.Random(5)
     days = {
         (user_id, day(number)): sorted(draw.sample(range(40), draw.randint(1, user_id)))

@@ -38,6 +38,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcasts, how):
     assert_same_rows(joins.lookup(facts, table, "key", how), facts.join(table, "key", how))
 
 
+@pytest.mark.parametrize("of_facts, of_table", [("int", "long"), ("long", "int")])
+def test_salting_survives_keys_of_different_types(spark, no_broadcasts, of_facts, of_table):
+    facts = spark.range(6_000).withColumn("key", (F.col("id") % 2).cast(of_facts))
+    table = spark.range(2).select(F.col("id").cast(of_table).alias("key"))
+    assert joins.lookup(facts, table, "key", "inner").count() == 6_000
+
+
 def test_a_hot_key_is_shared_by_several_tasks(spark, no_broadcasts, fixed_partitions):
     facts = spark.range(20_000).withColumn("key", F.col("id") * (F.col("id") % 10 == 0).cast("int"))
     joined = joins.lookup(facts, spark.range(100).toDF("key").withColumn("value", F.lit(1)), "key")

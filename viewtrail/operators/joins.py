@@ -1,5 +1,6 @@
 """Joins that broadcast only behind a size check and spread hot keys when they must shuffle."""
 
+import math
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -13,28 +14,37 @@ from viewtrail.sources.scratch import materialize
 _SALT = "_salt"
 _PROBE_FRACTION = 0.02
 _PROBE_MIN_ROWS = 10
+_SHARES_PER_PARTITION = 4
+_SALTS_PER_SHARE = 8
 _TILE_ROWS = 2_048
 
 
 class HotKeys:
     """The keys that would overfill a shuffle partition, and the salted join that spreads them.
 
-    A key is hot if it holds over a quarter of a partition's share of a sample of ``rows``, so
-    there are fewer than four per partition. Each gets salts in proportion to its size, which
+    A sample of ``rows`` is divided into a few equal shares per partition. A key is hot if it
+    holds more than one, which bounds their number. It gets salts in proportion to its size, which
     bounds the copies of the other side. The sample affects a join's balance, not its result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        quarters, fingerprint = 4 * shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
+        # Equal values of different types hash differently, so all sides are hashed as one type.
+        typed = (F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes)
+        fingerprint = F.xxhash64(*typed)
+        shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         sample = rows.select(fingerprint.alias("key")).sample(_PROBE_FRACTION, seed=0)
-        sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(quarters + 1))
-        limit = max(sizes.pop(None, 0) / quarters, _PROBE_MIN_ROWS)
+        sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(shares + 1))
+        limit = max(sizes.pop(None, 0) / shares, _PROBE_MIN_ROWS)
         self.fingerprints = [key for key, size in sizes.items() if size > limit]
         self.salted_keys = [*keys, _SALT] if self.fingerprints else list(keys)
+
+        def salts_for(key: int) -> int:
+            """A power of two, so that few different values occur."""
+            return _SALTS_PER_SHARE * 2 ** math.ceil(math.log2(sizes[key] / limit))
+
         self._salts = F.lit(1)
-        tiers = groupby(self.fingerprints, lambda key: int(sizes[key] / limit).bit_length())
-        for doublings, alike in tiers:
-            self._salts = F.when(fingerprint.isin(*alike), 8 << doublings).otherwise(self._salts)
+        for salts, alike in groupby(self.fingerprints, salts_for):
+            self._salts = F.when(fingerprint.isin(*alike), salts).otherwise(self._salts)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Give each fact of a hot key one of many salts.

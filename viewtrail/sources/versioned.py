@@ -56,7 +56,7 @@ class VersionedTable:
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
         names = list_names(self.spark, child(self.path, "_commits"))
-        return [Commit(*name.split("-", 3)) for name in names]
+        return [Commit(*name.split("-", 3)) for name in names if name[0].isdigit()]
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table as it is now; later commits do not alter the returned DataFrame.

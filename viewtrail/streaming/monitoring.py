@@ -25,6 +25,8 @@ from viewtrail.watchmodel.training import log_chance
 
 LEARNED_PAIR = record(user_id=LONG, video_id=LONG, view_count=LONG)
 DAILY_RECALL = record(load_date=DATE, view_count=LONG, scored_views=LONG, predicted_views=LONG)
+
+# A user with more rows of day and kind than this in one batch is shared among tasks.
 BUSY_LESSONS = 20_000
 
 _PAIR = ("user_id", "video_id")
@@ -132,8 +134,10 @@ def _in_periods(lessons: DataFrame) -> DataFrame:
         .drop("day")
         .transform(sum_by("user_id", "kind_id", "period", "periods"))
         .withColumns({"period": F.explode(later), "day": F.lit(_EARLIER)})
+        .drop("periods")
+        .transform(sum_by("user_id", "kind_id", "period", "day"))
     )
-    return stack(placed, openings).drop("periods")
+    return stack(placed.drop("periods"), openings)
 
 
 def _so_far(count: str, *alike_in: str) -> Column:
