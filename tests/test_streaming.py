@@ -1,6 +1,9 @@
 """Streams give the same result for any batching, and across stops and replays."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -90,6 +93,36 @@ def test_a_late_view_joins_two_streaks(spark, tmp_path):
     assert_same_rows(deliver("late", 2, 0), [(1, day(0), day(3), 4, 5)])
 
 
+def test_compaction_between_batches_changes_nothing(run_with_a_stop, odd_site, monkeypatch):
+    eager = partial(versioned.VersionedTable, compact_after=1)
+    monkeypatch.setattr(activity, "VersionedTable", eager)
+    rows = pq.read_table(Path(odd_site, "watch_history.parquet"))
+    parts = [rows[:100], rows[100:300], rows[300:]]
+    result = run_with_a_stop(activity.run_streak_stream, (), parts)
+    assert_matches_sql(result, odd_site, sql.STREAM_VIEWING_STREAKS)
+
+
+def test_a_stream_with_an_interval_takes_new_files_until_stopped(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    table = versioned.VersionedTable(spark, str(output / "views"), schemas.VIEW)
+    job = partial(intake.run_view_stream, spark, str(inbox), str(output), pace=Pace("1 second"))
+    deadline = time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        try:
+            for count in (1, 2):
+                arriving = tmp_path / f"{count}.parquet"
+                write_table(arriving, [view(1, 1), view(1, count)], schemas.LOGGED_VIEW)
+                arriving.rename(inbox / arriving.name)
+                while len(table.commits()) < count and time.monotonic() < deadline:
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_a_history_partitioned_by_load_keeps_its_load_times(spark, tmp_path):
     partition = tmp_path / "inbox" / "loaded_at=2021-01-09 00%3A00%3A00"
     write_table(partition / "views.parquet", [view(1, 1)], schemas.VIEW)
