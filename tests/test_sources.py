@@ -99,6 +99,20 @@ def test_a_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1)])
 
 
+def test_jobs_read_versioned_tables_unless_they_need_folding(spark, tmp_path):
+    row = frame(spark, [("a", 1)], COUNTS)
+    plain = VersionedTable(spark, str(tmp_path / "plain"), COUNTS)
+    summed = VersionedTable(spark, str(tmp_path / "summed"), COUNTS, sum_by("key"))
+    for table in (plain, summed):
+        table.initialize(row)
+        table.append(row)
+    assert_same_rows(formats.read_table(spark, plain.path, COUNTS), [("a", 1)] * 2)
+    with pytest.raises(ValueError, match="has increments"):
+        formats.read_table(spark, summed.path, COUNTS)
+    summed.replace(summed.read())
+    assert_same_rows(formats.read_table(spark, summed.path, COUNTS), [("a", 2)])
+
+
 def test_a_tag_is_applied_once_even_after_compaction(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), COUNTS, sum_by("key"), compact_after=2)
     assert table.read().isEmpty()

@@ -13,6 +13,7 @@ from viewtrail.watchmodel.catalogue import SPLIT_TIME
 from viewtrail.watchmodel.examples import Examples
 from viewtrail.watchmodel.predicting import predict
 from viewtrail.watchmodel.settings import Settings
+from viewtrail.watchmodel.training import WatchModel
 
 
 def test_a_prediction_worked_out_by_hand(spark, tmp_path):
@@ -63,13 +64,23 @@ def test_rerunning_one_setting_leaves_the_others(spark, odd_site, tmp_path):
         return set(tmp_path.glob(f"*/experiment=demo/*/smoothing={smoothing}/**/*.parquet"))
 
     examples = Examples(*Site(spark, odd_site).viewing())
-    jobs.run_experiment(examples, [Settings(), Settings(smoothing=2.0)], "demo", str(tmp_path))
+    jobs.file_results(examples, [Settings(), Settings(smoothing=2.0)], "demo", str(tmp_path))
     untouched, replaced = files(1.0), files(2.0)
-    jobs.run_experiment(examples, [Settings(smoothing=2)], "demo", str(tmp_path))
+    again = {"experiment": "demo", "settings": Settings(smoothing=2)}
+    jobs.run_experiment(spark, odd_site, str(tmp_path), **again)
     assert untouched and files(1.0) == untouched
     assert len(files(2.0)) == 1 and files(2.0) != replaced
 
 
+def test_a_half_saved_model_is_refused(spark, tmp_path):
+    part = spark.range(1)
+    WatchModel(part, part).save(str(tmp_path))
+    with pytest.raises(Exception, match="stop"):
+        WatchModel(part.selectExpr("int(raise_error('stop')) AS id"), part).save(str(tmp_path))
+    with pytest.raises(ValueError, match="not saved to the end"):
+        WatchModel.load(spark, str(tmp_path))
+
+
 def test_hiding_pairs_changes_training_but_not_the_labels(spark, medium_site):
     rows = sorted(queries.nb_missing_data_experiment(spark, medium_site).collect())
     ((*confusion,),) = run_sql(medium_site, f"SELECT tp, fp, fn, tn FROM ({sql.NB_EVALUATE})")

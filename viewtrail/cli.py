@@ -41,6 +41,7 @@ JOBS: dict[str, Callable] = {
     "predict": model.run_prediction,
     "evaluate": model.run_evaluation,
     "evaluate-saved": model.run_saved_evaluation,
+    "experiment": model.run_experiment,
     "train": model.run_training,
     "score-new-videos": model.run_new_video_scoring,
     "build-priors": model.run_prior_build,

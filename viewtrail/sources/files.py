@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders whose completeness is recorded elsewhere.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``, which may be a URI."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from viewtrail.functions.viewing import view_month
 from viewtrail.schemas import TEXT, TIME
 from viewtrail.sources.files import any_match, child
+from viewtrail.sources.versioned import VersionedTable
 
 CSV_DIALECT = {
     "header": "true",
@@ -21,9 +22,6 @@ _CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # With a null marker that no text equals, a bare empty field is null and "" stays empty text.
 _CSV_NULL_MARKER = uuid.uuid4().hex
 
-# For folders whose completeness is recorded elsewhere.
-NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 MONTH_COLUMN = "view_month"
 
 
@@ -63,7 +61,10 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A job's input table, stored as Parquet or as CSV with a header."""
+    """A job's input table, stored as Parquet, as CSV with a header or as a versioned table."""
+    versioned = VersionedTable(spark, path, schema)
+    if versioned.commits():
+        return versioned.read()
     reader = read_parquet if is_parquet(spark, path) else read_csv_by_name
     return reader(spark, path, schema)
 

@@ -10,8 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.session import run_together
-from viewtrail.sources.files import child, locate
-from viewtrail.sources.formats import NO_SUCCESS_MARKER
+from viewtrail.sources.files import NO_SUCCESS_MARKER, child, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

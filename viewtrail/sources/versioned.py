@@ -1,8 +1,9 @@
 """A Parquet table that one job at a time can change without ever exposing half a write.
 
 Each change goes to a new folder and counts only once an empty marker file of the same name
-exists in ``_commits``. A snapshot holds the whole table; an increment holds rows to fold into
-it. Nothing is changed in place, so a stop at any point leaves the earlier table readable.
+exists in ``_commits``. A snapshot holds the whole table, an addition further rows, and an
+increment rows to fold into those before. Nothing is changed in place, so a stop at any point
+leaves the earlier table readable.
 """
 
 import uuid
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtrail.sources.files import child, list_names, write_text
-from viewtrail.sources.formats import NO_SUCCESS_MARKER
+from viewtrail.sources.files import NO_SUCCESS_MARKER, child, list_names, write_text
 
 SNAPSHOT = "snapshot"
+ADDITION = "addition"
 INCREMENT = "increment"
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -43,7 +44,7 @@ class VersionedTable:
 
     ``fold`` reduces the rows of several commits to the table's content, such as the latest row
     or the sum per key; the rows of one commit must need no folding among themselves. Without it,
-    increments are plain appends. A folded table is rewritten as one snapshot after
+    appended rows are simply added. A folded table is rewritten as one snapshot after
     ``compact_after`` increments, which keeps reading cheap.
     """
 
@@ -64,6 +65,8 @@ class VersionedTable:
         ``narrow`` picks the keys of interest before commits are folded.
         """
         live = self._live()
+        if not self.fold and any(commit.kind == INCREMENT for commit in live):
+            raise ValueError(f"{self.path} has increments, which only its own job can fold")
         rows = narrow(self._rows(live)) if narrow else self._rows(live)
         return self.fold(rows) if self.fold and len(live) > 1 else rows
 
@@ -77,8 +80,8 @@ class VersionedTable:
         return self._commit(rows, SNAPSHOT, tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add ``rows`` as an increment, once per ``tag``, and return them as stored."""
-        stored = self._commit(rows, INCREMENT, tag)
+        """Add ``rows`` to the table, once per ``tag``, and return them as stored."""
+        stored = self._commit(rows, INCREMENT if self.fold else ADDITION, tag)
         if self.fold and len(self._live()) > self.compact_after:
             self.replace(self.read())
         return stored

@@ -126,4 +126,4 @@ def _examples(spark: SparkSession, data_dir: str) -> Examples:
 
 def _experiment(examples: Examples, settings: list[Settings], name: str) -> DataFrame:
     folder = fresh_folder(examples.pairs.sparkSession, "experiments")
-    return jobs.run_experiment(examples, settings, name, folder)
+    return jobs.file_results(examples, settings, name, folder)

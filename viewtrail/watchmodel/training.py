@@ -13,7 +13,7 @@ from viewtrail.functions.structs import struct_of
 from viewtrail.operators.joins import lookup, spread
 from viewtrail.operators.stacking import stack
 from viewtrail.session import run_together
-from viewtrail.sources.files import child
+from viewtrail.sources.files import child, read_text, write_text
 from viewtrail.sources.formats import write_parquet
 from viewtrail.watchmodel.catalogue import FEATURES
 from viewtrail.watchmodel.examples import Examples, priors
@@ -22,6 +22,7 @@ from viewtrail.watchmodel.settings import Settings
 KEEP_SEED = 42
 CLASS_SCORES = ("p_watch", "p_not")
 
+_MARKER = "_state"
 _COUNTS = ("watched_count", "unwatched_count")
 
 
@@ -33,16 +34,21 @@ class WatchModel:
     vocabulary: DataFrame
 
     def save(self, model_dir: str) -> None:
-        """Write the model in place of an earlier one."""
+        """Write the model in place of an earlier one, and mark it once both parts are there."""
+        spark, marker = self.weights.sparkSession, child(model_dir, _MARKER)
+        write_text(spark, marker, "")
         run_together(
-            self.weights.sparkSession,
+            spark,
             lambda: write_parquet(self.weights, child(model_dir, "weights")),
             lambda: write_parquet(self.vocabulary, child(model_dir, "vocabulary")),
         )
+        write_text(spark, marker, "complete")
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "WatchModel":
         """The model saved in ``model_dir``."""
+        if not read_text(spark, child(model_dir, _MARKER)):
+            raise ValueError(f"the model in {model_dir} was not saved to the end")
         folders = (child(model_dir, name) for name in ("weights", "vocabulary"))
         return cls(*map(spark.read.parquet, folders))
 
