@@ -1,5 +1,6 @@
 """Streams give the same result for any batching, and across stops and replays."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -123,6 +124,15 @@ def test_a_stream_with_an_interval_takes_new_files_until_stopped(spark, tmp_path
     assert running.result().count() == 2
 
 
+def test_a_file_with_an_old_modification_time_is_not_skipped(spark, tmp_path):
+    for count, days_old in enumerate((0, 400), 1):
+        path = tmp_path / "inbox" / f"{count}.parquet"
+        write_table(path, [view(1, count)], schemas.LOGGED_VIEW)
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
+        views = intake.run_view_stream(spark, str(path.parent), str(tmp_path / "out"))
+        assert views.count() == count
+
+
 def test_a_history_partitioned_by_load_keeps_its_load_times(spark, tmp_path):
     partition = tmp_path / "inbox" / "loaded_at=2021-01-09 00%3A00%3A00"
     write_table(partition / "views.parquet", [view(1, 1)], schemas.VIEW)

@@ -8,13 +8,16 @@ from viewtrail.sources.deliveries import load_lines, load_video_rows
 from viewtrail.sources.files import is_file
 from viewtrail.sources.formats import is_parquet
 
+# By default Spark ignores a new file if it is dated a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 class Arrivals:
     """The files at ``path``. Name a landing table ``*.parquet`` if it may start out empty."""
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self._is_parquet = is_parquet(spark, path)
-        self._reader = spark.readStream
+        self._reader = spark.readStream.option("maxFileAge", _ANY_AGE)
         if files_per_batch:
             self._reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream cannot read a single file by its path, but it can by a pattern that matches it.
