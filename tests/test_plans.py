@@ -85,6 +85,17 @@ def test_the_command_line_passes_typed_options(spark, small_site, tmp_path):
     assert rows and all(split == ["0", total, "0"] for _, total, *split in rows)
 
 
+def test_the_command_line_passes_model_settings(spark, small_site, tmp_path):
+    cli.main(["experiment", small_site, str(tmp_path), "--smoothing", "2", "--normalized"])
+    assert list(tmp_path.glob("experiments/*/*/smoothing=2.0/normalized=true"))
+
+
+def test_the_command_line_runs_a_stream_and_shows_its_result(spark, small_site, tmp_path, capsys):
+    options = ["--size", "1", "--files-per-batch", "1", "--show", "2"]
+    cli.main(["stream-charts", Site(spark, small_site).history.path, str(tmp_path), *options])
+    assert "window_start" in capsys.readouterr().out
+
+
 def test_the_command_line_runs_a_query_by_name(spark, small_site, tmp_path):
     cli.main(["query", "top_viewers", small_site, str(tmp_path)])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "top_viewers")), small_site, TOP_VIEWERS)

@@ -26,8 +26,8 @@ def segment_viewers(
 ) -> DataFrame:
     """Each viewer's k-means ``segment`` and squared ``distance`` from that segment's mean mix."""
     mixes = materialize(_mixes(history, users, videos, categories), "mixes")
-    sample = mixes.first()
-    if sample is None:
+    anyone = mixes.first()
+    if anyone is None:
         return mixes.drop("mix").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
     # The seeding samples rows by position, so a rerun needs them in the same order.
     ordered = spread(mixes, "user_id").sortWithinPartitions("user_id")
@@ -37,7 +37,7 @@ def segment_viewers(
     features = {"features": array_to_vector("mix")}
     placed = learner.fit(ordered.withColumns(features)).transform(mixes.withColumns(features))
 
-    mean = F.array(*(F.avg(F.col("mix")[at]) for at in range(len(sample["mix"]))))
+    mean = F.array(*(F.avg(F.col("mix")[at]) for at in range(len(anyone["mix"]))))
     centres = placed.groupBy("segment").agg(mean.alias("centre"))
     gaps = F.zip_with("mix", "centre", lambda share, centre: (share - centre) ** 2)
     distance = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap).alias("distance")
