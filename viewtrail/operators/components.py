@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.operators.joins import lookup
-from viewtrail.sources.scratch import materialize
+from viewtrail.sources.scratch import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(oriented.where(F.col("node") != F.col("root")), "links")
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        halfway = materialize(_large_star(links), "links")
+        earlier, links = links, materialize(_small_star(halfway), "links")
+        discard(earlier, halfway)
     return links
 
 

@@ -1,28 +1,39 @@
 """Run any of the packages' ready-made queries by its name."""
 
 import importlib
-import importlib.util
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import viewtrail
 from viewtrail.sources.files import child
 from viewtrail.sources.formats import write_parquet
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+SITE_PACKAGES = (
+    "affinity",
+    "audience",
+    "cleaning",
+    "dimensions",
+    "estimates",
+    "graph",
+    "learning",
+    "plans",
+    "reports",
+    "streaming",
+    "upkeep",
+    "watchmodel",
+)
+
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module."""
+    """The public functions of the ``queries`` module of every package that reads a site."""
     found = {}
-    for package in pkgutil.iter_modules(viewtrail.__path__, "viewtrail."):
-        name = f"{package.name}.queries"
-        if package.ispkg and importlib.util.find_spec(name):
-            functions = inspect.getmembers(importlib.import_module(name), inspect.isfunction)
-            found |= {n: f for n, f in functions if f.__module__ == name and not n.startswith("_")}
+    for package in SITE_PACKAGES:
+        name = f"viewtrail.{package}.queries"
+        functions = inspect.getmembers(importlib.import_module(name), inspect.isfunction)
+        found |= {n: f for n, f in functions if f.__module__ == name and not n.startswith("_")}
     return found
 
 

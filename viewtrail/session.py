@@ -1,5 +1,6 @@
 """Spark session set-up and the session settings that jobs size their work by."""
 
+import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -8,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,9 +23,25 @@ SETTINGS = {
 def build_session(
     name: str = "viewtrail", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or reuse a session. Without ``master``, the one given to spark-submit applies.
+
+    A session on one machine that names no checkpoint folder gets a temporary one.
+    """
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and not checkpoint_folder(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="viewtrail-"))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The folder that the session shares with its executors, if it names one."""
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

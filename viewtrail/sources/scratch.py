@@ -1,7 +1,7 @@
 """Working folders in the shared storage that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -9,23 +9,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtrail.session import run_together
+from viewtrail.session import CHECKPOINT_SETTING, checkpoint_folder, is_local, run_together
 from viewtrail.sources.files import NO_SUCCESS_MARKER, child, locate
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_folder_of: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without one."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
+    """The session's checkpoint folder. A session on one machine may use its warehouse instead."""
+    root = checkpoint_folder(spark)
+    if not root and not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="viewtrail-"))
-    return spark.sparkContext.getCheckpointDir()
+    return root or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -48,9 +44,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
-            system, location = locate(spark, folder)
-            system.delete(location, True)
-            system.cancelDeleteOnExit(location)
+            _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -61,10 +55,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, label)
     rows.write.options(**NO_SUCCESS_MARKER).mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _folder_of.pop(table))
 
 
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time, each labelled by its keyword."""
     spark = next(iter(tables.values())).sparkSession
     return run_together(spark, *(partial(materialize, rows, name) for name, rows in tables.items()))
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
