@@ -2,7 +2,7 @@
 
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -52,12 +52,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a cache, the table outlives lost executors, and it gives the optimizer a true size.
     """
-    spark = rows.sparkSession
+    return _store(rows, fresh_folder(rows.sparkSession, label))
+
+
+def materialize_scoped(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and free all the scratch tables that it needed."""
     folder = fresh_folder(spark, label)
-    rows.write.options(**NO_SUCCESS_MARKER).mode("append").parquet(folder)
-    table = spark.read.schema(rows.schema).parquet(folder)
-    _folder_of[table] = folder
-    return table
+    with scratch_scope(spark):
+        return _store(build(), folder)
 
 
 def discard(*tables: DataFrame) -> None:
@@ -72,6 +74,13 @@ def materialize_all(**tables: DataFrame) -> list[DataFrame]:
     return run_together(spark, *(partial(materialize, rows, name) for name, rows in tables.items()))
 
 
+def _store(rows: DataFrame, own_folder: str) -> DataFrame:
+    rows.write.options(**NO_SUCCESS_MARKER).mode("append").parquet(own_folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
+    _folder_of[table] = own_folder
+    return table
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     system, location = locate(spark, own_folder)
     system.delete(location, True)
