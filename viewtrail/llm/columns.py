@@ -13,8 +13,8 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
 def text_or_empty(column: Column | str = "text") -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(column, F.lit(""))
+    """The text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
 def word_count(text: Column) -> Column:

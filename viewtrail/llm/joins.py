@@ -11,6 +11,11 @@ from viewtrail.operators.joins import lookup
 BROADCAST_ROWS = 1_000_000
 
 
+def is_few(table: DataFrame) -> bool:
+    """Whether a stored, narrow ``table`` has few enough rows to be broadcast."""
+    return table.count() <= BROADCAST_ROWS
+
+
 def counted_lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -23,6 +28,6 @@ def counted_lookup(
     The table is counted and broadcast if it has at most ``BROADCAST_ROWS`` rows. Beyond that both
     sides are shuffled, with hot keys salted.
     """
-    if table.count() <= BROADCAST_ROWS:
+    if is_few(table):
         return facts.join(F.broadcast(table), on, how)
     return lookup(facts, table, on, how, probe)
