@@ -1,13 +1,119 @@
 """The operators with their standard parameters, over the tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import cycle
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewtrail.llm import mixing, quality
+from viewtrail.llm.bpe import round_trip
 from viewtrail.llm.corpus import read_corpus_table
+from viewtrail.llm.entities import PERSONAL_DATA
+from viewtrail.llm.extraction import extract_main_text
 from viewtrail.llm.jaccard import jaccard_components
+from viewtrail.llm.privacy import TERM_KIND, sanitize
 from viewtrail.llm.shingles import Similarity
+from viewtrail.llm.toxicity import fit_severity, score_severity
+from viewtrail.llm.vocabulary import load_vocabulary
+from viewtrail.sources.scratch import materialize
+
+# The standard mix: sources in order weigh these, over and over, and share this many corpora.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_EPOCHS = 1.5
+MAX_COPIES = 2
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text that they decode to."""
+    coded = round_trip(_texts(spark, data_dir), load_vocabulary())
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data by kind, and all spans that sanitizing it would change."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*names))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    names = [kind.name for kind in PERSONAL_DATA]
+    return sanitize(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in names),
+        F.sha2(listed(of_kinds(*names)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kinds(TERM_KIND)).cast("long").alias("n_revealing_terms"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages.select("page_id", "url", "html"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ledger entry, judged by the base policy and by the standard one."""
+    ledger = materialize(quality.build_ledger(_texts(spark, data_dir)), "quality-ledger")
+    return quality.apply_policy(ledger).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~quality.BASE_POLICY.keeps(F.col("failures"))).alias("base_failed"),
+        "kept",
+        "failures",
+        "policy_version",
+    )
+
+
+def toxicity_severities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity under a model learned from the ``labels`` table."""
+    docs = _texts(spark, data_dir)
+    model = fit_severity(docs, read_corpus_table(spark, data_dir, "labels"))
+    return score_severity(docs, model).select("doc_id", "toxic", "p_toxic", "severity")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the standard mix takes of each document, beside its source's target."""
+    sized = mixing.measure_sizes(read_corpus_table(spark, data_dir, "documents"), "source")
+    sizes = mixing.group_sizes(sized, "source")
+    recipe = standard_recipe(sizes)
+    copied = mixing.fit_mix(sized, recipe).with_copies(sized)
+    shares = {"source_size": sizes, "target": recipe.targets["source"]}
+    return mixing.with_group_values(copied, "source", **shares).select(
+        "doc_id",
+        "size",
+        F.col("source_size").cast("long"),
+        "target",
+        (F.col("size") * F.col("copies")).alias("taken"),
+        "source",
+        "rate",
+        "copies",
+    )
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by 85% of their four-word shingles."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return jaccard_components(docs, Similarity(width=4, threshold=0.85))
+    return jaccard_components(_texts(spark, data_dir), Similarity(width=4, threshold=0.85))
+
+
+def standard_recipe(source_sizes: dict[str | None, int]) -> mixing.Recipe:
+    """The standard mix of sources with these sizes, given in the order of their names."""
+    weights = dict(zip(source_sizes, cycle(SOURCE_WEIGHTS)))
+    budget = MIX_EPOCHS * sum(source_sizes.values())
+    targets = mixing.capped_shares(source_sizes, weights, budget, MAX_COPIES)
+    return mixing.Recipe({"source": targets}, MAX_COPIES)
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
