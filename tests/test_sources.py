@@ -10,6 +10,8 @@ import pytest
 from tests.building import csv_rows, day, frame, video
 from tests.comparing import assert_same_rows
 from viewtrail import schemas
+from viewtrail.graph.walk import walk_rank
+from viewtrail.operators.components import connected_components
 from viewtrail.operators.stacking import sum_by
 from viewtrail.sources import formats, scratch
 from viewtrail.sources.files import check_name, child
@@ -73,6 +75,15 @@ def test_a_scope_removes_only_the_tables_made_in_it(spark):
     assert set(root.iterdir()) == before and kept.count() == 3
 
 
+def test_iterations_leave_only_their_last_table(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    chain = spark.range(8).selectExpr("id AS wh_user_id", "id + 1 AS wh_video_id")
+    assert connected_components(chain).count() == walk_rank(chain, steps=3).count() == 8
+    labels = [path.name.split("-")[1] for path in set(root.iterdir()) - before]
+    assert sorted(labels) == ["links", "links", "scores", "users", "videos"]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -16,9 +16,9 @@ def _number(text: str) -> str:
 
 
 _FIELDS = """
-list_transform(
+CASE WHEN regexp_full_match(line || ',', '(("([^"]|"")*"|[^,"][^,]*)?,)*') THEN list_transform(
     regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-    lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END)
+    lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END) ELSE [] END
 """
 
 USER_LINES = f"""

@@ -16,8 +16,9 @@ from viewtrail.sources.scratch import materialize
 IGNORED_TITLES = ("", "Shorts")
 CODE_LENGTH = 4
 
-_ENVELOPE = "list STRUCT<kind: STRING, etag: STRING, items: ARRAY<STRING>>, complete BOOLEAN"
-_ITEM = "kind STRING, etag STRING, id STRING, snippet STRUCT<channelId: STRING, title: STRING>"
+_LIST = "kind STRING, etag STRING, items ARRAY<STRING>"
+_ENVELOPE = "list STRING, alone ARRAY<STRING>, complete BOOLEAN"
+_ITEM = "kind STRING, etag STRING, id STRING, snippet STRUCT<channelId: STRING, title: VARIANT>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 log = logging.getLogger(__name__)
@@ -27,13 +28,17 @@ def listed_categories(documents: DataFrame) -> DataFrame:
     """The distinct ``category`` titles in the documents that are complete, valid JSON.
 
     Spark's parser returns what it read before an error and ignores trailing text. Each body is
-    therefore put in an envelope whose last field is reached only if the body is whole. Items
-    are parsed one by one, so an odd item costs only itself.
+    therefore put in an envelope, as a field and as an array's element, whose last field is reached
+    only if the body is one whole value. Items are parsed one by one, so an odd item costs only
+    itself. A title must be a JSON string.
     """
-    wrapped = F.concat(F.lit('{"list":'), "body", F.lit(',"complete":true}'))
-    parsed = documents.select(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON).alias("parsed"))
-    items = parsed.where("parsed.complete").select(F.explode("parsed.list.items").alias("item"))
-    titles = items.select(F.from_json("item", _ITEM)["snippet"]["title"].alias("category"))
+    wrapped = F.format_string('{"list":%1$s,"alone":[%1$s],"complete":true}', "body")
+    parsed = documents.select(F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
+    whole = parsed.where(F.col("complete") & (F.size("alone") == 1))
+    items = whole.select(F.explode(F.from_json("list", _LIST)["items"]).alias("item"))
+    title = F.from_json("item", _ITEM)["snippet"]["title"]
+    texts = items.where(F.schema_of_variant(title) == "STRING")
+    titles = texts.select(title.cast("string").alias("category"))
     return titles.where(~F.col("category").isin(*IGNORED_TITLES)).distinct()
 
 

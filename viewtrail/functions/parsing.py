@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.schemas import TEXT, record
-
 _WHOLE = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+# Quoted, or not starting with a quote. Possessive loops need no stack, however long the field is.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
 def _if_form(text: Column, pattern: str, value: Column) -> Column:
@@ -58,14 +58,25 @@ def date_or_time(text: Column) -> Column:
 def split_csv_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the CSV fields of ``line`` as text columns, null where empty.
 
-    ``well_shaped`` tells whether the line has exactly that many fields.
+    ``well_shaped`` tells whether the line has exactly that many fields, with every opening quote
+    closed right before a comma or the end. The fields of any other line are null.
     """
-    schema = record(**dict.fromkeys(fields, TEXT), _misshapen=TEXT)
-    options = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_misshapen"}
-    parsed = F.from_csv("line", schema.simpleString(), options)
     # Behind a generator the line is parsed once; a projection would be copied into every filter.
-    return (
-        lines.select("*", F.inline(F.array(parsed)))
-        .withColumn("well_shaped", F.col("_misshapen").isNull() & (F.col("line") != ""))
-        .drop("_misshapen")
-    )
+    split = lines.withColumn("_values", F.explode(F.array(csv_fields(F.col("line"), len(fields)))))
+    values = {name: F.nullif(F.get("_values", at), F.lit("")) for at, name in enumerate(fields)}
+    return split.withColumns({**values, "well_shaped": F.isnotnull("_values")}).drop("_values")
+
+
+def csv_fields(line: Column, count: int) -> Column:
+    """The unquoted fields of a CSV line if it has exactly ``count``, whatever its length."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    plain = F.when((commas == count - 1) & (line != ""), F.split(line, ","))
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+    shape = f"{_CSV_FIELD}(?:,{_CSV_FIELD}){{{count - 1}}}"
+    quoted = _if_form(line, shape, F.transform(written, unquoted))
+    return F.when(line.contains('"'), quoted).otherwise(plain)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtrail.functions.viewing import viewed_pairs
 from viewtrail.operators.joins import HotKeys, spread
 from viewtrail.session import fits_broadcast
-from viewtrail.sources.scratch import materialize, materialize_all
+from viewtrail.sources.scratch import discard, materialize, materialize_all
 
 DAMPING = 0.85
 STEPS = 10
@@ -23,13 +23,15 @@ def walk_rank(history: DataFrame, steps: int = STEPS, damping: float = DAMPING)
     )
     even_share = 1 / max(videos.count(), 1)
     damped = (1 - damping) * even_share + damping * F.col("score")
-    scores = videos.withColumn("score", F.lit(even_share))
+    scores, stored = videos.withColumn("score", F.lit(even_share)), []
     with (
         closing(_Hop(links, "video_id", "user_id", videos)) as to_users,
         closing(_Hop(links, "user_id", "video_id", users)) as to_videos,
     ):
         for _ in range(steps):
             scores = materialize(to_videos(to_users(scores)).withColumn("score", damped), "scores")
+            discard(*stored)
+            stored = [scores]
     return scores.withColumnRenamed("degree", "viewers")
 
 

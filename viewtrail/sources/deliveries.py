@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from viewtrail import schemas
+from viewtrail.functions.parsing import csv_fields
 from viewtrail.sources.formats import CSV_DIALECT, is_parquet, read_parquet
 
 Reader = DataFrameReader | DataStreamReader
@@ -20,10 +21,29 @@ def load_lines(reader: Reader, path: str) -> DataFrame:
 
 
 def load_video_rows(reader: Reader, path: str) -> DataFrame:
-    """Rows of delivered video CSV files (header, running index, eleven fields), all as text."""
-    layout = schemas.record(**dict.fromkeys(["index", *schemas.VIDEO.names], schemas.TEXT))
-    rows = reader.options(**CSV_DIALECT, multiLine=True).schema(layout).csv(str(path))
-    return rows.select(_arrival_time(), *schemas.VIDEO.names)
+    """Rows of delivered video CSV files (header, running index, eleven fields), all as text.
+
+    A quoted field may span lines, so a row that is cut off inside quotes swallows those after it.
+    Such a record is read again line by line, which leaves only the cut row incomplete.
+    """
+    names = ["index", *schemas.VIDEO.names]
+    layout = schemas.record(**dict.fromkeys([*names, "_misshapen"], schemas.TEXT))
+    options = {"multiLine": True, "columnNameOfCorruptRecord": "_misshapen"}
+    records = reader.options(**CSV_DIALECT, **options).schema(layout).csv(str(path))
+
+    def reread(line: Column) -> Column:
+        cut_row = F.slice(F.split(line, ",", len(names)), 1, len(names) - 1)
+        fields = F.coalesce(csv_fields(line, len(names)), cut_row)
+        return F.transform(fields, lambda field: F.when(field != "", field))
+
+    # If a later quote closes the cut one in the same column, the record even has the right shape.
+    holds_rows = F.concat_ws(" ", *names).rlike(r"\n[0-9]+,[^,\n]*,")
+    rejoined = F.when(holds_rows, F.array_join(F.array(*names), ",", ""))
+    lines = F.array_remove(F.split(F.coalesce("_misshapen", rejoined), r"\r?\n"), "")
+    rows = F.when(F.size(lines) > 1, F.transform(lines, reread)).otherwise(F.array(F.array(*names)))
+    fields = (F.get("fields", at).alias(name) for at, name in enumerate(names) if at)
+    listed = records.select(_arrival_time(), F.explode(rows).alias("fields"))
+    return listed.select("loaded_at", *fields)
 
 
 def with_record_id(records: DataFrame, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark can reach (HDFS, S3, local)."""
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -64,6 +65,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listing_digest(spark: SparkSession, pattern: str) -> str:
+    """A digest of the names, sizes and times of the files at or below the paths that match."""
+    system, location = locate(spark, pattern)
+    pending, files = list(system.globStatus(location) or []), []
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            pending += system.listStatus(status.getPath())
+        else:
+            files.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text to one file, replacing its earlier content."""
     system, location = locate(spark, path)

@@ -1,15 +1,19 @@
 """Typed CSV and Parquet tables. What is written here reads back value for value."""
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from viewtrail.functions.viewing import view_month
 from viewtrail.schemas import TEXT, TIME
-from viewtrail.sources.files import any_match, child
+from viewtrail.session import run_together
+from viewtrail.sources.files import any_match, child, is_file
 from viewtrail.sources.versioned import VersionedTable
 
 CSV_DIALECT = {
@@ -34,23 +38,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV files with a header and exactly the columns of ``schema``.
 
     Only text can hold line breaks, so large files without text columns are split across tasks.
-    Times are cast from text, which unlike the CSV parser accepts an offset and drops it.
     """
-    has_text = any(field.dataType == TEXT for field in schema)
-    times = {f.name: F.col(f.name).try_cast(TIME) for f in schema if f.dataType == TIME}
-    layout = StructType([StructField(f.name, TEXT) if f.name in times else f for f in schema])
-    reader = spark.read.options(**CSV_DIALECT, multiLine=has_text, nullValue=_CSV_NULL_MARKER)
-    return reader.schema(layout).csv(str(path)).withColumns(times)
+    return _load_csv(spark.read, [str(path)], schema)
+
 
+def read_csv_by_name(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """The ``schema`` columns of CSV files whose header may hold more, in any order.
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The ``schema`` columns of CSV files whose header may hold more, in any order."""
-    header = spark.read.options(**CSV_DIALECT).csv(str(path)).columns
+    All files must have the same header; reading one that differs is an error.
+    """
+    paths = path if isinstance(path, list) else [str(path)]
+    header = spark.read.options(**CSV_DIALECT).csv(paths).columns
     missing = [name for name in schema.names if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    fields = [schema[name] if name in schema.names else StructField(name, TEXT) for name in header]
-    return read_csv(spark, path, StructType(fields)).select(*schema.names)
+    # Spark names an unnamed column by its place, but reads it as null when it compares headers.
+    written = [_CSV_NULL_MARKER if name == f"_c{at}" else name for at, name in enumerate(header)]
+    fields = [schema[name] if name in schema.names else StructField(name, TEXT) for name in written]
+    checking = spark.read.option("enforceSchema", "false")
+    return _load_csv(checking, paths, StructType(fields)).select(*schema.names)
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -62,13 +68,31 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A job's input table, stored as Parquet, as CSV with a header or as a versioned table."""
-    versioned = VersionedTable(spark, path, schema)
+    versioned = VersionedTable.as_stored(spark, path, schema)
     if versioned.commits():
-        return versioned.read()
+        return versioned.read().select(*schema.names)
     reader = read_parquet if is_parquet(spark, path) else read_csv_by_name
     return reader(spark, path, schema)
 
 
+def list_table_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files of an input table that only ever gains rows. None of them is opened."""
+    any_layout = StructType([StructField("value", TEXT)])
+    versioned = VersionedTable(spark, path, any_layout)
+    return (versioned.read() if versioned.commits() else spark.read.text(str(path))).inputFiles()
+
+
+def read_table_files(
+    spark: SparkSession, path: str, files: Sequence[str], schema: StructType
+) -> DataFrame:
+    """The rows in some of the files that ``list_table_files`` gave for ``path``."""
+    literal = [re.sub(r"([][{}*?\\])", r"\\\1", unquote(file)) for file in files]
+    if not all(file.endswith(".parquet") for file in files) and not is_parquet(spark, path):
+        return read_csv_by_name(spark, literal, schema)
+    partitioned = {} if is_file(spark, path) else {"basePath": str(path)}
+    return spark.read.options(**partitioned).schema(schema).parquet(*literal).select(*schema.names)
+
+
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write CSV files with a header in place of earlier output, and return them as a table."""
     writer = rows.write.options(**CSV_DIALECT, timestampNTZFormat=_CSV_TIME_FORMAT)
@@ -76,6 +100,12 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 
+def write_csv_all(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """``write_csv`` for several tables at the same time, each to the folder that is its key."""
+    spark = next(iter(tables.values())).sparkSession
+    return run_together(spark, *(partial(write_csv, rows, to) for to, rows in tables.items()))
+
+
 def write_report(report: DataFrame, folder: str) -> DataFrame:
     """Write an aggregated report as one CSV file ordered by ``position``."""
     return write_csv(report.coalesce(1).sortWithinPartitions("position"), folder)
@@ -96,3 +126,12 @@ def write_by_month(views: DataFrame, folder: str) -> DataFrame:
     month = F.coalesce(F.substring(view_month().cast("string"), 1, 7), F.lit("undated"))
     dated = views.withColumn(MONTH_COLUMN, month)
     return write_parquet(dated, folder, [MONTH_COLUMN]).drop(MONTH_COLUMN)
+
+
+def _load_csv(reader: DataFrameReader, paths: list[str], schema: StructType) -> DataFrame:
+    """Times are cast from text, which unlike the CSV parser accepts an offset and drops it."""
+    has_text = any(field.dataType == TEXT for field in schema)
+    times = {f.name: F.col(f.name).try_cast(TIME) for f in schema if f.dataType == TIME}
+    layout = StructType([StructField(f.name, TEXT) if f.name in times else f for f in schema])
+    reader = reader.options(**CSV_DIALECT, multiLine=has_text, nullValue=_CSV_NULL_MARKER)
+    return reader.schema(layout).csv(paths).withColumns(times)

@@ -55,7 +55,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _store(rows, fresh_folder(rows.sparkSession, label))
 
 
-def materialize_scoped(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+def materialize_scoped(
+    spark: SparkSession, build: Callable[[], DataFrame], label: str
+) -> DataFrame:
     """Materialize what ``build`` returns, and free all the scratch tables that it needed."""
     folder = fresh_folder(spark, label)
     with scratch_scope(spark):

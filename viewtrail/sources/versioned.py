@@ -6,21 +6,25 @@ increment rows to fold into those before. Nothing is changed in place, so a stop
 leaves the earlier table readable.
 """
 
+import json
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtrail.sources.files import NO_SUCCESS_MARKER, child, list_names, write_text
+from viewtrail.sources.files import NO_SUCCESS_MARKER, child, list_names, read_text, write_text
+from viewtrail.sources.folds import Fold
 
 SNAPSHOT = "snapshot"
 ADDITION = "addition"
 INCREMENT = "increment"
 
+_LAYOUT = "layout.json"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -45,7 +49,8 @@ class VersionedTable:
     ``fold`` reduces the rows of several commits to the table's content, such as the latest row
     or the sum per key; the rows of one commit must need no folding among themselves. Without it,
     appended rows are simply added. A folded table is rewritten as one snapshot after
-    ``compact_after`` increments, which keeps reading cheap.
+    ``compact_after`` increments, which keeps reading cheap. A ``Fold`` is stored beside the
+    commits for other jobs to read the table by, and its files are sorted by its keys.
     """
 
     spark: SparkSession
@@ -54,11 +59,27 @@ class VersionedTable:
     fold: Transform | None = None
     compact_after: int = 32
 
+    @classmethod
+    def as_stored(cls, spark: SparkSession, path: str, schema: StructType) -> "VersionedTable":
+        """The table with the layout and fold that are stored with it, else with ``schema``."""
+        plain, folder = cls(spark, path, schema), child(path, "_commits")
+        if not plain.commits() or _LAYOUT not in list_names(spark, folder):
+            return plain
+        layout = json.loads(read_text(spark, child(folder, _LAYOUT)))
+        return cls(spark, path, StructType.fromJson(layout["schema"]), Fold(**layout["fold"]))
+
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
         names = list_names(self.spark, child(self.path, "_commits"))
         return [Commit(*name.split("-", 3)) for name in names if name[0].isdigit()]
 
+    def notes(self) -> list[str]:
+        """The notes that finished commits were given, oldest first."""
+        folder = child(self.path, "_commits")
+        present = set(list_names(self.spark, folder))
+        names = (f"note-{commit.name}" for commit in self.commits())
+        return [read_text(self.spark, child(folder, name)) for name in names if name in present]
+
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table as it is now; later commits do not alter the returned DataFrame.
 
@@ -79,9 +100,9 @@ class VersionedTable:
         """Make ``rows`` the whole table, once per ``tag``, and return them as stored."""
         return self._commit(rows, SNAPSHOT, tag)
 
-    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add ``rows`` to the table, once per ``tag``, and return them as stored."""
-        stored = self._commit(rows, INCREMENT if self.fold else ADDITION, tag)
+    def append(self, rows: DataFrame, tag: str = "", note: str = "") -> DataFrame:
+        """Add ``rows`` and a ``note`` together, once per ``tag``, and return the rows as stored."""
+        stored = self._commit(rows, INCREMENT if self.fold else ADDITION, tag, note)
         if self.fold and len(self._live()) > self.compact_after:
             self.replace(self.read())
         return stored
@@ -107,14 +128,20 @@ class VersionedTable:
         folders = (child(self.path, commit.name) for commit in commits)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, kind: str, tag: str, note: str = "") -> DataFrame:
         earlier = self.commits()
         number = int(earlier[-1].number) + 1 if earlier else 0
         commit = Commit(f"{number:010d}", kind, uuid.uuid4().hex[:8], tag)
+        rows = rows.select(*self.schema.names)
+        beside = {f"note-{commit.name}": note} if note else {}
+        if isinstance(self.fold, Fold):
+            rows = rows.sortWithinPartitions(*self.fold.keys)
+            layout = {"schema": self.schema.jsonValue(), "fold": asdict(self.fold)}
+            beside |= {} if earlier else {_LAYOUT: json.dumps(layout)}
         # A replay is written too: a stateful stream saves its state only if all rows are read.
-        writer = rows.select(*self.schema.names).write.options(**NO_SUCCESS_MARKER)
-        writer.parquet(child(self.path, commit.name))
+        rows.write.options(**NO_SUCCESS_MARKER).parquet(child(self.path, commit.name))
         applied = [old for old in earlier if tag and old.tag == tag]
         if not applied:
-            write_text(self.spark, child(self.path, "_commits", commit.name), "")
+            for name, text in [*beside.items(), (commit.name, "")]:
+                write_text(self.spark, child(self.path, "_commits", name), text)
         return self._rows(applied or [commit])
