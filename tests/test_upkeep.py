@@ -1,5 +1,7 @@
 """Merges can be repeated, and deliveries can come in any order."""
 
+from pathlib import Path
+
 from tests.building import day, delivered, hours_later, user, user_line, view, write_table
 from tests.comparing import assert_same_rows
 from viewtrail import schemas
@@ -59,6 +61,16 @@ def test_daily_views_take_each_load_once(spark, tmp_path):
     assert_same_rows(update("nothing"), [(*row[:3], 0, "unchanged") for row in merged])
 
 
+def test_belated_loads_are_counted_and_applied_files_are_not_opened(spark, tmp_path):
+    paths = str(tmp_path / "history"), str(tmp_path / "daily")
+    for number, hours in enumerate([0, 48, 24, 48], 1):
+        load = Path(paths[0], f"load [{number}] 100%.parquet")
+        write_table(load, [view(1, 1, loaded_at=hours_later(hours))], schemas.LOGGED_VIEW)
+        assert daily.run_daily_update(spark, *paths).first().view_count == number
+        load.write_text("deliberately corrupted, so that reading it would fail")
+    assert_same_rows(daily.run_daily_update(spark, *paths), [(day(0), 1, 4, 0, "unchanged")])
+
+
 def test_applied_partitions_are_not_opened_again(spark, tmp_path):
     for number, loaded in enumerate(["2022-03-01 02%3A00%3A00", "2022-03-02 02%3A00%3A00"], 1):
         path = tmp_path / "history" / f"loaded_at={loaded}" / "views.parquet"

@@ -1,56 +1,52 @@
-"""Daily views per video, kept current from newly loaded rows alone."""
+"""Daily views per video, kept current from newly delivered files alone."""
 
-import datetime
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrail.functions.viewing import instant
 from viewtrail.operators.stacking import stack, sum_by
-from viewtrail.schemas import DATE, LOGGED_VIEW, LONG, record
-from viewtrail.sources.formats import read_table
+from viewtrail.schemas import DATE, LONG, record
+from viewtrail.sources.folds import Fold
+from viewtrail.sources.formats import list_table_files, read_table_files
 from viewtrail.sources.versioned import VersionedTable
 
-_KEY = ("view_date", "wh_video_id")
-_LOAD_TAG = "through_%Y%m%dT%H%M%S_%f"
+_KEY = record(view_date=DATE, wh_video_id=LONG)
 
 
 def daily_table(spark: SparkSession, table_dir: str) -> VersionedTable:
-    """The daily counts in ``table_dir``. Each commit is tagged with the last load in it."""
-    schema = record(view_date=DATE, wh_video_id=LONG, view_count=LONG)
-    return VersionedTable(spark, table_dir, schema, sum_by(*_KEY))
+    """The daily counts in ``table_dir``. Each commit notes the files that were counted in it."""
+    return VersionedTable(spark, table_dir, record(_KEY, view_count=LONG), Fold(_KEY.names))
 
 
-def last_applied_load(table: VersionedTable) -> datetime.datetime | None:
-    """The ``loaded_at`` up to which rows are counted in ``table``."""
-    tags = [commit.tag for commit in table.commits() if commit.tag]
-    return datetime.datetime.strptime(tags[-1], _LOAD_TAG) if tags else None
+def applied_files(table: VersionedTable) -> set[str]:
+    """The history files that are counted in ``table``."""
+    return {file for note in table.notes() for file in json.loads(note)}
 
 
-def apply_loads(table: VersionedTable, history: DataFrame) -> DataFrame:
-    """Count the loads after the last applied one into ``table``, however old their views are.
+def run_daily_update(spark: SparkSession, history_path: str, table_dir: str) -> DataFrame:
+    """Bring the table of daily views per video up to date with the history.
 
-    Earlier loads are dropped at the scan, and never opened if the history is partitioned by
-    ``loaded_at``. Counts and tag are one commit, so no load is half applied or applied twice.
+    A load is a file, which must not be changed or renamed once it is delivered. Only files that
+    are not yet counted are opened, whenever they were loaded and however old their views are.
     Returns the table's rows with their ``added_views`` and the ``action`` taken.
     """
-    before, applied = table.read(), last_applied_load(table)
-    pending = history.where(F.col("loaded_at") > instant(applied)) if applied else history
-    newest = pending.agg(F.max("loaded_at")).first()[0]
-    added = before.limit(0)
-    if newest:
-        counted = pending.where(F.col("loaded_at") <= instant(newest)).dropna(subset=_KEY)
-        counts = counted.groupBy(*_KEY).agg(F.count("*").alias("view_count"))
-        added = table.append(counts, newest.strftime(_LOAD_TAG))
+    table = daily_table(spark, table_dir)
+    before = table.read()
+    pending = sorted(set(list_table_files(spark, history_path)) - applied_files(table))
+    added = _count_into(table, history_path, pending) if pending else before.limit(0)
     merged = stack(before, added.withColumn("added_views", F.col("view_count")))
     action = (
         F.when(F.col("added_views") == 0, "unchanged")
         .when(F.col("added_views") == F.col("view_count"), "inserted")
         .otherwise("updated")
     )
-    return merged.transform(sum_by(*_KEY)).withColumn("action", action)
+    return merged.transform(sum_by(*_KEY.names)).withColumn("action", action)
 
 
-def run_daily_update(spark: SparkSession, history_path: str, table_dir: str) -> DataFrame:
-    """Bring the table of daily views per video up to date with the history."""
-    return apply_loads(daily_table(spark, table_dir), read_table(spark, history_path, LOGGED_VIEW))
+def _count_into(table: VersionedTable, history_path: str, files: Sequence[str]) -> DataFrame:
+    """Counts and file names are one commit, so no load is half applied or applied twice."""
+    views = read_table_files(table.spark, history_path, files, _KEY).dropna()
+    counts = views.groupBy(*_KEY.names).agg(F.count("*").alias("view_count"))
+    return table.append(counts, note=json.dumps(files))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.functions.viewing import instant
+from viewtrail.sources.files import child, exists
 from viewtrail.sources.scratch import fresh_folder
 from viewtrail.sources.site import Site
 from viewtrail.upkeep import backfill, daily, derived, upserts
@@ -35,11 +36,18 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily views per video, built from the loads before 2022 and then updated with the rest."""
+    """Daily views per video, built from the loads before 2022 and then updated with the rest.
+
+    The history is first delivered as these two loads, in one pass.
+    """
+    is_new = F.col("loaded_at") >= instant(INCREMENT_START)
     history = Site(spark, data_dir).history.read()
-    table = daily.daily_table(spark, fresh_folder(spark, "daily_views"))
-    daily.apply_loads(table, history.where(F.col("loaded_at") < instant(INCREMENT_START)))
-    return daily.apply_loads(table, history)
+    loads, table = fresh_folder(spark, "loads"), fresh_folder(spark, "daily_views")
+    needed = history.select("view_date", "wh_video_id", is_new.cast("int").alias("load"))
+    needed.write.mode("append").parquet(loads, partitionBy="load")
+    if exists(spark, base := child(loads, "load=0")):
+        daily.run_daily_update(spark, base, table)
+    return daily.run_daily_update(spark, loads, table)
 
 
 def enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from viewtrail import schemas
 from viewtrail.cleaning.users import USER_URL, accepted_users, judge_user_lines
 from viewtrail.cleaning.videos import VIDEO_URL, accepted_videos
-from viewtrail.operators.ranking import best_per_group
 from viewtrail.sources.deliveries import read_lines, read_video_rows
+from viewtrail.sources.folds import Fold, last_delivered
 from viewtrail.sources.formats import read_table
 from viewtrail.sources.versioned import VersionedTable
 
@@ -33,6 +33,11 @@ class Entity:
         """The name of the id column."""
         return self.schema.names[0]
 
+    @property
+    def latest(self) -> Fold:
+        """The transform that keeps the last version of each record."""
+        return last_delivered(self.key, self.record_id)
+
     def table(self, spark: SparkSession, table_dir: str) -> VersionedTable:
         """The standing table in ``table_dir``."""
         version = {"loaded_at": schemas.TIME, self.record_id: schemas.LONG}
@@ -50,10 +55,6 @@ class Entity:
         """The valid delivered records that have an id."""
         return self.validate(delivered).where(F.isnotnull(self.key))
 
-    def latest(self, rows: DataFrame) -> DataFrame:
-        """The last version of each record; a row without one is the oldest."""
-        return best_per_group(rows, [self.key], [F.desc("loaded_at"), F.desc(self.record_id)])
-
     def upsert(self, table: VersionedTable, delivered: DataFrame) -> DataFrame:
         """Merge ``delivered`` into ``table`` and return its rows with the ``action`` taken."""
         before = table.read()
