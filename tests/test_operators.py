@@ -16,6 +16,7 @@ from viewtrail.operators.medians import exact_median
 from viewtrail.operators.ranges import count_below, explode_range
 from viewtrail.operators.ranking import number_rows, with_ranks
 from viewtrail.operators.sampling import sample_by_key, sample_exactly
+from viewtrail.sources.scratch import materialize
 
 
 def largest_partition(rows) -> int:
@@ -115,6 +116,22 @@ def test_a_sample_by_key_ignores_partitioning(spark):
 
 def test_an_exact_sample_draws_identical_rows_separately(spark):
     rows = spark.range(9_000).select(F.nullif(F.col("id") % 3, F.lit(0)).alias("kind"))
-    drawn = Counter(row.kind for row in sample_exactly(rows, 900, seed=0).collect())
+    stored = materialize(rows, "kinds")
+    drawn = Counter(row.kind for row in sample_exactly(stored, 900, seed=0).collect())
     assert drawn.total() == 900 and all(240 < drawn[kind] < 360 for kind in (None, 1, 2))
-    assert sample_exactly(rows, 20_000, seed=0).count() == 9_000
+    assert sample_exactly(stored, 20_000, seed=0).count() == 9_000
+
+
+def test_a_table_and_key_are_probed_once(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "_probes", {})
+    facts = materialize(spark.range(100).selectExpr("id % 3 AS key", "id"), "facts")
+    for rows in (facts, facts.drop("id"), facts.withColumn("more", F.lit(1))):
+        joins.lookup(rows, spark.range(3).toDF("key"), "key")
+    assert len(joins._probes) == 1
+
+
+@pytest.mark.parametrize("count", [3, 2_000])
+def test_few_keys_filter_the_scan_and_many_are_joined(spark, count):
+    kept = joins.among(materialize(spark.range(5_000), "ids"), spark.range(count))
+    assert kept.count() == count
+    assert ("Join" in kept._jdf.queryExecution().optimizedPlan().toString()) == (count > 3)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.functions.measures import row_count, totals
+from viewtrail.functions.measures import row_count
 from viewtrail.functions.viewing import as_views
 from viewtrail.operators.sampling import sample_exactly
+from viewtrail.sources.scratch import materialize
 
 SAMPLE_ROWS = 10_000
 
@@ -13,15 +14,16 @@ SAMPLE_ROWS = 10_000
 def preview_categories(
     history: DataFrame, videos: DataFrame, size: int = SAMPLE_ROWS, seed: int = 0
 ) -> DataFrame:
-    """Each category's rows among ``size`` drawn views, scaled up to the whole history."""
+    """Each category's rows among ``size`` views drawn from a Parquet history, scaled up."""
     views = as_views(history, "user_id").select("video_id")
-    drawn = sample_exactly(views, size, seed).groupBy("video_id")
+    drawn = materialize(sample_exactly(views, size, seed), "preview")
+    # Both broadcasts hold at most ``size`` rows.
+    needed = videos.select("video_id", "category").join(F.broadcast(drawn), "video_id", "semi")
     population = row_count(views)
     scale = F.try_divide(population, F.least(population, F.lit(size)))
     return (
-        drawn.agg(F.count("*").alias("sample_rows"))
-        .join(videos.select("video_id", "category"), "video_id", "left")
+        drawn.join(F.broadcast(needed), "video_id", "left")
         .groupBy("category")
-        .agg(*totals("sample_rows"))
+        .agg(F.count("*").alias("sample_rows"))
         .withColumn("estimated_views", F.col("sample_rows") * scale)
     )

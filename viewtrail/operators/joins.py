@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from viewtrail.session import fits_broadcast, shuffle_partitions
+from viewtrail.session import fits_broadcast, plan_identity, shuffle_partitions
 from viewtrail.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -17,6 +17,10 @@ _PROBE_MIN_ROWS = 10
 _SHARES_PER_PARTITION = 4
 _SALTS_PER_SHARE = 8
 _TILE_ROWS = 2_048
+_PUSHED_KEYS = 1_000
+_REMEMBERED_PROBES = 64
+
+_probes: dict[tuple, dict] = {}
 
 
 class HotKeys:
@@ -33,7 +37,7 @@ class HotKeys:
         fingerprint = F.xxhash64(*typed)
         shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         sample = rows.select(fingerprint.alias("key")).sample(_PROBE_FRACTION, seed=0)
-        sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(shares + 1))
+        sizes = _largest_groups(sample, shares)
         limit = max(sizes.pop(None, 0) / shares, _PROBE_MIN_ROWS)
         self.fingerprints = [key for key, size in sizes.items() if size > limit]
         self.salted_keys = [*keys, _SALT] if self.fingerprints else list(keys)
@@ -86,6 +90,18 @@ def lookup(
     return hot.join(hot.scatter(facts), table, how)
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of the distinct ``keys``, a table of one column.
+
+    A few keys become a filter of the scan, which then skips most of a table sorted by them.
+    """
+    (name,) = keys.columns
+    few = [row[name] for row in keys.take(_PUSHED_KEYS + 1)]
+    if len(few) <= _PUSHED_KEYS:
+        return rows.where(F.col(name).isin(few))
+    return lookup(rows, keys, name, "semi")
+
+
 def with_user_and_video(
     views: DataFrame,
     users: DataFrame,
@@ -131,6 +147,20 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def _largest_groups(sample: DataFrame, count: int) -> dict[int | None, int]:
+    """The sizes of the largest groups by ``key``, falling, after the total under None.
+
+    The same keys of the same table are sampled only once. An outdated answer costs balance only.
+    """
+    asked = plan_identity(sample), count
+    if (sizes := _probes.get(asked)) is None:
+        sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(count + 1))
+        if len(_probes) >= _REMEMBERED_PROBES:
+            _probes.clear()
+        _probes[asked] = sizes
+    return dict(sizes)
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 

@@ -31,13 +31,14 @@ class RankedLists:
     def heads(self, located: DataFrame, depth: Column, *keep: str) -> DataFrame:
         """The first ``depth`` entries for each located request, beside its ``keep`` columns."""
         stop = F.col("list_start") + F.least("list_size", depth)
-        ranges = located.select(*keep, "list_start", stop.alias("list_stop"))
-        if not fits_broadcast(self.entries):
-            # The search for hot numbers would otherwise compute the requests a second time.
-            ranges = materialize(ranges, "ranges")
+        ranges = self.settled(located.select(*keep, "list_start", stop.alias("list_stop")))
         wanted = explode_range(ranges, F.col("list_start"), F.col("list_stop"), "number")
         return self.fetch(wanted.select(*keep, "number"))
 
+    def settled(self, requests: DataFrame) -> DataFrame:
+        """``requests``, stored if the search for hot numbers would compute them a second time."""
+        return requests if fits_broadcast(self.entries) else materialize(requests, "requests")
+
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Replace the ``number`` in each row by the entry that has it."""
         return lookup(wanted, self.entries, "number", "inner").drop("number")

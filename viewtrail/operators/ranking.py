@@ -22,9 +22,9 @@ def top_rows(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
     Without a limit all rows meet in one task, which suits only the groups of a one-file report;
     ``number_rows`` numbers large tables.
     """
-    kept = rows if limit is None else rows.orderBy(*order).limit(limit)
+    kept = rows.repartition(1) if limit is None else rows.orderBy(*order).limit(limit).coalesce(1)
     position = (F.monotonically_increasing_id() + 1).cast("int").alias("position")
-    return kept.coalesce(1).sortWithinPartitions(*order).select(position, "*")
+    return kept.sortWithinPartitions(*order).select(position, "*")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:

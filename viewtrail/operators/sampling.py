@@ -2,12 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.functions.draws import uniform
 from viewtrail.functions.measures import row_count
-from viewtrail.operators.ranges import explode_range
 
 
 def check_fraction(name: str, fraction: float) -> None:
@@ -22,15 +21,14 @@ def sample_by_key(rows: DataFrame, key: str, fraction: float, seed: int) -> Data
     return rows.where(uniform(seed, f"sample/{key}", key) < fraction)
 
 
-def sample_exactly(rows: DataFrame, size: int, seed: int) -> DataFrame:
+def sample_exactly(rows: DataFrame, size: int, seed: int, *identity: Column | str) -> DataFrame:
     """Draw ``size`` rows, or all if there are fewer, with equal chances and no replacement.
 
-    Identical rows are numbered so that each has a draw of its own; the lowest draws win.
+    Each row draws by its ``identity``, by default its place in the Parquet files that it is read
+    from. The lowest draws win, and only a shortlist of them leaves the scan.
     """
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    drawn = explode_range(copies, F.lit(0), F.col("_copies"), "_copy").withColumn(
-        "_draw", uniform(seed, "sample/rows", F.to_json(F.struct(*rows.columns)), "_copy")
-    )
+    place = (f"_metadata.{name}" for name in ("file_name", "file_size", "row_index"))
+    drawn = rows.withColumn("_draw", uniform(seed, "sample/rows", *(identity or place)))
     # By the Chernoff bound, fewer than ``size`` draws pass with a chance below exp(-50).
     expected = size + 10 * math.sqrt(size) + 100
     shortlist = drawn.where(F.col("_draw") * row_count(rows) < expected)

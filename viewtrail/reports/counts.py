@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail.functions.measures import totals
 from viewtrail.functions.viewing import as_views, view_month
 from viewtrail.operators.joins import lookup
 from viewtrail.sources.scratch import materialize_all
@@ -32,25 +33,40 @@ class ViewCounts:
     gender: str = "F"
 
     @cached_property
-    def per_user(self) -> DataFrame:
-        """Per user id, null included: the views, those with a video id, and the profile."""
-        counts = as_views(self.history).groupBy("user_id").agg(
+    def user_views(self) -> DataFrame:
+        """Per user id, null included: the views, and those with a video id."""
+        return as_views(self.history).groupBy("user_id").agg(
             F.count("user_id").alias("views"), F.count("video_id").alias("video_views")
         )
-        details = ("first", "last", "location", "resolution_preference", "occupation")
-        return counts.join(self.users.select("user_id", *details), "user_id", "left")
 
     @cached_property
-    def per_video(self) -> DataFrame:
-        """Per video id, null included: all views, rows and views from ``year`` on, and details."""
+    def per_user(self) -> DataFrame:
+        """``user_views`` with the attributes that users are grouped by."""
+        groups = self.users.select("user_id", "location", "resolution_preference", "occupation")
+        return self.user_views.join(groups, "user_id", "left")
+
+    @cached_property
+    def video_views(self) -> DataFrame:
+        """Per video id, null included: all views, and the rows and views from ``year`` on.
+
+        ``monthly`` has the views in each month of ``year``, null for a month without rows.
+        """
         is_recent = F.col("view_date") >= datetime.date(self.year, 1, 1)
-        counts = as_views(self.history).groupBy("video_id").agg(
+        is_view = F.isnotnull("user_id")
+        months = (datetime.date(self.year, month, 1) for month in range(1, 13))
+        monthly = (F.sum(F.when(F.col("month") == one, is_view.cast("int"))) for one in months)
+        return as_views(self.history).withColumn("month", view_month()).groupBy("video_id").agg(
             F.count("user_id").alias("views"),
             F.count_if(is_recent).alias("recent_rows"),
-            F.count_if(is_recent & F.isnotnull("user_id")).alias("recent_views"),
+            F.count_if(is_recent & is_view).alias("recent_views"),
+            F.array(*monthly).alias("monthly"),
         )
-        details = self.videos.select("video_id", "title", "category", "duration_bucket")
-        return counts.join(details, "video_id", "left")
+
+    @cached_property
+    def per_video(self) -> DataFrame:
+        """``video_views`` with the attributes that videos are grouped by."""
+        groups = self.videos.select("video_id", "category", "duration_bucket")
+        return self.video_views.join(groups, "video_id", "left")
 
     @cached_property
     def per_audience(self) -> DataFrame:
@@ -82,3 +98,7 @@ class ViewCounts:
         self.per_user, self.per_video, self.per_audience = materialize_all(
             user_views=self.per_user, video_views=self.per_video, audience_views=self.per_audience
         )
+        self.user_views, self.video_views = self.per_user, self.per_video
+        months = self.per_video.select(F.posexplode("monthly").alias("earlier", "views")).dropna()
+        first_day = F.add_months(F.lit(datetime.date(self.year, 1, 1)), "earlier")
+        self.per_month = months.groupBy(first_day.alias("first_day")).agg(*totals("views"))

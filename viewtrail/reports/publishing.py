@@ -85,6 +85,11 @@ def run_reports(
     return stack(*map(_overview, REPORTS, written))
 
 
+def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines of the published reports, as ``run_reports`` returns them."""
+    return stack(*(_overview(report, report.read(spark, output_dir)) for report in REPORTS))
+
+
 def _overview(report: Report, lines: DataFrame) -> DataFrame:
     """A report's lines, each named by its first label."""
     return lines.select(

@@ -10,9 +10,8 @@ from viewtrail.reports.counts import ViewCounts
 def busiest_users(counts: ViewCounts, limit: int = 10) -> DataFrame:
     """The users with the most rows that name a video, with name and location."""
     watched = F.col("video_views").alias("number_of_videos_watched")
-    users = counts.per_user.where(F.isnotnull("user_id"))
-    listed = users.select("user_id", "first", "last", "location", watched)
-    return top_rows(listed, [F.desc("number_of_videos_watched"), "user_id"], limit)
+    listed = counts.user_views.where(F.isnotnull("user_id")).select("user_id", watched)
+    return _leaders(listed, counts.users.select("user_id", "first", "last", "location"), limit)
 
 
 def locations(counts: ViewCounts) -> DataFrame:
@@ -34,9 +33,9 @@ def duration_buckets(counts: ViewCounts, limit: int = 4) -> DataFrame:
 
 def recent_hits(counts: ViewCounts, limit: int = 10) -> DataFrame:
     """The videos most viewed since the reported year began, with their titles."""
-    viewed = counts.per_video.where(F.isnotnull("video_id") & (F.col("recent_rows") > 0))
-    listed = viewed.select("video_id", "title", F.col("recent_views").alias("view_count"))
-    return top_rows(listed, [F.desc("view_count"), "video_id"], limit)
+    viewed = counts.video_views.where(F.isnotnull("video_id") & (F.col("recent_rows") > 0))
+    listed = viewed.select("video_id", F.col("recent_views").alias("view_count"))
+    return _leaders(listed, counts.videos.select("video_id", "title"), limit)
 
 
 def resolutions(counts: ViewCounts, limit: int = 3) -> DataFrame:
@@ -69,6 +68,16 @@ def occupations(counts: ViewCounts) -> DataFrame:
     return _ranking(counts.per_user, "occupation", "views", "view_count")
 
 
+def _leaders(counts: DataFrame, details: DataFrame, limit: int) -> DataFrame:
+    """The ids with the highest counts. Only these few are broadcast to fetch their details."""
+    key, measure = counts.columns
+    order = [F.desc(measure), key]
+    leaders = counts.orderBy(*order).limit(limit)
+    fetched = details.join(F.broadcast(leaders), key, "semi")
+    described = leaders.join(F.broadcast(fetched), key, "left")
+    return top_rows(described.select(*details.columns, measure), order, limit)
+
+
 def _ranking(
     counts: DataFrame,
     label: str,

@@ -60,6 +60,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(size) <= limit
 
 
+def plan_identity(rows: DataFrame) -> int:
+    """A hash that is equal for frames that the optimizer reduces to the same plan."""
+    return rows._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
