@@ -29,6 +29,7 @@ JOBS = [
     (activity.run_chart_stream, (), "watch_history", sql.STREAM_TRENDING_VIDEOS),
     (activity.run_streak_stream, (), "watch_history", sql.STREAM_VIEWING_STREAKS),
     (counting.run_count_stream, BOTH, "watch_history", sql.STREAM_NB_COUNTS),
+    (monitoring.run_recall_stream, BOTH, "watch_history", sql.STREAM_NB_ONLINE_SCORING),
 ]
 
 

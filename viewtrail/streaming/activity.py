@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.measures import holds, totals
 from viewtrail.functions.viewing import as_views, is_late, minutes_watched
-from viewtrail.operators.joins import lookup
+from viewtrail.operators.joins import among, lookup
 from viewtrail.operators.ranking import top_per_group
-from viewtrail.operators.stacking import stack, sum_by
+from viewtrail.operators.stacking import stack
 from viewtrail.schemas import DATE, DOUBLE, INT, LONG, TEXT, VIDEO, record
 from viewtrail.sources.arrivals import Arrivals
 from viewtrail.sources.files import child
+from viewtrail.sources.folds import Fold
 from viewtrail.sources.formats import read_table
 from viewtrail.sources.scratch import materialize
 from viewtrail.sources.versioned import VersionedTable
@@ -24,6 +25,7 @@ STREAK = record(user_id=LONG, start_date=DATE, end_date=DATE, day_count=INT, vie
 
 # Windows are counted from Thursday, 1 January 1970; this offset makes them start on Mondays.
 _TO_MONDAY = "4 days"
+_NET_STREAKS = Fold(STREAK.names[:-1], cancelled_by="view_count")
 
 
 def run_daily_stream(
@@ -35,7 +37,7 @@ def run_daily_stream(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep views and minutes per day and category in ``daily``; late rows correct past days."""
-    add_up = sum_by("view_date", "category")
+    add_up = Fold(["view_date", "category"])
     table = VersionedTable(spark, child(output_dir, "daily"), DAILY_TOTAL, add_up)
 
     def commit(history: DataFrame, tag: str) -> None:
@@ -89,16 +91,16 @@ def run_streak_stream(
     A batch writes only what changed: new streaks, and negative rows that cancel the streaks
     they extend or join.
     """
-    table = VersionedTable(spark, child(output_dir, "streaks"), STREAK, _net_streaks)
+    table = VersionedTable(spark, child(output_dir, "streaks"), STREAK, _NET_STREAKS)
 
     def commit(history: DataFrame, tag: str) -> None:
         visits = as_views(history, "user_id", "view_date").groupBy("user_id", "view_date")
         days = materialize(visits.agg(F.count("*").alias("view_count")), "viewing_days")
         active = days.select("user_id").distinct()
-        old = table.read(lambda streaks: streaks.join(active, "user_id", "semi"))
+        old = table.read(lambda streaks: among(streaks, active))
         spans = days.withColumns(dict.fromkeys(["start_date", "end_date"], F.col("view_date")))
         cancelled = old.withColumn("view_count", -F.col("view_count"))
-        table.append(_net_streaks(stack(join_streaks(stack(old, spans)), cancelled)), tag)
+        table.append(_NET_STREAKS(stack(join_streaks(stack(old, spans)), cancelled)), tag)
 
     arriving = Arrivals(spark, history_path, pace.files_per_batch).views()
     run_stream(arriving, commit, output_dir, pace)
@@ -122,7 +124,3 @@ def join_streaks(spans: DataFrame) -> DataFrame:
         .withColumn("day_count", F.datediff("end_date", "start_date") + 1)
         .select(*STREAK.names)
     )
-
-
-def _net_streaks(rows: DataFrame) -> DataFrame:
-    return rows.transform(sum_by(*STREAK.names[:-1])).where(F.col("view_count") != 0)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.viewing import as_views
 from viewtrail.operators.joins import with_user_and_video
-from viewtrail.operators.stacking import sum_by
 from viewtrail.schemas import LONG, TEXT, USER, VIDEO, record
 from viewtrail.sources.arrivals import Arrivals
 from viewtrail.sources.files import child
+from viewtrail.sources.folds import Fold
 from viewtrail.sources.formats import read_table
 from viewtrail.sources.scratch import materialize
 from viewtrail.sources.versioned import VersionedTable
@@ -32,7 +32,7 @@ def run_count_stream(
 
     Returns the counts with the user's total and the log chance of each value.
     """
-    add_up = sum_by("user_id", *VALUE)
+    add_up = Fold(["user_id", *VALUE])
     table = VersionedTable(spark, child(output_dir, "counts"), VALUE_COUNT, add_up)
 
     def commit(new_pairs: DataFrame, tag: str) -> None:

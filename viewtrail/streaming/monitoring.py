@@ -1,7 +1,7 @@
 """Live recall of the watch model: score each arriving view first, and learn from it afterwards.
 
-A view is scored by the model of all earlier batches and of the earlier load days in its own
-batch. Catching up on months of files therefore gives the same figures as a batch every day.
+A view is scored by the model of all earlier load days. When rows of an older day arrive, their
+users' later days are scored again, so the figures do not depend on the order or size of batches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.measures import or_zero, total_if, totals
 from viewtrail.functions.viewing import as_views, load_day
-from viewtrail.operators.joins import lookup, spread
+from viewtrail.operators.joins import among, lookup, spread
 from viewtrail.operators.stacking import stack, sum_by
-from viewtrail.schemas import DATE, LONG, USER, VIDEO, record
+from viewtrail.schemas import DATE, INT, LONG, USER, VIDEO, record
 from viewtrail.sources.arrivals import Arrivals
 from viewtrail.sources.files import child
+from viewtrail.sources.folds import Fold
 from viewtrail.sources.formats import read_table
 from viewtrail.sources.scratch import materialize, materialize_all
 from viewtrail.sources.versioned import VersionedTable
@@ -23,7 +24,7 @@ from viewtrail.watchmodel.examples import priors
 from viewtrail.watchmodel.scoring import DECISION_MARGIN
 from viewtrail.watchmodel.training import log_chance
 
-LEARNED_PAIR = record(user_id=LONG, video_id=LONG, view_count=LONG)
+LEARNED_PAIR = record(user_id=LONG, video_id=LONG, day=INT, view_count=LONG)
 DAILY_RECALL = record(load_date=DATE, view_count=LONG, scored_views=LONG, predicted_views=LONG)
 
 # A user with more rows of day and kind than this in one batch is shared among tasks.
@@ -31,7 +32,7 @@ BUSY_LESSONS = 20_000
 
 _PAIR = ("user_id", "video_id")
 _PERIOD_DAYS = 16
-# Earlier batches and periods count as one day before any real one.
+# Days that need no scoring count as one day before any real one.
 _EARLIER = -(2**30)
 
 
@@ -50,8 +51,8 @@ def run_recall_stream(
     Per load day, ``view_count`` covers the views of known users and videos, ``scored_views``
     those whose user had a model by then, and ``predicted_views`` those that it expected.
     """
-    recall = VersionedTable(spark, child(output_dir, "recall"), DAILY_RECALL, sum_by("load_date"))
-    learned = VersionedTable(spark, child(output_dir, "pairs"), LEARNED_PAIR, sum_by(*_PAIR))
+    recall = VersionedTable(spark, child(output_dir, "recall"), DAILY_RECALL, Fold(["load_date"]))
+    learned = VersionedTable(spark, child(output_dir, "pairs"), LEARNED_PAIR, Fold([*_PAIR, "day"]))
 
     def commit(history: DataFrame, tag: str) -> None:
         catalogue = split_catalogue(read_table(spark, videos_path, VIDEO))
@@ -63,11 +64,18 @@ def run_recall_stream(
             arrivals=lookup(counts, users, "user_id", "semi", probe=views),
         )
         active = arrivals.select("user_id").distinct()
-        earlier = learned.read(lambda pairs: lookup(pairs, active, "user_id", "semi"))
-        timeline = stack(arrivals, earlier.withColumn("day", F.lit(_EARLIER)))
-        # The scores go first: were the batch learned first, a replay would score it on itself.
-        recall.append(_daily_recall(timeline, catalogue, vocabulary, smoothing), tag)
-        learned.append(arrivals.drop("day").transform(learned.fold), tag)
+        first_day = arrivals.agg(F.min("day")).first()[0]
+        day = F.when(F.col("day") >= first_day, F.col("day")).otherwise(_EARLIER)
+        stored = learned.read(lambda pairs: among(pairs, active))
+        known = materialize(stored.withColumn("day", day), "known_pairs")
+        change = _daily_recall(stack(arrivals, known), catalogue, vocabulary, smoothing)
+        if not known.where(F.col("day") > _EARLIER).isEmpty():
+            outdated = _daily_recall(known, catalogue, vocabulary, smoothing)
+            taken_back = {name: -F.col(name) for name in DAILY_RECALL.names[1:]}
+            change = recall.fold(stack(change, outdated.withColumns(taken_back)))
+        # The scores go first: were the batch learned first, a replay would count it twice.
+        recall.append(change, tag)
+        learned.append(arrivals, tag)
 
     history = Arrivals(spark, history_path, pace.files_per_batch).views()
     run_stream(history, commit, output_dir, pace)
