@@ -7,10 +7,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import day, frame, view
-from tests.comparing import assert_same_rows
+from tests.building import day, frame, view, write_site
+from tests.comparing import assert_matches_sql, assert_same_rows
+from viewtrail.graph import related, sql
 from viewtrail.graph.coviewing import CoViewing
 from viewtrail.schemas import LOGGED_VIEW
+from viewtrail.sources.site import Site
 
 
 @pytest.mark.parametrize("day_limit", [0, 6])
@@ -27,10 +29,23 @@ def test_heavy_users_are_counted_exactly(spark, salted_joins, day_limit):
             co_viewers[pair].add(user_id)
     rows = [view(who, video, when) for (who, when), videos in days.items() for video in videos]
 
-    pairs = CoViewing(frame(spark, rows * 2, LOGGED_VIEW), day_limit).pairs
+    viewing = CoViewing(frame(spark, rows * 2, LOGGED_VIEW), day_limit)
 
+    found = related.most_similar(viewing, limit=40).where("video_id < other_video_id")
     expected = [(*pair, len(users)) for pair, users in co_viewers.items() if len(users) > 1]
-    assert_same_rows(pairs.select("video_id", "other_video_id", "co_viewers"), expected)
+    assert_same_rows(found.select("video_id", "other_video_id", "co_viewers"), expected)
+
+
+def test_classes_of_crawled_videos_give_the_results_of_all_pairs(spark, tmp_path):
+    draw = random.Random(8)
+    crawls = {101: range(0, 40), 102: range(10, 60), 103: range(25, 80), 104: range(70, 90)}
+    rows = [view(who, video) for who, videos in crawls.items() for video in videos]
+    rows += [view(who, draw.randrange(90), day(1)) for who in range(60) for _ in range(3)]
+    rows += [view(who, video, day(video)) for video in (12, 30, 75) for who in range(45)]
+    site = write_site(tmp_path, history=rows)
+    viewing = CoViewing(Site(spark, site).history.read(), day_limit=6)
+    assert_matches_sql(related.most_similar(viewing), site, sql.CO_WATCHED_VIDEOS)
+    assert_matches_sql(related.clusters(viewing), site, sql.CO_WATCH_CLUSTERS)
 
 
 def test_a_crawler_with_billions_of_possible_pairs_is_not_paired_up(spark):
@@ -39,3 +54,13 @@ def test_a_crawler_with_billions_of_possible_pairs_is_not_paired_up(spark):
     crawler = spark.range(200_000).withColumns(everything)
     pairs = CoViewing(person.unionByName(crawler, allowMissingColumns=True)).pairs
     assert_same_rows(pairs.select("video_id", "other_video_id", "co_viewers"), [(3, 4, 2)])
+
+
+def test_three_crawlers_that_share_their_videos_are_not_paired_up(spark):
+    ids = {"wh_user_id": F.col("id") % 3, "wh_video_id": F.floor(F.col("id") / 3)}
+    viewing = CoViewing(spark.range(600_000).withColumns({**ids, "view_date": F.lit(day(0))}))
+    lowest_other = F.col("position") - (F.col("position") <= F.col("video_id")).cast("int")
+    is_right = F.col("other_video_id") == lowest_other
+    lists = related.most_similar(viewing).groupBy(is_right, "co_viewers")
+    assert_same_rows(lists.count(), [(True, 3, 1_000_000)])
+    assert_same_rows(related.clusters(viewing).drop("video_id").distinct(), [(0, 200_000)])

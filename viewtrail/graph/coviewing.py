@@ -1,18 +1,20 @@
 """Count the users who watched two videos on the same day, without pairing up huge days.
 
 A person's day holds a bounded number of videos, so pairing those is linear in the history. A
-shared screen or a crawler has no such bound, and its user is *heavy*. A pair counts only from
-two co-viewers on, so each video can hold back its heaviest viewer and every pair is still found
-through someone else (prefix filtering). Held-back users are then checked against the pairs
-found, which keeps the counts exact.
+shared screen or a crawler has no such bound, and its user is *heavy*. Videos that heavy users
+watched on exactly the same days form a *class*, and heavy users are counted per pair of classes.
+
+A pair counts only from two co-viewers on, so each class can also hold back its heaviest viewer
+and every pair is still found through someone else (prefix filtering). The pairs found are then
+counted exactly from their two calendars.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail.functions.measures import or_zero
 from viewtrail.functions.viewing import as_views
 from viewtrail.operators.joins import join_in_tiles, lookup, spread
-from viewtrail.operators.stacking import stack, sum_by
 from viewtrail.sources.scratch import materialize, materialize_all
 
 MIN_CO_VIEWERS = 2
@@ -23,10 +25,11 @@ _PAIR = ("video_id", "other_video_id")
 
 
 class CoViewing:
-    """The ``viewers`` of each video in the dated history, and the ``pairs`` watched together.
+    """The ``viewers`` of each video in the dated history, and what is watched together.
 
-    Each pair is listed once, lower id first, with its ``co_viewers`` and both videos' viewers.
-    ``day_limit`` only chooses how a user is processed; it never changes the result.
+    ``pairs`` has the pairs that an ordinary user watched, once each and lower id first, with all
+    their ``co_viewers`` and both videos' viewers. Those that only heavy users watched follow from
+    ``classes``, which is None without such users. ``day_limit`` only chooses between the two.
     """
 
     def __init__(self, history: DataFrame, day_limit: int = DAY_LIMIT):
@@ -37,60 +40,78 @@ class CoViewing:
             viewers=visits.groupBy("video_id").agg(F.count_distinct("user_id").alias("viewers")),
             heavy_users=long_days.groupBy("user_id").agg(F.max("count").alias("weight")),
         )
-        counts = _ordinary_counts(visits) if heavy.isEmpty() else _mixed_counts(visits, heavy)
+        self.classes = None if heavy.isEmpty() else HeavyClasses(visits, heavy, self.viewers)
+        if self.classes:
+            ordinary = _ordinary_counts(lookup(visits, heavy, "user_id", "anti"))
+            counts = self.classes.add_to(materialize(ordinary, "ordinary_pairs"))
+        else:
+            counts = _ordinary_counts(visits)
         pairs = materialize(counts.where(F.col("co_viewers") >= MIN_CO_VIEWERS), "co_viewers")
-        others = self.viewers.toDF("other_video_id", "other_viewers")
-        sized = lookup(pairs, self.viewers, "video_id", "inner")
-        self.pairs = lookup(sized, others, "other_video_id", "inner", probe=pairs)
+        self.pairs = _with_viewers(pairs, self.viewers)
+
+
+class HeavyClasses:
+    """The classes of the videos that heavy users watched, each named by its least viewed video.
+
+    ``members`` has each ``video_id`` with its ``viewers`` and ``class_id``. ``pairs`` is like that
+    of ``CoViewing``, but between the naming videos, counts only heavy users, and pairs a class
+    with itself too. Its count holds between any two members of the two classes.
+    """
+
+    def __init__(self, visits: DataFrame, heavy: DataFrame, viewers: DataFrame):
+        calendar = F.sort_array(F.collect_list(F.struct("weight", *_DAY))).alias("calendar")
+        calendars = lookup(visits, heavy, "user_id", "inner").groupBy("video_id").agg(calendar)
+        self._calendars = materialize(calendars.join(viewers, "video_id"), "calendars")
+        least_viewed = F.min(F.struct("viewers", "video_id"))["video_id"].alias("class_id")
+        named = materialize(self._calendars.groupBy("calendar").agg(least_viewed), "classes")
+        self.members, found = materialize_all(
+            class_members=lookup(self._calendars, named, "calendar").drop("calendar"),
+            class_candidates=_candidate_pairs(named),
+        )
+        counted = self.add_to(found.withColumn("co_viewers", F.lit(0).cast("long")))
+        pairs = materialize(counted.where(F.col("co_viewers") >= MIN_CO_VIEWERS), "class_pairs")
+        self.pairs = _with_viewers(pairs, viewers)
+
+    def add_to(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with the heavy users added to their ``co_viewers``."""
+        dated = pairs
+        for end in _PAIR:
+            calendars = self._calendars.select("video_id", "calendar").toDF(end, f"{end}_days")
+            dated = lookup(dated, calendars, end, probe=pairs)
+        shared = F.array_intersect(*(f"{end}_days" for end in _PAIR))
+        co_viewers = F.col("co_viewers") + or_zero(F.array_size(F.array_distinct(shared.user_id)))
+        return dated.select(*_PAIR, co_viewers.alias("co_viewers"))
 
 
 def _ordinary_counts(visits: DataFrame) -> DataFrame:
     """Co-viewers among users with short days. A user's repeats of a pair vanish in their task."""
     day = F.sort_array(F.collect_list("video_id")).alias("day")
     later = F.slice("day", F.col("at") + 2, F.size("day"))
-    return _count_users(
+    return (
         spread(visits, "user_id")
         .groupBy(*_DAY)
         .agg(day)
         .select("user_id", "day", F.posexplode("day").alias("at", "video_id"))
-        .withColumn("other_video_id", F.explode(later))
+        .select("user_id", "video_id", F.explode(later).alias("other_video_id"))
+        .distinct()
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("co_viewers"))
     )
 
 
-def _mixed_counts(visits: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Co-viewers among all users, for every pair that has one who is not held back."""
-    calendars = lookup(visits, heavy, "user_id", "inner").groupBy("user_id", "weight", "video_id")
-    calendars = materialize(calendars.agg(F.collect_list("view_date").alias("days")), "calendars")
-    heaviest = F.max_by("user_id", F.struct("weight", "user_id")).alias("user_id")
-    held = materialize(calendars.groupBy("video_id").agg(heaviest), "held_back")
+def _candidate_pairs(classes: DataFrame) -> DataFrame:
+    """The pairs of classes that share a day of a user whom neither holds back."""
 
-    rest = calendars.join(held, ["video_id", "user_id"], "anti").select(
-        "user_id", F.explode("days").alias("view_date"), "video_id"
-    )
-    rest = materialize(rest, "heavy_visits")
-    together = join_in_tiles(spread(rest, *rest.columns), rest.toDF(*_DAY, "other_video_id"), _DAY)
-    found = stack(
-        _ordinary_counts(lookup(visits, heavy, "user_id", "anti")),
-        _count_users(together.where(F.col("video_id") < F.col("other_video_id"))),
-    )
-    found = materialize(found.transform(sum_by(*_PAIR)), "candidate_pairs")
-    return stack(found, _held_back_counts(found, held, calendars)).transform(sum_by(*_PAIR))
-
-
-def _held_back_counts(found: DataFrame, held: DataFrame, calendars: DataFrame) -> DataFrame:
-    """For each pair found, how many of its up to two held-back users watched both on one day."""
-    suspects = found.select(*_PAIR)
-    for end in _PAIR:
-        suspects = lookup(suspects, held.toDF(end, f"{end}_held"), end, "inner", probe=found)
-    either = F.array_distinct(F.array(*(f"{end}_held" for end in _PAIR)))
-    checked = suspects.withColumn("user_id", F.explode(either))
-    for end in _PAIR:
-        days = calendars.select("user_id", "video_id", "days").toDF("user_id", end, f"{end}_days")
-        checked = lookup(checked, days, ["user_id", end], "inner")
-    confirmed = checked.where(F.arrays_overlap(*(f"{end}_days" for end in _PAIR)))
-    return confirmed.select(*_PAIR, F.lit(1).alias("co_viewers"))
-
-
-def _count_users(sightings: DataFrame) -> DataFrame:
-    once = sightings.select("user_id", *_PAIR).distinct()
-    return once.groupBy(*_PAIR).agg(F.count("*").alias("co_viewers"))
+    def is_offered(visit: Column) -> Column:
+        return visit.user_id != F.element_at("calendar", -1).user_id
+
+    offered = classes.select("class_id", F.inline(F.filter("calendar", is_offered)))
+    days = materialize(offered.select(*_DAY, F.col("class_id").alias("video_id")), "class_days")
+    together = join_in_tiles(spread(days, *days.columns), days.toDF(*_DAY, "other_video_id"), _DAY)
+    return together.where(F.col("video_id") <= F.col("other_video_id")).select(*_PAIR).distinct()
+
+
+def _with_viewers(pairs: DataFrame, viewers: DataFrame) -> DataFrame:
+    others = viewers.toDF("other_video_id", "other_viewers")
+    sized = lookup(pairs, viewers, "video_id", "inner")
+    return lookup(sized, others, "other_video_id", "inner", probe=pairs)

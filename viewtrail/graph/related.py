@@ -4,23 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.functions.measures import billionths
-from viewtrail.graph.coviewing import CoViewing
+from viewtrail.graph.coviewing import CoViewing, HeavyClasses
 from viewtrail.operators.components import connected_components
 from viewtrail.operators.joins import lookup
 from viewtrail.operators.ranking import top_per_group
+from viewtrail.sources.scratch import materialize
+
+_PAIR = ("video_id", "other_video_id")
+_ENDS = ("video_id", "viewers", "other_video_id", "other_viewers")
 
 
 def most_similar(viewing: CoViewing, limit: int = 5) -> DataFrame:
     """Each video's ``limit`` closest videos by the cosine of their same-day audiences."""
+    pairs = _both_ways(viewing.pairs)
+    if viewing.classes:
+        offered = pairs.unionByName(_closest_by_class(viewing.classes, limit))
+        pairs = offered.groupBy(*_ENDS).agg(F.max("co_viewers").alias("co_viewers"))
     cosine = F.col("co_viewers") / F.sqrt(F.col("viewers").cast("double") * F.col("other_viewers"))
-    ends = ("video_id", "other_video_id")
-    both_ways = viewing.pairs.select(
-        F.stack(F.lit(2), *ends, *reversed(ends)).alias(*ends),
-        "co_viewers",
-        cosine.alias("similarity"),
-    )
     order = [billionths(F.col("similarity")).desc(), "other_video_id"]
-    return top_per_group(both_ways, ["video_id"], order, limit).select(
+    return top_per_group(pairs.withColumn("similarity", cosine), ["video_id"], order, limit).select(
         "video_id", "position", "other_video_id", "co_viewers", "similarity"
     )
 
@@ -28,7 +30,9 @@ def most_similar(viewing: CoViewing, limit: int = 5) -> DataFrame:
 def clusters(viewing: CoViewing, one_in: int = 20) -> DataFrame:
     """Every video's cluster. Two videos are linked if ``one_in`` of each one's viewers saw both."""
     strong = one_in * F.col("co_viewers") >= F.greatest("viewers", "other_viewers")
-    links = viewing.pairs.where(strong).select("video_id", "other_video_id")
+    links = viewing.pairs.where(strong).select(*_PAIR)
+    if classes := viewing.classes:
+        links = links.union(_class_links(classes.members, classes.pairs.where(strong), one_in))
     members = connected_components(links).toDF("video_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     placed = viewing.viewers.join(members, "video_id", "left").select(
@@ -37,3 +41,35 @@ def clusters(viewing: CoViewing, one_in: int = 20) -> DataFrame:
     return lookup(placed, sizes, "cluster_id", probe=members).select(
         "video_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
     )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    turned = (*_ENDS[2:], *_ENDS[:2])
+    return pairs.select(F.stack(F.lit(2), *_ENDS, *turned).alias(*_ENDS), "co_viewers")
+
+
+def _closest_by_class(classes: HeavyClasses, limit: int) -> DataFrame:
+    """Each member's closest videos by heavy users alone, among which the least viewed win.
+
+    All members of a class share one list, one longer than ``limit`` as each may be on it itself.
+    """
+    leaders = top_per_group(classes.members, ["class_id"], ["viewers", "video_id"], limit + 1)
+    leaders = leaders.select("class_id", "video_id", "viewers").toDF("other_class", *_ENDS[2:])
+    partners = _both_ways(classes.pairs).select(*_PAIR, "co_viewers").distinct()
+    partners = materialize(partners.toDF("class_id", "other_class", "co_viewers"), "partners")
+    closeness = F.col("co_viewers") * F.col("co_viewers") / F.col("other_viewers")
+    offered = lookup(partners, leaders, "other_class", "inner")
+    lists = top_per_group(offered, ["class_id"], [closeness.desc(), "other_video_id"], limit + 1)
+    listed = lookup(classes.members, materialize(lists, "class_lists"), "class_id", "inner")
+    return listed.where(F.col("video_id") != F.col("other_video_id")).select(*_ENDS, "co_viewers")
+
+
+def _class_links(members: DataFrame, strong_pairs: DataFrame, one_in: int) -> DataFrame:
+    """Few links that connect the same videos as all the strong pairs between classes would.
+
+    Wherever a member is linked, so is its class's least viewed video, which can stand in for it.
+    """
+    reach = _both_ways(strong_pairs).groupBy(F.col("video_id").alias("class_id"))
+    limits = materialize(reach.agg((one_in * F.max("co_viewers")).alias("most")), "class_limits")
+    linked = lookup(members, limits, "class_id", "inner").where(F.col("viewers") <= F.col("most"))
+    return strong_pairs.select(*_PAIR).union(linked.select("video_id", "class_id"))
