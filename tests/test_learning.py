@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_same_rows, run_sql
-from viewtrail.learning import duration, forecast, interest, peers, queries
+from viewtrail.affinity import calibrating, rule
+from viewtrail.learning import duration, forecast, interest, peers, queries, segments
 from viewtrail.learning.regression import fit_linear
 from viewtrail.sources.site import Site
 
@@ -144,3 +145,21 @@ def test_held_out_data_does_not_reach_the_models(spark, small_site):
     )
     for got, expected in zip(blinded, outputs(history, history, history, users)):
         assert_same_rows(got, expected)
+
+
+def test_the_forecast_scans_only_the_months_that_it_uses(spark, small_site):
+    counts = forecast.monthly_counts(Site(spark, small_site).history.read(), queries.FORECAST_MONTH)
+    scan = counts._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    pushed = scan.metadata().apply("PushedFilters")
+    assert "GreaterThanOrEqual(view_date,2021-01-01), LessThan(view_date,2022-03-01)" in pushed
+
+
+def test_fits_that_do_not_settle_say_so(spark, small_site, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(calibrating, "_NEWTON_STEPS", 1)
+    with pytest.warns(RuntimeWarning, match="did not settle"):
+        queries.viewer_segments(spark, small_site)
+    counts = {"pair_count": 100, "watched_pairs": 1} | dict.fromkeys(rule.MATCH_TENTHS, True)
+    rates = spark.range(1).withColumns({name: F.lit(value) for name, value in counts.items()})
+    with pytest.warns(RuntimeWarning, match="did not settle"):
+        calibrating.learn_weights(rates)

@@ -1,5 +1,7 @@
 """Test the hand-set affinity, quota, age and duration rules against real viewing."""
 
+import warnings
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,5 +161,6 @@ def _fit_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarray)
         length = np.abs(design @ step).max(initial=0)
         weights += step / max(length, 1)
         if length < _NEWTON_TOLERANCE:
-            break
+            return weights
+    warnings.warn(f"the weights did not settle in {_NEWTON_STEPS} steps", RuntimeWarning)
     return weights

@@ -23,20 +23,9 @@ def forecast_views(history: DataFrame, videos: DataFrame, month: datetime.date)
     The model is fitted one month earlier, on the logarithm of views, and then moved forward.
     It never sees a row dated in ``month`` or later.
     """
-    months_ago = _months_before(month, "view_date")
-    ages = range(max(SPANS) + 2)
-    counts = (
-        as_views(history, "video_id")
-        .select("video_id", months_ago.alias("ago"))
-        .groupBy("video_id")
-        .pivot("ago", list(ages))
-        .count()
-    )
-    monthly = videos.join(counts, "video_id", "left").select(
-        "video_id",
-        _months_before(month, "posted_on").alias("age"),
-        *(or_zero(str(ago)).alias(f"views_{ago}") for ago in ages),
-    )
+    counts = monthly_counts(history, month)
+    dated = videos.select("video_id", _months_before(month, "posted_on").alias("age"))
+    monthly = dated.join(counts, "video_id", "left").fillna(0, counts.columns[1:])
     monthly = materialize(monthly, "monthly_views")
 
     last_month_days = (month.replace(day=1) - datetime.timedelta(days=1)).day
@@ -51,6 +40,18 @@ def forecast_views(history: DataFrame, videos: DataFrame, month: datetime.date)
     )
 
 
+def monthly_counts(history: DataFrame, month: datetime.date) -> DataFrame:
+    """Per video, ``views_<n>`` for each month that the model needs, ``n`` before ``month``."""
+    ages, months_ago = range(max(SPANS) + 2), _months_before(month, "view_date")
+    start, stop = (F.add_months(F.lit(month.replace(day=1)), by) for by in (-ages[-1], 1))
+    return (
+        as_views(history, "video_id")
+        .where((F.col("view_date") >= start) & (F.col("view_date") < stop))
+        .groupBy("video_id")
+        .agg(*(F.count_if(months_ago == ago).alias(f"views_{ago}") for ago in ages))
+    )
+
+
 def _months_before(month: datetime.date, day: str) -> Column:
     return 12 * (month.year - F.year(day)) + (month.month - F.month(day))
 

@@ -1,5 +1,7 @@
 """Divide the audience into segments by the mix of categories each user watches."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -35,7 +37,10 @@ def segment_viewers(
         k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_MOVE, predictionCol="segment"
     )
     features = {"features": array_to_vector("mix")}
-    placed = learner.fit(ordered.withColumns(features)).transform(mixes.withColumns(features))
+    model = learner.fit(ordered.withColumns(features))
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        warnings.warn(f"the segments did not settle in {_MAX_ITERATIONS} steps", RuntimeWarning)
+    placed = model.transform(mixes.withColumns(features))
 
     mean = F.array(*(F.avg(F.col("mix")[at]) for at in range(len(anyone["mix"]))))
     centres = placed.groupBy("segment").agg(mean.alias("centre"))
