@@ -65,7 +65,7 @@ def generate_history(
     stretches = materialize(_stretches(tastes, liked, shelves.extents), "stretches")
     orders = rule.with_bucket_quotas(users.select("user_id", "toleration_level", taste), quotas)
     wanted = F.col("quota").cast("long") - (0 if fill_quota else 1)
-    picks = shelves.fetch(_draw_numbers(orders, wanted, stretches, seed))
+    picks = shelves.fetch(shelves.settled(_draw_numbers(orders, wanted, stretches, seed)))
     days = F.floor(MEAN_DAYS + SPREAD_DAYS * standard_normal(seed, "view_date", *_VIEW))
     return picks.select(
         F.col("user_id").alias("wh_user_id"),
@@ -89,10 +89,12 @@ def run_history_generation(
     video_fraction: float = 1.0,
     seed: int = SAMPLE_SEED,
     fill_quota: bool = False,
+    long_buckets: Sequence[str] = rule.LONG_BUCKETS,
 ) -> DataFrame:
     """Sample users and videos into an experiment folder and write a history for them to ``wh``.
 
-    The returned views also tell their ``weight_bucket`` and ``slot``.
+    Videos in ``long_buckets`` are watched as far as the user's tolerance goes. The returned views
+    also tell their ``weight_bucket`` and ``slot``.
     """
     experiment = Experiment(experiment_dir)
     users, videos = freeze_samples(
@@ -100,7 +102,8 @@ def run_history_generation(
     )
     categories = read_table(spark, categories_path, schemas.CATEGORY)
     quotas = read_table(spark, quotas_path, schemas.QUOTA)
-    views = generate_history(users, videos, categories, quotas, seed, fill_quota)
+    drawn = generate_history(users, videos, categories, quotas, seed, fill_quota, long_buckets)
+    views = materialize(drawn, "views")
     write_csv(views.select(*schemas.VIEW.names), experiment.history)
     return views
 
@@ -149,13 +152,14 @@ def _cuts(spans: DataFrame, name: str) -> DataFrame:
 def _draw_numbers(orders: DataFrame, wanted: Column, stretches: DataFrame, seed: int) -> DataFrame:
     """One row per view to make, with the ``number`` of its video."""
     supply = stretches.where(F.col("before") == 0).select(*_BUCKET, "supply")
-    filled = lookup(orders.where(wanted > 0), supply, _BUCKET, "inner")
+    asked = orders.where(wanted > 0)
+    filled = lookup(asked, supply, _BUCKET, "inner")
     filled = filled.withColumn("picks", F.least(wanted, "supply")).drop("quota")
     slots = explode_range(filled, F.lit(1), F.col("picks") + 1, "slot")
     placed = slots.withColumn("place", _place(seed)).drop("supply", "picks")
     into_stretch = F.col("place") - F.col("before")
     return (
-        lookup(placed, stretches, _BUCKET, "inner")
+        lookup(placed, stretches, _BUCKET, "inner", probe=asked)
         .where((into_stretch >= 0) & (into_stretch < F.col("length")))
         .select(*_VIEW, "toleration_level", (F.col("start") + into_stretch).alias("number"))
     )

@@ -2,12 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewtrail.functions.parsing import decimal_number, exact_time, split_csv_lines, whole_number
 from viewtrail.operators.rules import Rules, count_violations, first_broken
+from viewtrail.schemas import DELIVERED_LINE, USER
 from viewtrail.sources.deliveries import read_lines
 from viewtrail.sources.files import child
-from viewtrail.sources.formats import write_csv, write_parquet
+from viewtrail.sources.folds import last_delivered
+from viewtrail.sources.formats import write_csv_all, write_parquet
+from viewtrail.sources.scratch import materialize
 
 # The fields of a delivered line, in order, after its running index.
 USER_FIELDS = (
@@ -27,6 +31,7 @@ USER_FIELDS = (
     "interest",
     "url",
 )
+CLEAN_USER = StructType([DELIVERED_LINE["line_id"], *(USER[name] for name in USER_FIELDS)])
 
 # What a valid user looks like, and the word that marks a header line.
 USER_URL = "http://video.example/user="
@@ -94,11 +99,23 @@ def rule_violations(lines: DataFrame, url_mark: str = USER_URL) -> DataFrame:
 
 
 def run_user_cleaning(
-    spark: SparkSession, lines_path: str, output_dir: str, *, url_mark: str = USER_URL
+    spark: SparkSession,
+    lines_path: str,
+    output_dir: str,
+    *,
+    url_mark: str = USER_URL,
+    latest_dir: str | None = None,
 ) -> DataFrame:
-    """Validate delivered user lines and write the clean users as CSV to ``user``."""
-    users = accepted_users(judge_user_lines(read_lines(spark, lines_path), url_mark))
-    return write_csv(users.drop("loaded_at"), child(output_dir, "user"))
+    """Validate delivered user lines and write the clean users as CSV to ``user``.
+
+    ``latest_dir`` gets the last version of each user too.
+    """
+    users, latest = accepted_users(judge_user_lines(read_lines(spark, lines_path), url_mark)), {}
+    if latest_dir:
+        users = materialize(users, "users")
+        versions = last_delivered("user_id", "line_id")(users.dropna(subset="user_id"))
+        latest[latest_dir] = versions.select(*USER.names)
+    return write_csv_all({child(output_dir, "user"): users.select(*CLEAN_USER.names), **latest})[0]
 
 
 def run_user_quarantine(

@@ -12,7 +12,9 @@ from viewtrail.operators.rules import Rules, first_broken
 from viewtrail.schemas import VIDEO
 from viewtrail.sources.deliveries import read_video_rows
 from viewtrail.sources.files import child
-from viewtrail.sources.formats import write_csv, write_parquet
+from viewtrail.sources.folds import last_delivered
+from viewtrail.sources.formats import write_csv_all, write_parquet
+from viewtrail.sources.scratch import materialize
 
 # The text that the URL of a valid video contains.
 VIDEO_URL = "http://video.example/videoId"
@@ -44,14 +46,23 @@ def rejected_videos(rows: DataFrame, url_mark: str = VIDEO_URL) -> DataFrame:
 
 
 def run_video_cleaning(
-    spark: SparkSession, rows_path: str, output_dir: str, *, url_mark: str = VIDEO_URL
+    spark: SparkSession,
+    rows_path: str,
+    output_dir: str,
+    *,
+    url_mark: str = VIDEO_URL,
+    latest_dir: str | None = None,
 ) -> DataFrame:
     """Validate delivered videos and write the clean ones as CSV to ``video``.
 
     The files hold no running index; the returned rows keep ``row_id`` to tell repeats apart.
+    ``latest_dir`` gets the last version of each video too.
     """
-    videos = accepted_videos(read_video_rows(spark, rows_path), url_mark)
-    write_csv(videos.select(*VIDEO.names), child(output_dir, "video"))
+    videos = materialize(accepted_videos(read_video_rows(spark, rows_path), url_mark), "videos")
+    outputs = {child(output_dir, "video"): videos}
+    if latest_dir:
+        outputs[latest_dir] = last_delivered("video_id", "row_id")(videos.dropna(subset="video_id"))
+    write_csv_all({folder: rows.select(*VIDEO.names) for folder, rows in outputs.items()})
     return videos.select("row_id", *VIDEO.names)
 
 

@@ -14,10 +14,13 @@ from viewtrail.cleaning.users import run_user_cleaning, run_user_quarantine
 from viewtrail.cleaning.videos import run_video_cleaning, run_video_quarantine
 from viewtrail.cleaning.views import run_history_load
 from viewtrail.dimensions.categories import run_category_build
-from viewtrail.dimensions.quotas import run_quota_build
+from viewtrail.dimensions.interests import run_interest_draw
+from viewtrail.dimensions.quotas import run_quota_build, run_quota_draw
 from viewtrail.estimates.sketches import run_reach_build
 from viewtrail.plans.end_to_end import run_end_to_end
 from viewtrail.plans.named import run_query
+from viewtrail.plans.refresh import run_delivery_refresh
+from viewtrail.plans.seeding import run_seeded_experiment
 from viewtrail.plans.stages import StageFailed
 from viewtrail.reports.publishing import run_reports
 from viewtrail.session import build_session
@@ -27,6 +30,8 @@ from viewtrail.watchmodel import jobs as model
 
 JOBS: dict[str, Callable] = {
     "run": run_end_to_end,
+    "refresh": run_delivery_refresh,
+    "seed-experiment": run_seeded_experiment,
     "query": run_query,
     "clean-users": run_user_cleaning,
     "clean-videos": run_video_cleaning,
@@ -35,10 +40,13 @@ JOBS: dict[str, Callable] = {
     "load-history": run_history_load,
     "build-categories": run_category_build,
     "build-quotas": run_quota_build,
+    "draw-quotas": run_quota_draw,
+    "draw-interests": run_interest_draw,
     "sample": run_sampling,
     "generate-history": run_history_generation,
     "report": run_reports,
     "predict": model.run_prediction,
+    "predict-and-judge": model.run_judged_prediction,
     "evaluate": model.run_evaluation,
     "evaluate-saved": model.run_saved_evaluation,
     "experiment": model.run_experiment,
@@ -105,7 +113,9 @@ def _add_arguments(command: argparse.ArgumentParser, target: Callable) -> None:
         elif kind is bool:
             command.add_argument(option, action="store_true")
         else:
-            command.add_argument(option, type=kind, default=default, help="default: %(default)s")
+            count = "*" if typing.get_origin(parameter.annotation) is Sequence else None
+            shown = "default: %(default)s"
+            command.add_argument(option, type=kind, nargs=count, default=default, help=shown)
 
 
 def _bind(target: Callable, given: dict) -> dict:

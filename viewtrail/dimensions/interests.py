@@ -1,10 +1,14 @@
 """Give users an interest drawn from the categories that suit their age."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtrail import schemas
 from viewtrail.functions.draws import index_below
 from viewtrail.operators.ages import with_fitting_categories
+from viewtrail.sources.experiment import Experiment
+from viewtrail.sources.files import check_apart
+from viewtrail.sources.formats import read_table, write_csv
 
 # A category suits the ages within this many ``sd`` of its target age.
 SUITING_SPREADS = 2
@@ -12,14 +16,29 @@ SUITING_SPREADS = 2
 
 def assign_interests(users: DataFrame, categories: DataFrame, seed: int = 0) -> DataFrame:
     """Each user's candidate categories and the one drawn. A user whom none suits may get any."""
-    everything = categories.agg(F.sort_array(F.collect_list("category"))).scalar()
-    people = with_fitting_categories(users.select("user_id", "age"), categories, SUITING_SPREADS)
-    offered = people.withColumn("choice", F.coalesce("fitting", everything))
-    drawn = index_below(F.size("choice"), seed, "interest", "user_id").cast("int")
-    return offered.select(
+    return _with_draws(users.select("user_id", "age"), categories, seed).select(
         "user_id",
         F.size("choice").alias("candidate_count"),
         F.array_join("choice", "|").alias("candidates"),
         F.isnull("fitting").alias("fallback"),
-        F.get("choice", drawn).alias("assigned_interest"),
+        F.col("interest").alias("assigned_interest"),
     )
+
+
+def run_interest_draw(
+    spark: SparkSession, users_path: str, categories_path: str, output_dir: str, *, seed: int = 0
+) -> DataFrame:
+    """Write all users, each with a drawn ``interest`` in place of their own, as CSV to ``user``."""
+    folder = Experiment(output_dir).users
+    check_apart(spark, users_path, folder)
+    users = read_table(spark, users_path, schemas.USER)
+    drawn = _with_draws(users, read_table(spark, categories_path, schemas.CATEGORY), seed)
+    return write_csv(drawn.select(*schemas.USER.names), folder)
+
+
+def _with_draws(users: DataFrame, categories: DataFrame, seed: int) -> DataFrame:
+    everything = categories.agg(F.sort_array(F.collect_list("category"))).scalar()
+    people = with_fitting_categories(users, categories, SUITING_SPREADS)
+    offered = people.withColumn("choice", F.coalesce("fitting", everything))
+    drawn = index_below(F.size("choice"), seed, "interest", "user_id").cast("int")
+    return offered.withColumn("interest", F.get("choice", drawn))

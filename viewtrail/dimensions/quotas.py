@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail import schemas
-from viewtrail.functions.draws import uniform
+from viewtrail.functions.draws import standard_normal, uniform
 from viewtrail.sources.files import check_apart, child
 from viewtrail.sources.formats import read_table, write_csv
 
 LOW_SHARE = 0.05
 MID_SHARE = 0.35
 DEFAULT_TOTAL = 100
+# The standard deviation of drawn totals, as a share of their mean.
+TOTAL_SPREAD = 0.05
 
 # The least and the most of a quota, in percent, that the low and the mid bucket should take.
 LOW_PERCENT_RANGE = (0, 10)
@@ -65,6 +67,23 @@ def run_quota_build(
     return write_csv(split_by_shares(wanted, low_share, mid_share), folder)
 
 
+def run_quota_draw(
+    spark: SparkSession,
+    users_path: str,
+    output_dir: str,
+    *,
+    seed: int = 0,
+    mean_total: int = DEFAULT_TOTAL,
+) -> DataFrame:
+    """Draw a total around the mean and a split of it for every user, as CSV to ``quotas``."""
+    if mean_total < 0:
+        raise ValueError(f"the mean total must not be negative, got {mean_total}")
+    deviation = TOTAL_SPREAD * mean_total * standard_normal(seed, "total", "user_id")
+    total = F.floor(F.abs(mean_total + deviation)).cast("int").alias("views_req_for_user")
+    wanted = read_table(spark, users_path, schemas.USER).select("user_id", total)
+    return write_csv(split_at_random(wanted, seed), child(output_dir, "quotas"))
+
+
 def _split(wanted: DataFrame, low_share: Column, mid_share: Column) -> DataFrame:
     total = F.col("views_req_for_user")
     low, mid = (F.floor(total * share).cast("int") for share in (low_share, mid_share))

@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtrail.learning import duration, forecast, interest, peers, segments
+from viewtrail.learning import comparing, duration, forecast, interest, peers, segments
 from viewtrail.sources.site import Site
 
 # The views, the accounts and the month that are kept out of training.
@@ -38,3 +38,10 @@ def forecast_video_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's forecast views for February 2022, beside the actual ones."""
     site = Site(spark, data_dir)
     return forecast.forecast_views(site.history.read(), site.videos.read(), FORECAST_MONTH)
+
+
+def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the affinity rules, the watch model and popularity foresee later viewing."""
+    site = Site(spark, data_dir)
+    tables = *site.viewing(), site.categories.read()
+    return comparing.compare_recommenders(*tables, VIEWS_HELD_OUT_FROM)

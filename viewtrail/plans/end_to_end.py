@@ -1,26 +1,24 @@
 """The whole run below one base folder: clean, sample, build a history, report, train, evaluate."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.affinity.generating import run_history_generation
+from viewtrail.affinity.rule import LONG_BUCKETS
 from viewtrail.affinity.sampling import SAMPLE_FRACTION
-from viewtrail.cleaning.users import USER_URL
-from viewtrail.cleaning.videos import VIDEO_URL
+from viewtrail.cleaning.users import CLEAN_USER, USER_URL, run_user_cleaning
+from viewtrail.cleaning.videos import VIDEO_URL, run_video_cleaning
 from viewtrail.operators.stacking import stack, sum_by
 from viewtrail.plans.stages import Progress, Stage
 from viewtrail.reports.publishing import REPORTS, run_reports
 from viewtrail.schemas import USER, VIDEO, VIEW
 from viewtrail.session import run_together
-from viewtrail.sources.deliveries import read_lines, read_video_rows
 from viewtrail.sources.experiment import Experiment
 from viewtrail.sources.files import child, exists
-from viewtrail.sources.formats import read_csv, write_csv
-from viewtrail.sources.scratch import materialize
-from viewtrail.upkeep.upserts import Entity, user_entity, video_entity
+from viewtrail.sources.formats import read_csv
 from viewtrail.watchmodel import jobs
 from viewtrail.watchmodel.predicting import read_predictions
 from viewtrail.watchmodel.settings import Settings
@@ -33,8 +31,11 @@ def run_end_to_end(
     input_dir: str | None = None,
     user_fraction: float = SAMPLE_FRACTION,
     video_fraction: float = SAMPLE_FRACTION,
+    long_buckets: Sequence[str] = LONG_BUCKETS,
     keep_fraction: float = 1.0,
     smoothing: float = 1.0,
+    normalized: bool = False,
+    watched_scope: str = "all",
     experiment: str = jobs.DEFAULT_EXPERIMENT,
     user_url_mark: str = USER_URL,
     video_url_mark: str = VIDEO_URL,
@@ -46,18 +47,24 @@ def run_end_to_end(
     ``raw_videos``, ``user_quotas`` and ``categories``. Returns the ``row_count`` read back from
     each ``output``. With ``only``, that one stage is run again and nothing is returned.
     """
+    model = {
+        "keep_fraction": keep_fraction,
+        "smoothing": smoothing,
+        "normalized": normalized,
+        "watched_scope": watched_scope,
+    }
+    predictions = jobs.prediction_folder(base_dir, experiment, Settings(**model))
+    layout = _Layout(spark, base_dir, input_dir or child(base_dir, "raw"), predictions)
     options = {
-        "clean_users": {"url_mark": user_url_mark},
-        "clean_videos": {"url_mark": video_url_mark},
-        "history": {"user_fraction": user_fraction, "video_fraction": video_fraction},
-        "predictions": {
-            "keep_fraction": keep_fraction,
-            "smoothing": smoothing,
-            "experiment": experiment,
+        "clean_users": {"url_mark": user_url_mark, "latest_dir": layout.latest.users},
+        "clean_videos": {"url_mark": video_url_mark, "latest_dir": layout.latest.videos},
+        "history": {
+            "user_fraction": user_fraction,
+            "video_fraction": video_fraction,
+            "long_buckets": long_buckets,
         },
+        "predictions": {**model, "experiment": experiment},
     }
-    predictions = jobs.prediction_folder(base_dir, experiment, Settings(keep_fraction, smoothing))
-    layout = _Layout(spark, base_dir, input_dir or child(base_dir, "raw"), predictions)
     steps, progress = layout.steps(options), Progress(spark, base_dir)
     if only:
         stages = {stage.name: stage for step in steps for stage in step}
@@ -83,20 +90,20 @@ class _Layout:
     def steps(self, options: dict[str, dict]) -> list[list[Stage]]:
         """The stages in order; those of one step are independent of each other."""
         clean, latest, sample, base = self.clean, self.latest, self.sample, self.base_dir
-        lines, rows, quotas, categories = map(
-            self._input, ("raw_user_lines", "raw_videos", "user_quotas", "categories")
-        )
+        given = [*map(self._input, ("raw_user_lines", "raw_videos", "user_quotas", "categories"))]
+        lines, rows, quotas, categories = given
         population = categories, latest.users, latest.videos, quotas, sample.folder
         viewing = categories, sample.users, sample.videos, sample.history, base
         learning, judging = (sample.folder, base), (self.predictions, base)
 
         def stage(name: str, job: Callable, paths: tuple[str, ...], *after: str) -> Stage:
-            return Stage(name, job, paths, options.get(name, {}), after)
+            inputs = tuple(path for path in paths if path in given)
+            return Stage(name, job, paths, options.get(name, {}), after, inputs)
 
         return [
             [
-                stage("clean_users", _clean_users, (lines, clean.users, latest.users)),
-                stage("clean_videos", _clean_videos, (rows, clean.videos, latest.videos)),
+                stage("clean_users", run_user_cleaning, (lines, clean.folder)),
+                stage("clean_videos", run_video_cleaning, (rows, clean.folder)),
             ],
             [stage("history", run_history_generation, population, "clean_users", "clean_videos")],
             [
@@ -110,7 +117,7 @@ class _Layout:
         """The number of data rows in each written output."""
         spark = self.spark
         outputs = {
-            "clean_users": read_csv(spark, self.clean.users, USER),
+            "clean_users": read_csv(spark, self.clean.users, CLEAN_USER),
             "clean_videos": read_csv(spark, self.clean.videos, VIDEO),
             "sampled_users": read_csv(spark, self.sample.users, USER),
             "sampled_videos": read_csv(spark, self.sample.videos, VIDEO),
@@ -129,22 +136,3 @@ class _Layout:
         folder = child(self.input_dir, name)
         files = (f"{folder}.{kind}" for kind in ("parquet", "csv"))
         return next((path for path in files if exists(self.spark, path)), folder)
-
-
-def _clean_users(spark: SparkSession, lines_path: str, *outputs: str, url_mark: str) -> None:
-    _write_versions(user_entity(url_mark), read_lines(spark, lines_path), *outputs)
-
-
-def _clean_videos(spark: SparkSession, rows_path: str, *outputs: str, url_mark: str) -> None:
-    _write_versions(video_entity(url_mark), read_video_rows(spark, rows_path), *outputs)
-
-
-def _write_versions(entity: Entity, delivered: DataFrame, clean_dir: str, latest_dir: str) -> None:
-    """Write all valid records, and apart from them the last version of each id, which goes on."""
-    valid = materialize(entity.validate(delivered), "valid")
-    latest = entity.latest(valid.dropna(subset=entity.key))
-    run_together(
-        delivered.sparkSession,
-        partial(write_csv, valid.select(*entity.schema.names), clean_dir),
-        partial(write_csv, latest.select(*entity.schema.names), latest_dir),
-    )

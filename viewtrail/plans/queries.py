@@ -1,11 +1,30 @@
-"""The whole run, on the deliveries in a site's data folder."""
+"""The chained runs, on the tables and deliveries in a site's data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.plans.end_to_end import run_end_to_end
+from viewtrail.plans.refresh import run_delivery_refresh
+from viewtrail.plans.seeding import run_seeded_experiment
 from viewtrail.sources.scratch import fresh_folder
+from viewtrail.sources.site import Site
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each output of a run on 5% of the users and of the videos."""
     return run_end_to_end(spark, fresh_folder(spark, "run"), input_dir=data_dir)
+
+
+def seed_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's drawn interest and quotas and the views built from them; no video is long."""
+    site, folder = Site(spark, data_dir), fresh_folder(spark, "experiment")
+    inputs = site.users.path, site.videos.path, site.categories.path
+    return run_seeded_experiment(spark, *inputs, folder, long_buckets=())
+
+
+def delivery_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the ten reports after all deliveries, beside their place and count before."""
+    site = Site(spark, data_dir)
+    standing = site.categories, site.users, site.videos, site.history
+    inputs = *standing, site.user_lines, site.video_rows, site.history_lines
+    paths = (table.path for table in inputs)
+    return run_delivery_refresh(spark, *paths, fresh_folder(spark, "refresh"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from viewtrail.sources.files import child, exists, read_text, write_text
+from viewtrail.sources.files import child, exists, listing_digest, read_text, write_text
 from viewtrail.sources.scratch import scratch_scope
 
 
@@ -21,21 +21,22 @@ class StageFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Stage:
-    """A job with its paths and options, and the stages whose output it reads."""
+    """A job with its paths and options, the stages that it comes after, and outside ``inputs``."""
 
     name: str
     job: Callable[..., object]
     paths: tuple[str, ...]
     options: dict = field(default_factory=dict)
     after: tuple[str, ...] = ()
+    inputs: tuple[str, ...] = ()
 
 
 class Progress:
     """One marker per stage in ``_stages``: the recipe of its output, then the id of that run.
 
     A marker is blanked before its stage starts and filled in after it ends, so half-written
-    output is never taken for finished. A recipe names the runs it was made from, so redoing a
-    stage, or changing its options, outdates the stages after it.
+    output is never taken for finished. A recipe names the runs and the input files that it was
+    made from, so a new delivery, a changed option or a redone stage outdates all that follows.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
@@ -44,12 +45,15 @@ class Progress:
 
     def resume(self, stage: Stage) -> None:
         """Run the stage unless its finished output is up to date."""
-        if self._marker(stage.name)[0] != self._recipe(stage):
-            self.run(stage)
+        if self._marker(stage.name)[0] != (recipe := self._recipe(stage)):
+            self._run(stage, recipe)
 
     def run(self, stage: Stage) -> None:
         """Run the stage, which needs the stages before it to be finished."""
-        marker, recipe = child(self._folder, stage.name), self._recipe(stage)
+        self._run(stage, self._recipe(stage))
+
+    def _run(self, stage: Stage, recipe: str) -> None:
+        marker = child(self._folder, stage.name)
         write_text(self._spark, marker, "")
         try:
             with scratch_scope(self._spark):
@@ -63,7 +67,8 @@ class Progress:
         unfinished = [name for name, run in runs.items() if not run]
         if unfinished:
             raise StageFailed(stage.name, f"it needs {' and '.join(unfinished)} to finish first")
-        return json.dumps([stage.paths, stage.options, runs], sort_keys=True)
+        files = [listing_digest(self._spark, path) for path in stage.inputs]
+        return json.dumps([stage.paths, stage.options, runs, files], sort_keys=True)
 
     def _marker(self, name: str) -> tuple[str, str]:
         path = child(self._folder, name)

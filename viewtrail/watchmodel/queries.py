@@ -45,6 +45,14 @@ def nb_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_evaluation(spark, data_dir, fresh_folder(spark, "evaluation"))
 
 
+def nb_run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written and judged predictions of the model that sees no test labels and is normalized."""
+    folder = fresh_folder(spark, "experiment")
+    return jobs.run_judged_prediction(
+        spark, data_dir, folder, normalized=True, watched_scope="train"
+    )
+
+
 def nb_score_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted audience of each newly delivered video, from a saved model."""
     site, folder = Site(spark, data_dir), fresh_folder(spark, "model")

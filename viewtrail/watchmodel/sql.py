@@ -114,11 +114,18 @@ NB_CONDITIONALS = f"WITH {_model()} FROM conditionals"
 
 NB_PREDICT_WATCH = f"WITH {_model()} FROM predictions"
 
-NB_EVALUATE = f"""
-WITH {_model()}, {_TRENDING}
-SELECT {_confusion()}, (tp + tn) / nullif(count(*), 0) AS accuracy, {_RATES},
-       (SELECT count(*) / 100 FROM charts WHERE in_both) AS trending_overlap
-FROM margins
+_MEASURES = f"""
+{_confusion()}, (tp + tn) / nullif(count(*), 0) AS accuracy, {_RATES},
+(SELECT count(*) / 100 FROM charts WHERE in_both) AS trending_overlap
+"""
+
+NB_EVALUATE = f"WITH {_model()}, {_TRENDING} SELECT {_MEASURES} FROM margins"
+
+NB_RUN_EXPERIMENT = f"""
+WITH {_model(normalized=True, watched="watched AND is_train")}, {_TRENDING}
+FROM (SELECT count(*) AS prediction_rows, count(*) FILTER (frac >= 1) AS unjudged_rows,
+             avg(p_watch) AS mean_p_watch, avg(p_not) AS mean_p_not FROM predictions),
+     (SELECT {_MEASURES} FROM margins)
 """
 
 NB_TRENDING_VIDEOS = f"""
