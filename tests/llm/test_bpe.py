@@ -29,10 +29,11 @@ def encoder(vocabulary) -> StreamEncoder:
 
 
 def test_any_chunking_gives_the_librarys_ids(encoder, library):
-    @settings(max_examples=400, deadline=None, database=None)
+    @settings(max_examples=400, deadline=None, derandomize=True)
     @given(TEXTS, st.integers(1, 60))
     def check(text, size):
-        ids = [at for cut in range(0, len(text), size) for at in encoder.feed(text[cut : cut + size])]
+        chunks = [text[cut : cut + size] for cut in range(0, len(text), size)]
+        ids = [at for chunk in chunks for at in encoder.feed(chunk)]
         assert ids + encoder.finish() == library.encode(text, add_special_tokens=False).ids
 
     check()
@@ -41,7 +42,7 @@ def test_any_chunking_gives_the_librarys_ids(encoder, library):
 def test_any_ids_in_any_chunks_decode_as_in_the_library(vocabulary, library):
     decoder = StreamDecoder(vocabulary)
 
-    @settings(max_examples=400, deadline=None, database=None)
+    @settings(max_examples=400, deadline=None, derandomize=True)
     @given(st.lists(st.integers(90, 255) | st.integers(0, 50_300), max_size=20))
     def check(ids):
         text = "".join(decoder.feed([at]) for at in ids) + decoder.finish()
@@ -102,5 +103,8 @@ def test_the_sample_corpus_is_encoded_as_by_the_library(spark, medium_site, libr
 
     docs = read_corpus_table(spark, medium_site, "documents").collect()
     encoded = [(doc, library.encode(doc.text, add_special_tokens=False).ids) for doc in docs]
-    expected = [(d.doc_id, len(i), digest(",".join(map(str, i))), digest(d.text)) for d, i in encoded]
+    expected = [
+        (doc.doc_id, len(ids), digest(",".join(map(str, ids))), digest(doc.text))
+        for doc, ids in encoded
+    ]
     assert_same_rows(queries.bpe_round_trip(spark, medium_site), expected)

@@ -32,7 +32,8 @@ def expected_digests(rows: list[tuple]) -> list[tuple]:
 
 
 def test_markers_are_reserved_ids_and_only_the_answer_is_trained(codec, library):
-    ids, mask = codec.assemble([{"role": "user", "text": "Hi"}, {"role": "assistant", "text": "Yes"}])
+    turns = [{"role": "user", "text": "Hi"}, {"role": "assistant", "text": "Yes"}]
+    ids, mask = codec.assemble(turns)
     user, assistant, hi, yes = (library.encode(x).ids for x in ["user", "assistant", "Hi", "Yes"])
     assert ids == [50257, *user, 198, *hi, 50258, 198, 50257, *assistant, 198, *yes, 50258, 198]
     assert [at for at, trained in zip(ids, mask) if trained] == yes
@@ -47,7 +48,7 @@ def test_the_end_marker_can_be_trained(vocabulary):
 def test_no_text_or_role_can_forge_a_turn(codec):
     hostile = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
-    @settings(max_examples=400, deadline=None, database=None)
+    @settings(max_examples=400, deadline=None, derandomize=True)
     @given(st.lists(st.tuples(st.just("assistant") | hostile, hostile), min_size=1, max_size=4))
     def check(turns):
         ids, mask = codec.assemble([{"role": role, "text": text} for role, text in turns])

@@ -20,6 +20,9 @@ STORY = f"<h1>Flood</h1>{BODY}"
 TEXT = f"Flood\n{FIRST}\nLater\n{SECOND}\nThe end."
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ["Home", "News", "About us"])
 REMARKS = f"<div><b>Ann</b><p>{TALK}</p></div><div><b>Bo</b><p>{TALK}</p></div>"
+TAGS = "p div a li td h1 br svg nav html head body main article section form".split()
+SOUP = [f"<{end}{tag}>" for end in ("", "/") for tag in TAGS]
+SOUP += ["<div hidden>", "<p hidden>", "<![", "<", "&#", "x", TALK]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>
@@ -34,7 +37,7 @@ LAYOUTS = {
         <div>{REMARKS}</div><div>Copyright by the site.</div>""",
     "flat": f"<body><ul>{LINKS}</ul>{STORY}<div>Copyright by the site.</div></body>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Copyright by the site.</table>",
-    "breaks": f"<div><ul>{LINKS}</ul></div><div>{TEXT.replace(chr(10), '<br><br>')}</div><div>Bye</div>",
+    "breaks": f"<ul>{LINKS}</ul><div>{'<br><br>'.join(TEXT.splitlines())}</div><div>Bye</div>",
     "title apart": f"<div><ul>{LINKS}</ul><h1>Flood</h1><div class='x'>{BODY}</div>{REMARKS}</div>",
     "interrupted": f"""<div><h1>Flood</h1><div class="t"><p>{FIRST}</p><h2>Later</h2></div>
         <div class="ad">{TALK}</div><div class="t"><p>{SECOND}</p><p>The end.</p></div></div>""",
@@ -63,17 +66,8 @@ def test_the_threshold_separates_two_clusters():
     assert two_means_threshold(np.array([1.0, 40.0, 2.0, 0.0, 55.0])) == 40.0
 
 
-@settings(max_examples=1500, deadline=None, database=None)
-@given(
-    st.lists(
-        st.sampled_from(
-            [f"<{end}{tag}>" for end in ("", "/") for tag in "p div a li td h1 br svg nav".split()]
-            + [f"<{end}{tag}>" for end in ("", "/") for tag in "html body main article form".split()]
-            + ["<div hidden>", "<p hidden>", "<head>", "<section>", "<![", "<", "&#", "x", TALK]
-        ),
-        max_size=25,
-    )
-)
+@settings(max_examples=1500, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from(SOUP), max_size=25))
 def test_no_tag_soup_stops_the_extraction(parts):
     assert "\n\n" not in main_text("".join(parts))
 

@@ -48,10 +48,11 @@ def expected_components(texts: dict, similarity: Similarity) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def drifting_texts() -> dict:
-    """Families of texts, each a small edit of an earlier one, with a shared passage and odd rows."""
+    """Texts that are small edits of earlier ones, with a shared passage, and some odd ones."""
     draw = random.Random(11)
     passage = [f"p{at}" for at in range(25)]
-    texts = [passage[:n] + [f"w{draw.randrange(400)}" for _ in range(n + 3)] for n in range(0, 60, 6)]
+    sizes = range(0, 60, 6)
+    texts = [passage[:n] + [f"w{draw.randrange(400)}" for _ in range(n + 3)] for n in sizes]
     for _ in range(260):
         words = list(draw.choice(texts))
         for _ in range(draw.randint(0, 3)):
@@ -64,7 +65,7 @@ def drifting_texts() -> dict:
     return dict(zip(draw.sample(range(-(2**61), 2**61), len(bodies)), bodies))
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(SMALL_SETS, st.integers(1, 6))
 def test_merge_skip_counts_like_a_counter(lists, least):
     counts = Counter(value for values in lists for value in values)
@@ -72,7 +73,7 @@ def test_merge_skip_counts_like_a_counter(lists, least):
     assert list(merge_skip([sorted(values) for values in lists], least)) == expected
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(SMALL_SETS, st.sampled_from([Fraction(1, 5), Fraction(1, 2), Fraction(4, 5), Fraction(1)]))
 def test_a_tile_yields_all_links_or_enough_to_connect_the_same_sets(sets, threshold):
     arrays, ids = [np.array(sorted(members)) for members in sets], range(len(sets))
@@ -115,6 +116,7 @@ def test_an_empty_table_has_no_components(table):
 
 
 def test_the_sample_corpus_has_the_components_of_all_pairs(spark, medium_site):
-    texts = dict(read_corpus_table(spark, medium_site, "documents").select("doc_id", "text").collect())
+    docs = read_corpus_table(spark, medium_site, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     found = queries.near_copy_components(spark, medium_site).drop("class_id")
     assert_same_rows(found, expected_components(texts, Similarity(4, 0.85)))

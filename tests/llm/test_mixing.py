@@ -68,7 +68,8 @@ def test_odd_rows_are_repeated_unchanged(table):
     for docs, expected in [(table(rows, layout), rows * 2), (table([], layout), [])]:
         sized = mixing.measure_sizes(docs, "source")
         doubled = {source: 2 * size for source, size in mixing.group_sizes(sized, "source").items()}
-        assert_same_rows(mixing.fit_mix(sized, Recipe({"source": doubled})).resample(docs), expected)
+        mix = mixing.fit_mix(sized, Recipe({"source": doubled}))
+        assert_same_rows(mix.resample(docs), expected)
 
 
 def test_each_sample_source_is_within_half_a_document_of_its_target(spark, medium_site):

@@ -28,7 +28,8 @@ def test_planted_rows_are_dropped_masked_and_repeated(spark, table, medium_site,
 
     result = corpus_pipeline.run(spark, str(tmp_path))
     found = [(r.doc_id, library.decode(r.token_ids)) for r in result.where("doc_id < 0").collect()]
-    assert sorted(found) == sorted([(-3, STORY), (-4, "write to [EMAIL] soon"), (-6, ""), (-7, "")] * 2)
+    expected = [(-3, STORY), (-4, "write to [EMAIL] soon"), (-6, ""), (-7, "")]
+    assert sorted(found) == sorted(expected * 2)
     assert result.where("not round_trips").isEmpty()
 
 

@@ -55,7 +55,8 @@ def test_mentions_are_those_of_the_plain_patterns(table):
     parts = "a@b.c @ . _ - + ( ) 1 25 256 0000 1.2.3.4 é 🙂 x +1 555 4111111111111111 4222222222222"
     texts = ["".join(draw.choices([*parts.split(), " "], k=12)) for _ in range(3_000)]
     texts += ["99999999999.1.1.1", "1.1.1." + "0" * 30 + "7", "4111-1111 1111-1111"]
-    listed = F.transform(mentions(F.col("text"), PERSONAL_DATA), lambda m: F.concat_ws(":", m.kind, m.start, m.end))
+    spans = mentions(F.col("text"), PERSONAL_DATA)
+    listed = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     found = table(enumerate(texts)).select("text", listed)
     assert_same_rows(found, [(text, plain_spans(text)) for text in texts])
 
@@ -74,7 +75,7 @@ def test_revealing_terms_are_removed_or_generalized_beside_an_entity(letters, re
     rows = {row.doc_id: row for row in sanitize(letters).collect()}
     assert rows[0].text == "Ask the   [NAME] at [EMAIL] today"
     assert rows[2].text == "Marlow is on the river" and rows[2].spans == []
-    assert [tuple(span) for span in rows[0].spans[:2]] == [("email", 27, 34, "[EMAIL]"), ("term", 8, 13, "")]
+    assert rows[0].spans[:2] == [("email", 27, 34, "[EMAIL]"), ("term", 8, 13, "")]
 
 
 @pytest.mark.parametrize("broader, shown", [("a town", "a town"), ("Quill", "[NAME]")])
@@ -87,16 +88,17 @@ def test_a_broader_term_is_used_only_if_it_reveals_nothing(letters, table, broad
 def test_copies_of_one_text_are_no_evidence(table):
     docs = table(enumerate(["Quill has gout"] * 5 + ["other"] * 20))
     protection = Protection(kinds=[listed_kind("illness", ["Gout", "go"])])
-    assert_same_rows(redact(docs, protection).select("text").distinct(), [("Quill has [ILLNESS]",), ("other",)])
+    texts = redact(docs, protection).select("text").distinct()
+    assert_same_rows(texts, [("Quill has [ILLNESS]",), ("other",)])
 
 
 def test_odd_rows_are_sanitized_in_linear_time(table):
-    mark = "\N{BYTE ORDER MARK}"
+    mark, runs = "\N{BYTE ORDER MARK}", "a" * 500_000 + " @ " + "1" * 500_000
     cases = {
         None: None,
         "": "",
         f"{mark}🙂 +4222222222222{mark} ok": f"{mark}🙂 [PHONE]{mark} ok",
-        "a" * 500_000 + " @ " + "1" * 500_000 + " 1.2.3.4": "a" * 500_000 + " @ " + "1" * 500_000 + " [IP]",
+        f"{runs} 1.2.3.4": f"{runs} [IP]",
         "x@y" + ".z" * 100_000: "[EMAIL]",
         "; 9.9.9.9" * 20_000: "; [IP]" * 20_000,
     }
@@ -109,7 +111,8 @@ def test_odd_rows_are_sanitized_in_linear_time(table):
 def test_the_sample_corpus_keeps_all_base_spans_and_runs_no_python(spark, large_site):
     result = queries.personal_data_spans(spark, large_site)
     assert not re.search("Python|Arrow", result._jdf.queryExecution().toString())
-    texts = dict(read_corpus_table(spark, large_site, "documents").select("doc_id", "text").collect())
+    docs = read_corpus_table(spark, large_site, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     rows = result.collect()
     assert len(rows) == len(texts)
     for row in rows:

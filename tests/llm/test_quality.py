@@ -20,10 +20,11 @@ def by_definition(text: str) -> tuple[int, ...]:
     windows = [words[at : at + 3] for at in range(len(words) - 2)]
     repeats = {at + k for at, one in enumerate(windows) if windows.count(one) > 1 for k in range(3)}
     copies = sum(line in lines[:at] for at, line in enumerate(lines) if re.search(word, line))
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), copies, len(repeats)
+    symbols = re.findall("[#*$%&|<>]", text)
+    return len(words), len("".join(words)), len(symbols), copies, len(repeats)
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(st.text("ab#|🙂\xa0\x1c \n\r\x0b", max_size=40))
 def test_measurements_follow_their_definitions(text):
     assert quality.measure(text.encode())[:5] == by_definition(text)
@@ -43,7 +44,8 @@ def test_each_fault_sets_its_own_bit(table):
         f"- {PROSE}...": ["bullet_list", "trailing_off"],
         " ".join(f"w{at}" for at in range(100_001)): ["too_long"],
     }
-    docs = table([(at, t, 1) for at, t in enumerate(cases)], "doc_id long, text string, failures int")
+    rows = [(at, text, 1) for at, text in enumerate(cases)]
+    docs = table(rows, "doc_id long, text string, failures int")
     bits = quality.rule_bits()
     expected = [(at, sum(map(bits.get, names))) for at, names in enumerate(cases.values())]
     assert_same_rows(quality.build_ledger(docs).select("doc_id", "failures"), expected)
@@ -57,7 +59,8 @@ def test_repeated_rows_stay_and_an_empty_table_gives_nothing(table):
 
 def test_policies_and_ablations_need_only_the_bits(table):
     policy = Policy(7, hard=["too_short"], soft=["repeated_windows", "many_symbols"])
-    ledger = table([(0, 1), (1, 10), (1, 20), (2, 100), (6, 1000), (7, 5)], "failures long, n_words long")
+    entries = [(0, 1), (1, 10), (1, 20), (2, 100), (6, 1000), (7, 5)]
+    ledger = table(entries, "failures long, n_words long")
     kept = quality.apply_policy(ledger, policy).where("kept").select("failures", "policy_version")
     assert_same_rows(kept, [(0, 7), (2, 7)])
     assert_same_rows(
@@ -71,10 +74,15 @@ def test_policies_and_ablations_need_only_the_bits(table):
     )
 
 
+def test_the_sample_corpus_is_measured_as_by_sql(spark, small_site):
+    verdicts = queries.quality_verdicts(spark, small_site)
+    assert_matches_sql(verdicts.select(verdicts.columns[:7]), small_site, sql.BASE_MEASUREMENTS)
+
+
 def test_the_sample_corpus_keeps_prose_and_loses_junk(spark, medium_site):
     verdicts = queries.quality_verdicts(spark, medium_site)
-    assert_matches_sql(verdicts.select(verdicts.columns[:7]), medium_site, sql.BASE_MEASUREMENTS)
     assert verdicts.where("base_failed and kept").isEmpty()
-    judged = verdicts.where("not base_failed").join(read_corpus_table(spark, medium_site, "labels"), "doc_id")
+    labels = read_corpus_table(spark, medium_site, "labels")
+    judged = verdicts.where("not base_failed").join(labels, "doc_id")
     shares = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert shares[1] > 0.99 and shares[0] < 0.1

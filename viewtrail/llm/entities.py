@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from viewtrail.llm.columns import TERM, bind, running
 
+Slicer = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -113,7 +115,7 @@ def mentions(text: Column, kinds: Sequence[Kind]) -> Column:
     return F.concat(*map(of_kind, kinds))
 
 
-def with_slicer(text: Column, use: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+def with_slicer(text: Column, use: Callable[[Slicer], Column]) -> Column:
     """``use(cut)``, where ``cut(start, end)`` is a part of ``text`` at a cost of its own length.
 
     ``substring`` walks a string from its start, which is quadratic over many spans of a long
@@ -134,7 +136,7 @@ def replace_spans(text: Column, spans: Column) -> Column:
     """``text`` with each span's ``replacement`` in its place. Spans inside others add nothing."""
 
     def rewrite(ordered: Column, covered: Column) -> Column:
-        def piece(cut: Callable, span: Column, at: Column) -> Column:
+        def piece(cut: Slicer, span: Column, at: Column) -> Column:
             before = cut(covered[at], F.greatest(span.start, covered[at]))
             return F.when(-span.rest > covered[at], F.concat(before, span.replacement))
 

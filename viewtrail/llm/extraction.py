@@ -154,7 +154,8 @@ class _Page:
         """The lines of marked furniture. A mark on a wrapper around the article does not count."""
         chars_in, headlines_in = _totals(self.plain_chars), _totals(self.is_headline)
         prose_in = _totals(~self.is_link)
-        anchors = [e for e in self.elements if e.landmark == "main" or e.landmark and headlines_in(e)]
+        landmarks = [element for element in self.elements if element.landmark]
+        anchors = [one for one in landmarks if one.landmark == "main" or headlines_in(one)]
         wrappers = set()
         for element in anchors:
             while (element := element.block) and element not in wrappers:

@@ -48,7 +48,8 @@ def build_lexicon(docs: DataFrame, band: Band = Band()) -> DataFrame:
     Both bounds are rounded up to whole documents, so that a tiny corpus has a lexicon too.
     """
     total = docs.count()
-    least, most = (math.ceil(round(total / math.exp(idf), 6)) for idf in (band.max_idf, band.min_idf))
+    bounds = (total / math.exp(idf) for idf in (band.max_idf, band.min_idf))
+    least, most = (math.ceil(round(bound, 6)) for bound in bounds)
     counts = docs.select(F.explode(_term_hashes()).alias("term")).groupBy("term").count()
     return materialize(counts.where(F.col("count").between(least, most)).select("term"), "lexicon")
 

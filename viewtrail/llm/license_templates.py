@@ -107,7 +107,8 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     templates = list(NOTICES.items())
     for spdx_id, name in NAMES.items():
         wordings = [f"Licensed under the {name}", f"Licensed under {spdx_id}"]
-        templates += [(spdx_id, text) for text in [*wordings, f"SPDX-License-Identifier: {spdx_id}"]]
+        wordings.append(f"SPDX-License-Identifier: {spdx_id}")
+        templates += [(spdx_id, text) for text in wordings]
     rows = [F.struct(F.lit(a).alias("license"), F.lit(b).alias("text")) for a, b in templates]
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
 

@@ -7,6 +7,7 @@ and the paths go on into joins.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtrail.functions.measures import holds
 from viewtrail.llm.columns import bind, text_or_empty
 from viewtrail.llm.license_templates import RESERVED, standard_templates
 from viewtrail.operators.joins import lookup
@@ -15,6 +16,7 @@ from viewtrail.sources.scratch import materialize
 MIN_COSINE = 0.6
 # A header goes on over this many lines in a row that have no legal word.
 HEADER_GAP = 3
+HEADER_MARGIN = 2
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.](?!(py|js|ts|go|rs|c|h|java)$)[^/]*)?$"
 _LEGAL_STEMS = (
@@ -47,8 +49,8 @@ def scan_licenses(
     licence and path that sort first. A null text matches nothing, and a null path neither inherits
     nor bequeaths. Repeated rows stay repeated, and other columns are ignored.
     """
-    text, is_license_file = text_or_empty(), F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    passages = _passages(text, is_license_file)
+    is_license_file = holds(F.col("path").rlike(_LICENSE_FILE))
+    passages = _passages(text_or_empty(), is_license_file)
     read = files.select(
         "doc_id",
         "path",
@@ -89,23 +91,26 @@ def scan_licenses(
 def _passages(text: Column, is_license_file: Column) -> Column:
     """What to match: each line with a legal word, and the header or the whole licence file.
 
-    The header is all such lines, wherever they stand, and the short gaps between them.
+    The header is all such lines, wherever they stand, and the short gaps between them. It is also
+    tried with the lines around it, as a notice may start or end on a line without a legal word.
     """
 
     def is_legal(lowered: Column) -> Column:
         return F.exists(F.lit(list(_LEGAL_STEMS)), lambda stem: lowered.contains(stem))
 
     def of_lines(lines: Column, legal: Column) -> Column:
-        def in_header(_: Column, at: Column) -> Column:
-            def any_legal(direction: int) -> Column:
-                near = [F.get(legal, at + direction * step) for step in range(HEADER_GAP + 1)]
-                return F.array_contains(F.array(*near), True)
+        def any_legal(at: Column, first: int, last: int) -> Column:
+            near = [F.get(legal, at + step) for step in range(first, last + 1)]
+            return F.array_contains(F.array(*near), True)
 
-            return is_license_file | (any_legal(-1) & any_legal(1))
+        def between(_: Column, at: Column) -> Column:
+            return any_legal(at, -HEADER_GAP, 0) & any_legal(at, 0, HEADER_GAP)
 
-        header = F.array_join(F.filter(lines, in_header), "\n")
-        single = F.filter(lines, lambda _, at: legal[at])
-        return F.array_distinct(F.array_prepend(single, header))
+        def around(_: Column, at: Column) -> Column:
+            return is_license_file | any_legal(at, -HEADER_MARGIN, HEADER_MARGIN)
+
+        headers = F.array(*(F.array_join(F.filter(lines, f), "\n") for f in (between, around)))
+        return F.array_distinct(F.concat(headers, F.filter(lines, lambda _, at: legal[at])))
 
     def of_text(lowered: Column) -> Column:
         found = bind(
@@ -120,7 +125,8 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 def _term_weights(rows: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each ``term`` in the lower-case ``text`` of each key."""
     term = F.explode(F.regexp_extract_all("text", F.lit(_TOKEN), 1)).alias("term")
-    return rows.select(*keys, term).groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    damped = (1 + F.log(F.count("*"))).alias("tf")
+    return rows.select(*keys, term).groupBy(*keys, "term").agg(damped)
 
 
 def _template_index(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -143,7 +149,7 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _best_matches(listing: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """The ``license`` of each ``file`` that has one, its ``cosine``, and a ``rank``, best lowest."""
+    """Each matching ``file`` with its ``license``, ``cosine`` and ``rank``; low ranks win."""
     idf, vectors = _template_index(templates)
     passages = listing.select("file", F.posexplode("passages").alias("passage", "text"))
     counts = materialize(_term_weights(passages, "file", "passage"), "passage-terms")

@@ -42,7 +42,9 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner comment complementary contentinfo dialog form menu menubar "
     "navigation search".split()
 )
-_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement sponsor sponsored".split())
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement sponsor sponsored".split()
+)
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "alert aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies "
     "copyright disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar "
@@ -157,7 +159,6 @@ class _LineReader(HTMLParser):
         """A tag or comment that the end of the page cuts off is markup, not text."""
         if not re.match(r"<[A-Za-z/!?]", self.rawdata):
             super().close()
-        self._end_line()
         while self._stack:
             self._end_element()
 

@@ -6,7 +6,7 @@ entity's information content: 0 for an unrelated term, and 1 for one that never
 Everything here runs on built-in functions.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from viewtrail.llm.columns import TERM, bind, pack, terms_of, text_or_empty, unp
 from viewtrail.llm.entities import (
     PERSONAL_DATA,
     Kind,
+    Slicer,
     matches,
     may_mention,
     mentions,
@@ -76,10 +77,10 @@ def term_disclosures(docs: DataFrame, protection: Protection = Protection()) ->
 
 def _suspects(docs: DataFrame, protection: Protection) -> DataFrame:
     """Store the rows that may mention an entity, which also fixes a ``number`` for each."""
-    text = text_or_empty("row.text")
+    found = mentions(text_or_empty("row.text"), protection.kinds)
     suspects = pack(docs.where(may_mention(text_or_empty(), protection.kinds)))
-    found = {"number": F.monotonically_increasing_id(), "mentions": mentions(text, protection.kinds)}
-    return materialize(suspects.withColumns(found), "suspects")
+    numbered = suspects.withColumn("number", F.monotonically_increasing_id())
+    return materialize(numbered.withColumn("mentions", found), "suspects")
 
 
 def _disclosures(docs: DataFrame, suspects: DataFrame, protection: Protection) -> DataFrame:
@@ -118,7 +119,7 @@ def _contexts(reach: int) -> Column:
     padding = F.lit(" " * (reach + 1))
     separator = TERM.replace("[", "[^", 1)
 
-    def context(cut: Callable, mention: Column) -> Column:
+    def context(cut: Slicer, mention: Column) -> Column:
         parts = F.split(F.lower(cut(mention.start, mention.end + 2 * (reach + 1))), separator)
         inner = bind(parts, lambda part: F.slice(part, 2, F.greatest(F.size(part) - 2, F.lit(0))))
         return F.struct(mention.entity.alias("entity"), inner.alias("terms"))

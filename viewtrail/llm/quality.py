@@ -118,9 +118,9 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     fields = ", ".join(f"{name}: long" for name in Measurements._fields)
     measured = per_value(measure, f"struct<{fields}>")(text_or_empty().cast("binary"))
     bits = rule_bits()
-    failed = [F.when(fails, bits[name]).otherwise(0) for name, fails in failure_conditions().items()]
+    failed = [bits[name] * fails.cast("long") for name, fails in failure_conditions().items()]
     ledger = docs.select("doc_id", measured.alias("measured")).select("doc_id", "measured.*")
-    return ledger.withColumn("failures", sum(failed).cast("long"))
+    return ledger.withColumn("failures", sum(failed))
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -138,7 +138,8 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     patterns = ledger.groupBy("failures").agg(
         F.count("*").alias("docs"), F.sum("n_words").alias("words")
     )
-    rules = [F.struct(F.lit(n).alias("rule"), F.lit(b).alias("bit")) for n, b in rule_bits().items()]
+    bits = rule_bits()
+    rules = [F.struct(F.lit(name).alias("rule"), F.lit(bits[name]).alias("bit")) for name in bits]
     failures, bit = F.col("failures"), F.col("bit")
     fails = failures.bitwiseAND(bit) != 0
     is_saved = ~policy.keeps(failures) & policy.keeps(failures.bitwiseAND(F.bitwise_not(bit)))

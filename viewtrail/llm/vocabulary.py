@@ -49,7 +49,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     ids, byte_of = spec["model"]["vocab"], _printable_bytes()
     specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
     rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"]]
-    ordinary = {at: bytes(map(byte_of.get, text)) for text, at in ids.items() if text not in specials}
+    ordinary = {ids[text]: bytes(map(byte_of.get, text)) for text in ids if text not in specials}
     return Vocabulary(
         token_bytes=ordinary | {at: text.encode() for text, at in specials.items()},
         byte_ids=[ids[symbol] for symbol in sorted(byte_of, key=byte_of.get)],
