@@ -1,19 +1,19 @@
 """BPE as a pair of streaming transducers whose state does not grow with the text."""
 
 import codecs
+import re
 from collections.abc import Iterable, Sequence
-from itertools import chain, repeat
-
-import regex
+from itertools import chain, pairwise, repeat
 
 from viewtrail.llm.vocabulary import Vocabulary
 
 CHUNK = 16_384
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 500_000
 CACHED_LENGTH = 32
 
 # The piece rule reads at most this many characters beyond the end of a piece.
 _PIECE_LOOKAHEAD = 2
+_BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
 
 
 class StreamEncoder:
@@ -28,8 +28,9 @@ class StreamEncoder:
         self.held = ""
         self.pending = b""
         specials = sorted(vocabulary.specials, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
-        self._piece = regex.compile(vocabulary.piece_pattern)
+        self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+        self._piece = re.compile(vocabulary.piece_pattern)
+        self._basic_piece = re.compile(vocabulary.basic_pattern)
         self._margin = max(map(len, specials), default=0) + _PIECE_LOOKAHEAD
         self._piece_ids = _PieceCache(vocabulary)
 
@@ -38,8 +39,8 @@ class StreamEncoder:
         ids: list[int] = []
         *closed, tail = self._special.split(self.held + chunk)
         for text, special in zip(closed[::2], closed[1::2]):
-            ids += [*self._close(self._piece.findall(text)), self.vocabulary.specials[special]]
-        pieces, undecided = self._piece.findall(tail), ""
+            ids += [*self._close(self._pieces(text)), self.vocabulary.specials[special]]
+        pieces, undecided = self._pieces(tail), ""
         while pieces and len(undecided) < self._margin:
             undecided = pieces.pop() + undecided
         ids += self._close(pieces)
@@ -51,7 +52,7 @@ class StreamEncoder:
 
     def finish(self) -> list[int]:
         """The last tokens of the text. The encoder is then ready for the next one."""
-        pieces, self.held = self._piece.findall(self.held), ""
+        pieces, self.held = self._pieces(self.held), ""
         return self._close(pieces)
 
     def encode(self, text: str) -> list[int]:
@@ -61,6 +62,9 @@ class StreamEncoder:
             ids += self.feed(text[start : start + CHUNK])
         return ids + self.finish()
 
+    def _pieces(self, text: str) -> list[str]:
+        return (self._piece if _BEYOND_BASIC.search(text) else self._basic_piece).findall(text)
+
     def _close(self, pieces: list[str]) -> list[int]:
         """The tokens of finished pieces, the first of which completes the pending bytes."""
         ids: list[int] = []
@@ -106,11 +110,11 @@ class _PieceCache(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(_encode_piece(self.vocabulary, piece.encode()))
-        if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = ids
+        if len(piece) > CACHED_LENGTH:
+            return tuple(_encode_piece(self.vocabulary, piece.encode()))
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        ids = self[piece] = tuple(_merge(self.vocabulary, piece.encode()))
         return ids
 
 
@@ -138,14 +142,16 @@ def _advance(vocabulary: Vocabulary, data: bytes) -> tuple[list[int], bytes]:
 
 def _merge(vocabulary: Vocabulary, window: bytes) -> list[int]:
     """Plain BPE of a short window: join the leftmost pair of the lowest rank until none is left."""
-    rank_of, merged = vocabulary.ranks.get, vocabulary.merged
+    after, merged, byte_ids = vocabulary.ranks, vocabulary.merged, vocabulary.byte_ids
     none = len(merged)
-    ids = [-1, *map(vocabulary.byte_ids.__getitem__, window), -1]
-    ranks = list(map(rank_of, zip(ids, ids[1:]), repeat(none)))
-    while (lowest := min(ranks)) < none:
+    ids = [byte_ids[byte] for byte in window]
+    ranks = [after[left].get(right, none) for left, right in pairwise(ids)]
+    while ranks and (lowest := min(ranks)) < none:
         at = ranks.index(lowest)
         del ids[at], ranks[at]
         ids[at] = token = merged[lowest]
-        ranks[at - 1] = rank_of((ids[at - 1], token), none)
-        ranks[at] = rank_of((token, ids[at + 1]), none)
-    return ids[1:-1]
+        if at:
+            ranks[at - 1] = after[ids[at - 1]].get(token, none)
+        if at < len(ranks):
+            ranks[at] = after[token].get(ids[at + 1], none)
+    return ids

@@ -2,35 +2,41 @@
 
 import json
 import os
-import sys
-import unicodedata
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 from itertools import groupby
 from pathlib import Path
 
-import regex
 from tokenizers import Regex, normalizers
 
 STANDARD_FILE = "byte_bpe_50k.json"
 
 # The byte-level format's rule for cutting text into pieces, which no token crosses.
 _PIECE = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
+    "'(?:s|t|re|ve|m|ll|d)| ?[{letter}]++| ?[{number}]++| ?[^{space}{letter}{number}]++"
+    "|[{space}]+(?![^{space}])|[{space}]+"
 )
+_CLASSES = {"letter": r"\p{L}", "number": r"\p{N}", "space": r"\s"}
+# Unicode has letters, numbers and spaces in its first four planes only.
+_PLANES = 4
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens and merge rules. ``ranks`` orders the pairs, and ``merged[rank]`` is a pair's id."""
+    """Tokens and merge rules: ``ranks[left][right]`` orders them, ``merged[rank]`` is the result.
+
+    ``basic_pattern`` is a faster ``piece_pattern`` for text within Unicode's first plane.
+    """
 
     token_bytes: dict[int, bytes]
     byte_ids: list[int]
-    ranks: dict[tuple[int, int], int]
+    ranks: list[dict[int, int]]
     merged: list[int]
     specials: dict[str, int]
     piece_pattern: str
+    basic_pattern: str
     lookahead: int
 
     def reserving(self, *controls: str) -> "Vocabulary":
@@ -50,13 +56,17 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
     rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"]]
     ordinary = {ids[text]: bytes(map(byte_of.get, text)) for text in ids if text not in specials}
+    ranks: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 1)]
+    for rank, (left, right) in enumerate(rules):
+        ranks[ids[left]][ids[right]] = rank
     return Vocabulary(
         token_bytes=ordinary | {at: text.encode() for text, at in specials.items()},
         byte_ids=[ids[symbol] for symbol in sorted(byte_of, key=byte_of.get)],
-        ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(rules)},
+        ranks=ranks,
         merged=[ids[left + right] for left, right in rules],
         specials=specials,
-        piece_pattern=_piece_pattern(),
+        piece_pattern=_piece_pattern(_PLANES),
+        basic_pattern=_piece_pattern(1),
         lookahead=sufficient_lookahead(rules),
     )
 
@@ -103,21 +113,14 @@ def _printable_bytes() -> dict[str, int]:
 
 
 @cache
-def _piece_pattern() -> str:
-    """The piece rule, with letters and numbers as the ``tokenizers`` library knows them.
+def _piece_pattern(planes: int) -> str:
+    """The piece rule with the character classes of ``tokenizers``, whatever Python's Unicode is."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, planes << 16)]))
 
-    ``regex`` may follow a newer Unicode version, so the library is asked about recent characters.
-    """
-    characters = map(chr, range(sys.maxunicode + 1))
-    recent = "".join(c for c in characters if unicodedata.category(c) == "Cn")
-
-    def as_in_library(ascii_part: str, category: str) -> str:
-        claimed = "".join(regex.findall(category, recent))
-        unknown = normalizers.Replace(Regex(category), "").normalize_str(claimed)
-        runs = groupby(enumerate(unknown), lambda pair: ord(pair[1]) - pair[0])
-        ranges = "".join(f"{run[0][1]}-{run[-1][1]}" for run in (list(run) for _, run in runs))
-        return f"{ascii_part}[{category}--[{ranges}]]" if ranges else category
-
-    return "(?V1)" + _PIECE.format(
-        letter=as_in_library("a-zA-Z", r"\p{L}"), number=as_in_library("0-9", r"\p{N}")
-    )
+    def as_ranges(members: str) -> str:
+        kept = normalizers.Replace(Regex(f"[^{members}]+"), "").normalize_str(characters)
+        runs = groupby(enumerate(kept), lambda pair: ord(pair[1]) - pair[0])
+        ends = ([re.escape(character) for _, character in run] for _, run in runs)
+        return "".join(f"{run[0]}-{run[-1]}" for run in ends)
+
+    return _PIECE.format(**{name: as_ranges(members) for name, members in _CLASSES.items()})
