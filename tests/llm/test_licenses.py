@@ -6,7 +6,7 @@ import textwrap
 import pytest
 
 from tests.comparing import assert_same_rows
-from viewtrail.llm.license_templates import NOTICES, RESERVED, read_templates
+from viewtrail.llm.license_templates import NOTICES, read_templates
 from viewtrail.llm.licenses import scan_licenses
 
 FILES = "doc_id long, path string, text string"
