@@ -41,6 +41,9 @@ LAYOUTS = {
     "title apart": f"<div><ul>{LINKS}</ul><h1>Flood</h1><div class='x'>{BODY}</div>{REMARKS}</div>",
     "interrupted": f"""<div><h1>Flood</h1><div class="t"><p>{FIRST}</p><h2>Later</h2></div>
         <div class="ad">{TALK}</div><div class="t"><p>{SECOND}</p><p>The end.</p></div></div>""",
+    "comments inside": f"<article>{STORY}<div><h3>Replies</h3>{REMARKS}</div></article>",
+    "sections": f"""<ul>{LINKS}</ul><div><h2>Flood</h2><div class="a"><p>{FIRST}<h2>Later</h2>
+        </div><div><a href="/">Buy now</a></div><div><p>{SECOND}<p>The end.</div></div>""",
     "form around all": f"<form><ul>{LINKS}</ul><div>{STORY}</div><div>Bye</div></form>",
     "unclosed menu": f"<nav><ul>{LINKS}</ul><article>{STORY}</article><footer>Bye",
     "hidden": f"""<article>{STORY}<p hidden>{TALK}<div style="display: none">{TALK}</div>

@@ -5,7 +5,8 @@ ratios are smoothed with a Gaussian and split into two clusters. The high cluste
 article, and the region around it is kept whole, so that headings and short paragraphs stay.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 
 from viewtrail.llm.batches import per_value
 from viewtrail.llm.columns import text_or_empty
-from viewtrail.llm.markup import BOXES, FURNITURE_TAGS, Element, Line, read_lines
+from viewtrail.llm.markup import BOXES, FURNITURE_TAGS, HEADINGS, Element, Line, read_lines
 
 SMOOTHING_LINES = 1.0
 # How much the text of a low line counts for its region, beside that of a high line.
 LOW_LINE_WEIGHT = 0.25
 # How much more a region counts for having a headline, for being marked an article, and for both.
 REGION_BONUS = (1, 3, 1000)
+# The longest line that passes for the name and date above a reader's comment.
+BYLINE_CHARS = 60
 
+_WHOLE_PAGE = ("html", "body")
 _GAUSSIAN = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
 
 
@@ -64,22 +68,41 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 class _Page:
-    """A page's lines, and which of them are ``usable``: neither furniture nor part of a menu."""
+    """A page's lines, and which of them are ``usable``: not furniture, a menu or a comment."""
 
     def __init__(self, lines: list[Line], elements: list[Element]):
         self.lines, self.elements = lines, elements
         self.plain_chars = np.array([line.plain_chars for line in lines])
         self.is_headline = np.array([line.block.tag == "h1" for line in lines], bool)
         self.is_link = np.array([line.is_link for line in lines], bool)
-        self.usable = ~(self._furniture() | self._menus())
+        self.is_menu = self._menus()
+        is_banner = self.is_link & np.array([line.block.tag == "div" for line in lines], bool)
+        self.usable = ~(self._furniture() | self.is_menu | is_banner)
+        self.usable &= ~self._comment_threads()
         in_main = self._covered_by([element for element in elements if element.landmark == "main"])
         if (in_main & self.usable).any():
             self.usable &= in_main
 
     def region(self, is_high: np.ndarray) -> np.ndarray:
         """Which lines lie in the region that holds the most text of the high cluster."""
-        weights = self.usable * self.plain_chars * np.where(is_high, 1, LOW_LINE_WEIGHT)
         holders = [_holder(line) for line in self.lines]
+        best = self._densest_box(holders, is_high)
+        if best.landmark == "article":
+            first, stop = best.first, best.stop
+        elif best.tag in _WHOLE_PAGE or not self.usable[best.first]:
+            first, stop = self._core(best, holders, is_high)
+        else:
+            first, stop = self._with_sections_alike(self._outermost_prose(best), is_high)
+        kept = np.zeros(len(self.lines), bool)
+        kept[first:stop] = True
+        if not (kept & self.is_headline).any():
+            lead = np.flatnonzero(self.usable[:first])[-3:]
+            adjoining = [at for at in lead if not self.is_link[at:first].any()]
+            kept[[at for at in adjoining if self.is_headline[at]][-1:]] = True
+        return kept
+
+    def _densest_box(self, holders: list[Element], is_high: np.ndarray) -> Element:
+        weights = self.usable * self.plain_chars * np.where(is_high, 1, LOW_LINE_WEIGHT)
         scores: Counter[Element] = Counter()
         for holder, weight in zip(holders, weights.tolist()):
             scores[holder] += weight
@@ -89,75 +112,55 @@ class _Page:
                 scores[element] = weight_in(element)
 
         def merit(box: Element) -> float:
-            return scores[box] * REGION_BONUS[(box.landmark == "article") + (headlines_in(box) > 0)]
+            marks = (box.landmark == "article") + (headlines_in(box) > 0)
+            return scores[box] * REGION_BONUS[marks]
 
-        best = max(scores, key=merit)
-        if best.landmark == "article":
-            first, stop = best.first, best.stop
-        elif best.tag in ("html", "body") or not self.usable[best.first]:
-            first, stop = self._core(best, holders, is_high)
-        else:
-            first, stop = self._with_sibling_sections(best, is_high)
-        kept = np.zeros(len(self.lines), bool)
-        kept[first:stop] = True
-        if not (kept & self.is_headline).any():
-            lead = np.flatnonzero(self.usable[:first])[-3:]
-            kept[lead[self.is_headline[lead] & ~self.is_link[lead]][-1:]] = True
-        return kept
+        return max(scores, key=merit)
 
     def _core(self, box: Element, holders: list[Element], is_high: np.ndarray) -> tuple[int, int]:
         """In a box that holds the whole layout: its high lines and the prose next to them."""
         own = [at for at in range(box.first, box.stop) if holders[at] is box and self.usable[at]]
         seeds = [at for at in own if is_high[at]] or own
-        style = _style(self.lines[max(seeds, key=self.plain_chars.__getitem__)].block)
-        seeds = [at for at in seeds if _style(self.lines[at].block) == style]
-
-        def is_prose(at: int) -> bool:
-            block = self.lines[at].block
-            is_bare = self.lines[at].box is box and (block.tag not in BOXES or style[0] == box.tag)
-            return not self.is_link[at] and (is_bare or (all(style) and _style(block) == style))
-
-        return self._widen(seeds[0], seeds[-1] + 1, box, is_prose)
-
-    def _with_sibling_sections(self, box: Element, is_high: np.ndarray) -> tuple[int, int]:
-        """``box``, the sections like it that also have high lines, and the prose around them."""
-        parent, high_in = box.box, _totals(is_high)
-        is_titled = self.is_headline[parent.first] and parent.first < box.first
-        if not (box.classes or box.tag == "section" or is_titled):
-            return box.first, box.stop
-        sections = [
-            element
-            for element in self.elements
-            if element.box is parent
-            and _style(element) == _style(box)
-            and (element is box or high_in(element) or (is_titled and box.tag == "section"))
-        ]
-
-        def is_prose(at: int) -> bool:
-            return is_titled and self.lines[at].box is parent
-
-        return self._widen(sections[0].first, sections[-1].stop, parent, is_prose)
-
-    def _widen(self, first: int, stop: int, within: Element, belongs) -> tuple[int, int]:
-        """Grow a range of lines over those that belong, stepping over furniture between them."""
-        while first > within.first and not self.is_headline[first]:
-            if self.usable[first - 1] and not belongs(first - 1) or self.is_link[first - 1]:
-                break
+        longest = self.lines[max(seeds, key=self.plain_chars.__getitem__)].block
+        seeds = [at for at in seeds if _style(self.lines[at].block) == _style(longest)]
+
+        def continues(at: int) -> bool:
+            line = self.lines[at]
+            is_bare = line.box is box and (line.block.tag not in BOXES or longest is box)
+            is_alike = bool(longest.classes) and _style(line.block) == _style(longest)
+            return not self.is_menu[at] and (is_bare or is_alike or not self.usable[at])
+
+        first, stop = seeds[0], seeds[-1] + 1
+        while first > box.first and not self.is_headline[first] and continues(first - 1):
             first -= 1
-        while stop < within.stop:
-            if self.usable[stop] and not belongs(stop) or self.is_link[stop]:
-                break
+        while stop < box.stop and continues(stop):
             stop += 1
         return first, stop
 
+    def _outermost_prose(self, box: Element) -> Element:
+        """Climb from a part of the article until a box has its own title, or the next a menu."""
+        menus_in, headlines_in = _totals(self.is_menu), _totals(self.is_headline)
+        while (parent := box.box).tag not in _WHOLE_PAGE and menus_in(parent) == menus_in(box):
+            leads = box.first == parent.first and self.lines[box.first].block.tag in HEADINGS
+            if leads or headlines_in(box):
+                break
+            box = parent
+        return box
+
+    def _with_sections_alike(self, box: Element, is_high: np.ndarray) -> tuple[int, int]:
+        """The lines from the first to the last sibling of the same class that has high lines."""
+        high_in, is_named = _totals(is_high), bool(box.classes) or box.tag == "section"
+        alike = [one for one in self.elements if one.box is box.box and _style(one) == _style(box)]
+        sections = [one for one in alike if one is box or (is_named and high_in(one))]
+        return sections[0].first, sections[-1].stop
+
     def _furniture(self) -> np.ndarray:
         """The lines of marked furniture. A mark on a wrapper around the article does not count."""
         chars_in, headlines_in = _totals(self.plain_chars), _totals(self.is_headline)
         prose_in = _totals(~self.is_link)
         landmarks = [element for element in self.elements if element.landmark]
-        anchors = [one for one in landmarks if one.landmark == "main" or headlines_in(one)]
         wrappers = set()
-        for element in anchors:
+        for element in (one for one in landmarks if one.landmark == "main" or headlines_in(one)):
             while (element := element.block) and element not in wrappers:
                 wrappers.add(element)
 
@@ -173,10 +176,28 @@ class _Page:
 
     def _menus(self) -> np.ndarray:
         """Lines of links that hold several, or stand next to another such line."""
-        beside = np.pad(self.is_link, 1)
+        beside = np.concatenate([[False], self.is_link, [False]])
         has_several = np.array([line.links > 2 for line in self.lines], bool)
         return self.is_link & ~self.is_headline & (has_several | beside[:-2] | beside[2:])
 
+    def _comment_threads(self) -> np.ndarray:
+        """Unmarked boxes after some prose that hold little but entries that open with a byline."""
+        entries = defaultdict(list)
+        for box in self.elements:
+            if box.box and box.tag in ("div", "li", "article") and box.stop - box.first > 1:
+                byline, ending = self.lines[box.first], self.lines[box.stop - 1]
+                is_short = len(byline.text) <= BYLINE_CHARS and byline.block.tag not in HEADINGS
+                if is_short and (byline.block is box or ending.is_link):
+                    entries[box.box].append(box)
+
+        def is_thread(box: Element, own: list[Element]) -> bool:
+            other_lines = box.stop - box.first - sum(entry.stop - entry.first for entry in own)
+            is_evident = len(own) > 1 or self.is_link[own[0].stop - 1]
+            return is_evident and other_lines <= 2 and box.first > prose_start
+
+        prose_start = np.argmax(self.usable & (self.plain_chars > BYLINE_CHARS)) if entries else 0
+        return self._covered_by([box for box, own in entries.items() if is_thread(box, own)])
+
     def _covered_by(self, elements: list[Element]) -> np.ndarray:
         steps = np.zeros(len(self.lines) + 1, int)
         for element in elements:
@@ -197,7 +218,7 @@ def _style(element: Element) -> tuple[str, str]:
     return element.tag, element.classes
 
 
-def _totals(values: np.ndarray):
+def _totals(values: np.ndarray) -> Callable[[Element], float]:
     """A function that sums ``values`` over the lines of an element."""
     sums = [0, *np.cumsum(values).tolist()]
     return lambda element: sums[element.stop] - sums[element.first]
