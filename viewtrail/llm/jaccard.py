@@ -119,8 +119,12 @@ def _cell_members(sets: DataFrame, ratio: Fraction) -> DataFrame:
     The centre is the member that shares the most of its set. A cell is left out if a lower one
     holds all its members, and a member if it cannot reach the overlap that any partner needs.
     """
-    home = F.min("cell").over(Window.partitionBy("doc_id"))
-    placed = materialize(_short_lists(sets, ratio).withColumn("home", home), "cells")
+    document = Window.partitionBy("doc_id")
+    home = F.min("cell").over(document)
+    # A document's lowest cell may stand in for its others, so it takes over their reach.
+    reach = F.when(F.col("cell") == home, F.max("reach").over(document)).otherwise(F.col("reach"))
+    homed = _short_lists(sets, ratio).withColumns({"home": home, "reach": reach})
+    placed = materialize(homed, "cells")
     centrality = F.struct(F.col("reach") / F.col("size"), "doc_id")
     cells = placed.groupBy("cell").agg(
         F.count("*").alias("members"),
