@@ -36,8 +36,7 @@ class HotKeys:
         typed = (F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes)
         fingerprint = F.xxhash64(*typed)
         shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        sample = rows.select(fingerprint.alias("key")).sample(_PROBE_FRACTION, seed=0)
-        sizes = _largest_groups(sample, shares)
+        sizes = _largest_groups(rows.select(fingerprint.alias("key")), shares)
         limit = max(sizes.pop(None, 0) / shares, _PROBE_MIN_ROWS)
         self.fingerprints = [key for key, size in sizes.items() if size > limit]
         self.salted_keys = [*keys, _SALT] if self.fingerprints else list(keys)
@@ -147,13 +146,14 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def _largest_groups(sample: DataFrame, count: int) -> dict[int | None, int]:
-    """The sizes of the largest groups by ``key``, falling, after the total under None.
+def _largest_groups(keys: DataFrame, count: int) -> dict[int | None, int]:
+    """The sizes of the largest groups in a sample of ``keys``, falling; None has the total.
 
     The same keys of the same table are sampled only once. An outdated answer costs balance only.
     """
-    asked = plan_identity(sample), count
+    asked = plan_identity(keys), count, _PROBE_FRACTION
     if (sizes := _probes.get(asked)) is None:
+        sample = keys.sample(_PROBE_FRACTION, seed=0)
         sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(count + 1))
         if len(_probes) >= _REMEMBERED_PROBES:
             _probes.clear()

@@ -62,7 +62,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def plan_identity(rows: DataFrame) -> int:
     """A hash that is equal for frames that the optimizer reduces to the same plan."""
-    return rows._jdf.queryExecution().optimizedPlan().semanticHash()
+    return rows._jdf.queryExecution().sparkPlan().semanticHash()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

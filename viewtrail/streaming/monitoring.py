@@ -67,8 +67,9 @@ def run_recall_stream(
         first_day = arrivals.agg(F.min("day")).first()[0]
         day = F.when(F.col("day") >= first_day, F.col("day")).otherwise(_EARLIER)
         stored = learned.read(lambda pairs: among(pairs, active))
-        known = materialize(stored.withColumn("day", day), "known_pairs")
-        change = _daily_recall(stack(arrivals, known), catalogue, vocabulary, smoothing)
+        known = materialize(learned.fold(stored.withColumn("day", day)), "known_pairs")
+        timeline = learned.fold(stack(arrivals, known))
+        change = _daily_recall(timeline, catalogue, vocabulary, smoothing)
         if not known.where(F.col("day") > _EARLIER).isEmpty():
             outdated = _daily_recall(known, catalogue, vocabulary, smoothing)
             taken_back = {name: -F.col(name) for name in DAILY_RECALL.names[1:]}
