@@ -81,6 +81,8 @@ def test_odd_pages_have_a_defined_text(table):
         "": "",
         f"<nav>{LINKS}</nav><footer>{TALK}</footer>": "",
         "bare text": "bare text",
+        "<p>|</p>": "|",
+        f'<a name="top">{STORY}': TEXT,
         "<div>" * 20_000 + STORY: TEXT,
         f"<article>{f'<p>{FIRST}' * 5_000}": "\n".join([FIRST] * 5_000),
     }

@@ -121,12 +121,12 @@ class _LineReader(HTMLParser):
                 self._end_implied_by(tag)
             if not self._stack[-1].is_unread:
                 self._end_line()
-        elif tag == "a":
-            self._links += 1
         self._tags += 1
-        if tag in _VOID:
+        attributes = {name: value or "" for name, value in attrs}
+        if tag in _VOID or (tag == "a" and "name" in attributes and "href" not in attributes):
             return
-        element = self._describe(tag, {name: value or "" for name, value in attrs})
+        self._links += tag == "a"
+        element = self._describe(tag, attributes)
         self._stack.append(element)
         self._open[element.tag] += 1
         if tag in BLOCKS:
@@ -144,7 +144,9 @@ class _LineReader(HTMLParser):
     def handle_data(self, data):
         if not self._stack[-1].is_unread:
             self._parts.append(data)
-            if not self._open["a"]:
+            if self._open["a"]:
+                self._links = max(self._links, 1)
+            else:
                 self._plain_chars += len(data.strip(_SEPARATORS))
 
     def parse_marked_section(self, i, report=1):
@@ -209,7 +211,7 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            plain_chars = min(self._plain_chars, len(text))
+            plain_chars = min(self._plain_chars, len(text)) if self._links else len(text)
             line = Line(text, self._tags, plain_chars, self._links, self._block, self._box)
             self.lines.append(line)
             self._tags = 0
