@@ -28,14 +28,16 @@ LENGTH_PRIOR = 100
 class Training:
     """How to fit the model.
 
-    It sees at most ``max_examples`` labelled texts, drawn by a hash of their id, and keeps the
-    ``max_features`` most telling features whose G statistic is at least ``min_evidence``. If the
-    labels say only yes or no, ``split_binary`` makes two grades of the toxic texts: 2 for the half
-    that is denser in telling features, 1 for the rest.
+    It sees at most ``max_examples`` labelled texts, drawn by a hash of their id. A feature is
+    telling if it is ``min_ratio`` times as common in toxic texts, with a G statistic of at least
+    ``min_evidence``; the best ``max_features`` are kept. If the labels say only yes or no,
+    ``split_binary`` makes two grades of the toxic texts: 2 for the half that is denser in telling
+    features, 1 for the rest.
     """
 
     max_examples: int = 40_000
     max_features: int = 4_096
+    min_ratio: float = 3.0
     min_evidence: float = 10.8
     penalty: float = 0.1
     split_binary: bool = True
@@ -171,7 +173,8 @@ def _telling_features(examples: DataFrame, sizes: dict[int, int], training: Trai
     )
     log_ratio = F.log(marked / all_marked) - F.log((plain + 0.5) / (all_plain + 0.5))
     rated = counts.select("feature", evidence.alias("evidence"), log_ratio.alias("log_ratio"))
-    clear = rated.where((F.col("evidence") >= training.min_evidence) & (F.col("log_ratio") > 0))
+    is_strong = F.exp("log_ratio") > max(training.min_ratio, 1)
+    clear = rated.where((F.col("evidence") >= training.min_evidence) & is_strong)
     return clear.orderBy(F.desc("evidence"), "feature").limit(training.max_features).toArrow()
 
 
