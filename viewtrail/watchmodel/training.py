@@ -155,7 +155,11 @@ def _count_arrays(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
     known = F.collect_list(F.when(is_value, F.struct("code", "feature_value", "train_videos")))
     features = vocabulary.groupBy("feature", "distinct_values", "all_videos", "all_train_videos")
-    listed = lookup(per_feature, features.agg(F.sort_array(known).alias("values")), "feature")
+    # All features have as many rows, so a stand-in spares counting them twice to find hot keys.
+    names = F.lit(list(FEATURES))
+    alike = counts.sparkSession.range(10_000).select(F.explode(names).alias("feature"))
+    values = features.agg(F.sort_array(known).alias("values"))
+    listed = lookup(per_feature, values, "feature", probe=alike)
     never = struct_of(watched=0, train_watched=0)
     own = F.transform("values.code", lambda code: F.coalesce(F.col("seen")[code], never))
     return listed.withColumn("own", own)

@@ -27,6 +27,7 @@ class Trial:
     ):
         self.spark = examples.pairs.sparkSession
         self.settings = settings
+        self._pairs = examples.pairs
         self.kinds = examples.kinds
         self.videos = examples.catalogue.where("is_test").select("kind_id", "video_id")
         self.watched = examples.pairs.where("is_test").select("user_id", "kind_id", "video_id")
@@ -39,5 +40,6 @@ class Trial:
 
     def watched_margins(self, users: DataFrame) -> DataFrame:
         """The ``margin`` that each row of ``users`` gives the test videos its user watched."""
-        pairs = lookup(self.with_kind(self.watched), users, "user_id", "inner", probe=self.watched)
+        described = lookup(self.watched, self.kinds, "kind_id", "inner", probe=self._pairs)
+        pairs = lookup(described, users, "user_id", "inner", probe=self.watched)
         return pairs.withColumn("margin", margin())
