@@ -1,5 +1,7 @@
 """No broken line or file stops a job or is silently misread. All are corrupted for the tests."""
 
+import csv
+
 import pytest
 
 from tests.building import csv_line, delivered, frame, user_line, video, write_site
@@ -9,7 +11,9 @@ from viewtrail.cleaning import queries as cleaning
 from viewtrail.cleaning import users, videos, views
 from viewtrail.dimensions.categories import listed_categories
 from viewtrail.plans import queries as plans
+from viewtrail.sources.deliveries import read_video_rows
 from viewtrail.sources.formats import read_table
+from viewtrail.streaming import intake
 from viewtrail.streaming import queries as streaming
 from viewtrail.upkeep import queries as upkeep
 
@@ -63,6 +67,40 @@ def test_a_cut_off_video_row_takes_no_other_row_with_it(spark, tmp_path, later_t
     assert_same_rows(rejected.select("video_id", "rule"), [("2", "missing")])
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_video_file_is_shared_by_many_tasks(spark, tmp_path, tiny_splits, line_end):
+    titles = ["plain", "a\n\nb", 'say "so"\n"1,2"\n', "a\r\nb\rc", "top\n2,000", "x\na,b,c"] * 8
+    path = tmp_path / "videos.csv"
+    with path.open("w", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerow(["", *schemas.VIDEO.names])
+        writer.writerows([at, *video(at, title=title).values()] for at, title in enumerate(titles))
+    assert path.stat().st_size > 10 * 300
+    rows = read_video_rows(spark, str(path)).orderBy("row_id").collect()
+    expected = [(str(at), title, video(at)["url"]) for at, title in enumerate(titles)]
+    assert [(row.video_id, row.title, row.url) for row in rows] == expected
+
+
+def test_a_video_row_of_endless_fields_stops_neither_job_nor_stream(spark, site, tmp_path):
+    first, second = (csv_line([at, *video(at, title="a\nb").values()]) for at in (1, 2))
+    header = csv_line(["", *schemas.VIDEO.names])
+    inbox, out = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    lines = [header, first, f"9,9{COMMAS}", "", header, second]
+    (inbox / "videos.csv").write_text("\n".join(lines))
+    rejected = videos.run_video_quarantine(spark, str(inbox), out)
+    assert_same_rows(rejected.select("video_id", "rule"), [("9", "missing")])
+    live = intake.run_video_stream(spark, f"{site}/videos.parquet", str(inbox), out)
+    assert_same_rows(live.select("video_id", "title"), [(1, "a\nb"), (2, "a\nb")])
+
+
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",wh_video_id,wh_user_id,view_date,view_duration\n0,100,1,,\n")
     assert_same_rows(read_table(spark, str(tmp_path), schemas.VIEW), [(1, 100, None, None)])

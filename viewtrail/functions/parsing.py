@@ -80,3 +80,8 @@ def csv_fields(line: Column, count: int) -> Column:
     shape = f"{_CSV_FIELD}(?:,{_CSV_FIELD}){{{count - 1}}}"
     quoted = _if_form(line, shape, F.transform(written, unquoted))
     return F.when(line.contains('"'), quoted).otherwise(plain)
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the last field of a CSV line opens a quote and does not close it."""
+    return line.rlike(rf'\A(?:{_CSV_FIELD},)*+"(?:[^"]++|"")*+\z')

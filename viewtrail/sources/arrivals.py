@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewtrail import schemas
-from viewtrail.sources.deliveries import load_lines, load_video_rows
+from viewtrail.sources.deliveries import load_csv_lines, load_lines
 from viewtrail.sources.files import is_file
 from viewtrail.sources.formats import is_parquet
 
@@ -34,10 +34,10 @@ class Arrivals:
         return load_lines(self._reader, self._pattern)
 
     def video_rows(self) -> DataFrame:
-        """Delivered video rows. Those of CSV files get their id per batch too."""
+        """Delivered video rows. CSV files come as lines, for ``as_video_rows`` in each batch."""
         if self._is_parquet:
             return self._parquet(schemas.DELIVERED_VIDEO)
-        return load_video_rows(self._reader, self._pattern)
+        return load_csv_lines(self._reader, self._pattern)
 
     def _parquet(self, schema: StructType) -> DataFrame:
         return self._reader.schema(schema).parquet(self._pattern).select(*schema.names)

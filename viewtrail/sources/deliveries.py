@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from viewtrail import schemas
-from viewtrail.functions.parsing import csv_fields
-from viewtrail.sources.formats import CSV_DIALECT, is_parquet, read_parquet
+from viewtrail.sources.formats import is_parquet, read_parquet
+from viewtrail.sources.records import csv_records
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -20,30 +20,25 @@ def load_lines(reader: Reader, path: str) -> DataFrame:
     return reader.text(str(path)).select(_arrival_time(), F.col("value").alias("line"))
 
 
-def load_video_rows(reader: Reader, path: str) -> DataFrame:
-    """Rows of delivered video CSV files (header, running index, eleven fields), all as text.
+def load_csv_lines(reader: Reader, path: str) -> DataFrame:
+    """Each ``line`` with its ``file`` and ``loaded_at``. It keeps its carriage returns."""
+    lines = reader.text(str(path), lineSep="\n")
+    file = F.col("_metadata.file_path").alias("file")
+    return lines.select(file, _arrival_time(), F.col("value").alias("line"))
 
-    A quoted field may span lines, so a row that is cut off inside quotes swallows those after it.
-    Such a record is read again line by line, which leaves only the cut row incomplete.
+
+def as_video_rows(delivered: DataFrame) -> DataFrame:
+    """The rows in lines of video CSV files (running index, eleven fields), without any headers.
+
+    Rows of a landing table stay as they are.
     """
-    names = ["index", *schemas.VIDEO.names]
-    layout = schemas.record(**dict.fromkeys([*names, "_misshapen"], schemas.TEXT))
-    options = {"multiLine": True, "columnNameOfCorruptRecord": "_misshapen"}
-    records = reader.options(**CSV_DIALECT, **options).schema(layout).csv(str(path))
-
-    def reread(line: Column) -> Column:
-        cut_row = F.slice(F.split(line, ",", len(names)), 1, len(names) - 1)
-        fields = F.coalesce(csv_fields(line, len(names)), cut_row)
-        return F.transform(fields, lambda field: F.when(field != "", field))
-
-    # If a later quote closes the cut one in the same column, the record even has the right shape.
-    holds_rows = F.concat_ws(" ", *names).rlike(r"\n[0-9]+,[^,\n]*,")
-    rejoined = F.when(holds_rows, F.array_join(F.array(*names), ",", ""))
-    lines = F.array_remove(F.split(F.coalesce("_misshapen", rejoined), r"\r?\n"), "")
-    rows = F.when(F.size(lines) > 1, F.transform(lines, reread)).otherwise(F.array(F.array(*names)))
-    fields = (F.get("fields", at).alias(name) for at, name in enumerate(names) if at)
-    listed = records.select(_arrival_time(), F.explode(rows).alias("fields"))
-    return listed.select("loaded_at", *fields)
+    if "row_id" in delivered.columns:
+        return delivered
+    names = schemas.VIDEO.names
+    records = csv_records(with_record_id(delivered, "line_id"), 1 + len(names))
+    rows = records.where(F.slice("fields", 2, len(names)) != F.lit(names))
+    texts = [F.nullif(F.get("fields", 1 + at), F.lit("")) for at in range(len(names))]
+    return rows.select("line_id", "loaded_at", *texts).toDF("row_id", "loaded_at", *names)
 
 
 def with_record_id(records: DataFrame, name: str) -> DataFrame:
@@ -64,7 +59,7 @@ def read_video_rows(spark: SparkSession, path: str) -> DataFrame:
     """Delivered videos: ``row_id``, ``loaded_at`` and the eleven fields as text."""
     if is_parquet(spark, path):
         return read_parquet(spark, path, schemas.DELIVERED_VIDEO)
-    return with_record_id(load_video_rows(spark.read, path), "row_id")
+    return as_video_rows(load_csv_lines(spark.read, path))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from viewtrail.operators.stacking import stack
 from viewtrail.schemas import DELIVERED_LINE, LONG, TEXT, TIME, USER, VIDEO, VIEW, record
 from viewtrail.session import run_together
 from viewtrail.sources.arrivals import Arrivals
-from viewtrail.sources.deliveries import with_record_id
+from viewtrail.sources.deliveries import as_video_rows, with_record_id
 from viewtrail.sources.files import child
 from viewtrail.sources.scratch import materialize
 from viewtrail.sources.versioned import VersionedTable
@@ -73,7 +73,7 @@ def run_video_stream(
     table = videos.open(spark, child(output_dir, "videos"), videos_path)
 
     def commit(rows: DataFrame, tag: str) -> None:
-        table.append(videos.latest(videos.incoming(with_record_id(rows, "row_id"))), tag)
+        table.append(videos.latest(videos.incoming(as_video_rows(rows))), tag)
 
     rows = Arrivals(spark, rows_path, pace.files_per_batch).video_rows()
     run_stream(rows, commit, output_dir, pace)
