@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from viewtrail.affinity.generating import run_history_generation
 from viewtrail.affinity.sampling import run_sampling
@@ -73,11 +73,13 @@ JOBS: dict[str, Callable] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, program: str = "viewtrail"
+) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's signature and docstring."""
-    parser = argparse.ArgumentParser(prog="viewtrail", description="Run a watch history job.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.split("\n")[0], description=text)
         command.add_argument("--show", type=int, metavar="ROWS", help="print the result's start")
@@ -85,12 +87,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "viewtrail",
+) -> None:
     """Run the job that the command line names."""
-    given = vars(build_parser().parse_args(arguments))
-    job = JOBS[given["job"]]
+    given = vars(build_parser(jobs, program).parse_args(arguments))
+    job = jobs[given["job"]]
     try:
-        result = job(build_session(f"viewtrail {given['job']}"), **_bind(job, given))
+        result = job(build_session(f"{program} {given['job']}"), **_bind(job, given))
     except StageFailed as failure:
         sys.exit(str(failure))
     if given["show"] and result is not None:
@@ -111,7 +117,7 @@ def _add_arguments(command: argparse.ArgumentParser, target: Callable) -> None:
         elif default is parameter.empty:
             command.add_argument(parameter.name)
         elif kind is bool:
-            command.add_argument(option, action="store_true")
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
         else:
             count = "*" if typing.get_origin(parameter.annotation) is Sequence else None
             shown = "default: %(default)s"
