@@ -68,6 +68,14 @@ def test_labels_without_any_evidence_reject_nothing(table):
     assert model.features == [] and drop_toxic(docs, model).count() == 4
 
 
+def test_an_id_on_many_rows_is_one_example(table):
+    crowd = [(1, f"vileworm {at}") for at in range(500)]
+    docs = table([*crowd, *((2, f"plain {at}") for at in range(500))])
+    labels = table([(1, 1), (2, 0)], LABELS)
+    # Two examples are too few to make any word telling; a thousand would not be.
+    assert fit_severity(docs, labels, training=Training(max_examples=2)).features == []
+
+
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, large_site):
     docs, labels = (read_corpus_table(spark, large_site, name) for name in ("documents", "labels"))
     is_held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0

@@ -59,7 +59,8 @@ def fit_severity(
     """Learn from the ``docs`` whose ``doc_id`` has a whole-numbered ``grade``, 0 meaning clean.
 
     Null grades are ignored. An id or a text that is labelled several times counts once, with its
-    highest grade. With a single grade the model always gives that one, and with none it gives 0.
+    highest grade. Of rows that share an id, only the text that sorts last is learned from. With a
+    single grade the model always gives that one, and with none it gives 0.
     """
     examples = _examples(docs, labels, grade, training.max_examples)
     sizes = dict(examples.groupBy("grade").count().collect())
@@ -105,11 +106,14 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> Da
 def _examples(docs: DataFrame, labels: DataFrame, grade: str, limit: int) -> DataFrame:
     """The ``text`` and ``grade`` of at most ``limit`` distinct texts."""
     graded = labels.groupBy("doc_id").agg(F.max(F.col(grade).cast("int")).alias("grade")).dropna()
-    present = graded.join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    present = graded.join(docs.groupBy("doc_id").agg(F.count("*").alias("rows")), "doc_id")
+    drawn = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit), "drawn")
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
-    distinct = texts.groupBy("text").agg(F.max("grade").alias("grade"))
-    return materialize(distinct, "examples")
+    if not drawn.where(F.col("rows") > 1).isEmpty():
+        texts = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+    examples = materialize(texts.groupBy("text").agg(F.max("grade").alias("grade")), "examples")
+    discard(drawn)
+    return examples
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
