@@ -44,6 +44,11 @@ class Recipe:
     prior: str | None = None
     seed: int = 0
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the recipe reads, besides ``doc_id``."""
+        return sorted({*self.targets, self.prior} - {None, "doc_id"})
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -63,8 +68,7 @@ class Mix:
 
     def resample(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row of ``docs``, unchanged, once per copy."""
-        needed = {"doc_id", *self.recipe.targets, self.recipe.prior} - {None}
-        wrapped = docs.select(*sorted(needed), F.struct("*").alias("_whole"))
+        wrapped = docs.select("doc_id", *self.recipe.columns, F.struct("*").alias("_whole"))
         repeats = F.array_repeat("_whole", F.col("copies"))
         return self.with_copies(wrapped).select(F.inline(repeats))
 

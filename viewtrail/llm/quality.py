@@ -82,6 +82,7 @@ STANDARD_POLICY = Policy(
     hard=(*BASE_POLICY.hard, "many_symbols", "shouting", "few_letters", "odd_word_length"),
     soft=("duplicate_lines", "bullet_list", "trailing_off", "too_long"),
 )
+POLICIES = {policy.version: policy for policy in (BASE_POLICY, STANDARD_POLICY)}
 
 
 def measure(text: bytes) -> Measurements:
