@@ -13,7 +13,7 @@ from viewtrail.schemas import VIDEO
 from viewtrail.sources.deliveries import read_video_rows
 from viewtrail.sources.files import child
 from viewtrail.sources.folds import last_delivered
-from viewtrail.sources.formats import write_csv_all, write_parquet
+from viewtrail.sources.formats import is_parquet, write_csv_all, write_parquet
 from viewtrail.sources.scratch import materialize
 
 # The text that the URL of a valid video contains.
@@ -59,7 +59,9 @@ def run_video_cleaning(
     ``latest_dir`` gets the last version of each video too.
     """
     videos = materialize(accepted_videos(read_video_rows(spark, rows_path), url_mark), "videos")
-    outputs = {child(output_dir, "video"): videos}
+    # Rows that span lines are read apart from the others and have to return to their place.
+    in_order = videos if is_parquet(spark, rows_path) else videos.orderBy("row_id")
+    outputs = {child(output_dir, "video"): in_order}
     if latest_dir:
         outputs[latest_dir] = last_delivered("video_id", "row_id")(videos.dropna(subset="video_id"))
     write_csv_all({folder: rows.select(*VIDEO.names) for folder, rows in outputs.items()})
