@@ -1,31 +1,48 @@
 """Python helpers as Arrow column functions whose memory does not depend on the batch size."""
 
+import math
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the size of an Arrow batch to ``SLICE_BYTES``.
+
+    A batch is buffered several times outside the heap, on both sides of the way to Python. With
+    Spark's own limit and rows that are whole texts, that is hundreds of megabytes per task.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > SLICE_BYTES:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+
 
 def slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
     """``batch`` in consecutive parts of about ``SLICE_BYTES``."""
-    step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+    parts = max(1, round(batch.nbytes / SLICE_BYTES))
+    step = max(1, math.ceil(len(batch) / parts))
     return (batch.slice(start, step) for start in range(0, len(batch), step))
 
 
 def per_slice(function: Callable[[pa.Array], Any], result_type: str) -> Callable[[Column], Column]:
     """A column function that calls ``function`` on slices of a column, for one result per value."""
+    limit_batches(SparkSession.active())
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from (pa.array(function(part), arrow_type) for part in slices(batch))
+        # The worker outlives its task, and would keep this memory through the stages that follow.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, data_type)
 

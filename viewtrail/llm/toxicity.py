@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.batches import per_slice, slices
+from viewtrail.llm.batches import limit_batches, per_slice, slices
 from viewtrail.llm.columns import pack, text_or_empty, unpack
 from viewtrail.llm.ordinal import SparseRows, fit_ordinal
 from viewtrail.sources.scratch import discard, materialize
@@ -163,6 +163,7 @@ def _telling_features(examples: DataFrame, sizes: dict[int, int], training: Trai
     all_plain = sizes[min(sizes)]
     all_marked = sum(sizes.values()) - all_plain
     flagged = examples.select("text", (F.col("grade") > min(sizes)).alias("is_marked"))
+    limit_batches(examples.sparkSession)
     partial = flagged.mapInArrow(_count_features, "feature string, marked long, plain long")
     counts = partial.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("marked", "plain")))
     marked, plain = F.col("marked"), F.col("plain")

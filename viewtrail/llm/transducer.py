@@ -8,7 +8,7 @@ from itertools import chain, pairwise, repeat
 from viewtrail.llm.vocabulary import Vocabulary
 
 CHUNK = 16_384
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 CACHED_LENGTH = 32
 
 # The piece rule reads at most this many characters beyond the end of a piece.
