@@ -85,6 +85,16 @@ def test_a_broader_term_is_used_only_if_it_reveals_nothing(letters, table, broad
     assert first.text == f"Ask the   {shown} at [EMAIL] today"
 
 
+def test_a_name_counts_however_far_it_stands_from_the_address(table):
+    def letter(at: int) -> str:
+        return f"Dear Quill, {'so ' * (at if at < 2 else 100 + at)}q@x.org"
+
+    docs = table(enumerate([*map(letter, range(20)), *(f"Dear {at}, so" for at in range(200))]))
+    assert dict(term_disclosures(docs).collect())["quill"] == 1.0
+    masked = [letter(at).replace("Quill", "").replace("q@x.org", "[EMAIL]") for at in range(20)]
+    assert_same_rows(redact(docs).where("doc_id < 20"), enumerate(masked))
+
+
 def test_copies_of_one_text_are_no_evidence(table):
     docs = table(enumerate(["Quill has gout"] * 5 + ["other"] * 20))
     protection = Protection(kinds=[listed_kind("illness", ["Gout", "go"])])

@@ -12,19 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.columns import TERM, bind, pack, terms_of, text_or_empty, unpack
+from viewtrail.llm.columns import TERM, pack, terms_of, text_or_empty, unpack
 from viewtrail.llm.entities import (
     PERSONAL_DATA,
     Kind,
-    Slicer,
     matches,
     may_mention,
     mentions,
     replace_spans,
-    with_slicer,
 )
-from viewtrail.llm.joins import is_few
-from viewtrail.operators.joins import lookup
+from viewtrail.llm.joins import counted_lookup, is_few
+from viewtrail.operators.joins import join_in_tiles, lookup, spread
 from viewtrail.sources.scratch import materialize
 
 TERM_KIND = "term"
@@ -36,13 +34,12 @@ _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>
 class Protection:
     """What to protect, and from how much disclosure.
 
-    A term co-occurs with an entity if it lies within ``reach`` characters of a mention. The pair
-    counts once it does so in ``min_contexts`` different wordings, so copies of one text prove
-    nothing. A term is generalized from one disclosure on and removed from a higher one.
+    A term co-occurs with an entity if one text holds both, however far apart. The pair counts
+    once it does so in ``min_contexts`` different wordings, so copies of one text prove nothing.
+    A term is generalized from one disclosure on and removed from a higher one.
     """
 
     kinds: Sequence[Kind] = PERSONAL_DATA
-    reach: int = 80
     min_contexts: int = 2
     generalize_from: float = 0.8
     remove_from: float = 1.0
@@ -83,28 +80,55 @@ def _suspects(docs: DataFrame, protection: Protection) -> DataFrame:
     return materialize(numbered.withColumn("mentions", found), "suspects")
 
 
-def _disclosures(docs: DataFrame, suspects: DataFrame, protection: Protection) -> DataFrame:
-    contexts = suspects.select("number", F.inline(_contexts(protection.reach)))
-    worded = contexts.withColumn("wording", F.xxhash64("terms"))
-    near = worded.withColumn("term", F.explode(F.array_distinct("terms")))
-    counted = near.groupBy("entity", "term").agg(
-        F.count_distinct("number").alias("together"), F.count_distinct("wording").alias("wordings")
-    )
-    attested = counted.where(F.col("wordings") >= protection.min_contexts)
-    pairs = materialize(attested.withColumn("key", F.xxhash64("term")), "co-occurrences")
+def _disclosures(
+    docs: DataFrame, suspects: DataFrame, protection: Protection, least: float = float("-inf")
+) -> DataFrame:
+    """Each ``term`` whose highest ``disclosure`` is at least ``least``.
 
-    mentioned = suspects.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    entities = mentioned.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    A pair is not counted if it would fall short even with the rarer of the two always beside the
+    other. The pairs of a text with many entities and terms are shared among tasks.
+    """
+    texts = suspects.where(F.size("mentions") > 0)
+    text = text_or_empty("row.text")
+    term = F.explode(F.array_distinct(terms_of(text))).alias("term")
+    own = texts.select("number", F.xxhash64(text).alias("wording"), term)
+    keyed = own.withColumn("key", F.xxhash64("term"))
     used = docs.select(F.explode(F.array_distinct(terms_of(text_or_empty()))).alias("term"))
     keys = used.select(F.xxhash64("term").alias("key"))
-    wanted = materialize(pairs.select("key").distinct(), "paired-terms")
-    terms = _count_among(keys, wanted).withColumnRenamed("count", "with_term")
+    wanted = materialize(keyed.select("key").distinct(), "paired-terms")
+    counts = _count_among(keys, wanted).withColumnRenamed("count", "with_term")
+    counted = counted_lookup(keyed, materialize(counts, "term-counts"), "key", "inner")
+    terms = materialize(spread(counted, "number", "key").drop("key"), "exposed-terms")
 
     # PMI / IC = (log P(entity | term) - log P(entity)) / -log P(entity)
     information = F.log(docs.count() / F.col("with_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("with_term")), information)
-    rated = lookup(lookup(pairs, entities, "entity", "inner"), terms, "key", "inner", pairs)
-    return rated.groupBy("term").agg(F.max(disclosure).alias("disclosure")).dropna()
+
+    def disclosure(together: Column) -> Column:
+        return 1 + F.try_divide(F.log(together / F.col("with_term")), information)
+
+    pairs = join_in_tiles(terms, _entity_classes(texts), "number")
+    possible = pairs.where(disclosure(F.least("with_entity", "with_term")) >= least)
+    rated = possible.groupBy("entity_class", "with_entity", "term", "with_term").agg(
+        disclosure(F.count("*")).alias("disclosure"), F.count_distinct("wording").alias("wordings")
+    )
+    attested = rated.where(F.col("wordings") >= protection.min_contexts)
+    highest = attested.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    return highest.where(F.col("disclosure") >= least)
+
+
+def _entity_classes(texts: DataFrame) -> DataFrame:
+    """Per text, each ``entity_class`` in it and ``with_entity``, the number of texts that have it.
+
+    Entities that occur in exactly the same texts are disclosed alike and form one class, so a
+    list of thousands of addresses is paired with its terms only once.
+    """
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    mentioned = texts.select("number", entity)
+    classes = mentioned.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("number")).alias("entity_class"), F.count("*").alias("with_entity")
+    )
+    classed = lookup(mentioned, materialize(classes, "entities"), "entity", "inner")
+    return materialize(classed.drop("entity").distinct(), "entity-classes")
 
 
 def _count_among(keys: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -114,28 +138,11 @@ def _count_among(keys: DataFrame, wanted: DataFrame) -> DataFrame:
     return keys.groupBy("key").count()
 
 
-def _contexts(reach: int) -> Column:
-    """Per mention, its ``entity`` and the whole ``terms`` in it and within ``reach`` of it."""
-    padding = F.lit(" " * (reach + 1))
-    separator = TERM.replace("[", "[^", 1)
-
-    def context(cut: Slicer, mention: Column) -> Column:
-        parts = F.split(F.lower(cut(mention.start, mention.end + 2 * (reach + 1))), separator)
-        inner = bind(parts, lambda part: F.slice(part, 2, F.greatest(F.size(part) - 2, F.lit(0))))
-        return F.struct(mention.entity.alias("entity"), inner.alias("terms"))
-
-    return with_slicer(
-        F.concat(padding, text_or_empty("row.text"), padding),
-        lambda cut: F.transform("mentions", lambda mention: context(cut, mention)),
-    )
-
-
 def _replacements(
     disclosures: DataFrame, protection: Protection, taxonomy: DataFrame | None
 ) -> DataFrame:
     """Each revealing ``term`` and its ``replacement``, null where its class is to stand in."""
-    is_revealing = F.col("disclosure") >= min(protection.generalize_from, protection.remove_from)
-    revealing = materialize(disclosures.where(is_revealing), "revealing-terms")
+    revealing = materialize(disclosures, "revealing-terms")
     if taxonomy is None:
         options = revealing.withColumn("broader", F.lit(None).cast("string"))
     else:
@@ -151,7 +158,9 @@ def _replacements(
 def _sanitized(docs: DataFrame, protection: Protection, taxonomy: DataFrame | None) -> DataFrame:
     """Each packed ``row`` with its new ``text`` and its ``spans``. Only suspects are shuffled."""
     suspects = _suspects(docs, protection)
-    replacements = _replacements(_disclosures(docs, suspects, protection), protection, taxonomy)
+    least = min(protection.generalize_from, protection.remove_from)
+    disclosures = _disclosures(docs, suspects, protection, least)
+    replacements = _replacements(disclosures, protection, taxonomy)
     text = text_or_empty("row.text")
     terms = F.explode(F.array_distinct(terms_of(text))).alias("term")
     exposed = suspects.where(F.size("mentions") > 0).select("number", terms)
