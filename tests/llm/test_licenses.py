@@ -64,5 +64,29 @@ def test_the_cosine_to_own_templates_is_the_worked_one(spark, table, tmp_path):
     assert [(name, round(cosine, 4)) for name, cosine in found.collect()] == [("Red", 0.8914)] * 2
 
 
+def test_notices_need_no_legal_word_but_stray_terms_are_no_notice(table):
+    cases = {
+        "Available under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Creative Commons Attribution 4.0 International": "CC-BY-4.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+        "Released under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Wir fahren mit dem Zug.": "ISC",
+        "x = [0, 1]": "ISC",
+    }
+    rows = [(at, f"a/{at}.md", f"# Notes\n{text}\nint a;") for at, text in enumerate(cases)]
+    found = scan_licenses(table([*rows, (-1, "a/LICENSE", NOTICES["ISC"])], FILES))
+    assert_same_rows(found.select("doc_id", "license"), [*enumerate(cases.values()), (-1, "ISC")])
+
+
+def test_own_templates_are_found_on_one_line_or_wrapped(table):
+    # A licence made up for the test.
+    notice = "Share this tune with anyone you meet and hum it once for whoever wrote it down"
+    templates = table([("Tune", notice), ("Mine", "Hands off")], "license string, text string")
+    texts = [notice, textwrap.fill(notice, 16), "Hands off"]
+    files = table([(at, "a.c", f"int a;\n{text}\nint b;") for at, text in enumerate(texts)], FILES)
+    found = scan_licenses(files, templates).select("doc_id", "license", "cosine")
+    assert_same_rows(found, [(0, "Tune", 1.0), (1, "Tune", 1.0), (2, "Mine", 1.0)])
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert scan_licenses(table([], FILES)).collect() == []

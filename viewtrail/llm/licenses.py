@@ -1,9 +1,11 @@
 """Licence scans: match legal text to templates by TF-IDF cosine, then inherit along the paths.
 
-Everything here runs on built-in functions. The texts are read once, and only their legal passages
-and the paths go on into joins.
+Everything here runs on built-in functions. The texts are read once, and only the paths and the
+passages that may be close enough to a template go on into joins.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ MIN_COSINE = 0.6
 # A header goes on over this many lines in a row that have no legal word.
 HEADER_GAP = 3
 HEADER_MARGIN = 2
+# So many terms in common with a template are no coincidence, unlike German "mit" or "x = [0, 1]".
+TELLING_TERMS = 3
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.](?!(py|js|ts|go|rs|c|h|java)$)[^/]*)?$"
+# These gather scattered lines into one header and vouch for a terse statement. No match needs them.
 _LEGAL_STEMS = (
     "licen",
     "copyright",
@@ -45,12 +50,20 @@ def scan_licenses(
     and ``cosine`` rates the match. A licence file that matches nothing yields ``NOASSERTION``, and
     so shields its directory from a licence further up.
 
+    Every line may match. Without a legal word such as "licence" it has to share three terms with
+    the template, or half of a shorter one, so that a stray word or number names no licence.
+
     A grant beats a bare "all rights reserved". Then the higher cosine wins, and in a tie the
     licence and path that sort first. A null text matches nothing, and a null path neither inherits
     nor bequeaths. Repeated rows stay repeated, and other columns are ignored.
     """
     is_license_file = holds(F.col("path").rlike(_LICENSE_FILE))
-    passages = _passages(text_or_empty(), is_license_file)
+    templates = standard_templates(files.sparkSession) if templates is None else templates
+    idf, vectors = _template_index(templates)
+    passages = bind(
+        _glossary(idf, vectors),
+        lambda glossary: _passages(text_or_empty(), is_license_file, glossary, min_cosine),
+    )
     read = files.select(
         "doc_id",
         "path",
@@ -59,8 +72,7 @@ def scan_licenses(
         passages.alias("passages"),
     )
     listing = materialize(read, "legal-passages")
-    templates = standard_templates(files.sparkSession) if templates is None else templates
-    matched = materialize(_best_matches(listing, templates, min_cosine), "license-matches")
+    matched = materialize(_best_matches(listing, idf, vectors, min_cosine), "license-matches")
 
     is_own = F.col("license").isNotNull() | F.col("is_license_file")
     verdict = F.struct(
@@ -88,17 +100,104 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """What to match: each line with a legal word, and the header or the whole licence file.
+def _is_legal(lowered: Column) -> Column:
+    return F.exists(F.lit(list(_LEGAL_STEMS)), lambda stem: lowered.contains(stem))
+
+
+def _glossary(idf: DataFrame, vectors: DataFrame) -> Column:
+    """The ``idf`` of each of the templates' terms, and its ``peak`` weight in any of them."""
+    peaks = vectors.groupBy("term").agg(F.max("weight").alias("peak")).join(idf, "term")
+    rows = peaks.select(F.hash("term"), "term", "idf", "peak").collect()
+    # Spark searches a map from its start, so the terms are hashed into many small ones.
+    buckets: list[dict] = [{} for _ in range(len(rows) + 1)]
+    for code, term, rarity, peak in rows:
+        buckets[code % len(buckets)][term] = {"idf": rarity, "peak": peak}
+    layout = "array<map<string, struct<idf: double, peak: double>>>"
+    return F.from_json(F.lit(json.dumps(buckets)), layout)
+
+
+def _bounds(passage: Column, glossary: Column) -> Column:
+    """Two upper bounds on the cosine of a lower-case passage with any template.
 
-    The header is all such lines, wherever they stand, and the short gaps between them. It is also
-    tried with the lines around it, as a notice may start or end on a line without a legal word.
+    ``share`` is the length of its unit vector within the templates' terms, and ``ceiling`` is its
+    product with their peak weights. Both are null for a passage without terms.
     """
 
-    def is_legal(lowered: Column) -> Column:
-        return F.exists(F.lit(list(_LEGAL_STEMS)), lambda stem: lowered.contains(stem))
+    def entry(term: Column) -> Column:
+        return F.get(glossary, F.pmod(F.hash(term), F.size(glossary)))[term]
+
+    def sums(square: Column, product: Column) -> Column:
+        return F.struct(square.alias("square"), product.alias("product"))
+
+    def bounds(terms: Column, known: Column) -> Column:
+        def add(total: Column, term: Column) -> Column:
+            tf = 1 + F.log(F.size(known) - F.size(F.array_remove(known, term)))
+            return bind(
+                tf * entry(term).idf,
+                lambda own: sums(total.square + own * own, total.product + own * entry(term).peak),
+            )
+
+        def finish(total: Column) -> Column:
+            # A term that no template has weighs 1 at least.
+            others = F.size(F.array_distinct(terms)) - F.size(F.array_distinct(known))
+            return bind(
+                F.sqrt(total.square + others),
+                lambda norm: F.struct(
+                    F.try_divide(F.sqrt(total.square), norm).alias("share"),
+                    F.try_divide(total.product, norm).alias("ceiling"),
+                ),
+            )
+
+        return F.aggregate(F.array_distinct(known), sums(F.lit(0.0), F.lit(0.0)), add, finish)
+
+    def of_terms(terms: Column) -> Column:
+        listed = F.filter(terms, lambda term: entry(term).isNotNull())
+        return bind(listed, lambda known: bounds(terms, known))
+
+    return bind(F.regexp_extract_all(passage, F.lit(_TOKEN), 1), of_terms)
+
+
+def _passages(text: Column, is_license_file: Column, glossary: Column, min_cosine: float) -> Column:
+    """What to match: the headers, and each line or run of lines that may reach ``min_cosine``.
+
+    A run goes on while its lines are blank or mostly of the templates' terms, as a wrapped notice
+    is. Only what has a ceiling below ``min_cosine`` is left out, which changes no result.
+    """
+    # Cosines are rounded to six places before they are compared.
+    least = min_cosine - 1e-6
 
-    def of_lines(lines: Column, legal: Column) -> Column:
+    def screen(passage: Column) -> Column:
+        return _bounds(passage, glossary)
+
+    def candidates(lines: Column, bounds: Column) -> Column:
+        def or_break(line: Column, bound: Column) -> Column:
+            return F.when(bound.share < least, "\n").otherwise(line)
+
+        runs = F.split(F.array_join(F.zip_with(lines, bounds, or_break), " "), " ?\n[ \n]*")
+        return F.concat(
+            F.filter(lines, lambda _, at: bounds[at].ceiling >= least),
+            F.filter(F.array_except(runs, lines), lambda run: screen(run).ceiling >= least),
+        )
+
+    def of_lines(lowered: Column, lines: Column) -> Column:
+        headers = F.when(is_license_file | _is_legal(lowered), _headers(lines, is_license_file))
+        close = bind(F.transform(lines, screen), lambda bounds: candidates(lines, bounds))
+        return F.array_distinct(F.concat(headers.otherwise(F.array()), close))
+
+    def of_text(lowered: Column) -> Column:
+        return bind(F.split(lowered, "\n"), lambda lines: of_lines(lowered, lines))
+
+    return bind(F.lower(text), of_text)
+
+
+def _headers(lines: Column, is_license_file: Column) -> Column:
+    """The header with the lines around it, or the whole of a licence file, and then the bare one.
+
+    The header is all lines with a legal word, wherever they stand, and the short gaps between
+    them. A notice may start or end on a line without such a word.
+    """
+
+    def of_legal(legal: Column) -> Column:
         def any_legal(at: Column, first: int, last: int) -> Column:
             near = [F.get(legal, at + step) for step in range(first, last + 1)]
             return F.array_contains(F.array(*near), True)
@@ -109,17 +208,9 @@ def _passages(text: Column, is_license_file: Column) -> Column:
         def around(_: Column, at: Column) -> Column:
             return is_license_file | any_legal(at, -HEADER_MARGIN, HEADER_MARGIN)
 
-        headers = F.array(*(F.array_join(F.filter(lines, f), "\n") for f in (between, around)))
-        return F.array_distinct(F.concat(headers, F.filter(lines, lambda _, at: legal[at])))
+        return F.array(*(F.array_join(F.filter(lines, f), "\n") for f in (around, between)))
 
-    def of_text(lowered: Column) -> Column:
-        found = bind(
-            F.split(lowered, "\n"),
-            lambda lines: bind(F.transform(lines, is_legal), lambda legal: of_lines(lines, legal)),
-        )
-        return F.when(is_license_file | is_legal(lowered), found)
-
-    return bind(F.lower(text), of_text)
+    return bind(F.transform(lines, _is_legal), of_legal)
 
 
 def _term_weights(rows: DataFrame, *keys: str) -> DataFrame:
@@ -141,29 +232,37 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
     rarity = counts.select("license").distinct().count() / F.count_distinct("license")
     idf = materialize(counts.groupBy("term").agg((1 + F.log(rarity)).alias("idf")), "template-idf")
     weight = F.col("tf") * F.col("idf")
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("license", "template")))
+    in_template = Window.partitionBy("license", "template")
+    norm = F.sqrt(F.sum(weight * weight).over(in_template))
+    size = F.count("*").over(in_template).alias("size")
     vectors = counts.join(idf, "term").select(
-        "term", "license", "template", (weight / norm).alias("weight")
+        "term", "license", "template", size, (weight / norm).alias("weight")
     )
     return idf, materialize(vectors, "template-vectors")
 
 
-def _best_matches(listing: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _best_matches(
+    listing: DataFrame, idf: DataFrame, vectors: DataFrame, min_cosine: float
+) -> DataFrame:
     """Each matching ``file`` with its ``license``, ``cosine`` and ``rank``; low ranks win."""
-    idf, vectors = _template_index(templates)
-    passages = listing.select("file", F.posexplode("passages").alias("passage", "text"))
-    counts = materialize(_term_weights(passages, "file", "passage"), "passage-terms")
+    each = F.posexplode("passages").alias("passage", "text")
+    is_whole = F.col("is_license_file") & (F.col("passage") == 0)
+    traits = {"is_whole": is_whole, "is_legal": _is_legal(F.col("text"))}
+    passages = listing.select("file", "is_license_file", each).withColumns(traits)
+    counts = materialize(_term_weights(passages, "file", "passage", *traits), "passage-terms")
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("file", "passage")))
     units = lookup(counts, idf, "term").withColumn("own_weight", weight / norm)
     products = lookup(units, vectors, "term", "inner", probe=counts)
-    cosines = products.groupBy("file", "passage", "license", "template").agg(
-        F.round(F.sum(F.col("own_weight") * F.col("weight")), 6).alias("cosine")
+    cosines = products.groupBy("file", "passage", *traits, "license", "template").agg(
+        F.round(F.sum(F.col("own_weight") * F.col("weight")), 6).alias("cosine"),
+        (F.count("*") >= F.least(F.lit(TELLING_TERMS), F.max("size") / 2)).alias("is_telling"),
     )
     rank = (F.col("license") == RESERVED).cast("int") - F.col("cosine")
     best = F.min(F.struct(rank.alias("rank"), "license", "cosine")).alias("best")
     close = cosines.where(F.col("cosine") >= min_cosine)
-    return close.groupBy("file").agg(best).select("file", "best.*")
+    meant = close.where(F.col("is_whole") | F.col("is_legal") | F.col("is_telling"))
+    return meant.groupBy("file").agg(best).select("file", "best.*")
 
 
 def _inherited(placed: DataFrame, judged: DataFrame) -> DataFrame:
