@@ -28,7 +28,8 @@ def test_planted_rows_are_dropped_masked_and_repeated(spark, table, medium_site,
 
     result = corpus_pipeline.run(spark, str(tmp_path))
     found = [(r.doc_id, library.decode(r.token_ids)) for r in result.where("doc_id < 0").collect()]
-    expected = [(-3, STORY), (-4, "write to [EMAIL] soon"), (-6, ""), (-7, "")]
+    # The address is made up for the test. "write" and "soon" occur only with it, so they reveal it.
+    expected = [(-3, STORY), (-4, " to [EMAIL] "), (-6, ""), (-7, "")]
     assert sorted(found) == sorted(expected * 2)
     assert result.where("not round_trips").isEmpty()
 

@@ -6,6 +6,7 @@ All names, addresses and numbers here are made up for the tests.
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def plain_spans(text: str) -> list[str]:
 
 @pytest.fixture(scope="module")
 def letters(table):
-    """Quill and "of" occur only with the address, Marlow once without it, and "the" everywhere."""
+    """Marlow and "is" occur once without the address, "the" everywhere, its other terms never."""
     texts = [
         "Ask the Quill of Marlow at q@x.org today",
         "q@x.org is how the people of Marlow reach Quill",
@@ -65,7 +66,7 @@ def test_disclosure_is_mutual_information_over_information_content(letters):
     found = dict(term_disclosures(letters).collect())
     assert found["quill"] == 1.0 and found["the"] == pytest.approx(0.0)
     assert found["marlow"] == pytest.approx(math.log((2 / 3) / 0.02) / math.log(50))
-    assert "today" not in found
+    assert found["today"] == 1.0 and "river" not in found
 
 
 @pytest.mark.parametrize("plans", [None, "large_corpus_plans"])
@@ -73,16 +74,17 @@ def test_revealing_terms_are_removed_or_generalized_beside_an_entity(letters, re
     if plans:
         request.getfixturevalue(plans)
     rows = {row.doc_id: row for row in sanitize(letters).collect()}
-    assert rows[0].text == "Ask the   [NAME] at [EMAIL] today"
+    assert rows[0].text == " the   [NAME]  [EMAIL] "
     assert rows[2].text == "Marlow is on the river" and rows[2].spans == []
-    assert rows[0].spans[:2] == [("email", 27, 34, "[EMAIL]"), ("term", 8, 13, "")]
+    assert rows[0].spans[0] == ("email", 27, 34, "[EMAIL]")
+    assert rows[0].spans[1:3] == [("term", 0, 3, ""), ("term", 8, 13, "")]
 
 
 @pytest.mark.parametrize("broader, shown", [("a town", "a town"), ("Quill", "[NAME]")])
 def test_a_broader_term_is_used_only_if_it_reveals_nothing(letters, table, broader, shown):
     taxonomy = table([("Marlow", broader)], "term string, broader string")
     first = sanitize(letters, taxonomy=taxonomy).where("doc_id = 0").first()
-    assert first.text == f"Ask the   {shown} at [EMAIL] today"
+    assert first.text == f" the   {shown}  [EMAIL] "
 
 
 def test_a_name_counts_however_far_it_stands_from_the_address(table):
@@ -95,11 +97,31 @@ def test_a_name_counts_however_far_it_stands_from_the_address(table):
     assert_same_rows(redact(docs).where("doc_id < 20"), enumerate(masked))
 
 
-def test_copies_of_one_text_are_no_evidence(table):
-    docs = table(enumerate(["Quill has gout"] * 5 + ["other"] * 20))
+def test_one_text_is_evidence_and_its_copies_add_none(table):
+    docs = table(enumerate(["Quill has gout"] * 50 + ["other"] * 20 + ["who has"]))
     protection = Protection(kinds=[listed_kind("illness", ["Gout", "go"])])
     texts = redact(docs, protection).select("text").distinct()
-    assert_same_rows(texts, [("Quill has [ILLNESS]",), ("other",)])
+    assert_same_rows(texts, [(" has [ILLNESS]",), ("other",), ("who has",)])
+
+
+def test_revealing_terms_are_those_of_a_plain_count_of_all_pairs(table):
+    draw = random.Random(3)
+    words = [f"w{at}" for at in range(400)]
+    texts = [" ".join(draw.choices(words, k=4)) for _ in range(300)]
+    for at in range(60):
+        texts[at] += f" u{draw.randrange(9)}@x.y u{draw.randrange(99)}@x.y"
+    sets = [(set(re.findall(r"\S+@\S+", t)), set(re.findall(r"\w+", t))) for t in set(texts)]
+    counts = Counter(item for entities, terms in sets for item in entities | terms)
+    pairs = Counter((e, term) for entities, terms in sets for e in entities for term in terms)
+    expected = {
+        term
+        for (entity, term), together in pairs.items()
+        if 1 + math.log(together / counts[term]) / math.log(len(sets) / counts[entity]) >= 0.8
+    }
+    texts += draw.choices(texts, k=200)
+    rows = sanitize(table(enumerate(texts))).collect()
+    found = {texts[r.doc_id][s.start : s.end] for r in rows for s in r.spans if s.kind == "term"}
+    assert found == expected
 
 
 def test_odd_rows_are_sanitized_in_linear_time(table):
@@ -109,6 +131,8 @@ def test_odd_rows_are_sanitized_in_linear_time(table):
         "": "",
         f"{mark}🙂 +4222222222222{mark} ok": f"{mark}🙂 [PHONE]{mark} ok",
         f"{runs} 1.2.3.4": f"{runs} [IP]",
+        # These terms also occur without an entity, so they reveal none.
+        f"{runs} ok": f"{runs} ok",
         "x@y" + ".z" * 100_000: "[EMAIL]",
         "; 9.9.9.9" * 20_000: "; [IP]" * 20_000,
     }

@@ -34,13 +34,12 @@ _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>
 class Protection:
     """What to protect, and from how much disclosure.
 
-    A term co-occurs with an entity if one text holds both, however far apart. The pair counts
-    once it does so in ``min_contexts`` different wordings, so copies of one text prove nothing.
-    A term is generalized from one disclosure on and removed from a higher one.
+    A term co-occurs with an entity if one text holds both, however far apart. A single text is
+    enough, and copies of it add nothing. A term is generalized from one disclosure on and removed
+    from a higher one.
     """
 
     kinds: Sequence[Kind] = PERSONAL_DATA
-    min_contexts: int = 2
     generalize_from: float = 0.8
     remove_from: float = 1.0
 
@@ -55,8 +54,8 @@ def sanitize(
     this reveals nothing itself, else to ``[NAME]``, ``[NUMBER]`` or ``[WORD]``. Spans have
     ``kind``, ``start``, ``end`` and ``replacement``, and are ordered by kind, then start.
 
-    Texts without a mention stay as they are, null ones too. Every row is kept and counts as a
-    document, repeated or not. No id is needed, and a column named ``spans`` is replaced.
+    Texts without a mention stay as they are, null ones too. Every row is kept, but equal texts
+    count as one document. No id is needed, and a column named ``spans`` is replaced.
     """
     return unpack(_sanitized(docs, protection, taxonomy), text=F.col("text"), spans=F.col("spans"))
 
@@ -69,7 +68,7 @@ def redact(docs: DataFrame, protection: Protection = Protection()) -> DataFrame:
 
 def term_disclosures(docs: DataFrame, protection: Protection = Protection()) -> DataFrame:
     """Each ``term`` that co-occurs with an entity, and its highest ``disclosure`` of any."""
-    return _disclosures(docs, _suspects(docs, protection), protection)
+    return _disclosures(docs, _suspects(docs, protection))
 
 
 def _suspects(docs: DataFrame, protection: Protection) -> DataFrame:
@@ -80,39 +79,41 @@ def _suspects(docs: DataFrame, protection: Protection) -> DataFrame:
     return materialize(numbered.withColumn("mentions", found), "suspects")
 
 
-def _disclosures(
-    docs: DataFrame, suspects: DataFrame, protection: Protection, least: float = float("-inf")
-) -> DataFrame:
+def _disclosures(docs: DataFrame, suspects: DataFrame, least: float = float("-inf")) -> DataFrame:
     """Each ``term`` whose highest ``disclosure`` is at least ``least``.
 
     A pair is not counted if it would fall short even with the rarer of the two always beside the
     other. The pairs of a text with many entities and terms are shared among tasks.
     """
-    texts = suspects.where(F.size("mentions") > 0)
     text = text_or_empty("row.text")
-    term = F.explode(F.array_distinct(terms_of(text))).alias("term")
-    own = texts.select("number", F.xxhash64(text).alias("wording"), term)
-    keyed = own.withColumn("key", F.xxhash64("term"))
-    used = docs.select(F.explode(F.array_distinct(terms_of(text_or_empty()))).alias("term"))
-    keys = used.select(F.xxhash64("term").alias("key"))
+    mentioning = suspects.where(F.size("mentions") > 0).select(
+        F.xxhash64(text).alias("wording"),
+        text.alias("text"),
+        F.array_distinct("mentions.entity").alias("entities"),
+    )
+    texts = materialize(mentioning.dropDuplicates(["wording"]), "wordings")
+    term = F.explode(F.array_distinct(terms_of(F.col("text")))).alias("term")
+    keyed = texts.select("wording", term).withColumn("key", F.xxhash64("term"))
     wanted = materialize(keyed.select("key").distinct(), "paired-terms")
-    counts = _count_among(keys, wanted).withColumnRenamed("count", "with_term")
-    counted = counted_lookup(keyed, materialize(counts, "term-counts"), "key", "inner")
-    terms = materialize(spread(counted, "number", "key").drop("key"), "exposed-terms")
+
+    weighted, total = _weigh_copies(docs)
+    keys = weighted.select("weight", term).select("weight", F.xxhash64("term").alias("key"))
+    counts = materialize(_count_among(keys, wanted), "term-counts")
+    counted = counted_lookup(keyed, counts, "key", "inner")
+    terms = materialize(spread(counted, "wording", "key").drop("key"), "exposed-terms")
 
     # PMI / IC = (log P(entity | term) - log P(entity)) / -log P(entity)
-    information = F.log(docs.count() / F.col("with_entity"))
+    information = F.log(total / F.col("with_entity"))
 
     def disclosure(together: Column) -> Column:
         return 1 + F.try_divide(F.log(together / F.col("with_term")), information)
 
-    pairs = join_in_tiles(terms, _entity_classes(texts), "number")
+    pairs = join_in_tiles(terms, _entity_classes(texts), "wording")
     possible = pairs.where(disclosure(F.least("with_entity", "with_term")) >= least)
     rated = possible.groupBy("entity_class", "with_entity", "term", "with_term").agg(
-        disclosure(F.count("*")).alias("disclosure"), F.count_distinct("wording").alias("wordings")
+        disclosure(F.count("*")).alias("disclosure")
     )
-    attested = rated.where(F.col("wordings") >= protection.min_contexts)
-    highest = attested.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    highest = rated.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
     return highest.where(F.col("disclosure") >= least)
 
 
@@ -122,20 +123,31 @@ def _entity_classes(texts: DataFrame) -> DataFrame:
     Entities that occur in exactly the same texts are disclosed alike and form one class, so a
     list of thousands of addresses is paired with its terms only once.
     """
-    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
-    mentioned = texts.select("number", entity)
+    mentioned = texts.select("wording", F.explode("entities").alias("entity"))
     classes = mentioned.groupBy("entity").agg(
-        F.bit_xor(F.xxhash64("number")).alias("entity_class"), F.count("*").alias("with_entity")
+        F.bit_xor("wording").alias("entity_class"), F.count("*").alias("with_entity")
     )
     classed = lookup(mentioned, materialize(classes, "entities"), "entity", "inner")
     return materialize(classed.drop("entity").distinct(), "entity-classes")
 
 
+def _weigh_copies(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` with a ``weight`` that sums to 1 over its copies, and how many texts differ.
+
+    Finding the copies shuffles only hashes, where dropping them would shuffle all the texts.
+    """
+    hashed = docs.select(text_or_empty().alias("text")).withColumn("wording", F.xxhash64("text"))
+    copies = materialize(hashed.groupBy("wording").count(), "copies")
+    counted = counted_lookup(hashed, copies.where(F.col("count") > 1), "wording")
+    weight = 1 / F.coalesce("count", F.lit(1))
+    return counted.select("text", weight.alias("weight")), copies.count()
+
+
 def _count_among(keys: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``count`` of each wanted key. Rows are filtered first only if that needs no shuffle."""
+    """The texts ``with_term`` per wanted key. Rows are filtered first if that needs no shuffle."""
     if is_few(wanted):
         keys = keys.join(F.broadcast(wanted), "key", "semi")
-    return keys.groupBy("key").count()
+    return keys.groupBy("key").agg(F.round(F.sum("weight")).cast("long").alias("with_term"))
 
 
 def _replacements(
@@ -159,7 +171,7 @@ def _sanitized(docs: DataFrame, protection: Protection, taxonomy: DataFrame | No
     """Each packed ``row`` with its new ``text`` and its ``spans``. Only suspects are shuffled."""
     suspects = _suspects(docs, protection)
     least = min(protection.generalize_from, protection.remove_from)
-    disclosures = _disclosures(docs, suspects, protection, least)
+    disclosures = _disclosures(docs, suspects, least)
     replacements = _replacements(disclosures, protection, taxonomy)
     text = text_or_empty("row.text")
     terms = F.explode(F.array_distinct(terms_of(text))).alias("term")
