@@ -6,7 +6,7 @@ import textwrap
 import pytest
 
 from tests.comparing import assert_same_rows
-from viewtrail.llm.license_templates import NOTICES, read_templates
+from viewtrail.llm.license_templates import NOTICES, full_texts, read_templates
 from viewtrail.llm.licenses import scan_licenses
 
 FILES = "doc_id long, path string, text string"
@@ -88,5 +88,13 @@ def test_own_templates_are_found_on_one_line_or_wrapped(table):
     assert_same_rows(found, [(0, "Tune", 1.0), (1, "Tune", 1.0), (2, "Mine", 1.0)])
 
 
+def test_a_whole_licence_text_beats_a_line_that_cites_another(table):
+    cited = "\nThe icons come from elsewhere:\nLicensed under the MIT License"
+    rows = [(1, f"{name}/COPYING", text + cited) for name, text in full_texts().items()]
+    found = scan_licenses(table(rows, FILES)).where("cosine > 0.95").select("path", "license")
+    names = "Apache-2.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0".split()
+    assert_same_rows(found, [(f"{name}/COPYING", name) for name in names])
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert scan_licenses(table([], FILES)).collect() == []

@@ -1,4 +1,7 @@
-"""Templates of common licences: their published notices and the usual ways of naming them."""
+"""Templates of common licences: their texts, their notices and the usual ways of naming them."""
+
+import re
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,9 +105,19 @@ NAMES = {
 }
 
 
+def full_texts() -> dict[str, str]:
+    """The published text of each long licence that comes with the library, by SPDX identifier."""
+    files = (resources.files(__package__) / "license_texts").iterdir()
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+
+
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Rows of ``license`` and ``text``: the notices, and one-line statements by name and by id."""
-    templates = list(NOTICES.items())
+    """Rows of ``license`` and ``text``: full texts, notices, and statements by name and by id."""
+    texts = full_texts()
+    templates = [*NOTICES.items(), *texts.items()]
+    # Both would pass for the GPL: the LGPL often has it appended, and the AGPL is nearly its text.
+    templates.append(("LGPL-3.0", texts["LGPL-3.0"] + texts["GPL-3.0"]))
+    templates.append(("AGPL-3.0", re.sub(r"(?i)(?=General\s+Public)", "Affero ", texts["GPL-3.0"])))
     for spdx_id, name in NAMES.items():
         wordings = [f"Licensed under the {name}", f"Licensed under {spdx_id}"]
         wordings.append(f"SPDX-License-Identifier: {spdx_id}")

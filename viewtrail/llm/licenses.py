@@ -53,9 +53,10 @@ def scan_licenses(
     Every line may match. Without a legal word such as "licence" it has to share three terms with
     the template, or half of a shorter one, so that a stray word or number names no licence.
 
-    A grant beats a bare "all rights reserved". Then the higher cosine wins, and in a tie the
-    licence and path that sort first. A null text matches nothing, and a null path neither inherits
-    nor bequeaths. Repeated rows stay repeated, and other columns are ignored.
+    A grant beats a bare "all rights reserved", and a match of a whole licence file beats one of
+    its parts. Then the higher cosine wins, and in a tie the licence and path that sort first. A
+    null text matches nothing, and a null path neither inherits nor bequeaths. Repeated rows stay
+    repeated, and other columns are ignored.
     """
     is_license_file = holds(F.col("path").rlike(_LICENSE_FILE))
     templates = standard_templates(files.sparkSession) if templates is None else templates
@@ -258,11 +259,12 @@ def _best_matches(
         F.round(F.sum(F.col("own_weight") * F.col("weight")), 6).alias("cosine"),
         (F.count("*") >= F.least(F.lit(TELLING_TERMS), F.max("size") / 2)).alias("is_telling"),
     )
-    rank = (F.col("license") == RESERVED).cast("int") - F.col("cosine")
-    best = F.min(F.struct(rank.alias("rank"), "license", "cosine")).alias("best")
+    is_reserved = F.col("license") == RESERVED
+    rank = (is_reserved.cast("int") - F.col("cosine")).alias("rank")
+    best = F.min(F.struct(is_reserved, ~F.col("is_whole"), rank, "license", "cosine")).alias("best")
     close = cosines.where(F.col("cosine") >= min_cosine)
     meant = close.where(F.col("is_whole") | F.col("is_legal") | F.col("is_telling"))
-    return meant.groupBy("file").agg(best).select("file", "best.*")
+    return meant.groupBy("file").agg(best).select("file", "best.rank", "best.license", "best.cosine")
 
 
 def _inherited(placed: DataFrame, judged: DataFrame) -> DataFrame:
