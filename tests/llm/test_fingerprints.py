@@ -55,6 +55,14 @@ def test_likeness_falls_with_the_share_that_is_edited(table, length):
     assert 1 == same >= near > far > none == 0 and near > 0.6
 
 
+def test_every_signature_counts_towards_likeness(table):
+    (whole,) = fingerprints_of(table, [" ".join(f"w{at}" for at in range(2_000))], EVERYTHING)
+    parts = whole.split(",")
+    changed = [",".join(f"{own}0" if own == part else own for own in parts) for part in parts]
+    pairs = table([(whole, other) for other in changed], "one string, other string")
+    assert all(0.8 < row[0] < 1 for row in pairs.select(likeness(pairs.one, pairs.other)).collect())
+
+
 def test_most_copies_with_one_more_term_share_a_match_key(table):
     draw = random.Random(2)
     originals = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(50)) for _ in range(100)]

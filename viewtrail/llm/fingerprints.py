@@ -27,7 +27,6 @@ from viewtrail.sources.scratch import materialize
 WIDE_SUBSETS = 3
 # Narrow subsets shrink by a factor of e over this many.
 NARROW_PER_FOLD = 12
-COMPARED_SUBSETS = 24
 
 
 @dataclass(frozen=True)
@@ -102,13 +101,30 @@ def match_keys(fingerprint: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """From 0 to 1: the share of equal signatures, in the smallest subsets that either text uses."""
+    """From 0 to 1: the weighted share of equal signatures, in all subsets that either text uses.
+
+    One edit changes a signature however many terms it covers, so a subset weighs the inverse of
+    the terms that it is expected to hold. Only equal fingerprints score 1.
+    """
+
+    def weight(subset: Column, n_terms: Column) -> Column:
+        narrow = F.exp((WIDE_SUBSETS + 1 - subset) / NARROW_PER_FOLD) / NARROW_PER_FOLD
+        share = F.when(subset > WIDE_SUBSETS, narrow).when(subset > 0, 2 / 3).otherwise(1.0)
+        return 1 / (1 + n_terms * share)
+
+    def rate(used: Column, agreed: Column) -> Column:
+        def total(subsets: Column, n_terms: Column) -> Column:
+            return F.aggregate(subsets, F.lit(0.0), lambda rest, own: rest + weight(own, n_terms))
+
+        # The number of narrow subsets in use grows with the logarithm of the number of terms.
+        folds = F.size(F.filter(used, lambda subset: subset > WIDE_SUBSETS)) / NARROW_PER_FOLD
+        estimate = NARROW_PER_FOLD * F.expm1(folds)
+        return bind(estimate, lambda n_terms: total(agreed, n_terms) / total(used, n_terms))
 
     def compare(both: Column) -> Column:
         subsets = F.array_distinct(F.transform(F.flatten(both), _subset_of))
-        smallest = F.slice(F.sort_array(subsets, asc=False), 1, COMPARED_SUBSETS)
         agreed = F.transform(F.array_intersect(both[0], both[1]), _subset_of)
-        return bind(smallest, lambda used: F.size(F.array_intersect(used, agreed)) / F.size(used))
+        return bind(subsets, lambda used: rate(used, agreed))
 
     return bind(F.array(F.split(one, ","), F.split(other, ",")), compare)
 
