@@ -7,7 +7,7 @@ from viewtrail.affinity import rule
 from viewtrail.affinity.selections import in_selections, matching_selections
 from viewtrail.functions.measures import or_zero, totals
 from viewtrail.functions.viewing import viewed_pairs
-from viewtrail.operators.joins import lookup
+from viewtrail.operators.joins import lookup, spread, tasks_for
 from viewtrail.operators.lists import RankedLists
 from viewtrail.operators.ranking import top_per_group
 from viewtrail.session import run_together
@@ -24,23 +24,25 @@ def top_unwatched(
     thus grows with the history and the users, not with users times videos.
     """
     catalogue = videos.select("video_id", *rule.SHELF)
+    tasks = tasks_for(history.sparkSession, history.count())
+    by_pair = spread(history, "wh_user_id", "wh_video_id", tasks=tasks)
     lists, watched, offers = run_together(
         history.sparkSession,
         lambda: RankedLists(in_selections(catalogue), "selection", ["video_id"]),
-        lambda: materialize(viewed_pairs(history).drop("view_count"), "watched"),
+        lambda: materialize(viewed_pairs(by_pair).drop("view_count"), "watched"),
         lambda: matching_selections(users.select("user_id", *rule.TASTE), categories),
     )
     offers = lists.locate(offers.select("user_id", "selection", rule.tenths().alias("tenths")))
-    seen = _watched_per_selection(watched, catalogue)
+    seen = _watched_per_selection(watched, catalogue, tasks)
     depth = limit + or_zero("watched")
     fills_list = F.when(F.col("list_size") >= depth, F.col("tenths"))
     useful = (
-        offers.join(seen, ["user_id", "selection"], "left")
+        spread(offers.join(seen, ["user_id", "selection"], "left"), "user_id", tasks=tasks)
         .withColumn("least", or_zero(F.max(fills_list).over(Window.partitionBy("user_id"))))
         .where(F.col("tenths") >= F.col("least"))
     )
     candidates = (
-        lists.heads(useful, depth, "user_id", "tenths")
+        spread(lists.heads(useful, depth, "user_id", "tenths"), "user_id", "video_id", tasks=tasks)
         .groupBy("user_id", "video_id")
         .agg(F.max("tenths").alias("tenths"))
         .join(watched, ["user_id", "video_id"], "anti")
@@ -49,7 +51,9 @@ def top_unwatched(
     return best.select("user_id", "position", "video_id", (F.col("tenths") / 10).alias("score"))
 
 
-def _watched_per_selection(watched: DataFrame, catalogue: DataFrame) -> DataFrame:
-    shelves = lookup(watched, catalogue, "video_id", "inner").groupBy("user_id", *rule.SHELF)
+def _watched_per_selection(watched: DataFrame, catalogue: DataFrame, tasks: int) -> DataFrame:
+    shelved = lookup(watched, catalogue, "video_id", "inner", tasks=tasks)
+    shelves = spread(shelved, "user_id", *rule.SHELF, tasks=tasks).groupBy("user_id", *rule.SHELF)
     selected = in_selections(shelves.agg(F.count("*").alias("watched")))
-    return selected.groupBy("user_id", "selection").agg(*totals("watched"))
+    keys = "user_id", "selection"
+    return spread(selected, *keys, tasks=tasks).groupBy(*keys).agg(*totals("watched"))

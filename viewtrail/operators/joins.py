@@ -4,19 +4,23 @@ import math
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from viewtrail.session import fits_broadcast, plan_identity, shuffle_partitions
 from viewtrail.sources.scratch import materialize
 
+# The most rows that a lookup with a given number of tasks sends through the driver.
+BROADCAST_ROWS = 500_000
+
 _SALT = "_salt"
 _PROBE_FRACTION = 0.02
 _PROBE_MIN_ROWS = 10
 _SHARES_PER_PARTITION = 4
 _SALTS_PER_SHARE = 8
 _TILE_ROWS = 2_048
+_TASK_ROWS = 500_000
 _PUSHED_KEYS = 1_000
 _REMEMBERED_PROBES = 64
 
@@ -31,11 +35,11 @@ class HotKeys:
     bounds the copies of the other side. The sample affects a join's balance, not its result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], tasks: int | None = None):
         # Equal values of different types hash differently, so all sides are hashed as one type.
         typed = (F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes)
         fingerprint = F.xxhash64(*typed)
-        shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        shares = _SHARES_PER_PARTITION * (tasks or shuffle_partitions(rows.sparkSession))
         sizes = _largest_groups(rows.select(fingerprint.alias("key")), shares)
         limit = max(sizes.pop(None, 0) / shares, _PROBE_MIN_ROWS)
         self.fingerprints = [key for key, size in sizes.items() if size > limit]
@@ -73,22 +77,44 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     probe: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with few rows per key, as a left, inner, semi or anti join.
 
     A table within the broadcast limit is broadcast. Beyond it both sides are shuffled, with hot
     keys (null included) salted. ``probe`` is a cheaper frame to find them in than ``facts``,
-    usually the scan that the facts derive from.
+    usually the scan that the facts derive from. Give ``tasks`` for facts that are known to be
+    many: the table is then also held to ``BROADCAST_ROWS``, and else joined by ``join_in_tasks``.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = _as_list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table, BROADCAST_ROWS if tasks else None):
         return facts.join(F.broadcast(table), keys, how)
+    if tasks:
+        return join_in_tasks(facts, table, keys, tasks, how, probe)
     hot = HotKeys(facts if probe is None else probe, keys)
     return hot.join(hot.scatter(facts), table, how)
 
 
+def join_in_tasks(
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    tasks: int,
+    how: str = "left",
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """A salted sort-merge join that shares the ``facts`` evenly among ``tasks``.
+
+    Neither side is ever broadcast. Spark takes exploded rows to be as small as the table they
+    came from, and would otherwise gather them all on the driver for an inner join.
+    """
+    hot = HotKeys(facts if probe is None else probe, _as_list(on), tasks)
+    shared = spread(hot.scatter(facts), *hot.salted_keys, tasks=tasks)
+    return hot.join(shared.hint("merge"), table, how)
+
+
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that have one of the distinct ``keys``, a table of one column.
 
@@ -107,10 +133,12 @@ def with_user_and_video(
     videos: DataFrame,
     how: str = "left",
     probe: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``views`` with all columns of their video and of their user."""
     probe = views if probe is None else probe
-    return lookup(lookup(views, videos, "video_id", how, probe), users, "user_id", how, probe)
+    with_videos = lookup(views, videos, "video_id", how, probe, tasks)
+    return lookup(with_videos, users, "user_id", how, probe, tasks)
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -138,12 +166,17 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     return tiled.drop("_left", "_right")
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str, tasks: int | None = None) -> DataFrame:
     """Share ``rows`` among all tasks ahead of work that is large for their size.
 
     Adaptive execution sizes tasks by their input and would give such work to only a few.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(tasks or shuffle_partitions(rows.sparkSession), *keys)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The session's number of tasks, or more if each would get too many of so many ``rows``."""
+    return max(shuffle_partitions(spark), math.ceil(rows / _TASK_ROWS))
 
 
 def _largest_groups(keys: DataFrame, count: int) -> dict[int | None, int]:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.operators.joins import lookup
+from viewtrail.functions.measures import total
+from viewtrail.operators.joins import BROADCAST_ROWS, lookup, tasks_for
 from viewtrail.operators.ranges import explode_range
 from viewtrail.operators.ranking import Order, number_rows
 from viewtrail.session import fits_broadcast
@@ -21,6 +22,7 @@ class RankedLists:
         numbered = number_rows(entries, [key, *order], "number")
         self.key = key
         self.entries = numbered.drop(key)
+        self._is_small = fits_broadcast(self.entries, BROADCAST_ROWS)
         extent = F.min("number").alias("list_start"), F.count("*").alias("list_size")
         self.extents = materialize(numbered.groupBy(key).agg(*extent), "extents")
 
@@ -33,12 +35,18 @@ class RankedLists:
         stop = F.col("list_start") + F.least("list_size", depth)
         ranges = self.settled(located.select(*keep, "list_start", stop.alias("list_stop")))
         wanted = explode_range(ranges, F.col("list_start"), F.col("list_stop"), "number")
-        return self.fetch(wanted.select(*keep, "number"))
+        lengths = ranges.agg(total(F.col("list_stop") - F.col("list_start")))
+        expected = 0 if self._is_small else lengths.first()[0]
+        return self.fetch(wanted.select(*keep, "number"), expected)
 
     def settled(self, requests: DataFrame) -> DataFrame:
         """``requests``, stored if the search for hot numbers would compute them a second time."""
-        return requests if fits_broadcast(self.entries) else materialize(requests, "requests")
+        return requests if self._is_small else materialize(requests, "requests")
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Replace the ``number`` in each row by the entry that has it."""
-        return lookup(wanted, self.entries, "number", "inner").drop("number")
+    def fetch(self, wanted: DataFrame, expected_rows: int = 0) -> DataFrame:
+        """Replace the ``number`` in each row by the entry that has it.
+
+        A few requests may stand for very many ``wanted`` rows, so these are never broadcast.
+        """
+        tasks = tasks_for(wanted.sparkSession, expected_rows)
+        return lookup(wanted, self.entries, "number", "inner", tasks=tasks).drop("number")

@@ -49,15 +49,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
     The size is the one ``explain("cost")`` shows: the chosen columns' share of the stored files.
     Filtering and grouping do not lower it, so store a small result first to have it broadcast.
+    Well compressed files take many times their size in memory, which ``max_rows`` guards against.
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(size) <= limit
+    return int(size) <= limit and (max_rows is None or rows.count() <= max_rows)
 
 
 def plan_identity(rows: DataFrame) -> int:
