@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.measures import holds, or_zero, row_count
 from viewtrail.functions.viewing import as_views
-from viewtrail.operators.joins import lookup, with_user_and_video
+from viewtrail.operators.joins import lookup, spread, tasks_for, with_user_and_video
 from viewtrail.operators.lists import RankedLists
 from viewtrail.operators.ranking import top_per_group
 from viewtrail.operators.stacking import stack
@@ -34,13 +34,14 @@ def recommend_from_peers(
 
     Where the peers watched too few other videos, the overall favourites fill the list.
     """
-    pairs = materialize(_dated_pairs(history, users, videos, held_out_from), "pairs")
+    tasks = tasks_for(history.sparkSession, history.count())
+    pairs = materialize(_dated_pairs(history, users, videos, held_out_from, tasks), "pairs")
     known = pairs.where("early")
     members, overall = materialize_all(
         members=_peer_groups(known),
         viewers=known.groupBy("video_id").agg(F.count("*").alias("viewers")),
     )
-    scores = materialize(_scores(known, members, overall), "peer_scores")
+    scores = materialize(_scores(known, members, overall, tasks), "peer_scores")
     lists = RankedLists(scores, "peers", [F.desc("score"), "video_id"])
 
     depth = limit + F.col("watched")
@@ -48,7 +49,7 @@ def recommend_from_peers(
     sources = F.explode(F.array("peers", filler)).alias("peers")
     requests = lists.locate(lists.locate(members).select("user_id", "watched", sources))
     candidates = (
-        lists.heads(requests, depth, "user_id")
+        spread(lists.heads(requests, depth, "user_id"), "user_id", "video_id", tasks=tasks)
         .groupBy("user_id", "video_id")
         .agg(F.max("score").alias("score"))
         .join(pairs, ["user_id", "video_id"], "left")
@@ -60,16 +61,21 @@ def recommend_from_peers(
 
 
 def _dated_pairs(
-    history: DataFrame, users: DataFrame, videos: DataFrame, held_out_from: datetime.date
+    history: DataFrame,
+    users: DataFrame,
+    videos: DataFrame,
+    held_out_from: datetime.date,
+    tasks: int,
 ) -> DataFrame:
     """The pairs of known user and video, and whether each was watched ``early`` and ``late``."""
     views = as_views(history, "user_id", "video_id", "view_date")
-    pairs = views.groupBy("user_id", "video_id").agg(
+    by_pair = spread(views, "user_id", "video_id", tasks=tasks)
+    pairs = by_pair.groupBy("user_id", "video_id").agg(
         (F.min("view_date") < held_out_from).alias("early"),
         (F.max("view_date") >= held_out_from).alias("late"),
     )
     details = users.select("user_id", "location"), videos.select("video_id", "category")
-    return with_user_and_video(pairs, *details, "inner", probe=views)
+    return with_user_and_video(pairs, *details, "inner", probe=views, tasks=tasks)
 
 
 def _peer_groups(known: DataFrame) -> DataFrame:
@@ -84,12 +90,14 @@ def _peer_groups(known: DataFrame) -> DataFrame:
     )
 
 
-def _scores(known: DataFrame, members: DataFrame, overall: DataFrame) -> DataFrame:
+def _scores(known: DataFrame, members: DataFrame, overall: DataFrame, tasks: int) -> DataFrame:
     """The ``score`` of each video within each group that watched it, and for everyone else."""
     prior = IMAGINED_PEERS * F.col("viewers") / row_count(members)
-    among_peers = lookup(known, members, "user_id", "inner").groupBy("peers", "video_id").count()
+    placed = lookup(known, members, "user_id", "inner", tasks=tasks)
+    keys = "peers", "video_id"
+    among_peers = spread(placed, *keys, tasks=tasks).groupBy(*keys).count()
     entries = stack(
-        lookup(among_peers, overall, "video_id", "inner", probe=known),
+        lookup(among_peers, overall, "video_id", "inner", probe=known, tasks=tasks),
         overall.withColumn("peers", F.lit(_EVERYONE)),
     )
     return entries.select("peers", "video_id", (or_zero("count") + prior).alias("score"))
