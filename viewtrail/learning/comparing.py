@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewtrail.affinity import recommending
 from viewtrail.functions.measures import total, totals
 from viewtrail.functions.viewing import as_views
-from viewtrail.operators.joins import lookup, with_user_and_video
+from viewtrail.operators.joins import lookup, spread, tasks_for, with_user_and_video
 from viewtrail.operators.ranges import explode_range
 from viewtrail.operators.ranking import number_rows, top_per_group
 from viewtrail.operators.stacking import stack
@@ -37,9 +37,12 @@ def compare_recommenders(
     users with a past and targets are judged, whether or not a method has picks for them.
     """
     dated = as_views(history, "view_date").select(*_PAIR, "view_date")
-    known = with_user_and_video(dated, users.select("user_id"), videos.select("video_id"), "semi")
+    tasks = tasks_for(history.sparkSession, history.count())
+    ids = users.select("user_id"), videos.select("video_id")
+    known = with_user_and_video(dated, *ids, "semi", tasks=tasks)
     views = materialize(known.withColumn("is_past", F.col("view_date") < held_out_from), "views")
-    pairs = materialize(views.groupBy(*_PAIR).agg(F.max("is_past").alias("is_past")), "pairs")
+    by_pair = spread(views, *_PAIR, tasks=tasks).groupBy(*_PAIR)
+    pairs = materialize(by_pair.agg(F.max("is_past").alias("is_past")), "pairs")
     sizes = pairs.groupBy("user_id").agg(
         F.count_if("is_past").alias("watched"), F.count_if(~F.col("is_past")).alias("targets")
     )
@@ -59,11 +62,13 @@ def compare_recommenders(
 
 def _most_viewed(watched: DataFrame, judged: DataFrame, videos: DataFrame, limit: int) -> DataFrame:
     """Each user needs only ``limit`` more of the overall chart than they have watched."""
+    tasks = tasks_for(watched.sparkSession, watched.count() + limit * judged.count())
     counts = watched.groupBy("video_id").count()
     viewers = videos.select("video_id").join(counts, "video_id", "left")
     chart = number_rows(viewers, [F.desc_nulls_last("count"), "video_id"], "place").drop("count")
     places = explode_range(judged, F.lit(0), F.col("watched") + limit, "place")
-    unwatched = lookup(places, chart, "place", "inner").join(watched, _PAIR, "anti")
+    candidates = lookup(places, chart, "place", "inner", tasks=tasks)
+    unwatched = spread(candidates, *_PAIR, tasks=tasks).join(watched, _PAIR, "anti")
     return top_per_group(unwatched, ["user_id"], ["place"], limit)
 
 
