@@ -6,6 +6,7 @@ import textwrap
 import pytest
 
 from tests.comparing import assert_same_rows
+from viewtrail.llm import licenses
 from viewtrail.llm.license_templates import NOTICES, full_texts, read_templates
 from viewtrail.llm.licenses import scan_licenses
 
@@ -96,5 +97,30 @@ def test_a_whole_licence_text_beats_a_line_that_cites_another(table):
     assert_same_rows(found, [(f"{name}/COPYING", name) for name in names])
 
 
+def test_a_line_with_a_little_of_many_licences_is_screened_out(table, monkeypatch):
+    # Licences made up for the test. The first text has a cosine of 0.35 with each of them.
+    wordings = {"A": "red apple", "B": "blue sky", "C": "green leaf", "D": "black cat"}
+    templates = table(wordings.items(), "license string, text string")
+    files = table([(1, "a.c", "red blue green black"), (2, "b.c", "blue sky")], FILES)
+    match, passages = licenses._best_matches, []
+
+    def recording(listing, *more):
+        passages.extend(text for row in listing.collect() for text in row.passages)
+        return match(listing, *more)
+
+    monkeypatch.setattr(licenses, "_best_matches", recording)
+    found = scan_licenses(files, templates).select("doc_id", "license")
+    assert_same_rows(found, [(1, None), (2, "B")])
+    assert passages == ["blue sky"]
+
+
+def test_licences_that_share_a_family_are_all_found(table):
+    # Licences made up for the test, more of them than there are families.
+    wordings = [(f"L{at}", f"{at} {at + 100} {at + 200}") for at in range(1, 71)]
+    files = table([(at, name, text) for at, (name, text) in enumerate(wordings)], FILES)
+    found = scan_licenses(files, table(wordings, "license string, text string"), min_cosine=1.0)
+    assert_same_rows(found.select("path", "license"), [(name, name) for name, _ in wordings])
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert scan_licenses(table([], FILES)).collect() == []

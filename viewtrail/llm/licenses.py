@@ -9,7 +9,7 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrail.functions.measures import holds
+from viewtrail.functions.measures import holds, or_zero
 from viewtrail.llm.columns import bind, text_or_empty
 from viewtrail.llm.license_templates import RESERVED, standard_templates
 from viewtrail.operators.joins import lookup
@@ -22,6 +22,8 @@ HEADER_MARGIN = 2
 # So many terms in common with a template are no coincidence, unlike German "mit" or "x = [0, 1]".
 TELLING_TERMS = 3
 
+# Passages are screened against this many families of licences at most. It changes no result.
+_FAMILIES = 32
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.](?!(py|js|ts|go|rs|c|h|java)$)[^/]*)?$"
 # These gather scattered lines into one header and vouch for a terse statement. No match needs them.
 _LEGAL_STEMS = (
@@ -106,14 +108,21 @@ def _is_legal(lowered: Column) -> Column:
 
 
 def _glossary(idf: DataFrame, vectors: DataFrame) -> Column:
-    """The ``idf`` of each of the templates' terms, and its ``peak`` weight in any of them."""
-    peaks = vectors.groupBy("term").agg(F.max("weight").alias("peak")).join(idf, "term")
-    rows = peaks.select(F.hash("term"), "term", "idf", "peak").collect()
+    """The ``idf`` of each of the templates' terms, and its ``peaks``: a top weight per family.
+
+    One peak over all licences would add up what a passage shares with each of them, and so let
+    most long lines of ordinary prose through.
+    """
+    peaks = vectors.groupBy("term", "license").agg(F.max("weight").alias("peak")).join(idf, "term")
+    rows = peaks.select(F.hash("term"), "term", "idf", "license", "peak").collect()
+    family = {name: at % _FAMILIES for at, name in enumerate(sorted({row.license for row in rows}))}
+    width = min(len(family), _FAMILIES)
     # Spark searches a map from its start, so the terms are hashed into many small ones.
-    buckets: list[dict] = [{} for _ in range(len(rows) + 1)]
-    for code, term, rarity, peak in rows:
-        buckets[code % len(buckets)][term] = {"idf": rarity, "peak": peak}
-    layout = "array<map<string, struct<idf: double, peak: double>>>"
+    buckets: list[dict] = [{} for _ in range(len({row.term for row in rows}) + 1)]
+    for code, term, rarity, name, peak in rows:
+        entry = buckets[code % len(buckets)].setdefault(term, {"idf": rarity, "peaks": [0] * width})
+        entry["peaks"][family[name]] = max(entry["peaks"][family[name]], peak)
+    layout = "array<map<string, struct<idf: double, peaks: array<double>>>>"
     return F.from_json(F.lit(json.dumps(buckets)), layout)
 
 
@@ -121,22 +130,23 @@ def _bounds(passage: Column, glossary: Column) -> Column:
     """Two upper bounds on the cosine of a lower-case passage with any template.
 
     ``share`` is the length of its unit vector within the templates' terms, and ``ceiling`` is its
-    product with their peak weights. Both are null for a passage without terms.
+    largest product with a family's peak weights. Both are null for a passage without terms.
     """
 
     def entry(term: Column) -> Column:
         return F.get(glossary, F.pmod(F.hash(term), F.size(glossary)))[term]
 
-    def sums(square: Column, product: Column) -> Column:
-        return F.struct(square.alias("square"), product.alias("product"))
+    def sums(square: Column, products: Column) -> Column:
+        return F.struct(square.alias("square"), products.alias("products"))
+
+    def grown(total: Column, weight: Column, peaks: Column) -> Column:
+        products = F.zip_with(total.products, peaks, lambda had, peak: or_zero(had) + weight * peak)
+        return sums(total.square + weight * weight, products)
 
     def bounds(terms: Column, known: Column) -> Column:
         def add(total: Column, term: Column) -> Column:
             tf = 1 + F.log(F.size(known) - F.size(F.array_remove(known, term)))
-            return bind(
-                tf * entry(term).idf,
-                lambda own: sums(total.square + own * own, total.product + own * entry(term).peak),
-            )
+            return bind(tf * entry(term).idf, lambda own: grown(total, own, entry(term).peaks))
 
         def finish(total: Column) -> Column:
             # A term that no template has weighs 1 at least.
@@ -145,11 +155,12 @@ def _bounds(passage: Column, glossary: Column) -> Column:
                 F.sqrt(total.square + others),
                 lambda norm: F.struct(
                     F.try_divide(F.sqrt(total.square), norm).alias("share"),
-                    F.try_divide(total.product, norm).alias("ceiling"),
+                    F.try_divide(or_zero(F.array_max(total.products)), norm).alias("ceiling"),
                 ),
             )
 
-        return F.aggregate(F.array_distinct(known), sums(F.lit(0.0), F.lit(0.0)), add, finish)
+        nothing = sums(F.lit(0.0), F.array().cast("array<double>"))
+        return F.aggregate(F.array_distinct(known), nothing, add, finish)
 
     def of_terms(terms: Column) -> Column:
         listed = F.filter(terms, lambda term: entry(term).isNotNull())
