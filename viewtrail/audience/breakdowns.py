@@ -4,13 +4,15 @@ Distinct viewers are counted by first reducing the history to one row per user a
 has one profile, so those counts can then simply be added up across user attributes.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrail import schemas
 from viewtrail.functions.measures import totals
 from viewtrail.functions.viewing import as_views, minutes_watched, normalize_gender, view_month
-from viewtrail.operators.joins import lookup, with_user_and_video
+from viewtrail.operators.joins import lookup, spread, tasks_for, with_user_and_video
 from viewtrail.sources.files import child
 from viewtrail.sources.formats import read_table, write_parquet
 from viewtrail.sources.scratch import materialize
@@ -63,12 +65,9 @@ def views_cube(history: DataFrame, users: DataFrame, videos: DataFrame) -> DataF
     views = as_views(history).select(
         "user_id", "video_id", view_month().alias("month"), "view_duration"
     )
-    per_user = (
-        lookup(views, videos.select("video_id", "category"), "video_id")
-        .groupBy("user_id", "category", "month")
-        .agg(F.count("*").alias("view_count"), minutes_watched().alias("minutes"))
-    )
-    located = lookup(per_user, users.select("user_id", "location"), "user_id", probe=views)
+    details = users.select("user_id", "location"), videos.select("video_id", "category")
+    minutes = minutes_watched().alias("minutes")
+    located = _per_user_and_cell(views, *details, ["category", "month"], minutes)
     measures = totals("view_count", "minutes")
     cell = ["level", "location", "category", "month"]
     user_cells = _with_subtotals(located.withColumn("level", F.lit(0)), month=1, category=2)
@@ -94,6 +93,23 @@ def run_cube_build(
     return write_parquet(cube, child(output_dir, "views_cube"))
 
 
+def _per_user_and_cell(
+    views: DataFrame, users: DataFrame, videos: DataFrame, cell: Sequence[str], *measures: Column
+) -> DataFrame:
+    """The ``view_count`` and ``measures`` per user and ``cell``, with the user's columns.
+
+    Rows are grouped only after being shared among tasks of bounded size, a busy user's by cell.
+    Each user's cells end up in one task, so grouping them by user again needs no shuffle.
+    """
+    tasks = tasks_for(views.sparkSession, views.count())
+    cells = (
+        spread(lookup(views, videos, "video_id", tasks=tasks), "user_id", *cell, tasks=tasks)
+        .groupBy("user_id", *cell)
+        .agg(F.count("*").alias("view_count"), *measures)
+    )
+    return spread(cells, "user_id", tasks=tasks).join(users, "user_id", "left")
+
+
 def _with_subtotals(cells: DataFrame, **levels: int) -> DataFrame:
     """Repeat the cells with each named dimension blanked and its number added to ``level``."""
     for name, level in levels.items():
