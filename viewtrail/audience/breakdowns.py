@@ -24,15 +24,16 @@ VIDEO_DIMENSIONS = ("duration_bucket", "category")
 def viewers_by_dimension(history: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
     """The views and the distinct viewers behind each value of each report dimension."""
     views = as_views(history, "user_id").select("user_id", "video_id")
-    per_user = (
-        lookup(views, videos.select("video_id", *VIDEO_DIMENSIONS), "video_id")
-        .groupBy("user_id", *VIDEO_DIMENSIONS)
-        .agg(F.count("*").alias("view_count"))
+    people = users.select("user_id", *USER_DIMENSIONS)
+    catalogue = videos.select("video_id", *VIDEO_DIMENSIONS)
+    values = (
+        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("dimension_value"))
+        for name in (*USER_DIMENSIONS, *VIDEO_DIMENSIONS)
     )
-    described = lookup(per_user, users.select("user_id", *USER_DIMENSIONS), "user_id", probe=views)
-    dimensions = [*USER_DIMENSIONS, *VIDEO_DIMENSIONS]
+    # After ``unpivot``, Spark would no longer know that each user's rows lie in one task.
     return (
-        described.unpivot(["user_id", "view_count"], dimensions, "dimension", "dimension_value")
+        _per_user_and_cell(views, people, catalogue, VIDEO_DIMENSIONS)
+        .select("user_id", "view_count", F.inline(F.array(*values)))
         .groupBy("dimension", "dimension_value")
         .agg(*totals("view_count"), F.count_distinct("user_id").alias("viewers"))
     )
