@@ -111,21 +111,23 @@ def write_report(report: DataFrame, folder: str) -> DataFrame:
     return write_csv(report.coalesce(1).sortWithinPartitions("position"), folder)
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write Parquet files in place of earlier output, and return them as a table."""
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.mode("overwrite").parquet(folder)
+    writer.mode("overwrite").parquet(folder, compression=compression)
     return read_parquet(rows.sparkSession, folder, rows.schema)
 
 
-def write_by_month(views: DataFrame, folder: str) -> DataFrame:
+def write_by_month(views: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Write views with one partition per month of ``view_date`` and one for undated rows.
 
     Rows are not shuffled by month first, so a busy month is written by many tasks.
     """
     month = F.coalesce(F.substring(view_month().cast("string"), 1, 7), F.lit("undated"))
     dated = views.withColumn(MONTH_COLUMN, month)
-    return write_parquet(dated, folder, [MONTH_COLUMN]).drop(MONTH_COLUMN)
+    return write_parquet(dated, folder, [MONTH_COLUMN], compression).drop(MONTH_COLUMN)
 
 
 def _load_csv(reader: DataFrameReader, paths: list[str], schema: StructType) -> DataFrame:

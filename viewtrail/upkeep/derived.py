@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtrail import schemas
 from viewtrail.functions.viewing import as_views, minutes_watched
-from viewtrail.operators.joins import lookup, with_user_and_video
+from viewtrail.operators.joins import join_in_tasks, lookup, tasks_for
 from viewtrail.sources.files import child
 from viewtrail.sources.formats import read_table, write_by_month, write_parquet
 
@@ -33,11 +33,19 @@ VIDEO_DETAILS = (
 def enrich_history(
     history: DataFrame, users: DataFrame, videos: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """Every history row with its user's, video's and category's attributes, null if unknown."""
+    """Every history row with its user's, video's and category's attributes, null if unknown.
+
+    Both joins run in tasks of bounded size, so the full rows are sorted by month in memory. They
+    also put the views of a user, and then of a video, side by side, where the repeated texts
+    compress well. The videos come last, so their titles are never shuffled with the views.
+    """
+    views = as_views(history.select(*schemas.VIEW.names))
+    tasks = tasks_for(history.sparkSession, history.count())
     people = users.select("user_id", *USER_DETAILS, *_prefixed("user"))
     catalogue = videos.select("video_id", *VIDEO_DETAILS, *_prefixed("video"))
-    joined = with_user_and_video(as_views(history.select(*schemas.VIEW.names)), people, catalogue)
-    return lookup(joined, categories, "category", probe=videos).select(
+    with_users = join_in_tasks(views, people, "user_id", tasks)
+    described = lookup(catalogue, categories, "category")
+    return join_in_tasks(with_users, described, "video_id", tasks, probe=views).select(
         F.col("user_id").alias("wh_user_id"),
         F.col("video_id").alias("wh_video_id"),
         "view_date",
@@ -80,7 +88,7 @@ def run_enrichment(
         read_table(spark, videos_path, schemas.VIDEO),
         read_table(spark, categories_path, schemas.CATEGORY),
     )
-    return write_by_month(enriched, child(output_dir, "enriched_history"))
+    return write_by_month(enriched, child(output_dir, "enriched_history"), compression="zstd")
 
 
 def run_pair_build(spark: SparkSession, history_path: str, output_dir: str) -> DataFrame:
