@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail import schemas
+from viewtrail.functions.measures import totals
 from viewtrail.functions.viewing import as_views, minutes_watched
-from viewtrail.operators.joins import join_in_tasks, lookup, tasks_for
+from viewtrail.operators.joins import join_in_tasks, lookup, spread, tasks_for
 from viewtrail.sources.files import child
 from viewtrail.sources.formats import read_table, write_by_month, write_parquet
 
@@ -58,17 +59,27 @@ def enrich_history(
 
 
 def condense_history(history: DataFrame) -> DataFrame:
-    """One row per user and video: how often, on how many days, when and how long."""
+    """One row per user and video: how often, on how many days, when and how long.
+
+    There are nearly as many pairs as views, so the rows are shared among enough tasks before they
+    are grouped. Summing by day first divides a very busy pair among them too.
+    """
     pair = ["wh_user_id", "wh_video_id"]
+    tasks = tasks_for(history.sparkSession, history.count())
+    days = (
+        spread(history.dropna(subset=pair), *pair, "view_date", tasks=tasks)
+        .groupBy(*pair, "view_date")
+        .agg(F.count("*").alias("view_count"), minutes_watched().alias("minutes"))
+    )
     return (
-        history.dropna(subset=pair)
+        spread(days, *pair, tasks=tasks)
         .groupBy(*pair)
         .agg(
-            F.count("*").alias("view_count"),
-            F.count_distinct("view_date").alias("view_days"),
+            *totals("view_count"),
+            F.count("view_date").alias("view_days"),
             F.min("view_date").alias("first_view"),
             F.max("view_date").alias("last_view"),
-            minutes_watched().alias("minutes"),
+            *totals("minutes"),
         )
     )
 
