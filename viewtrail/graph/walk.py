@@ -1,64 +1,90 @@
 """Rank videos by a random walk from videos to their viewers and on to those viewers' videos."""
 
+import math
 from contextlib import closing
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail.functions.measures import totals
 from viewtrail.functions.viewing import viewed_pairs
-from viewtrail.operators.joins import HotKeys, spread
-from viewtrail.session import fits_broadcast
-from viewtrail.sources.scratch import discard, materialize, materialize_all
+from viewtrail.operators.joins import spread, tasks_for
+from viewtrail.session import setting
+from viewtrail.sources.scratch import discard, materialize
 
 DAMPING = 0.85
 STEPS = 10
 
+# The most users, and the most videos, whose scores one task holds.
+_TILE_NODES = 2_000_000
+# Unless this is off, a join on tile and id shuffles rows that already lie together by tile.
+_SHUFFLE_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 def walk_rank(history: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """Each linked video's ``viewers`` and its ``score`` after ``steps``; the scores add up to 1."""
-    links = materialize(viewed_pairs(history).drop("view_count"), "links")
-    videos, users = materialize_all(
-        videos=links.groupBy("video_id").agg(F.count("*").alias("degree")),
-        users=links.groupBy("user_id").agg(F.count("*").alias("degree")),
-    )
-    even_share = 1 / max(videos.count(), 1)
-    damped = (1 - damping) * even_share + damping * F.col("score")
-    scores, stored = videos.withColumn("score", F.lit(even_share)), []
-    with (
-        closing(_Hop(links, "video_id", "user_id", videos)) as to_users,
-        closing(_Hop(links, "user_id", "video_id", users)) as to_videos,
-    ):
+    spark = history.sparkSession
+    by_pair = spread(history, "wh_user_id", "wh_video_id", tasks=tasks_for(spark, history.count()))
+    links = materialize(viewed_pairs(by_pair).drop("view_count"), "links")
+    with setting(spark, _SHUFFLE_BY_ALL_KEYS, "false"), closing(_Grid(links)) as grid:
+        stored = materialize(grid.nodes("video_id"), "videos")
+        even_share = 1 / max(stored.count(), 1)
+        damped = (1 - damping) * even_share + damping * F.col("score")
+        scores = stored.withColumn("score", F.lit(even_share))
         for _ in range(steps):
-            scores = materialize(to_videos(to_users(scores)).withColumn("score", damped), "scores")
-            discard(*stored)
-            stored = [scores]
-    return scores.withColumnRenamed("degree", "viewers")
+            received = grid.hop(grid.hop(scores, "video_id", "user_id"), "user_id", "video_id")
+            scores = materialize(received.withColumn("score", damped), "scores")
+            discard(stored)
+            stored = scores
+    return scores.select("video_id", F.col("degree").alias("viewers"), "score")
 
 
-class _Hop:
-    """Splits each source's score evenly among its targets.
+class _Grid:
+    """The links, cut by user and by video into tiles that are cached and never shuffled again.
 
-    The scores have one row for each of ``nodes`` in every step, so their size is checked once.
-    If they are too many to broadcast, the links are salted, partitioned and cached, and each
-    step shuffles only the scores to them. A lost partition is rebuilt from the stored links.
+    A user or video occurs in one row or column of tiles only, so a step moves a few sums for each,
+    however many links it has. More tiles mean more sums, so there is about one per core until they
+    outgrow a task. A lost tile is rebuilt from the stored links.
     """
 
-    def __init__(self, links: DataFrame, source: str, target: str, nodes: DataFrame):
-        self._links, self._source, self._target = links, source, target
-        self._hot = None if fits_broadcast(nodes) else HotKeys(links, [source])
-        if self._hot:
-            keys = self._hot.salted_keys
-            self._links = spread(self._hot.scatter(links), *keys).sortWithinPartitions(keys).cache()
-
-    def __call__(self, scores: DataFrame) -> DataFrame:
-        shares = scores.select(self._source, (F.col("score") / F.col("degree")).alias("share"))
-        if self._hot:
-            sent = self._hot.join(self._links, shares, "inner")
-        else:
-            sent = self._links.join(F.broadcast(shares), self._source)
-        received = F.count("*").alias("degree"), F.sum("share").alias("score")
-        return sent.groupBy(self._target).agg(*received)
+    def __init__(self, links: DataFrame):
+        sizes = links.agg(*map(F.approx_count_distinct, ("user_id", "video_id"))).first()
+        rows, columns = _grid_shape(*sizes, links.sparkSession.sparkContext.defaultParallelism)
+        tile = _strip("user_id", rows) * columns + _strip("video_id", columns)
+        self._tiles = rows * columns
+        self._links = self._by_tile(links.withColumn("tile", tile)).cache()
+
+    def nodes(self, side: str) -> DataFrame:
+        """Each id of ``side`` with its ``degree``, its ``tiles`` and a ``score`` of 0."""
+        return self._gathered(self._links.withColumn("share", F.lit(0.0)), side)
+
+    def hop(self, nodes: DataFrame, source: str, target: str) -> DataFrame:
+        """The nodes of ``target``, after each of ``nodes`` has split its score among its links."""
+        share = (F.col("score") / F.col("degree")).alias("share")
+        shares = self._by_tile(nodes.select(source, share, F.explode("tiles").alias("tile")))
+        sent = self._links.join(shares.hint("shuffle_hash"), ["tile", source])
+        return self._gathered(sent, target)
 
     def close(self) -> None:
         """Release the cached links."""
         self._links.unpersist()
+
+    def _by_tile(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._tiles, "tile")
+
+    def _gathered(self, sent: DataFrame, target: str) -> DataFrame:
+        received = F.count("*").alias("degree"), F.sum("share").alias("score")
+        sums = spread(sent.groupBy("tile", target).agg(*received), target, tasks=self._tiles)
+        tiles = F.collect_list("tile").alias("tiles")
+        return sums.groupBy(target).agg(*totals("degree", "score"), tiles)
+
+
+def _grid_shape(users: int, videos: int, cores: int) -> tuple[int, int]:
+    """The numbers of strips of users and of videos. Square tiles need the fewest sums."""
+    square = min(round(math.sqrt(cores * users / max(videos, 1))), cores)
+    rows = max(square, math.ceil(users / _TILE_NODES), 1)
+    return rows, max(cores // rows, math.ceil(videos / _TILE_NODES), 1)
+
+
+def _strip(side: str, strips: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(side), side), F.lit(strips)).cast("int")
