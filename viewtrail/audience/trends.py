@@ -11,21 +11,23 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.measures import or_zero, total_if
 from viewtrail.functions.viewing import as_views, view_month, view_week
-from viewtrail.operators.joins import lookup
+from viewtrail.operators.joins import lookup, spread, tasks_for
 from viewtrail.operators.ranking import top_per_group
 
 
 def weekly_charts(history: DataFrame, users: DataFrame, size: int = 10) -> DataFrame:
     """The videos with the most viewers per location and week, with the week before's place."""
+    tasks = tasks_for(history.sparkSession, history.count())
     located = lookup(
-        _weekly_viewers(history),
+        _weekly_viewers(history, tasks),
         users.select("user_id", "location").dropna(),
         "user_id",
         "inner",
-        probe=as_views(history),
+        probe=as_views(history, "user_id"),
+        tasks=tasks,
     )
     chart = ["location", "week_start"]
-    counts = located.groupBy(*chart, "video_id").agg(F.count("*").alias("viewers"))
+    counts = _viewers_per(located, [*chart, "video_id"], tasks)
     charts = top_per_group(counts, chart, [F.desc("viewers"), "video_id"], size)
     run = Window.partitionBy("location", "video_id").orderBy("week_start")
     charted_before = F.datediff("week_start", F.lag("week_start").over(run)) == 7
@@ -35,11 +37,12 @@ def weekly_charts(history: DataFrame, users: DataFrame, size: int = 10) -> DataF
 
 def rising_videos(history: DataFrame, weeks: int = 4, min_growth: float = 3) -> DataFrame:
     """The weeks in which a video's viewers far exceed its mean over the ``weeks`` before."""
-    counts = _weekly_viewers(history).groupBy("video_id", "week_start")
+    tasks = tasks_for(history.sparkSession, history.count())
+    counts = _viewers_per(_weekly_viewers(history, tasks), ["video_id", "week_start"], tasks)
     run = Window.partitionBy("video_id").orderBy(F.unix_date("week_start"))
     baseline = or_zero(F.sum("viewers").over(run.rangeBetween(-7 * weeks, -7))) / weeks
     return (
-        counts.agg(F.count("*").alias("viewers"))
+        spread(counts, "video_id", tasks=tasks)
         .withColumn("baseline", baseline)
         .withColumn("growth", F.col("viewers") / (F.col("baseline") + 1))
         .where(F.col("growth") >= min_growth)
@@ -97,6 +100,12 @@ def cohort_retention(history: DataFrame) -> DataFrame:
     )
 
 
-def _weekly_viewers(history: DataFrame) -> DataFrame:
+def _weekly_viewers(history: DataFrame, tasks: int) -> DataFrame:
+    """Each user once per video and week. Few rows repeat, so they are shared out first."""
     views = as_views(history, "user_id", "video_id", "view_date")
-    return views.select("user_id", "video_id", view_week().alias("week_start")).distinct()
+    weekly = views.select("user_id", "video_id", view_week().alias("week_start"))
+    return spread(weekly, *weekly.columns, tasks=tasks).distinct()
+
+
+def _viewers_per(viewers: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    return spread(viewers, *keys, tasks=tasks).groupBy(*keys).agg(F.count("*").alias("viewers"))
