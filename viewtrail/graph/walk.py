@@ -10,7 +10,7 @@ from viewtrail.functions.measures import totals
 from viewtrail.functions.viewing import viewed_pairs
 from viewtrail.operators.joins import spread, tasks_for
 from viewtrail.session import setting
-from viewtrail.sources.scratch import discard, materialize
+from viewtrail.sources.scratch import discard, materialize, materialize_all
 
 DAMPING = 0.85
 STEPS = 10
@@ -26,11 +26,18 @@ def walk_rank(history: DataFrame, steps: int = STEPS, damping: float = DAMPING)
     spark = history.sparkSession
     by_pair = spread(history, "wh_user_id", "wh_video_id", tasks=tasks_for(spark, history.count()))
     links = materialize(viewed_pairs(by_pair).drop("view_count"), "links")
-    with setting(spark, _SHUFFLE_BY_ALL_KEYS, "false"), closing(_Grid(links)) as grid:
-        stored = materialize(grid.nodes("video_id"), "videos")
-        even_share = 1 / max(stored.count(), 1)
-        damped = (1 - damping) * even_share + damping * F.col("score")
-        scores = stored.withColumn("score", F.lit(even_share))
+    videos, users = materialize_all(
+        videos=links.select("video_id").distinct(), users=links.select("user_id").distinct()
+    )
+    video_count = videos.count()
+    even_share = 1 / max(video_count, 1)
+    damped = (1 - damping) * even_share + damping * F.col("score")
+    with (
+        setting(spark, _SHUFFLE_BY_ALL_KEYS, "false"),
+        closing(_Grid(links, users.count(), video_count)) as grid,
+    ):
+        start = grid.nodes("video_id").withColumn("score", F.lit(even_share))
+        scores = stored = materialize(start, "scores")
         for _ in range(steps):
             received = grid.hop(grid.hop(scores, "video_id", "user_id"), "user_id", "video_id")
             scores = materialize(received.withColumn("score", damped), "scores")
@@ -47,9 +54,9 @@ class _Grid:
     outgrow a task. A lost tile is rebuilt from the stored links.
     """
 
-    def __init__(self, links: DataFrame):
-        sizes = links.agg(*map(F.approx_count_distinct, ("user_id", "video_id"))).first()
-        rows, columns = _grid_shape(*sizes, links.sparkSession.sparkContext.defaultParallelism)
+    def __init__(self, links: DataFrame, users: int, videos: int):
+        cores = links.sparkSession.sparkContext.defaultParallelism
+        rows, columns = _grid_shape(users, videos, cores)
         tile = _strip("user_id", rows) * columns + _strip("video_id", columns)
         self._tiles = rows * columns
         self._links = self._by_tile(links.withColumn("tile", tile)).cache()
