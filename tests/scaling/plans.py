@@ -1,7 +1,8 @@
-"""What a frame's physical plan sends between machines."""
+"""What a frame's physical plan reads, and what it sends between machines."""
 
 import re
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 
@@ -16,5 +17,17 @@ def shuffle_widths(rows: DataFrame, *keys: str) -> set[int]:
     return {int(tasks) for by, tasks in shuffles if all(f"{key}#" in by for key in keys)}
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them have been read so far."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 def _plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -3,9 +3,13 @@
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tests.building import user, video, view, write_site
 from tests.comparing import assert_matches_sql
+from tests.scaling.plans import metered
+from viewtrail.operators.joins import HotKeys, KeySample
 from viewtrail.sources.site import Site
 from viewtrail.upkeep import derived, queries, sql
 
@@ -23,3 +27,42 @@ def test_the_wide_table_is_written_whole_and_with_zstd(spark, busy_site):
     layout = pq.read_metadata(urlparse(written.inputFiles()[0]).path)
     assert layout.row_group(0).column(0).compression == "ZSTD"
     assert_matches_sql(written, busy_site, sql.ENRICHED_HISTORY)
+
+
+def test_one_pass_over_the_history_plans_both_joins(spark, busy_site, needed_tasks):
+    site = Site(spark, busy_site)
+    history, read = metered(site.history.read())
+    derived.enrich_history(history, site.users.read(), site.videos.read(), site.categories.read())
+    assert read.value == 6_000
+
+
+@pytest.mark.parametrize("hot_videos", [1, 50])
+def test_a_shared_sample_finds_the_hot_keys_of_each_join(spark, needed_tasks, hot_videos):
+    views = spark.range(200_000).selectExpr(
+        "if(id % 5 = 0, null, id) AS user_id",
+        f"if(id < 100000, id % {hot_videos}, id) AS video_id",
+    )
+    sample = KeySample(views, *views.columns)
+    assert sample.tasks == 400
+    for key, hot in [("user_id", 1), ("video_id", hot_videos)]:
+        shared, own = (HotKeys(probe, [key], sample.tasks) for probe in (sample, views))
+        assert len(shared.fingerprints) == hot
+        assert set(shared.fingerprints) == set(own.fingerprints)
+
+
+def test_a_table_that_has_grown_gets_more_tasks(spark, tmp_path, needed_tasks):
+    for loads in (1, 2):
+        spark.range(6_000).write.mode("append").parquet(str(tmp_path))
+        assert KeySample(spark.read.parquet(str(tmp_path)), "id").tasks == loads * needed_tasks
+
+
+@pytest.mark.parametrize("copies", [0, 3])
+def test_null_repeated_and_absent_ids_are_enriched_alike(spark, tmp_path, salted_joins, copies):
+    site = write_site(
+        tmp_path,
+        users=[user(1), user(1), user(2, first=None)],
+        videos=[video(1), video(2, category=None), video(2)],
+        categories=[("Music", 30, 5.0)],
+        history=[view(1, 2), view(2, 1, None), view(None, 1), view(1, None), view(9, 9)] * copies,
+    )
+    assert_matches_sql(queries.enriched_history(spark, site), site, sql.ENRICHED_HISTORY)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -24,7 +24,39 @@ _TASK_ROWS = 500_000
 _PUSHED_KEYS = 1_000
 _REMEMBERED_PROBES = 64
 
-_probes: dict[tuple, dict] = {}
+_probes: dict[tuple, list[Row]] = {}
+
+
+class KeySample:
+    """One pass over ``rows`` that counts them all and samples each of the columns ``keys``.
+
+    It gives the ``tasks`` that so many rows need, and is a ``probe`` for joins on any one key.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.rows, self._keys, self._known = rows, keys, {}
+        # Every row counts in place 0, and a sampled one also in the place of each of its keys.
+        sampled = F.array(F.lit(0), *(_fingerprint(rows, [key]) for key in keys))
+        places = F.when(F.rand(0) < _PROBE_FRACTION, sampled).otherwise(F.lit([0]))
+        self._entries = rows.select(F.posexplode(places).alias("place", "key"))
+        self._count = max((size for *_, size in self._largest()), default=0)
+        self.tasks = tasks_for(rows.sparkSession, self._count)
+
+    def sizes(self, key: str, shares: int) -> dict[int | None, float]:
+        """The sampled sizes of the largest groups of ``key``, falling; None has the total.
+
+        The rows are read a second time only if all groups that were fetched exceed one share.
+        """
+        total, groups = self._count * _PROBE_FRACTION, self._largest()
+        if all(size > max(total / shares, _PROBE_MIN_ROWS) for *_, size in groups):
+            groups = self._largest(shares)
+        own = self._keys.index(key) + 1
+        return {None: total} | {value: size for place, value, size in groups if place == own}
+
+    def _largest(self, shares: int | None = None) -> list[Row]:
+        shares = shares or _SHARES_PER_PARTITION * shuffle_partitions(self.rows.sparkSession)
+        groups = self._entries.groupBy("place", "key")
+        return _largest_groups(self._entries, groups, shares * len(self._keys), self._known)
 
 
 class HotKeys:
@@ -35,12 +67,16 @@ class HotKeys:
     bounds the copies of the other side. The sample affects a join's balance, not its result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], tasks: int | None = None):
-        # Equal values of different types hash differently, so all sides are hashed as one type.
-        typed = (F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes)
-        fingerprint = F.xxhash64(*typed)
+    def __init__(self, probe: DataFrame | KeySample, keys: Sequence[str], tasks: int | None = None):
+        rows = probe.rows if isinstance(probe, KeySample) else probe
+        fingerprint = _fingerprint(rows, keys)
         shares = _SHARES_PER_PARTITION * (tasks or shuffle_partitions(rows.sparkSession))
-        sizes = _largest_groups(rows.select(fingerprint.alias("key")), shares)
+        if isinstance(probe, KeySample):
+            sizes = probe.sizes(*keys, shares=shares)
+        else:
+            hashed = rows.select(fingerprint.alias("key"))
+            groups = hashed.sample(_PROBE_FRACTION, seed=0).rollup("key")
+            sizes = dict(_largest_groups(hashed, groups, shares, _probes))
         limit = max(sizes.pop(None, 0) / shares, _PROBE_MIN_ROWS)
         self.fingerprints = [key for key, size in sizes.items() if size > limit]
         self.salted_keys = [*keys, _SALT] if self.fingerprints else list(keys)
@@ -76,7 +112,7 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    probe: DataFrame | None = None,
+    probe: DataFrame | KeySample | None = None,
     tasks: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with few rows per key, as a left, inner, semi or anti join.
@@ -103,7 +139,7 @@ def join_in_tasks(
     on: str | Sequence[str],
     tasks: int,
     how: str = "left",
-    probe: DataFrame | None = None,
+    probe: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """A salted sort-merge join that shares the ``facts`` evenly among ``tasks``.
 
@@ -132,7 +168,7 @@ def with_user_and_video(
     users: DataFrame,
     videos: DataFrame,
     how: str = "left",
-    probe: DataFrame | None = None,
+    probe: DataFrame | KeySample | None = None,
     tasks: int | None = None,
 ) -> DataFrame:
     """``views`` with all columns of their video and of their user."""
@@ -179,19 +215,24 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(shuffle_partitions(spark), math.ceil(rows / _TASK_ROWS))
 
 
-def _largest_groups(keys: DataFrame, count: int) -> dict[int | None, int]:
-    """The sizes of the largest groups in a sample of ``keys``, falling; None has the total.
+def _largest_groups(keys: DataFrame, groups: GroupedData, count: int, known: dict) -> list[Row]:
+    """The sizes of the sampled ``groups`` of ``keys``: their total, then the ``count`` largest.
 
-    The same keys of the same table are sampled only once. An outdated answer costs balance only.
+    The same keys of the same table are not sampled again while ``known`` holds the answer. An
+    outdated one costs balance only.
     """
     asked = plan_identity(keys), count, _PROBE_FRACTION
-    if (sizes := _probes.get(asked)) is None:
-        sample = keys.sample(_PROBE_FRACTION, seed=0)
-        sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(count + 1))
-        if len(_probes) >= _REMEMBERED_PROBES:
-            _probes.clear()
-        _probes[asked] = sizes
-    return dict(sizes)
+    if (largest := known.get(asked)) is None:
+        largest = groups.count().orderBy(F.desc("count")).take(count + 1)
+        if len(known) >= _REMEMBERED_PROBES:
+            known.clear()
+        known[asked] = largest
+    return largest
+
+
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal values of different types hash differently, so all sides are hashed as one type."""
+    return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes))
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtrail import schemas
 from viewtrail.functions.measures import totals
 from viewtrail.functions.viewing import as_views, minutes_watched
-from viewtrail.operators.joins import join_in_tasks, lookup, spread, tasks_for
+from viewtrail.operators.joins import KeySample, join_in_tasks, lookup, spread, tasks_for
 from viewtrail.sources.files import child
 from viewtrail.sources.formats import read_table, write_by_month, write_parquet
 
@@ -41,12 +41,12 @@ def enrich_history(
     compress well. The videos come last, so their titles are never shuffled with the views.
     """
     views = as_views(history.select(*schemas.VIEW.names))
-    tasks = tasks_for(history.sparkSession, history.count())
+    sample = KeySample(views, "user_id", "video_id")
     people = users.select("user_id", *USER_DETAILS, *_prefixed("user"))
     catalogue = videos.select("video_id", *VIDEO_DETAILS, *_prefixed("video"))
-    with_users = join_in_tasks(views, people, "user_id", tasks)
+    with_users = join_in_tasks(views, people, "user_id", sample.tasks, probe=sample)
     described = lookup(catalogue, categories, "category")
-    return join_in_tasks(with_users, described, "video_id", tasks, probe=views).select(
+    return join_in_tasks(with_users, described, "video_id", sample.tasks, probe=sample).select(
         F.col("user_id").alias("wh_user_id"),
         F.col("video_id").alias("wh_video_id"),
         "view_date",
