@@ -1,9 +1,25 @@
-"""The candidates of all three compared recommenders stay on the executors."""
+"""The compared recommenders share one grouped history and keep their candidates on executors."""
 
+import datetime
+
+import pytest
+
+from tests.building import day, user, video, view, write_site
 from tests.comparing import assert_matches_sql
-from tests.scaling.plans import broadcast_keys
+from tests.scaling.plans import broadcast_keys, metered
 from viewtrail.learning import comparing, queries, sql
 from viewtrail.sources.scratch import materialize
+from viewtrail.sources.site import Site
+
+# User 1 has as many past views as there are videos, so the watch model has no picks for them.
+# User 2 reaches that number only if a later, undated or unmatched view is counted by mistake.
+ODD_VIEWS = [
+    *[view(1, 0)] * 4,
+    *[view(2, 0)] * 3,
+    *(view(who, what, day(400)) for who, what in [(1, 2), (1, 2), (2, 0), (2, 3)]),
+    *(view(who, what) for who, what in [(2, None), (2, 9), (None, 1), (9, 1)]),
+    view(2, 3, None),
+]
 
 
 def test_no_method_broadcasts_its_candidates(spark, busy_site, large_tables, monkeypatch):
@@ -17,3 +33,19 @@ def test_no_method_broadcasts_its_candidates(spark, busy_site, large_tables, mon
     found = queries.compare_recommenders(spark, busy_site)
     assert not keys["picks"] & {"number", "place"}
     assert_matches_sql(found, busy_site, sql.COMPARE_RECOMMENDERS)
+
+
+def test_the_history_is_sampled_once_and_grouped_once(spark, busy_site, no_broadcasts):
+    site = Site(spark, busy_site)
+    history, read = metered(site.history.read())
+    tables = site.users.read(), site.videos.read(), site.categories.read()
+    found = comparing.compare_recommenders(history, *tables, queries.VIEWS_HELD_OUT_FROM)
+    assert_matches_sql(found, busy_site, sql.COMPARE_RECOMMENDERS)
+    assert read.value == 2 * 6_000
+
+
+@pytest.mark.parametrize("history", [ODD_VIEWS, []], ids=["odd", "empty"])
+def test_grouping_keeps_repeats_and_drops_unusable_views(spark, tmp_path, history):
+    videos = [video(at, posted_on=datetime.datetime(2019 + at, 1, 1)) for at in range(4)]
+    site = write_site(tmp_path, users=[user(1), user(2)], videos=videos, history=history)
+    assert_matches_sql(queries.compare_recommenders(spark, site), site, sql.COMPARE_RECOMMENDERS)

compare_recommenders: group the history once for all three methods

Symptom: compare_recommenders read about sixteen rows for each view in the history.
Evidence: On 6M views it read 95,776,484 rows in 71 scans and 129 stages and shuffled 604 MB. It stored a copy of the views, scanned it five times and grouped it by user and video three times.
Fix: The views are counted, sampled and grouped once. The pairs are stored divided into past and targets, and all three methods start from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1692 -> 1506 s, shuffle 6.76 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.25 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 518 -> 518 MB; at 6 GB of input CPU 9360 -> 8044 s, shuffle 60.92 -> 52.79 GB, spill 0.00 -> 0.00 GB, read 29.69 -> 14.80 GB, longest task 82 -> 111 s, peak JVM execution memory of a task 2367 -> 2367 MB; with hot keys, at 1 GB of input CPU 1548 -> 1449 s, shuffle 5.58 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.95 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 518 -> 518 MB.

@@ -7,15 +7,20 @@ from viewtrail.affinity import rule
 from viewtrail.affinity.selections import in_selections, matching_selections
 from viewtrail.functions.measures import or_zero, totals
 from viewtrail.functions.viewing import viewed_pairs
-from viewtrail.operators.joins import lookup, spread, tasks_for
+from viewtrail.operators.joins import KeySample, lookup, spread, tasks_for
 from viewtrail.operators.lists import RankedLists
+from viewtrail.operators.pairs import GroupedHistory
 from viewtrail.operators.ranking import top_per_group
 from viewtrail.session import run_together
 from viewtrail.sources.scratch import materialize
 
 
 def top_unwatched(
-    history: DataFrame, users: DataFrame, videos: DataFrame, categories: DataFrame, limit: int = 10
+    history: DataFrame | GroupedHistory,
+    users: DataFrame,
+    videos: DataFrame,
+    categories: DataFrame,
+    limit: int = 10,
 ) -> DataFrame:
     """Each user's ``limit`` best unwatched videos; ties go to the lower id.
 
@@ -24,16 +29,14 @@ def top_unwatched(
     thus grows with the history and the users, not with users times videos.
     """
     catalogue = videos.select("video_id", *rule.SHELF)
-    tasks = tasks_for(history.sparkSession, history.count())
-    by_pair = spread(history, "wh_user_id", "wh_video_id", tasks=tasks)
-    lists, watched, offers = run_together(
-        history.sparkSession,
+    lists, (watched, tasks, probe), offers = run_together(
+        users.sparkSession,
         lambda: RankedLists(in_selections(catalogue), "selection", ["video_id"]),
-        lambda: materialize(viewed_pairs(by_pair).drop("view_count"), "watched"),
+        lambda: _watched(history),
         lambda: matching_selections(users.select("user_id", *rule.TASTE), categories),
     )
     offers = lists.locate(offers.select("user_id", "selection", rule.tenths().alias("tenths")))
-    seen = _watched_per_selection(watched, catalogue, tasks)
+    seen = _watched_per_selection(watched, catalogue, tasks, probe)
     depth = limit + or_zero("watched")
     fills_list = F.when(F.col("list_size") >= depth, F.col("tenths"))
     useful = (
@@ -51,8 +54,19 @@ def top_unwatched(
     return best.select("user_id", "position", "video_id", (F.col("tenths") / 10).alias("score"))
 
 
-def _watched_per_selection(watched: DataFrame, catalogue: DataFrame, tasks: int) -> DataFrame:
-    shelved = lookup(watched, catalogue, "video_id", "inner", tasks=tasks)
+def _watched(history: DataFrame | GroupedHistory) -> tuple[DataFrame, int, KeySample | None]:
+    """The stored pairs, the tasks that they need, and a sample of their ids if there is one."""
+    if isinstance(history, GroupedHistory):
+        return history.pairs.drop("view_count"), history.sample.tasks, history.sample
+    tasks = tasks_for(history.sparkSession, history.count())
+    by_pair = spread(history, "wh_user_id", "wh_video_id", tasks=tasks)
+    return materialize(viewed_pairs(by_pair).drop("view_count"), "watched"), tasks, None
+
+
+def _watched_per_selection(
+    watched: DataFrame, catalogue: DataFrame, tasks: int, probe: KeySample | None
+) -> DataFrame:
+    shelved = lookup(watched, catalogue, "video_id", "inner", probe, tasks)
     shelves = spread(shelved, "user_id", *rule.SHELF, tasks=tasks).groupBy("user_id", *rule.SHELF)
     selected = in_selections(shelves.agg(F.count("*").alias("watched")))
     keys = "user_id", "selection"

@@ -27,10 +27,10 @@ def as_views(history: DataFrame, *required: str) -> DataFrame:
     return views
 
 
-def viewed_pairs(history: DataFrame) -> DataFrame:
-    """The distinct pairs of ``user_id`` and ``video_id``, each with its ``view_count``."""
+def viewed_pairs(history: DataFrame, *more: Column) -> DataFrame:
+    """Each pair of ``user_id`` and ``video_id`` once, with ``view_count`` and ``more`` measures."""
     views = as_views(history, "user_id", "video_id")
-    return views.groupBy("user_id", "video_id").agg(F.count("*").alias("view_count"))
+    return views.groupBy("user_id", "video_id").agg(F.count("*").alias("view_count"), *more)
 
 
 def instant(moment: datetime.datetime) -> Column:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from viewtrail.affinity import recommending
 from viewtrail.functions.measures import total, totals
-from viewtrail.functions.viewing import as_views
-from viewtrail.operators.joins import lookup, spread, tasks_for, with_user_and_video
+from viewtrail.functions.viewing import as_views, viewed_pairs
+from viewtrail.operators.joins import KeySample, lookup, spread, tasks_for, with_user_and_video
+from viewtrail.operators.pairs import GroupedHistory
 from viewtrail.operators.ranges import explode_range
 from viewtrail.operators.ranking import number_rows, top_per_group
 from viewtrail.operators.stacking import stack
-from viewtrail.session import run_together
-from viewtrail.sources.scratch import materialize
+from viewtrail.session import run_together, setting
+from viewtrail.sources.formats import write_parquet
+from viewtrail.sources.scratch import fresh_folder, materialize
 from viewtrail.watchmodel import ranking
 from viewtrail.watchmodel.examples import Examples
 from viewtrail.watchmodel.trial import Trial
@@ -37,36 +39,60 @@ def compare_recommenders(
     users with a past and targets are judged, whether or not a method has picks for them.
     """
     dated = as_views(history, "view_date").select(*_PAIR, "view_date")
-    tasks = tasks_for(history.sparkSession, history.count())
+    sample = KeySample(dated, *_PAIR)
     ids = users.select("user_id"), videos.select("video_id")
-    known = with_user_and_video(dated, *ids, "semi", tasks=tasks)
-    views = materialize(known.withColumn("is_past", F.col("view_date") < held_out_from), "views")
-    by_pair = spread(views, *_PAIR, tasks=tasks).groupBy(*_PAIR)
-    pairs = materialize(by_pair.agg(F.max("is_past").alias("is_past")), "pairs")
+    pairs = _known_pairs(dated, *ids, held_out_from, sample)
     sizes = pairs.groupBy("user_id").agg(
         F.count_if("is_past").alias("watched"), F.count_if(~F.col("is_past")).alias("targets")
     )
     judged = materialize(sizes.where(F.least("watched", "targets") > 0), "judged_users")
     people = materialize(users.join(judged, "user_id", "semi"), "judged_profiles")
-    past = views.where("is_past").select(*_PAIR).toDF("wh_user_id", "wh_video_id")
+    past = GroupedHistory(pairs.where("is_past").drop("is_past"), sample)
     methods = {
         "affinity": partial(recommending.top_unwatched, past, people, videos, categories, limit),
         "watch_model": lambda: ranking.top_unwatched(Trial(Examples(past, people, videos)), limit),
-        "popular": partial(_most_viewed, pairs.where("is_past"), judged, videos, limit),
+        "popular": partial(_most_viewed, past, judged, videos, limit),
     }
     lists = zip(methods, run_together(history.sparkSession, *methods.values()))
     named = (own.select(F.lit(name).alias("method"), *_PAIR, "position") for name, own in lists)
-    picks = materialize(stack(*named).join(pairs.where(~F.col("is_past")), _PAIR, "left"), "picks")
+    targets = pairs.where(~F.col("is_past")).drop("view_count")
+    picks = materialize(stack(*named).join(targets, _PAIR, "left"), "picks")
     return _measures(picks.withColumn("is_hit", F.isnotnull("is_past")), judged, list(methods))
 
 
-def _most_viewed(watched: DataFrame, judged: DataFrame, videos: DataFrame, limit: int) -> DataFrame:
+def _known_pairs(
+    views: DataFrame,
+    users: DataFrame,
+    videos: DataFrame,
+    held_out_from: datetime.date,
+    sample: KeySample,
+) -> DataFrame:
+    """The pairs of known user and video, with their ``view_count`` before ``held_out_from``.
+
+    They are stored divided by ``is_past``, because most steps read only the past or the targets.
+    """
+    marked = views.withColumn("is_past", F.col("view_date") < held_out_from)
+    by_pair = spread(marked, *_PAIR, tasks=sample.tasks)
+    counted = viewed_pairs(by_pair, F.count_if("is_past").alias("past_views"))
+    pairs = counted.select(*_PAIR, F.col("past_views").alias("view_count"))
+    known = with_user_and_video(pairs, users, videos, "semi", sample, sample.tasks)
+    divided = known.withColumn("is_past", F.col("view_count") > 0)
+    # With more writers allowed than there are parts, a task need not sort its rows by part.
+    with setting(views.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        return write_parquet(divided, fresh_folder(views.sparkSession, "pairs"), ["is_past"])
+
+
+def _most_viewed(
+    past: GroupedHistory, judged: DataFrame, videos: DataFrame, limit: int
+) -> DataFrame:
     """Each user needs only ``limit`` more of the overall chart than they have watched."""
-    tasks = tasks_for(watched.sparkSession, watched.count() + limit * judged.count())
+    watched, depth = past.pairs, F.col("watched") + limit
+    wanted = judged.agg(total(depth)).first()[0]
+    tasks = max(past.sample.tasks, tasks_for(judged.sparkSession, wanted))
     counts = watched.groupBy("video_id").count()
     viewers = videos.select("video_id").join(counts, "video_id", "left")
     chart = number_rows(viewers, [F.desc_nulls_last("count"), "video_id"], "place").drop("count")
-    places = explode_range(judged, F.lit(0), F.col("watched") + limit, "place")
+    places = explode_range(judged, F.lit(0), depth, "place")
     candidates = lookup(places, chart, "place", "inner", tasks=tasks)
     unwatched = spread(candidates, *_PAIR, tasks=tasks).join(watched, _PAIR, "anti")
     return top_per_group(unwatched, ["user_id"], ["place"], limit)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewtrail.functions.measures import or_zero, row_count
 from viewtrail.functions.viewing import as_views
 from viewtrail.operators.joins import lookup
+from viewtrail.operators.pairs import GroupedHistory
 from viewtrail.session import run_together
 from viewtrail.sources.scratch import materialize
 from viewtrail.watchmodel.catalogue import (
@@ -22,13 +23,18 @@ from viewtrail.watchmodel.catalogue import (
 )
 
 
-def profiled_pairs(history: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
+def profiled_pairs(
+    history: DataFrame | GroupedHistory, users: DataFrame, catalogue: DataFrame
+) -> DataFrame:
     """The ``view_count`` per profiled user and video id, with the video's kind and side.
 
     Null and unknown videos stay, with a null kind, because the prior counts them.
     """
-    views = as_views(history, "user_id")
-    pairs = views.groupBy("user_id", "video_id").agg(F.count("*").alias("view_count"))
+    if isinstance(history, GroupedHistory):
+        views, pairs = history.sample, history.pairs
+    else:
+        views = as_views(history, "user_id")
+        pairs = views.groupBy("user_id", "video_id").agg(F.count("*").alias("view_count"))
     described = lookup(pairs, catalogue.drop(*FEATURES), "video_id", probe=views)
     return lookup(described, users.select("user_id"), "user_id", "semi", probe=views)
 
@@ -69,7 +75,7 @@ class Examples:
 
     def __init__(
         self,
-        history: DataFrame,
+        history: DataFrame | GroupedHistory,
         users: DataFrame,
         videos: DataFrame,
         split_time: datetime.datetime = SPLIT_TIME,
@@ -85,5 +91,5 @@ class Examples:
             return materialize(pairs.sortWithinPartitions("user_id"), "pairs")
 
         (self.vocabulary, self.kinds), self.pairs = run_together(
-            history.sparkSession, describe_catalogue, store_pairs
+            videos.sparkSession, describe_catalogue, store_pairs
         )
