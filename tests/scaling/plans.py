@@ -17,6 +17,12 @@ def shuffle_widths(rows: DataFrame, *keys: str) -> set[int]:
     return {int(tasks) for by, tasks in shuffles if all(f"{key}#" in by for key in keys)}
 
 
+def shuffle_keys(rows: DataFrame) -> set[str]:
+    """The columns that any shuffle goes by."""
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", _plan(rows))
+    return set(re.findall(r"(\w+)#", " ".join(shuffles)))
+
+
 def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a counter of how many of them have been read so far."""
     read = rows.sparkSession.sparkContext.accumulator(0)

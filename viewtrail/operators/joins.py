stream_nb_counts: shuffle one narrow row per pair, not four

Symptom: stream_nb_counts wrote and read 222 MB of shuffle for 46 MB of input.
Evidence: On 6M views, 95 MB of it were rows per user and feature value, split while the pairs were still spread by video.
Fix: Pairs go to their user's task with a number for the video's kind, and are split and counted there. Hot users are salted, and the kinds are broadcast only while they are few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1107 -> 901 s, shuffle 3.81 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.18 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6001 -> 4021 s, shuffle 23.35 -> 10.47 GB, spill 4.28 -> 0.00 GB, read 6.01 -> 7.07 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1066 -> 738 MB; with hot keys, at 1 GB of input CPU 1037 -> 697 s, shuffle 2.85 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.98 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -170,10 +170,17 @@ def with_user_and_video(
     how: str = "left",
     probe: DataFrame | KeySample | None = None,
     tasks: int | None = None,
+    by_user: bool = False,
 ) -> DataFrame:
-    """``views`` with all columns of their video and of their user."""
+    """``views`` with all columns of their video and of their user.
+
+    With ``by_user`` the users are never broadcast, so the views of all but hot users end up in
+    one task each and can be grouped there.
+    """
     probe = views if probe is None else probe
     with_videos = lookup(views, videos, "video_id", how, probe, tasks)
+    if by_user:
+        return join_in_tasks(with_videos, users, "user_id", tasks, how, probe)
     return lookup(with_videos, users, "user_id", how, probe, tasks)
 
 

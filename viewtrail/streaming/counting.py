@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrail.functions.viewing import as_views
-from viewtrail.operators.joins import with_user_and_video
+from viewtrail.operators.joins import BROADCAST_ROWS, KeySample, lookup, with_user_and_video
 from viewtrail.schemas import LONG, TEXT, USER, VIDEO, record
+from viewtrail.session import fits_broadcast
 from viewtrail.sources.arrivals import Arrivals
 from viewtrail.sources.files import child
 from viewtrail.sources.folds import Fold
@@ -36,11 +37,10 @@ def run_count_stream(
     table = VersionedTable(spark, child(output_dir, "counts"), VALUE_COUNT, add_up)
 
     def commit(new_pairs: DataFrame, tag: str) -> None:
-        described = with_user_and_video(
+        described = _features_by_user(
             materialize(new_pairs, "new_pairs"),
             read_table(spark, users_path, USER).select("user_id"),
             read_table(spark, videos_path, VIDEO).select("video_id", *FEATURES),
-            "inner",
         )
         added = by_value(described).groupBy("user_id", *VALUE)
         table.append(added.agg(F.count("*").alias("watched_count")), tag)
@@ -54,3 +54,26 @@ def run_count_stream(
     chance = (F.col("watched_count") + smoothing) / F.col("watched_total")
     counts = table.read().withColumn("watched_total", total).dropna(subset="feature_value")
     return counts.withColumn("p_watch", F.log(chance))
+
+
+def _features_by_user(pairs: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
+    """The user and the video's features for each known pair, in the task that counts the user.
+
+    While the kinds of video are few, a pair is shuffled with its kind's number, not four texts.
+    """
+    sample = KeySample(pairs, "user_id", "video_id")
+
+    def watched(details: DataFrame) -> DataFrame:
+        return with_user_and_video(
+            pairs, users, details, "inner", sample, sample.tasks, by_user=True
+        )
+
+    # Unlike separate columns, structs also match on null values.
+    features = F.struct(*FEATURES).alias("features")
+    number = F.monotonically_increasing_id().alias("kind")
+    kinds = materialize(videos.select(*FEATURES).distinct().select(features, number), "kinds")
+    if not fits_broadcast(kinds, BROADCAST_ROWS):
+        return watched(videos).drop("video_id")
+    numbered = lookup(videos.select("video_id", features), kinds, "features", "inner")
+    by_kind = watched(materialize(numbered.drop("features"), "video_kinds"))
+    return lookup(by_kind, kinds, "kind", "inner").select("user_id", "features.*")

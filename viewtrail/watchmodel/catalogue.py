@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.functions.measures import holds, total_if
+from viewtrail.functions.structs import struct_of
 from viewtrail.functions.viewing import instant
 from viewtrail.operators.joins import lookup
 
@@ -33,8 +34,12 @@ def split_catalogue(videos: DataFrame, split_time: datetime.datetime = SPLIT_TIM
 
 
 def by_value(rows: DataFrame) -> DataFrame:
-    """Each row once per ``feature`` with its ``feature_value``, null included."""
-    return rows.unpivot(rows.drop(*FEATURES).columns, list(FEATURES), *VALUE)
+    """Each row once per ``feature`` with its ``feature_value``, null included.
+
+    After ``unpivot``, Spark would forget how the rows are partitioned and shuffle them again.
+    """
+    values = (struct_of(feature=name, feature_value=F.col(name)) for name in FEATURES)
+    return rows.select(*rows.drop(*FEATURES).columns, F.inline(F.array(*values)))
 
 
 def build_vocabulary(catalogue: DataFrame) -> DataFrame:
